@@ -1,0 +1,203 @@
+"""Plain SQL statements of what the cohort jobs compute, for cross-checking.
+
+They run on any SQL engine that has the study tables registered under their
+own names (the test suite uses DuckDB).  The day window is written in its
+floor form here, ``|floor((c - s) / 1 day)| < N``, while the Spark jobs use
+the equivalent range form, so the two are independent spellings of one rule.
+``current_date`` stands for the ``as_of`` date.
+"""
+
+from __future__ import annotations
+
+from cohortkit import study as st
+
+
+def _seed_values(study: st.Study = st.DEFAULT_STUDY) -> str:
+    rows = []
+    for role, seed, label, expand in study.seed_rows():
+        lab = f"'{label}'" if label else "NULL"
+        rows.append(f"('{role}', CAST({seed} AS BIGINT), {lab}, {'true' if expand else 'false'})")
+    return ",\n    ".join(rows)
+
+
+LABELS = st.DEFAULT_STUDY.phenotype_labels
+
+CONCEPT_EXPANSION_CTE = f"""seeds(role, seed_id, label, expand) AS (VALUES
+    {_seed_values()}),
+expansion AS (
+  SELECT DISTINCT role, seed_id, concept_id, label FROM (
+    SELECT s.role, s.seed_id, a.descendant_concept_id AS concept_id, s.label
+    FROM seeds s JOIN concept_ancestor a ON a.ancestor_concept_id = s.seed_id WHERE s.expand
+    UNION ALL
+    SELECT role, seed_id, seed_id AS concept_id, label FROM seeds) x)"""
+
+LABELLED_CTE = """labelled AS (
+  SELECT DISTINCT c.person_id, e.label AS condition, c.condition_concept_id AS concept_id,
+    c.condition_start_datetime AS event_ts, c.age_at_occurrence AS age_at_event
+  FROM condition_occurrence c JOIN expansion e
+    ON e.concept_id = c.condition_concept_id AND e.role = 'phenotype')"""
+
+SEVERE_EVENTS_CTE = """severe_events AS (
+  SELECT DISTINCT 'condition' AS source, c.person_id, c.condition_start_datetime AS severe_ts
+  FROM condition_occurrence c JOIN expansion e ON e.concept_id = c.condition_concept_id AND e.role = 'severe_condition'
+  UNION
+  SELECT DISTINCT 'procedure', p.person_id, p.procedure_datetime
+  FROM procedure_occurrence p JOIN expansion e ON e.concept_id = p.procedure_concept_id AND e.role = 'severe_procedure'
+  UNION
+  SELECT DISTINCT 'observation', o.person_id, o.observation_datetime
+  FROM observation_occurrence o JOIN expansion e ON e.concept_id = o.observation_concept_id AND e.role = 'severe_observation'
+  UNION
+  SELECT DISTINCT 'visit', v.person_id, v.visit_start_datetime
+  FROM visit_occurrence v JOIN expansion e ON e.concept_id = v.visit_concept_id AND e.role = 'severe_visit')"""
+
+
+def overlap_cte(days: int = 7) -> str:
+    return f"""overlap AS (
+  SELECT l.* FROM labelled l
+  WHERE EXISTS (
+    SELECT 1 FROM severe_events s
+    WHERE s.person_id = l.person_id AND s.severe_ts IS NOT NULL AND l.event_ts IS NOT NULL
+      AND abs(floor((epoch_us(l.event_ts) - epoch_us(s.severe_ts)) / 86400000000.0)) < {int(days)}))"""
+
+
+ELIGIBLE_CTE = """eligible AS (
+  SELECT person_id,
+    CAST(year(current_date) - year(CAST(date_of_birth AT TIME ZONE 'UTC' AS DATE)) AS BIGINT) AS AGE,
+    CAST(CASE WHEN sex_at_birth = 'Male' THEN 1 ELSE 0 END AS INTEGER) AS SEX_AT_BIRTH
+  FROM person
+  WHERE has_ehr_data AND ((sex_at_birth = 'Male' AND gender = 'Man') OR (sex_at_birth = 'Female' AND gender = 'Woman')))"""
+
+_flags = ",\n    ".join(f"max(CASE WHEN condition = '{lab}' THEN 1 END) AS {lab}" for lab in LABELS)
+CASES_CTE = f"""cases AS (
+  SELECT person_id, min(age_at_event) AS onset_age,
+    {_flags}
+  FROM overlap GROUP BY person_id)"""
+
+_pheno = ",\n  ".join(
+    f"CAST(CASE WHEN c.{lab} = 1 THEN 1 WHEN sp.person_id IS NULL THEN 0 END AS INTEGER) AS {lab}" for lab in LABELS
+)
+COVARIATES_CTE = f"""covariates AS (
+  SELECT e.person_id AS FID, e.person_id AS IID,
+    CASE WHEN c.person_id IS NOT NULL THEN c.onset_age ELSE e.AGE END AS AGE,
+    e.SEX_AT_BIRTH,
+    {_pheno},
+    upper(a.ancestry_pred) AS SUPERPOPULATION
+  FROM eligible e
+  LEFT JOIN cases c ON c.person_id = e.person_id
+  LEFT JOIN (SELECT DISTINCT person_id FROM severe_events) sp ON sp.person_id = e.person_id
+  JOIN ancestry_prediction a ON a.research_id = e.person_id)"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",\n".join(ctes) + "\n"
+
+
+BASE = (CONCEPT_EXPANSION_CTE, LABELLED_CTE, SEVERE_EVENTS_CTE, overlap_cte(7))
+
+CONCEPT_EXPANSION = _with(CONCEPT_EXPANSION_CTE) + "SELECT role, seed_id, concept_id, label FROM expansion"
+LABELLED_CONDITIONS = _with(CONCEPT_EXPANSION_CTE, LABELLED_CTE) + "SELECT * FROM labelled"
+SEVERE_EVENTS = _with(CONCEPT_EXPANSION_CTE, SEVERE_EVENTS_CTE) + "SELECT source, person_id, severe_ts FROM severe_events"
+SEVERE_PERSONS = _with(CONCEPT_EXPANSION_CTE, SEVERE_EVENTS_CTE) + "SELECT DISTINCT person_id FROM severe_events"
+
+
+def severe_source(source: str) -> str:
+    return (
+        _with(CONCEPT_EXPANSION_CTE, SEVERE_EVENTS_CTE)
+        + f"SELECT person_id, severe_ts FROM severe_events WHERE source = '{source}'"
+    )
+
+
+TEMPORAL_OVERLAP = _with(*BASE) + "SELECT * FROM overlap"
+CASE_PAIRS = _with(*BASE) + "SELECT DISTINCT person_id, condition FROM overlap"
+CONDITION_ONSET_AGE = _with(*BASE) + (
+    "SELECT person_id, condition, min(age_at_event) AS onset_age FROM overlap GROUP BY person_id, condition"
+)
+PERSON_ONSET_AGE = _with(*BASE) + "SELECT person_id, min(age_at_event) AS onset_age FROM overlap GROUP BY person_id"
+OBSERVED_PHENOTYPES = _with(*BASE) + "SELECT DISTINCT condition FROM overlap"
+ELIGIBLE_PERSONS = _with(ELIGIBLE_CTE) + "SELECT * FROM eligible"
+COHORT_COVARIATES = _with(*BASE, ELIGIBLE_CTE, CASES_CTE, COVARIATES_CTE) + "SELECT * FROM covariates"
+COHORT_SAMPLE_IDS = _with(*BASE, ELIGIBLE_CTE, CASES_CTE, COVARIATES_CTE) + "SELECT IID FROM covariates"
+SEVERE_FLAG = _with(CONCEPT_EXPANSION_CTE, SEVERE_EVENTS_CTE, ELIGIBLE_CTE) + """SELECT e.person_id,
+  e.person_id IN (SELECT person_id FROM severe_events) AS is_severe FROM eligible e"""
+ANCESTRY_SCAN = "SELECT research_id AS person_id, upper(ancestry_pred) AS SUPERPOPULATION FROM ancestry_prediction"
+ANCESTRY_JOIN = _with(ELIGIBLE_CTE) + """SELECT e.person_id, e.AGE, e.SEX_AT_BIRTH, upper(a.ancestry_pred) AS SUPERPOPULATION
+FROM eligible e JOIN ancestry_prediction a ON a.research_id = e.person_id"""
+PHENOTYPE_STATUS = _with(*BASE, ELIGIBLE_CTE) + """SELECT e.person_id, l.condition,
+  CAST(CASE WHEN EXISTS (SELECT 1 FROM overlap o WHERE o.person_id = e.person_id AND o.condition = l.condition) THEN 1
+       WHEN e.person_id IN (SELECT person_id FROM severe_events) THEN NULL ELSE 0 END AS INTEGER) AS status
+FROM eligible e CROSS JOIN (SELECT DISTINCT label AS condition FROM seeds WHERE role = 'phenotype') l"""
+CONCEPT_EVENTS = _with(CONCEPT_EXPANSION_CTE) + """SELECT DISTINCT e.role, e.seed_id, c.person_id, c.condition_concept_id AS concept_id,
+  c.condition_start_datetime AS event_ts, c.age_at_occurrence AS age_at_event
+FROM condition_occurrence c JOIN expansion e ON e.concept_id = c.condition_concept_id
+  AND e.role IN ('phenotype', 'severe_condition')
+UNION
+SELECT DISTINCT e.role, e.seed_id, p.person_id, p.procedure_concept_id, p.procedure_datetime, p.age_at_occurrence
+FROM procedure_occurrence p JOIN expansion e ON e.concept_id = p.procedure_concept_id AND e.role = 'severe_procedure'"""
+
+CLINICAL_SCAN = """SELECT 'condition' AS domain, condition_occurrence_id AS occurrence_id, person_id,
+  condition_concept_id AS concept_id, condition_start_datetime AS event_ts, age_at_occurrence AS age_at_event
+FROM condition_occurrence
+UNION ALL SELECT 'procedure', procedure_occurrence_id, person_id, procedure_concept_id, procedure_datetime, age_at_occurrence
+FROM procedure_occurrence
+UNION ALL SELECT 'observation', observation_id, person_id, observation_concept_id, observation_datetime, CAST(NULL AS BIGINT)
+FROM observation_occurrence
+UNION ALL SELECT 'visit', visit_occurrence_id, person_id, visit_concept_id, visit_start_datetime, CAST(NULL AS BIGINT)
+FROM visit_occurrence"""
+
+CONCEPT_PREVALENCE = f"""SELECT domain, concept_id, count(DISTINCT occurrence_id) AS n_events,
+  count(DISTINCT person_id) AS n_people, min(event_ts) AS first_ts, max(event_ts) AS last_ts
+FROM ({CLINICAL_SCAN}) ev GROUP BY domain, concept_id"""
+
+EVENT_COUNTS_BY_YEAR = f"""SELECT domain, CAST(year(event_ts AT TIME ZONE 'UTC') AS INTEGER) AS year,
+  count(DISTINCT occurrence_id) AS n_events, count(DISTINCT person_id) AS n_people
+FROM ({CLINICAL_SCAN}) ev GROUP BY 1, 2"""
+
+DUPLICATE_EVENT_REPORT = f"""SELECT domain, sum(n) AS n_rows, count(*) AS n_ids, sum(n) - count(*) AS n_repeats,
+  count(*) FILTER (WHERE n > 1) AS n_repeated_ids
+FROM (SELECT domain, occurrence_id, count(*) AS n FROM ({CLINICAL_SCAN}) ev GROUP BY 1, 2) t GROUP BY domain"""
+
+COHORT_ATTRITION = """SELECT p.person_id,
+  CASE WHEN NOT coalesce(p.has_ehr_data, false) THEN 'no_ehr'
+       WHEN NOT coalesce((p.sex_at_birth = 'Male' AND p.gender = 'Man') OR (p.sex_at_birth = 'Female' AND p.gender = 'Woman'), false)
+         THEN 'discordant_sex'
+       WHEN p.person_id NOT IN (SELECT research_id FROM ancestry_prediction) THEN 'no_ancestry' END AS reason
+FROM person p"""
+
+ANCESTRY_CONFLICTS = """SELECT research_id, count(*) AS n_rows, count(DISTINCT upper(ancestry_pred)) AS n_labels,
+  list_sort(list_distinct(list(upper(ancestry_pred)))) AS labels
+FROM ancestry_prediction GROUP BY research_id HAVING count(*) > 1"""
+
+FIRST_SEVERE_EVENT = _with(CONCEPT_EXPANSION_CTE, SEVERE_EVENTS_CTE) + """SELECT s.person_id, s.severe_ts AS first_severe_ts,
+  list_sort(list(DISTINCT s.source)) AS sources
+FROM severe_events s
+JOIN (SELECT person_id, min(severe_ts) AS t FROM severe_events WHERE severe_ts IS NOT NULL GROUP BY person_id) m
+  ON m.person_id = s.person_id AND m.t = s.severe_ts
+GROUP BY s.person_id, s.severe_ts"""
+
+_pairs = [(a, b) for i, a in enumerate(sorted(LABELS)) for b in sorted(LABELS)[i + 1:]]
+PHENOTYPE_COOCCURRENCE = _with(*BASE) + "SELECT a AS condition_a, b AS condition_b, (SELECT count(DISTINCT x.person_id) FROM overlap x JOIN overlap y ON x.person_id = y.person_id AND x.condition = a AND y.condition = b) AS n_people FROM (VALUES " + ", ".join(f"('{a}', '{b}')" for a, b in _pairs) + ") AS t(a, b)"
+
+_long = " UNION ALL ".join(f"SELECT IID, SUPERPOPULATION, '{lab}' AS condition, {lab} AS value FROM all_cov" for lab in LABELS)
+_ALL_COV = _with(*BASE, ELIGIBLE_CTE, CASES_CTE, COVARIATES_CTE) + ", all_cov AS (SELECT * FROM covariates)\n"
+COHORT_SUMMARY = _ALL_COV + f"""SELECT condition, count(*) FILTER (WHERE value = 1) AS n_case,
+  count(*) FILTER (WHERE value = 0) AS n_control, count(*) FILTER (WHERE value IS NULL) AS n_excluded, count(*) AS n_people
+FROM (SELECT DISTINCT IID, condition, value FROM ({_long}) l) d GROUP BY condition"""
+PHENOTYPE_BY_ANCESTRY = _ALL_COV + f"""SELECT SUPERPOPULATION, condition,
+  count(DISTINCT IID) FILTER (WHERE value = 1) AS n_case, count(DISTINCT IID) FILTER (WHERE value = 0) AS n_control,
+  count(DISTINCT IID) FILTER (WHERE value IS NULL) AS n_excluded
+FROM ({_long}) l GROUP BY SUPERPOPULATION, condition"""
+GWAS_COVARIATES = _with(*BASE, ELIGIBLE_CTE, CASES_CTE, COVARIATES_CTE) + """SELECT FID, IID, AGE, SEX_AT_BIRTH,
+  AGE * AGE AS AGE_x_AGE, AGE * SEX_AT_BIRTH AS AGE_x_SEX_AT_BIRTH, SUPERPOPULATION FROM covariates"""
+COVARIATES_BY_ANCESTRY = _with(*BASE, ELIGIBLE_CTE, CASES_CTE, COVARIATES_CTE) + (
+    "SELECT SUPERPOPULATION, count(*) AS n_rows FROM covariates GROUP BY SUPERPOPULATION"
+)
+
+WINDOW_SENSITIVITY = _with(CONCEPT_EXPANSION_CTE, LABELLED_CTE, SEVERE_EVENTS_CTE) + """, gaps AS (
+  SELECT l.person_id, l.condition,
+    min(abs(floor((epoch_us(l.event_ts) - epoch_us(s.severe_ts)) / 86400000000.0))) + 1 AS min_days
+  FROM labelled l JOIN severe_events s ON s.person_id = l.person_id
+  WHERE s.severe_ts IS NOT NULL AND l.event_ts IS NOT NULL GROUP BY 1, 2)
+SELECT CAST(d.days AS INTEGER) AS days,
+  (SELECT count(*) FROM gaps WHERE min_days <= d.days) AS n_case_pairs,
+  (SELECT count(DISTINCT person_id) FROM gaps WHERE min_days <= d.days) AS n_case_people
+FROM range(1, 31) AS d(days)"""
