@@ -201,3 +201,84 @@ SELECT CAST(d.days AS INTEGER) AS days,
   (SELECT count(*) FROM gaps WHERE min_days <= d.days) AS n_case_pairs,
   (SELECT count(DISTINCT person_id) FROM gaps WHERE min_days <= d.days) AS n_case_people
 FROM range(1, 31) AS d(days)"""
+
+
+# ---------------------------------------------------------------- genotypes
+_COHORT = _with(*BASE, ELIGIBLE_CTE, CASES_CTE, COVARIATES_CTE)
+KEPT_CTE = """kept AS (
+  SELECT s.*, (s.father = '0' AND s.mother = '0') AS founder FROM genotype_sample s
+  WHERE s.iid IN (SELECT CAST(IID AS VARCHAR) FROM covariates)),
+calls AS (
+  SELECT r.variant_idx, k.sample_idx, k.founder, r.alt_counts[k.slot + 1] AS alt_count
+  FROM genotype_row r JOIN kept k ON k.block_id = r.block_id),
+counts AS (
+  SELECT v.variant_idx,
+    CAST((SELECT count(*) FROM kept k WHERE k.platform = v.platform) AS BIGINT) AS n_samples,
+    count(*) FILTER (WHERE c.alt_count = 0) AS n_hom_ref,
+    count(*) FILTER (WHERE c.alt_count = 1) AS n_het,
+    count(*) FILTER (WHERE c.alt_count = 2) AS n_hom_alt,
+    count(*) FILTER (WHERE c.founder AND c.alt_count = 0) AS founder_hom_ref,
+    count(*) FILTER (WHERE c.founder AND c.alt_count = 1) AS founder_het,
+    count(*) FILTER (WHERE c.founder AND c.alt_count = 2) AS founder_hom_alt
+  FROM variant v LEFT JOIN calls c ON c.variant_idx = v.variant_idx
+  GROUP BY v.variant_idx, v.platform)"""
+_GENO = _COHORT + ",\n" + KEPT_CTE + "\n"
+_AUTOSOME = "regexp_matches(regexp_replace(v.chrom, '^chr', ''), '^([1-9]|1[0-9]|2[0-2])$')"
+
+KEEP_SAMPLES = _GENO + "SELECT sample_idx, platform, block_id, slot, iid FROM kept"
+GENOTYPE_COUNTS = _GENO + """SELECT variant_idx, n_samples, n_samples - n_hom_ref - n_het - n_hom_alt AS n_missing,
+  n_hom_ref, n_het, n_hom_alt, founder_hom_ref, founder_het, founder_hom_alt FROM counts"""
+MAF_FILTER = _GENO + f"""SELECT * FROM (
+  SELECT c.variant_idx,
+    least(2 * founder_hom_ref + founder_het, 2 * founder_hom_alt + founder_het) * 1.0
+      / nullif(2 * (founder_hom_ref + founder_het + founder_hom_alt), 0) AS maf
+  FROM counts c JOIN variant v ON v.variant_idx = c.variant_idx WHERE v.platform = 'array' AND {_AUTOSOME}) t
+WHERE maf >= 0.01"""
+MISSINGNESS_FILTER_NO_Y = _GENO + """SELECT * FROM (
+  SELECT c.variant_idx, (n_samples - n_hom_ref - n_het - n_hom_alt) * 1.0 / nullif(n_samples, 0) AS missing_rate
+  FROM counts c JOIN variant v ON v.variant_idx = c.variant_idx WHERE v.platform = 'array' AND v.chrom <> 'Y') t
+WHERE missing_rate <= 0.02"""
+ARRAY_QC_SAMPLES = _GENO + """SELECT sample_idx, iid AS FID, iid AS IID, father, mother, sex FROM kept WHERE platform = 'array'"""
+SEQUENCE_QC_SAMPLES = _GENO + """SELECT sample_idx, iid AS FID, iid AS IID, sex AS SEX FROM kept WHERE platform = 'wgs'"""
+
+_SEQ_KEPT = """platform = 'wgs' AND alt <> '.' AND NOT contains(alt, ',') AND length(ref) = 1 AND length(alt) = 1"""
+SEQUENCE_QC = f"""SELECT variant_idx, chrom, pos,
+  regexp_replace(chrom, '^chr', '') || ':' || CAST(pos AS VARCHAR) || ':' || ref || ':' || alt AS id, ref, alt
+FROM variant WHERE {_SEQ_KEPT}"""
+SEQUENCE_QC_CALLS = _GENO + f"""SELECT c.variant_idx, c.sample_idx, CAST(c.alt_count AS TINYINT) AS alt_count
+FROM calls c JOIN kept k ON k.sample_idx = c.sample_idx AND k.platform = 'wgs'
+WHERE c.variant_idx IN (SELECT variant_idx FROM variant WHERE {_SEQ_KEPT})"""
+BIALLELIC_FILTER = """SELECT variant_idx, chrom, pos, ref, alt FROM variant
+WHERE platform = 'wgs' AND alt <> '.' AND NOT contains(alt, ',')"""
+SNP_FILTER = """SELECT variant_idx, chrom, pos, ref, alt FROM variant
+WHERE platform = 'wgs' AND length(ref) = 1 AND list_bool_and([length(x) = 1 FOR x IN string_split(alt, ',')])"""
+VARIANT_IDS = """SELECT variant_idx, regexp_replace(chrom, '^chr', '') || ':' || CAST(pos AS VARCHAR) || ':' || ref || ':' || alt AS new_id
+FROM variant WHERE platform = 'wgs'"""
+SEQUENCE_QC_BY_CHROMOSOME = f"""WITH k AS (
+  SELECT chrom, regexp_replace(chrom, '^chr', '') || ':' || CAST(pos AS VARCHAR) || ':' || ref || ':' || alt AS new_id
+  FROM variant WHERE {_SEQ_KEPT}),
+rep AS (SELECT chrom, sum(n) AS n_new_id_repeats FROM (SELECT chrom, new_id, count(*) AS n FROM k GROUP BY 1, 2) t
+  WHERE n > 1 GROUP BY chrom)
+SELECT v.chrom, count(*) AS n_variants,
+  count(*) FILTER (WHERE alt <> '.' AND NOT contains(alt, ',')) AS n_biallelic,
+  count(*) FILTER (WHERE alt <> '.' AND NOT contains(alt, ',') AND length(ref) = 1 AND length(alt) = 1) AS n_kept,
+  CAST(coalesce(max(rep.n_new_id_repeats), 0) AS BIGINT) AS n_new_id_repeats
+FROM variant v LEFT JOIN rep ON rep.chrom = v.chrom WHERE v.platform = 'wgs' GROUP BY v.chrom"""
+COHORT_GENOTYPE_COVERAGE = _COHORT + """, ids AS (SELECT DISTINCT CAST(IID AS VARCHAR) AS iid FROM covariates)
+SELECT p.platform, (SELECT count(*) FROM ids) AS n_cohort,
+  (SELECT count(DISTINCT s.iid) FROM genotype_sample s JOIN ids USING (iid) WHERE s.platform = p.platform) AS n_with_sample,
+  (SELECT count(*) FROM genotype_sample s WHERE s.platform = p.platform AND s.iid NOT IN (SELECT iid FROM ids)) AS n_samples_outside
+FROM (VALUES ('array'), ('wgs')) AS p(platform)"""
+SAMPLE_PERSON_MISMATCH = """SELECT s.sample_idx,
+  CASE WHEN p.person_id IS NULL THEN 'no_person' ELSE 'sex_mismatch' END AS reason
+FROM genotype_sample s LEFT JOIN person p ON CAST(p.person_id AS VARCHAR) = s.iid
+WHERE p.person_id IS NULL OR (p.sex_at_birth = 'Male' AND s.sex = 2) OR (p.sex_at_birth = 'Female' AND s.sex = 1)"""
+VARIANT_VALIDATION = """SELECT DISTINCT variant_idx, reason FROM (
+  SELECT variant_idx, 'multi_allelic' AS reason FROM variant WHERE contains(alt, ',')
+  UNION ALL SELECT variant_idx, 'missing_alt' FROM variant WHERE alt IN ('.', '0')
+  UNION ALL SELECT variant_idx, 'not_snp' FROM variant
+    WHERE length(ref) > 1 OR list_bool_or([length(x) > 1 FOR x IN string_split(alt, ',')])
+  UNION ALL SELECT variant_idx, 'star_allele' FROM variant WHERE alt = '*'
+  UNION ALL SELECT v.variant_idx, 'repeated_site' FROM variant v WHERE EXISTS (
+    SELECT 1 FROM variant w WHERE w.platform = v.platform AND w.chrom = v.chrom AND w.pos = v.pos
+      AND w.ref = v.ref AND w.alt = v.alt AND w.variant_idx <> v.variant_idx)) t"""
