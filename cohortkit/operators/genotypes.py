@@ -243,22 +243,27 @@ def ordered_calls(rows: DataFrame, kept: DataFrame) -> DataFrame:
     )
 
 
-def pack_2bit(calls: Column, codes: dict[int, int], missing: int) -> Column:
-    """Lower-case hex of 2-bit codes, four samples per byte, low bits first,
-    unused bits of the last byte zero."""
-    code_arr = F.transform(
+def code_array(calls: Column, codes: dict[int, int], missing: int) -> Column:
+    """2-bit code of every call."""
+    return F.transform(
         calls,
         lambda c: F.when(c.isNull(), F.lit(missing)).otherwise(
             F.when(c == 0, F.lit(codes[0])).when(c == 1, F.lit(codes[1])).when(c == 2, F.lit(codes[2])).otherwise(F.lit(missing))
         ),
     )
-    n_bytes = F.ceil(F.size(calls) / F.lit(4)).cast("int")
+
+
+def pack_codes(code_arr: Column) -> Column:
+    """Lower-case hex of 2-bit codes, four samples per byte, low bits first,
+    unused bits of the last byte zero.  ``code_arr`` must be a column
+    reference (not an expression), so it is evaluated once per record."""
+    n_bytes = F.ceil(F.size(code_arr) / F.lit(4)).cast("int")
 
     def byte_at(j):
         parts = [F.coalesce(F.try_element_at(code_arr, j * 4 + (i + 1)), F.lit(0)) * F.lit(4 ** i) for i in range(4)]
         return parts[0] + parts[1] + parts[2] + parts[3]
 
-    byte_vals = F.transform(F.sequence(F.lit(0), n_bytes - 1), byte_at)
+    byte_vals = F.transform(F.sequence(F.lit(0), F.greatest(n_bytes - 1, F.lit(0))), byte_at)
     hexes = F.when(n_bytes > 0, F.array_join(F.transform(byte_vals, lambda b: F.lpad(F.lower(F.hex(b)), 2, "0")), ""))
     return F.coalesce(hexes, F.lit(""))
 
@@ -266,11 +271,13 @@ def pack_2bit(calls: Column, codes: dict[int, int], missing: int) -> Column:
 def packed_records(rows: DataFrame, samples: DataFrame, fmt: str) -> DataFrame:
     """``(variant_idx, n_bytes, record_hex)`` for every variant with rows."""
     codes, missing = (BED_CODES, BED_MISSING) if fmt == "bed" else (PGEN_CODES, PGEN_MISSING)
-    per_variant = ordered_calls(rows, samples)
+    per_variant = ordered_calls(rows, samples).select(
+        "variant_idx", code_array(F.col("calls"), codes, missing).alias("codes")
+    )
     return per_variant.select(
         "variant_idx",
-        F.ceil(F.size("calls") / F.lit(4)).cast("int").alias("n_bytes"),
-        pack_2bit(F.col("calls"), codes, missing).alias("record_hex"),
+        F.ceil(F.size("codes") / F.lit(4)).cast("int").alias("n_bytes"),
+        pack_codes(F.col("codes")).alias("record_hex"),
     )
 
 
