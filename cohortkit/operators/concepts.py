@@ -52,39 +52,45 @@ def role_concepts(expansion: DataFrame, roles: tuple[str, ...]) -> DataFrame:
     return expansion.filter(F.col("role").isin(list(roles)))
 
 
-def match_events(events: DataFrame, concepts: DataFrame) -> DataFrame:
-    """Inner join of events to a concept set on ``concept_id`` (broadcast when small)."""
-    return events.join(broadcast_if_small(concepts), "concept_id")
+def match_events(events: DataFrame, concepts: DataFrame, small: bool | None = None) -> DataFrame:
+    """Inner join of events to a concept set on ``concept_id``.
 
+    The set is broadcast when ``small`` is true, or, when ``small`` is None,
+    after counting it; a large set falls back to a shuffle join.
+    """
+    if small is None:
+        return events.join(broadcast_if_small(concepts), "concept_id")
+    return events.join(F.broadcast(concepts) if small else concepts, "concept_id")
 
-def concept_events(src: TableSource, expansion: DataFrame) -> DataFrame:
+
+def concept_events(src: TableSource, expansion: DataFrame, small: bool | None = None) -> DataFrame:
     """Condition events against the phenotype and severe-condition sets and
     procedure events against the severe-procedure sets; one distinct row per
     event value and seed."""
     cols = ["role", "seed_id", "person_id", "concept_id", "event_ts", "age_at_event"]
     cond = match_events(
         domain_events(src, "condition"),
-        role_concepts(expansion, (st.PHENOTYPE, st.SEVERE_CONDITION)).select("concept_id", "role", "seed_id"),
+        role_concepts(expansion, (st.PHENOTYPE, st.SEVERE_CONDITION)).select("concept_id", "role", "seed_id"), small,
     ).select(*cols)
     proc = match_events(
         domain_events(src, "procedure"),
-        role_concepts(expansion, (st.SEVERE_PROCEDURE,)).select("concept_id", "role", "seed_id"),
+        role_concepts(expansion, (st.SEVERE_PROCEDURE,)).select("concept_id", "role", "seed_id"), small,
     ).select(*cols)
     return cond.unionByName(proc).distinct()
 
 
-def labelled_conditions(src: TableSource, expansion: DataFrame) -> DataFrame:
+def labelled_conditions(src: TableSource, expansion: DataFrame, small: bool | None = None) -> DataFrame:
     """Condition events of each phenotype with its label; one row per distinct
     ``(person_id, condition, concept_id, event_ts, age_at_event)``."""
     labels = role_concepts(expansion, (st.PHENOTYPE,)).select("concept_id", F.col("label").alias("condition"))
     return (
-        match_events(domain_events(src, "condition"), labels)
+        match_events(domain_events(src, "condition"), labels, small)
         .select("person_id", "condition", "concept_id", "event_ts", "age_at_event")
         .distinct()
     )
 
 
-def severe_source(src: TableSource, expansion: DataFrame, source: str) -> DataFrame:
+def severe_source(src: TableSource, expansion: DataFrame, source: str, small: bool | None = None) -> DataFrame:
     """Distinct ``(person_id, severe_ts)`` of one severe source; null times kept."""
     role = {
         "condition": st.SEVERE_CONDITION,
@@ -94,7 +100,7 @@ def severe_source(src: TableSource, expansion: DataFrame, source: str) -> DataFr
     }[source]
     concepts = role_concepts(expansion, (role,)).select("concept_id").distinct()
     return (
-        match_events(domain_events(src, source), concepts)
+        match_events(domain_events(src, source), concepts, small)
         .select("person_id", F.col("event_ts").alias("severe_ts"))
         .distinct()
     )
@@ -110,13 +116,14 @@ def severe_exact(src: TableSource, source: str, ids: tuple[int, ...]) -> DataFra
     )
 
 
-def severe_events(src: TableSource, expansion: DataFrame, study: st.Study = st.DEFAULT_STUDY) -> DataFrame:
+def severe_events(src: TableSource, expansion: DataFrame, study: st.Study = st.DEFAULT_STUDY,
+                  small: bool | None = None) -> DataFrame:
     """Union of the four severe sources tagged with ``source``; one row per
     distinct ``(source, person_id, severe_ts)``."""
     frames = []
     for source, cs in zip(st.SEVERE_SOURCES, study.concept_sets[1:]):
         if cs.include_descendants:
-            df = severe_source(src, expansion, source)
+            df = severe_source(src, expansion, source, small)
         else:
             df = severe_exact(src, source, cs.ids)
         frames.append(df.select(F.lit(source).alias("source"), "person_id", "severe_ts"))

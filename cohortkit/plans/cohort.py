@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from cohortkit import study as st
 from cohortkit.operators import cohort as co
 from cohortkit.operators import concepts as cc
 from cohortkit.operators import temporal as tm
+from cohortkit.operators.sizing import DEFAULT_BROADCAST_ROWS
 from cohortkit.sources.ancestry import ancestry_pairs
 from cohortkit.sources.tables import TableSource
 
@@ -53,15 +55,23 @@ class CohortPlan:
     # concept sets and events
     @cached_property
     def expansion(self) -> DataFrame:
-        return cc.concept_expansion(self.spark, self.src.concept_ancestor(), self.study)
+        """The expanded concept sets, kept and measured once per plan: every
+        match against a subset of it is then broadcast (or not) without
+        another counting job."""
+        exp = cc.concept_expansion(self.spark, self.src.concept_ancestor(), self.study)
+        exp = exp.persist(StorageLevel.MEMORY_AND_DISK)
+        self.concepts_small = exp.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
+        return exp
 
     @cached_property
     def labelled(self) -> DataFrame:
-        return cc.labelled_conditions(self.src, self.expansion)
+        exp = self.expansion
+        return cc.labelled_conditions(self.src, exp, self.concepts_small)
 
     @cached_property
     def severe_events(self) -> DataFrame:
-        return cc.severe_events(self.src, self.expansion, self.study)
+        exp = self.expansion
+        return cc.severe_events(self.src, exp, self.study, self.concepts_small)
 
     @cached_property
     def severe_persons(self) -> DataFrame:
@@ -90,10 +100,17 @@ class CohortPlan:
         preds = self._ancestry_override if self._ancestry_override is not None else self.src.ancestry_prediction()
         return ancestry_pairs(preds)
 
+    @cached_property
+    def kept_case_summary(self) -> DataFrame:
+        """The case summary kept for reuse: one small row per case person,
+        read once to find the observed phenotypes and once to build the table."""
+        return self.case_summary.persist(StorageLevel.MEMORY_AND_DISK)
+
     def observed_phenotypes(self) -> tuple[str, ...]:
-        """Labels with at least one case, in configured order (a handful of rows)."""
-        found = {r[0] for r in self.case_pairs.select("condition").distinct().collect()}
-        return tuple(lab for lab in self.study.phenotype_labels if lab in found)
+        """Labels with at least one case, in configured order (one aggregate row)."""
+        labels = self.study.phenotype_labels
+        row = self.kept_case_summary.agg(*[F.max(F.col(lab)).alias(lab) for lab in labels]).first()
+        return tuple(lab for lab in labels if row[lab] == 1)
 
     def covariates(self, drop_empty: bool = True) -> DataFrame:
         """The covariate table.
@@ -103,10 +120,11 @@ class CohortPlan:
         in configured order.
         """
         labels = self.study.phenotype_labels
-        columns = self.observed_phenotypes() if drop_empty else labels
-        return co.assemble_covariates(
-            self.eligible, self.case_summary, self.severe_persons, self.ancestry, labels, columns
-        )
+        if drop_empty:
+            columns, cases = self.observed_phenotypes(), self.kept_case_summary
+        else:
+            columns, cases = labels, self.case_summary
+        return co.assemble_covariates(self.eligible, cases, self.severe_persons, self.ancestry, labels, columns)
 
     def covariates_all_phenotypes(self) -> DataFrame:
         return self.covariates(drop_empty=False)

@@ -38,7 +38,8 @@ def concept_expansion(spark: SparkSession, root: str) -> DataFrame:
 
 def concept_events(spark: SparkSession, root: str) -> DataFrame:
     p = cohort_plan(spark, root)
-    return _concept_events(p.src, p.expansion)
+    exp = p.expansion
+    return _concept_events(p.src, exp, p.concepts_small)
 
 
 def labelled_conditions(spark: SparkSession, root: str) -> DataFrame:

@@ -282,3 +282,74 @@ VARIANT_VALIDATION = """SELECT DISTINCT variant_idx, reason FROM (
   UNION ALL SELECT v.variant_idx, 'repeated_site' FROM variant v WHERE EXISTS (
     SELECT 1 FROM variant w WHERE w.platform = v.platform AND w.chrom = v.chrom AND w.pos = v.pos
       AND w.ref = v.ref AND w.alt = v.alt AND w.variant_idx <> v.variant_idx)) t"""
+
+
+# ---------------------------------------------------------------- QC statistics
+# HWE in SQL: every het count x of the minor-allele parity, log weights from
+# lgamma, then the share of weights not above the observed one.
+_FOUNDER_COUNTS = f"""fc AS (
+  SELECT c.variant_idx, c.n_samples, c.n_samples - c.n_hom_ref - c.n_het - c.n_hom_alt AS n_missing,
+    founder_hom_ref + founder_het + founder_hom_alt AS n,
+    least(2 * founder_hom_ref + founder_het, 2 * founder_hom_alt + founder_het) AS k,
+    founder_het AS h, founder_hom_ref, founder_het, founder_hom_alt
+  FROM counts c JOIN variant v ON v.variant_idx = c.variant_idx WHERE v.platform = 'array' AND {_AUTOSOME}),
+w AS (
+  SELECT fc.variant_idx, r.x, fc.h,
+    r.x * ln(2) - lgamma(r.x + 1) - lgamma((fc.k - r.x) / 2 + 1) - lgamma(fc.n - r.x - (fc.k - r.x) / 2 + 1) AS lw
+  FROM fc, range(0, fc.k + 1) AS r(x) WHERE r.x % 2 = fc.k % 2),
+obs AS (SELECT variant_idx, max(lw) FILTER (WHERE x = h) AS lo, max(lw) AS lm FROM w GROUP BY variant_idx),
+hwe AS (
+  SELECT w.variant_idx,
+    sum(exp(w.lw - o.lm)) FILTER (WHERE w.lw <= o.lo + ln(1 + 1e-9)) / sum(exp(w.lw - o.lm)) AS p
+  FROM w JOIN obs o USING (variant_idx) GROUP BY w.variant_idx),
+report AS (
+  SELECT fc.variant_idx, n_missing * 1.0 / nullif(n_samples, 0) AS missing_rate,
+    least(2 * founder_hom_ref + founder_het, 2 * founder_hom_alt + founder_het) * 1.0 / nullif(2 * n, 0) AS maf,
+    CASE WHEN n = 0 THEN 1.0 ELSE least(hwe.p, 1.0) END AS hwe_p
+  FROM fc LEFT JOIN hwe USING (variant_idx)),
+flags AS (
+  SELECT *, coalesce(missing_rate <= 0.02, false) AS pass_missingness, coalesce(maf >= 0.01, false) AS pass_maf,
+    hwe_p >= 1e-30 AS pass_hwe FROM report)"""
+_QC = _GENO.rstrip("\n") + ",\n" + _FOUNDER_COUNTS + "\n"
+
+HWE_EXACT_TEST = _QC + """SELECT fc.variant_idx, fc.n AS n_calls, f.hwe_p, -log10(f.hwe_p) AS neg_log10_p
+FROM fc JOIN flags f USING (variant_idx)"""
+VARIANT_QC_REPORT = _QC + """SELECT variant_idx, missing_rate, maf, hwe_p, pass_missingness, pass_maf, pass_hwe,
+  pass_missingness AND pass_maf AND pass_hwe AS pass_all FROM flags"""
+HWE_FILTER = _QC + "SELECT variant_idx FROM flags WHERE pass_hwe"
+ARRAY_QC_SUMMARY = _QC + """SELECT count(*) AS n_variants, count(*) FILTER (WHERE NOT pass_missingness) AS fail_missingness,
+  count(*) FILTER (WHERE NOT pass_maf) AS fail_maf, count(*) FILTER (WHERE NOT pass_hwe) AS fail_hwe,
+  count(*) FILTER (WHERE pass_missingness AND pass_maf AND pass_hwe) AS pass_all,
+  (SELECT count(*) FROM kept WHERE platform = 'array') AS n_kept_samples,
+  (SELECT count(*) FROM kept WHERE platform = 'array' AND founder) AS n_founders
+FROM flags"""
+ARRAY_QC_AUTOSOMAL = _QC + """SELECT v.variant_idx, v.chrom, v.pos, v.id, v.ref, v.alt FROM variant v
+JOIN flags f ON f.variant_idx = v.variant_idx WHERE f.pass_missingness AND f.pass_maf AND f.pass_hwe"""
+ARRAY_QC_CALLS_AUTOSOMAL = _QC + """SELECT c.variant_idx, c.sample_idx, CAST(c.alt_count AS TINYINT) AS alt_count
+FROM calls c JOIN kept k ON k.sample_idx = c.sample_idx AND k.platform = 'array'
+JOIN flags f ON f.variant_idx = c.variant_idx WHERE f.pass_missingness AND f.pass_maf AND f.pass_hwe"""
+
+# ---------------------------------------------------------------- checks and episodes
+CLINICAL_EVENT_VALIDATION = f"""WITH ev AS ({CLINICAL_SCAN})
+SELECT DISTINCT domain, occurrence_id, reason FROM (
+  SELECT domain, occurrence_id, 'null_time' AS reason FROM ev WHERE event_ts IS NULL
+  UNION ALL SELECT domain, occurrence_id, 'unknown_person' FROM ev
+    WHERE person_id NOT IN (SELECT person_id FROM person)
+  UNION ALL SELECT domain, occurrence_id, 'unknown_concept' FROM ev
+    WHERE concept_id NOT IN (SELECT concept_id FROM concept)
+  UNION ALL SELECT ev.domain, ev.occurrence_id, 'before_birth' FROM ev JOIN person p ON p.person_id = ev.person_id
+    WHERE p.date_of_birth IS NOT NULL AND ev.event_ts < p.date_of_birth
+  UNION ALL SELECT 'visit', visit_occurrence_id, 'end_before_start' FROM visit_occurrence
+    WHERE visit_end_datetime < visit_start_datetime) t"""
+
+SEVERE_EPISODES = _with(CONCEPT_EXPANSION_CTE, SEVERE_EVENTS_CTE) + """, timed AS (
+  SELECT person_id, severe_ts, count(*) AS n_rows, list(DISTINCT source) AS srcs
+  FROM severe_events WHERE severe_ts IS NOT NULL GROUP BY person_id, severe_ts),
+flagged AS (
+  SELECT *, CASE WHEN lag(severe_ts) OVER (PARTITION BY person_id ORDER BY severe_ts) IS NULL
+      OR epoch_us(severe_ts) - epoch_us(lag(severe_ts) OVER (PARTITION BY person_id ORDER BY severe_ts)) > 7 * 86400000000
+    THEN 1 ELSE 0 END AS new_episode FROM timed),
+numbered AS (SELECT *, sum(new_episode) OVER (PARTITION BY person_id ORDER BY severe_ts) AS episode FROM flagged)
+SELECT person_id, min(severe_ts) AS episode_start, max(severe_ts) AS episode_end, sum(n_rows) AS n_events,
+  CAST(len(list_distinct(flatten(list(srcs)))) AS BIGINT) AS n_sources
+FROM numbered GROUP BY person_id, episode"""

@@ -59,6 +59,11 @@ CASES = {
     "cohort_genotype_coverage": (gj.cohort_genotype_coverage, rs.COHORT_GENOTYPE_COVERAGE),
     "sample_person_mismatch": (gj.sample_person_mismatch, rs.SAMPLE_PERSON_MISMATCH),
     "variant_validation": (gj.variant_validation, rs.VARIANT_VALIDATION),
+    "hwe_filter": (gj.hwe_filter, rs.HWE_FILTER),
+    "variant_qc_report": (gj.variant_qc_report, rs.VARIANT_QC_REPORT),
+    "array_qc_summary": (gj.array_qc_summary, rs.ARRAY_QC_SUMMARY),
+    "clinical_event_validation": (cj.clinical_event_validation, rs.CLINICAL_EVENT_VALIDATION),
+    "severe_episodes": (cj.severe_episodes, rs.SEVERE_EPISODES),
 }
 
 
@@ -80,3 +85,31 @@ def test_missingness_without_y(spark, tables):
     df = gj.missingness_filter(spark, root)
     y = gj.TableSource(spark, root).variant().filter("chrom = 'Y'").select("variant_idx")
     assert_same(df.join(y, "variant_idx", "left_anti"), con, rs.MISSINGNESS_FILTER_NO_Y)
+
+
+def _autosomal_array(spark, root):
+    from pyspark.sql import functions as F
+
+    return gj.TableSource(spark, root).variant().filter("platform = 'array'").filter(
+        F.col("chrom").rlike("^([1-9]|1[0-9]|2[0-2])$")).select("variant_idx")
+
+
+def test_hwe_exact_test(spark, tables):
+    from pyspark.sql import functions as F
+
+    root, con = tables
+    df = gj.hwe_exact_test(spark, root).select("variant_idx", "n_calls", "hwe_p", F.round("neg_log10_p", 6))
+    sql = rs.HWE_EXACT_TEST.replace("-log10(f.hwe_p) AS neg_log10_p", "round(-log10(f.hwe_p), 6) AS neg_log10_p")
+    assert_same(df, con, sql)
+
+
+def test_array_qc_autosomes(spark, tables):
+    root, con = tables
+    auto = _autosomal_array(spark, root)
+    assert_same(gj.array_qc(spark, root).join(auto, "variant_idx", "left_semi"), con, rs.ARRAY_QC_AUTOSOMAL)
+
+
+def test_array_qc_calls_autosomes(spark, tables):
+    root, con = tables
+    auto = _autosomal_array(spark, root)
+    assert_same(gj.array_qc_calls(spark, root).join(auto, "variant_idx", "left_semi"), con, rs.ARRAY_QC_CALLS_AUTOSOMAL)
