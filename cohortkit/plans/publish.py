@@ -80,6 +80,7 @@ def write_cohort(plan: CohortPlan, out: str) -> dict:
     attempt, path = _new_attempt(folder)
     cov = materialise(plan.covariates(drop_empty=True))
     sinks.write_covariates(cov, os.path.join(path, "covariates.tsv"))
+    sinks.write_covariates_by_group(cov, os.path.join(path, "by_superpopulation"))
     work = os.path.join(_local(out), "work", attempt)
     sinks.write_ids(cov.select("IID"), os.path.join(work, "iids.txt"))
     return _complete(folder, attempt, {"covariates": cov.count(), "ids": os.path.join(work, "iids.txt")})

@@ -137,3 +137,60 @@ def write_bed(records: DataFrame, out_file: str) -> None:
 
 def write_pgen(records: DataFrame, out_file: str, n_variants: int, n_samples: int) -> None:
     write_records(records, out_file, pgen_header(n_variants, n_samples))
+
+
+def write_covariates_by_group(cov: DataFrame, out_dir: str, group: str = "SUPERPOPULATION",
+                              partitions: int | None = None) -> dict[str, str]:
+    """One covariate TSV per value of ``group`` (null is its own group, ``NA``),
+    same columns and format as the full table.  One Spark job writes every
+    group; the per-group parts are then joined in order.  Returns group ->
+    file path."""
+    out_dir = _strip_scheme(out_dir)
+    os.makedirs(out_dir, exist_ok=True)
+    cols = cov.columns
+    header = ("\t".join(cols) + "\n").encode()
+    n = partitions or int(cov.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    labelled = cov.select(F.coalesce(F.col(group), F.lit("NA")).alias("_group"), "IID", tsv_line(cols).alias("_payload"))
+    # the distinct group labels are few (one per superpopulation spelling)
+    labels = sorted(r[0] for r in labelled.select("_group").distinct().collect())
+    ids = dict(enumerate(labels))
+    gids = cov.sparkSession.createDataFrame([(lab, i) for i, lab in ids.items()], "_group string, _gid long")
+    keyed = labelled.join(F.broadcast(gids), "_group")
+    ordered = keyed.repartitionByRange(n, "_gid", "IID").sortWithinPartitions("_gid", "IID")
+    parts = _part_dir(os.path.join(out_dir, "covariates"))
+
+    def write(batches):
+        import pyarrow as pa
+        from pyspark import TaskContext
+
+        pid = TaskContext.get().partitionId()
+        handles, counts = {}, {}
+        for b in batches:
+            for gid, line in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
+                if gid not in handles:
+                    d = os.path.join(parts, f"g{gid:06d}")
+                    os.makedirs(d, exist_ok=True)
+                    handles[gid] = open(os.path.join(d, f"part-{pid:06d}.tmp-{TaskContext.get().taskAttemptId()}"), "wb")
+                    counts[gid] = 0
+                handles[gid].write(line.encode("utf-8") + b"\n")
+                counts[gid] += 1
+        for gid, fh in handles.items():
+            fh.close()
+            os.replace(fh.name, os.path.join(parts, f"g{gid:06d}", f"part-{pid:06d}"))
+        yield pa.RecordBatch.from_pydict({"gid": list(counts), "rows": list(counts.values())})
+
+    ordered.select("_gid", "_payload").mapInArrow(write, "gid long, rows long").collect()
+    written = {}
+    for gid, label in sorted(ids.items()):
+        target = os.path.join(out_dir, f"covariates.{label}.tsv")
+        d = os.path.join(parts, f"g{gid:06d}")
+        tmp = f"{target}.tmp-{uuid.uuid4().hex[:8]}"
+        with open(tmp, "wb") as out:
+            out.write(header)
+            for name in sorted(x for x in os.listdir(d) if ".tmp-" not in x):
+                with open(os.path.join(d, name), "rb") as fh:
+                    shutil.copyfileobj(fh, out, 8 << 20)
+        os.replace(tmp, target)
+        written[label] = target
+    shutil.rmtree(parts)
+    return written

@@ -141,3 +141,16 @@ def test_manifest_loads_every_shard(spark, src, scratch_dir):
     assert {r[0] for r in mv.select("chr").distinct().collect()} == {"1", "2", "3"}
     calls = manifest_calls(spark, man)
     assert calls.count() == want
+
+
+def test_covariates_by_superpopulation(spark, scratch_dir):
+    cov = cj.cohort_covariates(spark, sf_dir("sf0.001"), as_of="2025-01-01")
+    files = sinks.write_covariates_by_group(cov, os.path.join(scratch_dir, "by"))
+    groups = {("NA" if r[0] is None else r[0]): r[1] for r in cov.groupBy("SUPERPOPULATION").count().collect()}
+    assert set(files) == set(groups)
+    for label, path in files.items():
+        with open(path) as fh:
+            lines = fh.read().splitlines()
+        assert lines[0].split("\t") == cov.columns and len(lines) - 1 == groups[label]
+        ids = [int(x.split("\t")[1]) for x in lines[1:]]
+        assert ids == sorted(ids)
