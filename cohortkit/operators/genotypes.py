@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.expressions import canonical_variant_id, is_autosome, is_biallelic, is_snp
 from cohortkit.functions.hwe import hwe_udf
+from cohortkit.session import ship_package
 from cohortkit.study import QCThresholds
 
 # Role codes inside a batch mask: 0 is a sample that is not kept; a kept
@@ -80,11 +81,27 @@ def _mask_entries(masks: DataFrame) -> int:
     return int(r or 0)
 
 
-def calls_with_roles(rows: DataFrame, kept: DataFrame, max_mask: int = MAX_BROADCAST_MASK_ENTRIES) -> DataFrame:
+class Masks:
+    """Batch masks of a set of kept samples, built and measured once and
+    shared by every counting, long-form and packing step."""
+
+    def __init__(self, kept: DataFrame, max_entries: int = MAX_BROADCAST_MASK_ENTRIES):
+        from pyspark import StorageLevel
+
+        self.kept = kept
+        self.df = batch_masks(kept).persist(StorageLevel.MEMORY_AND_DISK)
+        self.small = _mask_entries(self.df) <= max_entries
+
+    def for_join(self, df: DataFrame | None = None) -> DataFrame:
+        d = self.df if df is None else df
+        return F.broadcast(d) if self.small else d
+
+
+def calls_with_roles(rows: DataFrame, kept: DataFrame, masks: Masks | None = None) -> DataFrame:
     """``(variant_idx, block_id, slot, sample_idx, role, alt_count)`` for kept samples only."""
-    masks = batch_masks(kept)
-    if _mask_entries(masks) <= max_mask:
-        joined = rows.join(F.broadcast(masks), "block_id")
+    masks = masks or Masks(kept)
+    if masks.small:
+        joined = rows.join(masks.for_join(), "block_id")
         exploded = joined.select(
             "variant_idx", "block_id", "kept_idx", "role", F.posexplode("alt_counts").alias("slot", "alt_count")
         )
@@ -105,14 +122,14 @@ def calls_with_roles(rows: DataFrame, kept: DataFrame, max_mask: int = MAX_BROAD
     )
 
 
-def genotype_counts(variants: DataFrame, rows: DataFrame, kept: DataFrame) -> DataFrame:
+def genotype_counts(variants: DataFrame, rows: DataFrame, kept: DataFrame, masks: Masks | None = None) -> DataFrame:
     """Per variant over kept samples of its platform: samples, missing, genotype
     counts, and founder genotype counts of non-missing calls.
 
     ``n_missing`` is ``n_samples`` minus the non-missing calls found, so a
     sample whose batch row is absent counts as missing.
     """
-    calls = calls_with_roles(rows, kept)
+    calls = calls_with_roles(rows, kept, masks)
     c = F.col("alt_count")
     f = role_founder(F.col("role"))
     per_variant = calls.groupBy("variant_idx").agg(
@@ -159,6 +176,7 @@ def minor_allele_frequency() -> Column:
 
 def with_hwe(counts: DataFrame) -> DataFrame:
     """Adds ``hwe_p`` and ``neg_log10_p`` from founder counts (Arrow-batched UDF)."""
+    ship_package(counts.sparkSession)
     h = hwe_udf(F.col("founder_hom_ref"), F.col("founder_het"), F.col("founder_hom_alt"))
     return counts.withColumn("_hwe", h).withColumn("hwe_p", F.col("_hwe.hwe_p")).withColumn(
         "neg_log10_p", F.col("_hwe.neg_log10_p")
@@ -202,13 +220,13 @@ def autosomal(variants: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- long form
-def long_calls(rows: DataFrame, kept: DataFrame, kept_variants: DataFrame) -> DataFrame:
+def long_calls(rows: DataFrame, kept: DataFrame, kept_variants: DataFrame, masks: Masks | None = None) -> DataFrame:
     """``(variant_idx, sample_idx, alt_count)`` of kept variants by kept samples."""
     from cohortkit.operators.sizing import broadcast_if_small
 
     vids = broadcast_if_small(kept_variants.select("variant_idx").distinct())
     sel = rows.join(vids, "variant_idx", "left_semi")
-    return calls_with_roles(sel, kept).select("variant_idx", "sample_idx", F.col("alt_count").cast("tinyint"))
+    return calls_with_roles(sel, kept, masks).select("variant_idx", "sample_idx", F.col("alt_count").cast("tinyint"))
 
 
 # ---------------------------------------------------------------- packing
@@ -217,17 +235,15 @@ PGEN_CODES = {0: 0, 1: 1, 2: 2}  # ALT copies -> fixed-width .pgen code; missing
 BED_MISSING, PGEN_MISSING = 1, 3
 
 
-def ordered_calls(rows: DataFrame, kept: DataFrame) -> DataFrame:
+def ordered_calls(rows: DataFrame, kept: DataFrame, masks: Masks | None = None) -> DataFrame:
     """Per variant, the calls of the given samples in (block_id, slot) order.
 
     Each batch row is reduced to its kept slots in place; the per-variant
     group then holds one array per batch, i.e. one genotype record.
     """
-    full = batch_masks(kept)
-    masks = full.select("block_id", F.transform("role", lambda r: r > 0).alias("keep"))
-    if _mask_entries(full) <= MAX_BROADCAST_MASK_ENTRIES:
-        masks = F.broadcast(masks)
-    joined = rows.join(masks, "block_id")
+    masks = masks or Masks(kept)
+    keep = masks.df.select("block_id", F.transform("role", lambda r: r > 0).alias("keep"))
+    joined = rows.join(masks.for_join(keep), "block_id")
     per_block = joined.select(
         "variant_idx", "block_id",
         F.transform(
@@ -268,10 +284,10 @@ def pack_codes(code_arr: Column) -> Column:
     return F.coalesce(hexes, F.lit(""))
 
 
-def packed_records(rows: DataFrame, samples: DataFrame, fmt: str) -> DataFrame:
+def packed_records(rows: DataFrame, samples: DataFrame, fmt: str, masks: Masks | None = None) -> DataFrame:
     """``(variant_idx, n_bytes, record_hex)`` for every variant with rows."""
     codes, missing = (BED_CODES, BED_MISSING) if fmt == "bed" else (PGEN_CODES, PGEN_MISSING)
-    per_variant = ordered_calls(rows, samples).select(
+    per_variant = ordered_calls(rows, samples, masks).select(
         "variant_idx", code_array(F.col("calls"), codes, missing).alias("codes")
     )
     return per_variant.select(
@@ -295,7 +311,7 @@ def chrom_class(chrom: Column) -> Column:
 
 
 def sex_chromosome_qc(variants: DataFrame, rows: DataFrame, kept: DataFrame,
-                      limits: QCThresholds = QCThresholds()) -> DataFrame:
+                      limits: QCThresholds = QCThresholds(), masks: Masks | None = None) -> DataFrame:
     """Ploidy-aware QC of non-autosomal variants.
 
     * X: missingness over all kept samples; allele counts from founders with
@@ -310,7 +326,7 @@ def sex_chromosome_qc(variants: DataFrame, rows: DataFrame, kept: DataFrame,
     from cohortkit.operators.sizing import broadcast_if_small
 
     sel = rows.join(broadcast_if_small(nonauto.select("variant_idx")), "variant_idx", "left_semi")
-    calls = calls_with_roles(sel, kept)
+    calls = calls_with_roles(sel, kept, masks)
     c, r = F.col("alt_count"), F.col("role")
     male, female = role_sex(r) == 1, role_sex(r) != 1
     fnd = role_founder(r)
@@ -336,6 +352,7 @@ def sex_chromosome_qc(variants: DataFrame, rows: DataFrame, kept: DataFrame,
     alt = (F.when(cls == "X", 2 * F.col("f_ha") + F.col("f_het") + F.col("m_a"))
            .when(cls == "Y", F.col("m_a")).otherwise(F.col("all_a")))
     maf = F.try_divide(F.least(ref, alt).cast("double"), (ref + alt).cast("double"))
+    ship_package(variants.sparkSession)
     h = hwe_udf(F.col("f_hr"), F.col("f_het"), F.col("f_ha"))
     out = j.select("variant_idx", "chrom", "cls", miss.alias("missing_rate"), maf.alias("maf"), h.alias("_h"))
     hwe = F.when(F.col("cls") == "X", F.col("_h.hwe_p")).otherwise(F.lit(1.0))

@@ -130,11 +130,13 @@ class CohortPlan:
         return self.covariates(drop_empty=False)
 
     def sample_ids(self) -> DataFrame:
-        """The cohort ID list: one IID per covariate row (phenotype columns are not needed)."""
-        labels = self.study.phenotype_labels
-        return co.assemble_covariates(
-            self.eligible, self.case_summary, self.severe_persons, self.ancestry, labels, ()
-        ).select("IID")
+        """The cohort ID list: one IID per covariate row.
+
+        Phenotype labels never add or drop covariate rows, so the list needs
+        only eligibility and ancestry, not the event matching."""
+        return co.ancestry_join(self.eligible.select("person_id"), self.ancestry).select(
+            F.col("person_id").alias("IID")
+        )
 
 
 def cohort_plan(spark: SparkSession, root: str, as_of=None, days: int | None = None,

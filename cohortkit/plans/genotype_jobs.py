@@ -66,6 +66,12 @@ class GenotypePlan:
     def kept_samples(self) -> DataFrame:
         return gt.keep_samples(self.samples, self.cohort_ids)
 
+    @cached_property
+    def masks(self) -> gt.Masks:
+        """Batch masks of all kept samples (batches belong to one platform, so
+        one mask table serves both)."""
+        return gt.Masks(self.kept_samples)
+
     def kept_of(self, platform: str, require: bool = False) -> DataFrame:
         kept = self.kept_samples.filter(F.col("platform") == platform)
         if require and kept.limit(1).count() == 0:
@@ -75,7 +81,9 @@ class GenotypePlan:
     # ------------------------------------------------------------ counts and QC
     @cached_property
     def counts(self) -> DataFrame:
-        return gt.genotype_counts(self.variants, self.rows, self.kept_samples)
+        """Per-variant counts, kept once: every QC statistic reads them."""
+        return gt.genotype_counts(self.variants, self.rows, self.kept_samples, self.masks).persist(
+            StorageLevel.MEMORY_AND_DISK)
 
     def array_autosomal_counts(self) -> DataFrame:
         auto = gt.autosomal(self.platform_variants(ARRAY)).select("variant_idx")
@@ -87,19 +95,21 @@ class GenotypePlan:
 
     def sex_chromosome_report(self) -> DataFrame:
         return gt.sex_chromosome_qc(
-            self.platform_variants(ARRAY), self.rows, self.kept_of(ARRAY, require=True), self.limits
+            self.platform_variants(ARRAY), self.rows, self.kept_of(ARRAY, require=True), self.limits, self.masks
         )
 
+    @cached_property
     def array_passing(self) -> DataFrame:
         """IDs of array variants kept by QC: autosomes by the three filters,
-        X, Y and MT by the ploidy-aware rules."""
+        X, Y and MT by the ploidy-aware rules.  Kept once (one small row per
+        kept variant): the variant, sample, call and packed outputs all read it."""
         auto = self.qc_report().filter("pass_all").select("variant_idx")
         sex = self.sex_chromosome_report().filter("pass_all").select("variant_idx")
-        return auto.unionByName(sex)
+        return materialise(auto.unionByName(sex))
 
     def array_qc_variants(self) -> DataFrame:
         cols = ["variant_idx", "chrom", "pos", "id", "ref", "alt"]
-        return self.platform_variants(ARRAY).join(self.array_passing(), "variant_idx", "left_semi").select(*cols)
+        return self.platform_variants(ARRAY).join(self.array_passing, "variant_idx", "left_semi").select(*cols)
 
     def array_qc_samples(self) -> DataFrame:
         return self.kept_of(ARRAY).select(
@@ -107,7 +117,7 @@ class GenotypePlan:
         )
 
     def array_qc_calls(self) -> DataFrame:
-        return gt.long_calls(self.rows, self.kept_of(ARRAY), self.array_qc_variants())
+        return gt.long_calls(self.rows, self.kept_of(ARRAY), self.array_qc_variants(), self.masks)
 
     # ------------------------------------------------------------ sequencing
     def sequence_qc_variants(self) -> DataFrame:
@@ -120,7 +130,7 @@ class GenotypePlan:
         )
 
     def sequence_qc_calls(self) -> DataFrame:
-        return gt.long_calls(self.rows, self.kept_of(WGS), self.sequence_qc_variants())
+        return gt.long_calls(self.rows, self.kept_of(WGS), self.sequence_qc_variants(), self.masks)
 
 
 def genotype_plan(spark: SparkSession, root: str, **kw) -> GenotypePlan:

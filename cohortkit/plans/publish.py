@@ -111,7 +111,7 @@ def write_sequence_chromosome(gp: GenotypePlan, out: str, chrom: str) -> dict:
     rows = gp.rows.join(variants.select("variant_idx"), "variant_idx", "left_semi")
     sinks.write_pvar(variants, prefix + ".pvar")
     sinks.write_psam(samples, prefix + ".psam")
-    sinks.write_pgen(gt.packed_records(rows, kept, "pgen"), prefix + ".pgen", n_var, n_samp)
+    sinks.write_pgen(gt.packed_records(rows, kept, "pgen", gp.masks), prefix + ".pgen", n_var, n_samp)
     variants.write.parquet(os.path.join(path, "variants.parquet"))
     return _complete(folder, attempt, {"variants": n_var, "samples": n_samp, "calls": n_var * n_samp})
 
@@ -163,7 +163,7 @@ def write_array_qc(gp: GenotypePlan, out: str, prefix: str = "arrays") -> dict:
     base = os.path.join(path, f"{prefix}.qced")
     sinks.write_bim(variants, base + ".bim")
     sinks.write_fam(samples, base + ".fam")
-    sinks.write_bed(gt.packed_records(rows, kept, "bed"), base + ".bed")
+    sinks.write_bed(gt.packed_records(rows, kept, "bed", gp.masks), base + ".bed")
     return _complete(folder, attempt, {"variants": n_var, "samples": n_samp, "calls": n_var * n_samp,
                                        "record_bytes": record_bytes(n_samp)})
 

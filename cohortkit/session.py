@@ -42,3 +42,37 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         return d
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     return jdir.get() if jdir.isDefined() else None
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes ``cohortkit`` importable on the Python workers.
+
+    UDFs and the binary data source are pickled by reference, so workers must
+    be able to import the package.  It is zipped once per application (into
+    the checkpoint folder when the session names one) and handed to
+    ``addPyFile``, which serves it to every executor.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    base = checkpoint_dir(spark)
+    base = base[5:] if base and base.startswith("file:") else base
+    folder = tempfile.mkdtemp(prefix="cohortkit-pkg-", dir=base if base and os.path.isdir(base) else None)
+    target = os.path.join(folder, "cohortkit.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _dirs, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.join("cohortkit", os.path.relpath(full, pkg)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)

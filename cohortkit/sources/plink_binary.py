@@ -122,6 +122,9 @@ def read_calls(spark: SparkSession, path: str, fmt: str, n_samples: int | None =
         n_samples = counts[1] if n_samples is None else n_samples
     if n_samples is None or n_variants is None:
         raise ValueError("variant and sample counts are required for .bed files")
+    from cohortkit.session import ship_package
+
+    ship_package(spark)
     spark.dataSource.register(PlinkCallsDataSource)
     return (
         spark.read.format("plink_calls")
