@@ -220,3 +220,18 @@ def approx_onset_age_quantiles(spark: SparkSession, root: str, accuracy: int = 1
 
 def plan_for(spark: SparkSession, root: str, **kw) -> CohortPlan:
     return cohort_plan(spark, root, **kw)
+
+
+def write_validated_events(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """Writes the event rows split by the validation rules: ``clean`` (no
+    reason) and ``quarantine`` (with a sorted ``reasons`` array), as Parquet.
+    Quarantine only sets rows aside for review: cohort building still reads
+    the full tables, so a severe event without a time still excludes a person."""
+    src = TableSource(spark, root)
+    events = _clinical_scan(src)
+    reasons = rp.validation_reasons(events, src.person(), src.concept(), _visit_ends(src))
+    clean, quarantined = rp.quarantine_split(events, reasons)
+    paths = {"clean": f"{out.rstrip('/')}/clean", "quarantine": f"{out.rstrip('/')}/quarantine"}
+    clean.write.mode("errorifexists").partitionBy("domain").parquet(paths["clean"])
+    quarantined.write.mode("errorifexists").partitionBy("domain").parquet(paths["quarantine"])
+    return paths

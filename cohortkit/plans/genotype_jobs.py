@@ -226,8 +226,10 @@ def array_qc_summary(spark: SparkSession, root: str) -> DataFrame:
                       F.lit(int(n_founders)).cast("bigint").alias("n_founders"))
 
 
-def array_qc(spark: SparkSession, root: str) -> DataFrame:
-    return genotype_plan(spark, root).array_qc_variants()
+def array_qc(spark: SparkSession, root: str, max_missing_rate: float = 0.02, min_maf: float = 0.01,
+             min_hwe_p: float = 1e-30) -> DataFrame:
+    limits = st.QCThresholds(max_missing_rate, min_maf, min_hwe_p)
+    return genotype_plan(spark, root, limits=limits).array_qc_variants()
 
 
 def array_qc_samples(spark: SparkSession, root: str) -> DataFrame:

@@ -124,3 +124,41 @@ def test_counting_plan_keeps_calls_out_of_the_shuffle(spark):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Generate" in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_validated_events_split(spark, scratch_dir):
+    root = sf_dir("sf0.001")
+    paths = cj.write_validated_events(spark, root, os.path.join(scratch_dir, "validated"))
+    clean = spark.read.parquet(paths["clean"])
+    quarantine = spark.read.parquet(paths["quarantine"])
+    assert clean.count() + quarantine.count() == cj.clinical_scan(spark, root).count()
+    flagged = {(r.domain, r.occurrence_id) for r in cj.clinical_event_validation(spark, root).collect()}
+    assert {(r.domain, r.occurrence_id) for r in quarantine.collect()} == flagged
+
+
+@pytest.fixture(scope="module")
+def sex_root(spark, tmp_path_factory):
+    """Made-up samples: 40 males (slots 0-39) and 60 females, all founders."""
+    root = str(tmp_path_factory.mktemp("sexqc"))
+    samples = [(i, "array", 3, i, "0", str(i), "0", "0", 1 if i < 40 else 2) for i in range(100)]
+    variants = [(1, "array", "X", 10, "x1", "A", "G", 0.0), (2, "array", "Y", 20, "y1", "A", "G", 0.0),
+                (3, "array", "MT", 30, "m1", "A", "G", 0.0)]
+    x_calls = [2] * 10 + [1] * 5 + [0] * 25 + [1] * 20 + [0] * 40   # five male hets are ignored
+    y_calls = [2] * 20 + [0] * 20 + [None] * 60                       # females missing on Y
+    mt_calls = [2] * 30 + [0] * 70
+    rows = [(1, 3, x_calls), (2, 3, y_calls), (3, 3, mt_calls)]
+    for name, data in (("genotype_sample", samples), ("variant", variants), ("genotype_row", rows)):
+        spark.createDataFrame(data, schemas.TABLE_SCHEMAS[name]).write.parquet(os.path.join(root, f"{name}.parquet"))
+    return root
+
+
+def test_sex_chromosome_ploidy(spark, sex_root):
+    src = gj.TableSource(spark, sex_root)
+    rep = {r.chrom: r for r in gt.sex_chromosome_qc(src.variant(), src.genotype_row(), src.genotype_sample()).collect()}
+    # X: males haploid (10 ALT, 25 REF; hets ignored), females diploid (20 ALT, 100 REF)
+    assert rep["X"].maf == pytest.approx(30 / 155)
+    assert rep["X"].missing_rate == 0.0
+    # Y: only males count, so females' missing calls do not fail it
+    assert rep["Y"].missing_rate == 0.0 and rep["Y"].maf == pytest.approx(0.5) and rep["Y"].pass_all
+    # MT: haploid for everyone, no HWE test
+    assert rep["MT"].maf == pytest.approx(0.3) and rep["MT"].hwe_p == 1.0
