@@ -111,25 +111,67 @@ def first_severe_event(severe: DataFrame) -> DataFrame:
     return first.select("person_id", F.col("f.severe_ts").alias("first_severe_ts"), F.col("f.sources").alias("sources"))
 
 
-def severe_episodes(severe: DataFrame, gap_days: int = 7) -> DataFrame:
+EPISODE_BUCKET_DAYS = 30
+
+
+def severe_episodes(severe: DataFrame, gap_days: int = 7, bucket_days: int = EPISODE_BUCKET_DAYS) -> DataFrame:
     """Splits each person's severe times into episodes; a gap above ``gap_days``
-    days starts a new one (exactly ``gap_days`` stays in the episode)."""
-    times = (
-        severe.filter(F.col("severe_ts").isNotNull())
-        .groupBy("person_id", "severe_ts")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.collect_set("source").alias("srcs"))
-    )
-    w = Window.partitionBy("person_id").orderBy("severe_ts")
-    gap = epoch_micros(F.col("severe_ts")) - epoch_micros(F.lag("severe_ts").over(w))
-    starts = times.withColumn(
-        "_new", F.when(gap.isNull() | (gap > F.lit(gap_days * MICROS_PER_DAY)), F.lit(1)).otherwise(F.lit(0))
-    ).withColumn("_episode", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return starts.groupBy("person_id", "_episode").agg(
+    days starts a new one (exactly ``gap_days`` stays in the episode).
+
+    No step puts all of one person's events in one task:
+
+    1. a time starts an episode when no other time of the person lies in
+       ``[t - gap, t)``, found by a band semi-join keyed by ``(person, gap bucket)``;
+    2. a time's episode number is the count of starts up to it: starts in
+       earlier ``bucket_days`` buckets (a running sum over one row per person
+       and bucket, so bounded by the time span, not the event count) plus
+       starts earlier in its own bucket (a running sum within the bucket);
+    3. one aggregation by ``(person, episode)`` with map-side partials.
+    """
+    timed = severe.filter(F.col("severe_ts").isNotNull()).select("source", "person_id", "severe_ts").distinct()
+    times = timed.select("person_id", "severe_ts").distinct()
+    us = epoch_micros(F.col("severe_ts"))
+    if gap_days > 0:
+        width = int(gap_days) * MICROS_PER_DAY
+        probe = times.select(
+            "person_id", "severe_ts",
+            F.explode(F.sequence(F.floor((us - F.lit(width)) / F.lit(width)).cast("bigint"),
+                                 F.floor(us / F.lit(width)).cast("bigint"))).alias("_b"),
+        )
+        others = times.select(
+            F.col("person_id").alias("_o_person"), F.col("severe_ts").alias("_o_ts"),
+            F.floor(epoch_micros(F.col("severe_ts")) / F.lit(width)).cast("bigint").alias("_o_b"),
+        )
+        has_prev = probe.join(
+            others,
+            (F.col("person_id") == F.col("_o_person")) & (F.col("_b") == F.col("_o_b"))
+            & (F.col("_o_ts") < F.col("severe_ts"))
+            & (F.col("_o_ts") >= F.col("severe_ts") - F.make_dt_interval(F.lit(int(gap_days)))),
+            "left_semi",
+        ).select("person_id", "severe_ts", F.lit(True).alias("_has_prev")).distinct()
+        flagged = times.join(has_prev, ["person_id", "severe_ts"], "left").select(
+            "person_id", "severe_ts", F.when(F.col("_has_prev").isNull(), F.lit(1)).otherwise(F.lit(0)).alias("is_start")
+        )
+    else:
+        flagged = times.withColumn("is_start", F.lit(1))
+    flagged = flagged.withColumn("mb", F.floor(us / F.lit(int(bucket_days) * MICROS_PER_DAY)).cast("bigint"))
+    per_bucket = flagged.groupBy("person_id", "mb").agg(F.sum("is_start").alias("n_starts"))
+    before = per_bucket.select(
+        "person_id", "mb",
+        F.coalesce(F.sum("n_starts").over(
+            Window.partitionBy("person_id").orderBy("mb").rowsBetween(Window.unboundedPreceding, -1)
+        ), F.lit(0)).alias("starts_before"),
+    )
+    within = Window.partitionBy("person_id", "mb").orderBy("severe_ts").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = flagged.withColumn("k", F.sum("is_start").over(within)).join(before, ["person_id", "mb"]).select(
+        "person_id", "severe_ts", (F.col("starts_before") + F.col("k")).alias("episode")
+    )
+    return timed.join(numbered, ["person_id", "severe_ts"]).groupBy("person_id", "episode").agg(
         F.min("severe_ts").alias("episode_start"),
         F.max("severe_ts").alias("episode_end"),
-        F.sum("n_rows").cast("bigint").alias("n_events"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("srcs")))).cast("bigint").alias("n_sources"),
-    ).drop("_episode")
+        F.count(F.lit(1)).alias("n_events"),
+        F.countDistinct("source").alias("n_sources"),
+    ).drop("episode")
 
 
 # ---------------------------------------------------------------- cohort

@@ -162,3 +162,18 @@ def test_sex_chromosome_ploidy(spark, sex_root):
     assert rep["Y"].missing_rate == 0.0 and rep["Y"].maf == pytest.approx(0.5) and rep["Y"].pass_all
     # MT: haploid for everyone, no HWE test
     assert rep["MT"].maf == pytest.approx(0.3) and rep["MT"].hwe_p == 1.0
+
+
+def test_episode_gap_edges(spark):
+    import datetime as dt
+
+    from cohortkit.operators import reports as rp
+
+    # made-up severe times of one person: gaps of exactly 7 days stay together
+    b, d = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), dt.timedelta(days=1)
+    rows = [("visit", 1, b), ("condition", 1, b), ("visit", 1, b + 7 * d),
+            ("visit", 1, b + 14 * d + dt.timedelta(seconds=1)), ("procedure", 1, b + 60 * d),
+            ("visit", 1, b + 67 * d), ("visit", 1, None)]
+    df = spark.createDataFrame(rows, "source string, person_id bigint, severe_ts timestamp")
+    got = sorted((r.episode_start, r.n_events, r.n_sources) for r in rp.severe_episodes(df).collect())
+    assert [(x[1], x[2]) for x in got] == [(3, 2), (1, 1), (2, 2)]
