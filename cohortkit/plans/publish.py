@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 import os
+import shutil
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ from cohortkit.plans.cohort import CohortPlan
 from cohortkit.plans.genotype_jobs import ARRAY, WGS, GenotypePlan, materialise
 from cohortkit.session import checkpoint_dir
 from cohortkit.sources import sinks
-from cohortkit.sources.plink_binary import record_bytes
+from cohortkit.sources.plink_binary import pgen_header, record_bytes
 from cohortkit.sources.tables import TableSource
 
 MARKER = "_COMPLETE"
@@ -97,23 +98,8 @@ def _seq_samples(gp: GenotypePlan) -> DataFrame:
     )
 
 
-def write_sequence_chromosome(gp: GenotypePlan, out: str, chrom: str) -> dict:
-    folder = os.path.join(out, "imputed_genotypes", f"chr{chrom_label(chrom)}")
-    done = read_marker(folder)
-    if done:
-        return done
-    attempt, path = _new_attempt(folder)
-    prefix = os.path.join(path, f"chr{chrom_label(chrom)}.qced")
-    variants = materialise(gp.sequence_qc_variants().filter(F.col("chrom") == chrom))
-    kept = gp.kept_of(WGS)
-    samples = _seq_samples(gp)
-    n_var, n_samp = variants.count(), samples.count()
-    rows = gp.rows.join(variants.select("variant_idx"), "variant_idx", "left_semi")
-    sinks.write_pvar(variants, prefix + ".pvar")
-    sinks.write_psam(samples, prefix + ".psam")
-    sinks.write_pgen(gt.packed_records(rows, kept, "pgen", gp.masks), prefix + ".pgen", n_var, n_samp)
-    variants.write.parquet(os.path.join(path, "variants.parquet"))
-    return _complete(folder, attempt, {"variants": n_var, "samples": n_samp, "calls": n_var * n_samp})
+def _chrom_folder(out: str, chrom: str) -> str:
+    return os.path.join(out, "imputed_genotypes", f"chr{chrom_label(chrom)}")
 
 
 def sequence_chromosomes(gp: GenotypePlan) -> list[str]:
@@ -122,23 +108,68 @@ def sequence_chromosomes(gp: GenotypePlan) -> list[str]:
 
 
 def write_sequence_qc(gp: GenotypePlan, out: str, chromosomes: list[str] | None = None) -> dict[str, dict]:
-    """One fileset per chromosome; complete chromosomes are skipped."""
+    """One ``chr<N>.qced.{pgen,pvar,psam}`` fileset per chromosome.
+
+    Chromosomes whose output is complete are skipped; all others are written
+    together: one job per file type writes every pending chromosome, so the
+    cluster works on all of them at once instead of one after another.
+    """
     gp.kept_of(WGS, require=True)
     chroms = chromosomes if chromosomes is not None else sequence_chromosomes(gp)
-    return {c: write_sequence_chromosome(gp, out, c) for c in chroms}
+    done = {c: read_marker(_chrom_folder(out, c)) for c in chroms}
+    pending = [c for c in chroms if not done[c]]
+    if pending:
+        attempts = {c: _new_attempt(_chrom_folder(out, c)) for c in pending}
+        prefix = {c: os.path.join(attempts[c][1], f"chr{chrom_label(c)}.qced") for c in pending}
+        variants = materialise(gp.sequence_qc_variants().filter(F.col("chrom").isin(pending)))
+        n_var = {r["chrom"]: r["count"] for r in variants.groupBy("chrom").count().collect()}
+        kept = gp.kept_of(WGS)
+        samples = _seq_samples(gp)
+        n_samp = samples.count()
+        sinks.write_psam(samples, prefix[pending[0]] + ".psam")
+        for c in pending[1:]:
+            shutil.copyfile(prefix[pending[0]] + ".psam", prefix[c] + ".psam")
+        sinks.write_grouped(
+            variants, "chrom", ["variant_idx"], sinks.tsv_line(["chrom", "pos", "id", "ref", "alt"]),
+            {c: prefix[c] + ".pvar" for c in pending}, {c: sinks.PVAR_HEADER for c in pending},
+        )
+        rows = gp.rows.join(variants.select("variant_idx"), "variant_idx", "left_semi")
+        records = gt.packed_records(rows, kept, "pgen", gp.masks).join(variants.select("variant_idx", "chrom"), "variant_idx")
+        sinks.write_grouped(
+            records, "chrom", ["variant_idx"], F.unhex(F.col("record_hex")),
+            {c: prefix[c] + ".pgen" for c in pending},
+            {c: pgen_header(n_var.get(c, 0), n_samp) for c in pending}, binary=True,
+        )
+        table = os.path.join(_local(out), "imputed_genotypes", "_variants", f"run-{uuid.uuid4().hex[:12]}")
+        variants.write.partitionBy("chrom").parquet(table)
+        for c in pending:
+            nv = n_var.get(c, 0)
+            done[c] = _complete(_chrom_folder(out, c), attempts[c][0], {
+                "variants": nv, "samples": n_samp, "calls": nv * n_samp, "variants_table": table,
+            })
+    return done
 
 
 def read_sequence_qc_variants(spark: SparkSession, out: str) -> DataFrame:
     """Variants of every complete chromosome output."""
     base = os.path.join(_local(out), "imputed_genotypes")
-    paths = []
+    frames = []
     for name in sorted(os.listdir(base)) if os.path.isdir(base) else []:
         info = read_marker(os.path.join(base, name))
         if info:
-            paths.append(os.path.join(base, name, info["attempt"], "variants.parquet"))
-    if not paths:
+            chrom = "chr" + name[3:] if name.startswith("chr") else name
+            frames.append((info["rows"]["variants_table"], chrom))
+    if not frames:
         return gt_empty_variants(spark)
-    return spark.read.parquet(*paths).select("variant_idx", "chrom", "pos", "id", "ref", "alt")
+    by_table: dict[str, list[str]] = {}
+    for table, chrom in frames:
+        by_table.setdefault(table, []).append(chrom)
+    out_df = None
+    for table, chroms in sorted(by_table.items()):
+        part = spark.read.parquet(table).filter(F.col("chrom").isin(chroms)).select(
+            "variant_idx", "chrom", "pos", "id", "ref", "alt")
+        out_df = part if out_df is None else out_df.unionByName(part)
+    return out_df
 
 
 def gt_empty_variants(spark: SparkSession) -> DataFrame:

@@ -117,9 +117,12 @@ def write_fam(samples: DataFrame, out_file: str) -> None:
     write_ordered(s, ["block_id", "slot"], tsv_line(["FID", "IID", "father", "mother", "sex", "_pheno"]), out_file)
 
 
+PVAR_HEADER = b"#CHROM\tPOS\tID\tREF\tALT\n"
+
+
 def write_pvar(variants: DataFrame, out_file: str) -> None:
     write_ordered(variants, ["variant_idx"], tsv_line(["chrom", "pos", "id", "ref", "alt"]), out_file,
-                  header=b"#CHROM\tPOS\tID\tREF\tALT\n")
+                  header=PVAR_HEADER)
 
 
 def write_psam(samples: DataFrame, out_file: str) -> None:
@@ -139,40 +142,47 @@ def write_pgen(records: DataFrame, out_file: str, n_variants: int, n_samples: in
     write_records(records, out_file, pgen_header(n_variants, n_samples))
 
 
-def write_covariates_by_group(cov: DataFrame, out_dir: str, group: str = "SUPERPOPULATION",
-                              partitions: int | None = None) -> dict[str, str]:
-    """One covariate TSV per value of ``group`` (null is its own group, ``NA``),
-    same columns and format as the full table.  One Spark job writes every
-    group; the per-group parts are then joined in order.  Returns group ->
-    file path."""
-    out_dir = _strip_scheme(out_dir)
-    os.makedirs(out_dir, exist_ok=True)
-    cols = cov.columns
-    header = ("\t".join(cols) + "\n").encode()
-    n = partitions or int(cov.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    labelled = cov.select(F.coalesce(F.col(group), F.lit("NA")).alias("_group"), "IID", tsv_line(cols).alias("_payload"))
-    # the distinct group labels are few (one per superpopulation spelling)
-    labels = sorted(r[0] for r in labelled.select("_group").distinct().collect())
-    ids = dict(enumerate(labels))
-    gids = cov.sparkSession.createDataFrame([(lab, i) for i, lab in ids.items()], "_group string, _gid long")
-    keyed = labelled.join(F.broadcast(gids), "_group")
-    ordered = keyed.repartitionByRange(n, "_gid", "IID").sortWithinPartitions("_gid", "IID")
-    parts = _part_dir(os.path.join(out_dir, "covariates"))
+def write_grouped(df: DataFrame, group: str, order: list[str], payload: Column, targets: dict[str, str],
+                  headers: dict[str, bytes] | None = None, binary: bool = False,
+                  partitions: int | None = None) -> dict[str, str]:
+    """Writes one ordered file per value of ``group`` in a single Spark job.
+
+    ``targets`` maps group values to file paths; rows of other groups are
+    skipped.  Rows are range-partitioned on ``(group, order)``, every task
+    writes a part per group it holds, and each file is then its header plus
+    its parts in task order.
+    """
+    if not targets:
+        return {}
+    spark = df.sparkSession
+    headers = headers or {}
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    labels = sorted(targets)
+    gids = spark.createDataFrame([(lab, i) for i, lab in enumerate(labels)], f"`{group}` string, _gid long")
+    keyed = df.select(F.col(group).cast("string").alias(group), *order, payload.alias("_payload")).join(
+        F.broadcast(gids), group
+    )
+    ordered = keyed.repartitionByRange(n, "_gid", *order).sortWithinPartitions("_gid", *order)
+    first = _strip_scheme(targets[labels[0]])
+    os.makedirs(os.path.dirname(os.path.abspath(first)), exist_ok=True)
+    parts = _part_dir(first)
 
     def write(batches):
         import pyarrow as pa
         from pyspark import TaskContext
 
-        pid = TaskContext.get().partitionId()
+        ctx = TaskContext.get()
+        pid = ctx.partitionId()
         handles, counts = {}, {}
         for b in batches:
-            for gid, line in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
-                if gid not in handles:
+            for gid, value in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
+                fh = handles.get(gid)
+                if fh is None:
                     d = os.path.join(parts, f"g{gid:06d}")
                     os.makedirs(d, exist_ok=True)
-                    handles[gid] = open(os.path.join(d, f"part-{pid:06d}.tmp-{TaskContext.get().taskAttemptId()}"), "wb")
+                    fh = handles[gid] = open(os.path.join(d, f"part-{pid:06d}.tmp-{ctx.taskAttemptId()}"), "wb")
                     counts[gid] = 0
-                handles[gid].write(line.encode("utf-8") + b"\n")
+                fh.write(value if binary else value.encode("utf-8") + b"\n")
                 counts[gid] += 1
         for gid, fh in handles.items():
             fh.close()
@@ -180,17 +190,32 @@ def write_covariates_by_group(cov: DataFrame, out_dir: str, group: str = "SUPERP
         yield pa.RecordBatch.from_pydict({"gid": list(counts), "rows": list(counts.values())})
 
     ordered.select("_gid", "_payload").mapInArrow(write, "gid long, rows long").collect()
-    written = {}
-    for gid, label in sorted(ids.items()):
-        target = os.path.join(out_dir, f"covariates.{label}.tsv")
+    for gid, label in enumerate(labels):
+        target = _strip_scheme(targets[label])
+        os.makedirs(os.path.dirname(os.path.abspath(target)), exist_ok=True)
         d = os.path.join(parts, f"g{gid:06d}")
         tmp = f"{target}.tmp-{uuid.uuid4().hex[:8]}"
         with open(tmp, "wb") as out:
-            out.write(header)
-            for name in sorted(x for x in os.listdir(d) if ".tmp-" not in x):
-                with open(os.path.join(d, name), "rb") as fh:
-                    shutil.copyfileobj(fh, out, 8 << 20)
+            out.write(headers.get(label, b""))
+            if os.path.isdir(d):
+                for name in sorted(x for x in os.listdir(d) if ".tmp-" not in x):
+                    with open(os.path.join(d, name), "rb") as fh:
+                        shutil.copyfileobj(fh, out, 8 << 20)
         os.replace(tmp, target)
-        written[label] = target
     shutil.rmtree(parts)
-    return written
+    return dict(targets)
+
+
+def write_covariates_by_group(cov: DataFrame, out_dir: str, group: str = "SUPERPOPULATION",
+                              partitions: int | None = None) -> dict[str, str]:
+    """One covariate TSV per value of ``group`` (null is its own group, ``NA``),
+    same columns and format as the full table, rows sorted by IID."""
+    out_dir = _strip_scheme(out_dir)
+    cols = cov.columns
+    keyed = cov.withColumn("_group", F.coalesce(F.col(group), F.lit("NA")))
+    # the distinct group labels are few (one per superpopulation spelling)
+    labels = sorted(r[0] for r in keyed.select("_group").distinct().collect())
+    targets = {lab: os.path.join(out_dir, f"covariates.{lab}.tsv") for lab in labels}
+    header = ("\t".join(cols) + "\n").encode()
+    return write_grouped(keyed, "_group", ["IID"], tsv_line(cols), targets, {lab: header for lab in labels},
+                         partitions=partitions)
