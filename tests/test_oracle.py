@@ -6,7 +6,7 @@ import pytest
 
 from cohortkit.plans import cohort_jobs as cj
 from cohortkit.plans import genotype_jobs as gj
-from cohortkit.plans import reference_sql as rs
+from cohortkit.plans import sql_statements as rs
 from compare import assert_same
 from conftest import duck, sf_dir
 
