@@ -52,15 +52,27 @@ def role_concepts(expansion: DataFrame, roles: tuple[str, ...]) -> DataFrame:
     return expansion.filter(F.col("role").isin(list(roles)))
 
 
+# Concept lists up to this length are also pushed into the scan as an IN filter.
+MAX_PUSHED_IDS = 20_000
+
+
 def match_events(events: DataFrame, concepts: DataFrame, small: bool | None = None) -> DataFrame:
     """Inner join of events to a concept set on ``concept_id``.
 
     The set is broadcast when ``small`` is true, or, when ``small`` is None,
-    after counting it; a large set falls back to a shuffle join.
+    after counting it; a large set falls back to a shuffle join.  A small set
+    is also pushed into the event scan as an ``IN`` list, so Parquet can skip
+    row groups and the join sees only matching rows.
     """
     if small is None:
-        return events.join(broadcast_if_small(concepts), "concept_id")
-    return events.join(F.broadcast(concepts) if small else concepts, "concept_id")
+        concepts = broadcast_if_small(concepts)
+        return events.join(concepts, "concept_id")
+    if small:
+        ids = [r[0] for r in concepts.select("concept_id").distinct().limit(MAX_PUSHED_IDS + 1).collect()]
+        if len(ids) <= MAX_PUSHED_IDS:
+            events = events.filter(F.col("concept_id").isin(ids))
+        return events.join(F.broadcast(concepts), "concept_id")
+    return events.join(concepts, "concept_id")
 
 
 def concept_events(src: TableSource, expansion: DataFrame, small: bool | None = None) -> DataFrame:

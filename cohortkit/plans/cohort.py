@@ -70,8 +70,11 @@ class CohortPlan:
 
     @cached_property
     def severe_events(self) -> DataFrame:
+        """Severe events of the four sources, kept once: the band join, the
+        severe-person set and the reports all read them, and they are a small
+        share of all events, so the event tables are scanned for them once."""
         exp = self.expansion
-        return cc.severe_events(self.src, exp, self.study, self.concepts_small)
+        return cc.severe_events(self.src, exp, self.study, self.concepts_small).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def severe_persons(self) -> DataFrame:
