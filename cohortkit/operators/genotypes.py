@@ -242,6 +242,14 @@ def ordered_calls(rows: DataFrame, kept: DataFrame, masks: Masks | None = None)
     group then holds one array per batch, i.e. one genotype record.
     """
     masks = masks or Masks(kept)
+    if not masks.small:
+        # Very large cohorts: a join on the few batch IDs would leave most
+        # executors idle, so explode and join on (batch, slot) instead.
+        calls = calls_with_roles(rows, kept, masks)
+        return calls.groupBy("variant_idx").agg(
+            F.transform(F.array_sort(F.collect_list(F.struct("block_id", "slot", "alt_count"))),
+                        lambda s: s["alt_count"]).alias("calls")
+        )
     keep = masks.df.select("block_id", F.transform("role", lambda r: r > 0).alias("keep"))
     joined = rows.join(masks.for_join(keep), "block_id")
     per_block = joined.select(
