@@ -111,7 +111,9 @@ def calls_with_roles(rows: DataFrame, kept: DataFrame, masks: Masks | None = Non
             F.coalesce(F.try_element_at("role", F.col("slot") + 1), F.lit(NOT_KEPT)).alias("role"),
             "alt_count",
         ).filter(F.col("role") > NOT_KEPT)
-    # Very large cohorts: explode first and join to the kept samples by key.
+    # Very large cohorts: explode first and join to the kept samples by key
+    # (the samples the masks were built from, as in the broadcast path).
+    kept = masks.kept
     keyed = kept.select(
         "block_id", "slot", "sample_idx",
         role_code(kept).alias("role"),

@@ -28,9 +28,10 @@ def test_counts_without_broadcast_masks(spark):
     assert _rows(a) == _rows(b)
     kept_wgs = p.kept_of("wgs")
     v = p.sequence_qc_variants()
-    assert _rows(gt.long_calls(p.rows, kept_wgs, v, small)) == _rows(gt.long_calls(p.rows, kept_wgs, v, large))
-    assert _rows(gt.packed_records(p.rows, kept_wgs, "pgen", small)) == \
-        _rows(gt.packed_records(p.rows, kept_wgs, "pgen", large))
+    rows = p.rows.join(p.platform_variants("wgs").select("variant_idx"), "variant_idx", "left_semi")
+    assert _rows(gt.long_calls(rows, kept_wgs, v, small)) == _rows(gt.long_calls(rows, kept_wgs, v, large))
+    assert _rows(gt.packed_records(rows, kept_wgs, "pgen", small)) == \
+        _rows(gt.packed_records(rows, kept_wgs, "pgen", large))
 
 
 def test_concept_match_without_broadcast(spark):
