@@ -56,26 +56,48 @@ def role_concepts(expansion: DataFrame, roles: tuple[str, ...]) -> DataFrame:
 MAX_PUSHED_IDS = 20_000
 
 
-def match_events(events: DataFrame, concepts: DataFrame, small: bool | None = None) -> DataFrame:
+def match_events(events: DataFrame, concepts: DataFrame, small: bool | None = None,
+                 ids: list[int] | None = None) -> DataFrame:
     """Inner join of events to a concept set on ``concept_id``.
 
     The set is broadcast when ``small`` is true, or, when ``small`` is None,
     after counting it; a large set falls back to a shuffle join.  A small set
-    is also pushed into the event scan as an ``IN`` list, so Parquet can skip
-    row groups and the join sees only matching rows.
+    is also pushed into the event scan as an ``IN`` list (``ids`` when the
+    caller already holds them), so Parquet can skip row groups and the join
+    sees only matching rows.
     """
     if small is None:
         concepts = broadcast_if_small(concepts)
         return events.join(concepts, "concept_id")
     if small:
-        ids = [r[0] for r in concepts.select("concept_id").distinct().limit(MAX_PUSHED_IDS + 1).collect()]
+        if ids is None:
+            ids = [r[0] for r in concepts.select("concept_id").distinct().limit(MAX_PUSHED_IDS + 1).collect()]
         if len(ids) <= MAX_PUSHED_IDS:
             events = events.filter(F.col("concept_id").isin(ids))
         return events.join(F.broadcast(concepts), "concept_id")
     return events.join(concepts, "concept_id")
 
 
-def concept_events(src: TableSource, expansion: DataFrame, small: bool | None = None) -> DataFrame:
+def ids_by_role(expansion: DataFrame, limit: int = MAX_PUSHED_IDS) -> dict[str, list[int]] | None:
+    """Concept IDs of each role, read once for pushing into scans; None when
+    the expanded sets are too long to push."""
+    rows = expansion.select("role", "concept_id").distinct().limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    out: dict[str, list[int]] = {}
+    for role, cid in rows:
+        out.setdefault(role, []).append(cid)
+    return out
+
+
+def _ids(by_role: dict[str, list[int]] | None, roles: tuple[str, ...]) -> list[int] | None:
+    if by_role is None:
+        return None
+    return sorted({i for r in roles for i in by_role.get(r, [])})
+
+
+def concept_events(src: TableSource, expansion: DataFrame, small: bool | None = None,
+                   by_role: dict[str, list[int]] | None = None) -> DataFrame:
     """Condition events against the phenotype and severe-condition sets and
     procedure events against the severe-procedure sets; one distinct row per
     event value and seed."""
@@ -83,26 +105,30 @@ def concept_events(src: TableSource, expansion: DataFrame, small: bool | None =
     cond = match_events(
         domain_events(src, "condition"),
         role_concepts(expansion, (st.PHENOTYPE, st.SEVERE_CONDITION)).select("concept_id", "role", "seed_id"), small,
+        _ids(by_role, (st.PHENOTYPE, st.SEVERE_CONDITION)),
     ).select(*cols)
     proc = match_events(
         domain_events(src, "procedure"),
         role_concepts(expansion, (st.SEVERE_PROCEDURE,)).select("concept_id", "role", "seed_id"), small,
+        _ids(by_role, (st.SEVERE_PROCEDURE,)),
     ).select(*cols)
     return cond.unionByName(proc).distinct()
 
 
-def labelled_conditions(src: TableSource, expansion: DataFrame, small: bool | None = None) -> DataFrame:
+def labelled_conditions(src: TableSource, expansion: DataFrame, small: bool | None = None,
+                        by_role: dict[str, list[int]] | None = None) -> DataFrame:
     """Condition events of each phenotype with its label; one row per distinct
     ``(person_id, condition, concept_id, event_ts, age_at_event)``."""
     labels = role_concepts(expansion, (st.PHENOTYPE,)).select("concept_id", F.col("label").alias("condition"))
     return (
-        match_events(domain_events(src, "condition"), labels, small)
+        match_events(domain_events(src, "condition"), labels, small, _ids(by_role, (st.PHENOTYPE,)))
         .select("person_id", "condition", "concept_id", "event_ts", "age_at_event")
         .distinct()
     )
 
 
-def severe_source(src: TableSource, expansion: DataFrame, source: str, small: bool | None = None) -> DataFrame:
+def severe_source(src: TableSource, expansion: DataFrame, source: str, small: bool | None = None,
+                  by_role: dict[str, list[int]] | None = None) -> DataFrame:
     """Distinct ``(person_id, severe_ts)`` of one severe source; null times kept."""
     role = {
         "condition": st.SEVERE_CONDITION,
@@ -112,7 +138,7 @@ def severe_source(src: TableSource, expansion: DataFrame, source: str, small: bo
     }[source]
     concepts = role_concepts(expansion, (role,)).select("concept_id").distinct()
     return (
-        match_events(domain_events(src, source), concepts, small)
+        match_events(domain_events(src, source), concepts, small, _ids(by_role, (role,)))
         .select("person_id", F.col("event_ts").alias("severe_ts"))
         .distinct()
     )
@@ -129,13 +155,13 @@ def severe_exact(src: TableSource, source: str, ids: tuple[int, ...]) -> DataFra
 
 
 def severe_events(src: TableSource, expansion: DataFrame, study: st.Study = st.DEFAULT_STUDY,
-                  small: bool | None = None) -> DataFrame:
+                  small: bool | None = None, by_role: dict[str, list[int]] | None = None) -> DataFrame:
     """Union of the four severe sources tagged with ``source``; one row per
     distinct ``(source, person_id, severe_ts)``."""
     frames = []
     for source, cs in zip(st.SEVERE_SOURCES, study.concept_sets[1:]):
         if cs.include_descendants:
-            df = severe_source(src, expansion, source, small)
+            df = severe_source(src, expansion, source, small, by_role)
         else:
             df = severe_exact(src, source, cs.ids)
         frames.append(df.select(F.lit(source).alias("source"), "person_id", "severe_ts"))

@@ -61,12 +61,13 @@ class CohortPlan:
         exp = cc.concept_expansion(self.spark, self.src.concept_ancestor(), self.study)
         exp = exp.persist(StorageLevel.MEMORY_AND_DISK)
         self.concepts_small = exp.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
+        self.concept_ids = cc.ids_by_role(exp) if self.concepts_small else None
         return exp
 
     @cached_property
     def labelled(self) -> DataFrame:
         exp = self.expansion
-        return cc.labelled_conditions(self.src, exp, self.concepts_small)
+        return cc.labelled_conditions(self.src, exp, self.concepts_small, self.concept_ids)
 
     @cached_property
     def severe_events(self) -> DataFrame:
@@ -74,7 +75,8 @@ class CohortPlan:
         severe-person set and the reports all read them, and they are a small
         share of all events, so the event tables are scanned for them once."""
         exp = self.expansion
-        return cc.severe_events(self.src, exp, self.study, self.concepts_small).persist(StorageLevel.MEMORY_AND_DISK)
+        return cc.severe_events(self.src, exp, self.study, self.concepts_small, self.concept_ids).persist(
+            StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def severe_persons(self) -> DataFrame:

@@ -39,7 +39,7 @@ def concept_expansion(spark: SparkSession, root: str) -> DataFrame:
 def concept_events(spark: SparkSession, root: str) -> DataFrame:
     p = cohort_plan(spark, root)
     exp = p.expansion
-    return _concept_events(p.src, exp, p.concepts_small)
+    return _concept_events(p.src, exp, p.concepts_small, p.concept_ids)
 
 
 def labelled_conditions(spark: SparkSession, root: str) -> DataFrame:
