@@ -12,26 +12,20 @@ batch counterpart over everything that has arrived:
   sink (exactly-once through the checkpoint);
 * ``daily_event_counts``: dedup on ``(domain, occurrence_id)`` then a
   streaming count per ``(domain, day)`` in complete mode;
-* ``case_pairs``: a late row may match an event of any age, so no watermark
-  can bound a stream-stream join.  Instead every micro-batch joins its new
-  phenotype events against all stored severe times and its new severe times
-  against all stored phenotype events (the bucketed band join of the batch
-  job), and appends the new pairs.  History lives in Parquet tables
-  partitioned by batch ID; a retried batch overwrites its own partition, so
-  replays never double-count.
+* ``case_pairs``: a stream-stream inner join keyed by ``(person, N-day
+  bucket)``; a late row may match an event of any age, so no watermark
+  bounds the join state, and each new row looks up only its own keys.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit import schemas
 from cohortkit import study as st
+from cohortkit.functions.expressions import MICROS_PER_DAY, epoch_micros, within_day_window
 from cohortkit.operators import concepts as cc
-from cohortkit.operators import temporal as tm
 from cohortkit.sources.clinical import DOMAIN_COLUMNS
 
 TABLE_SCHEMA = {
@@ -124,41 +118,47 @@ def daily_event_counts(spark: SparkSession, folders: dict[str, str], out: str, c
     return spark.read.parquet(out)
 
 
-def case_pairs(spark: SparkSession, folders: dict[str, str], concept_ancestor: DataFrame, state: str, checkpoint: str,
+def case_pairs(spark: SparkSession, folders: dict[str, str], concept_ancestor: DataFrame, out: str, checkpoint: str,
                days: int = 7, study: st.Study = st.DEFAULT_STUDY, max_files: int | None = None) -> DataFrame:
-    """Case pairs over every row that has arrived, late rows included."""
+    """Case pairs over every row that has arrived, late rows included.
+
+    A stream-stream inner join on ``(person, N-day bucket)`` with the day
+    window as a residual condition.  No watermark is set, because a row of
+    any lateness may still match: both sides stay in keyed state, and a new
+    row looks up only the state of its own person and bucket (not the whole
+    history).  ``dropDuplicates`` on ``(person_id, condition)`` then passes
+    each pair once.
+    """
     expansion = cc.concept_expansion(spark, concept_ancestor, study)
     labels = cc.role_concepts(expansion, (st.PHENOTYPE,)).select("concept_id", F.col("label").alias("condition"))
+    width = max(int(days), 1) * MICROS_PER_DAY
     pheno = (
         event_stream(spark, folders["condition"], "condition", max_files)
         .join(F.broadcast(labels), "concept_id")
-        .select(F.lit("p").alias("kind"), "person_id", "condition", F.col("event_ts").alias("ts"))
+        .filter(F.col("event_ts").isNotNull())
+        .select(
+            F.col("person_id").alias("p_person"), "condition", "event_ts",
+            F.floor(epoch_micros(F.col("event_ts")) / F.lit(width)).cast("bigint").alias("p_bucket"),
+        )
+    )
+    s_us = epoch_micros(F.col("severe_ts"))
+    severe = (
+        _severe_stream(spark, folders, expansion, study, max_files)
+        .filter(F.col("severe_ts").isNotNull())
+        .select(
+            F.col("person_id").alias("s_person"), "severe_ts",
+            F.explode(F.sequence(
+                F.floor((s_us - F.lit((max(int(days), 1) - 1) * MICROS_PER_DAY)) / F.lit(width)).cast("bigint"),
+                F.floor((s_us + F.lit(width)) / F.lit(width)).cast("bigint"),
+            )).alias("s_bucket"),
+        )
+    )
+    on = (
+        (F.col("p_person") == F.col("s_person")) & (F.col("p_bucket") == F.col("s_bucket"))
+        & within_day_window(F.col("event_ts"), F.col("severe_ts"), days)
     )
-    severe = _severe_stream(spark, folders, expansion, study, max_files).select(
-        F.lit("s").alias("kind"), "person_id", F.lit(None).cast("string").alias("condition"), F.col("severe_ts").alias("ts")
+    pairs = pheno.join(severe, on, "inner").select(F.col("p_person").alias("person_id"), "condition").dropDuplicates(
+        ["person_id", "condition"]
     )
-    paths = {k: os.path.join(state, k) for k in ("phenotype", "severe", "pairs")}
-
-    def history(kind: str, batch_id: int, cols: list[str]) -> DataFrame | None:
-        p = paths[kind]
-        if not os.path.isdir(p[5:] if p.startswith("file:") else p):
-            return None
-        return spark.read.parquet(p).filter(F.col("batch") < batch_id).select(*cols)
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        new_p = batch.filter("kind = 'p'").select("person_id", "condition", F.col("ts").alias("event_ts")).distinct()
-        new_s = batch.filter("kind = 's'").select("person_id", F.col("ts").alias("severe_ts")).distinct()
-        old_p = history("phenotype", batch_id, ["person_id", "condition", "event_ts"])
-        old_s = history("severe", batch_id, ["person_id", "severe_ts"])
-        all_s = new_s if old_s is None else old_s.unionByName(new_s)
-        found = tm.temporal_overlap(new_p, all_s, days).select("person_id", "condition")
-        if old_p is not None:
-            found = found.unionByName(tm.temporal_overlap(old_p, new_s, days).select("person_id", "condition"))
-        for kind, df in (("pairs", found.distinct()), ("phenotype", new_p), ("severe", new_s)):
-            df.write.mode("overwrite").parquet(os.path.join(paths[kind], f"batch={batch_id}"))
-        batch.unpersist()
-
-    both = pheno.unionByName(severe)
-    _run(both.writeStream.foreachBatch(step), checkpoint)
-    return spark.read.parquet(paths["pairs"]).select("person_id", "condition").distinct()
+    _run(pairs.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    return spark.read.schema("person_id bigint, condition string").parquet(out)
