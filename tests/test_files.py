@@ -154,3 +154,25 @@ def test_covariates_by_superpopulation(spark, scratch_dir):
         assert lines[0].split("\t") == cov.columns and len(lines) - 1 == groups[label]
         ids = [int(x.split("\t")[1]) for x in lines[1:]]
         assert ids == sorted(ids)
+
+
+def test_ordinals_across_many_splits(spark, scratch_dir):
+    """Line numbers follow file order when files are read in many small splits."""
+    paths = []
+    for k in range(3):
+        p = os.path.join(scratch_dir, f"lines{k}.txt")
+        with open(p, "w") as fh:
+            fh.write("".join(f"{k}\t{i}\n" for i in range(3000)))
+        paths.append(p)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        from cohortkit.sources.plink_text import ordered_lines
+
+        lines = ordered_lines(spark, paths)
+        assert lines.rdd.getNumPartitions() > 3
+        got = sorted((r.ordinal, r.value) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = [(k * 3000 + i, f"{k}\t{i}") for k in range(3) for i in range(3000)]
+    assert got == want
