@@ -178,27 +178,44 @@ def severe_episodes(severe: DataFrame, gap_days: int = 7, bucket_days: int = EPI
 def window_sensitivity(labelled: DataFrame, severe: DataFrame, max_days: int = 30) -> DataFrame:
     """Case pairs and case people for every day threshold 1..max_days.
 
-    One band join at the widest window finds, per phenotype event, the
-    smallest threshold at which it matches (``|floored gap| + 1``); the counts
-    for every threshold are then cumulative sums over 30 numbers.
+    A phenotype event at ``c`` first matches at threshold ``|d| + 1``, where
+    ``d`` is the floored day gap to its nearest severe time, which is either
+    the latest one at or before ``c`` or the earliest one after it.  Both
+    are found by as-of lookups without pairing events: severe times are
+    copied into their own and the neighbouring ``max_days``-day buckets, and
+    windows partitioned by ``(person, bucket)`` carry the last severe time
+    forward and the next one backward.  The counts for every threshold are
+    then cumulative sums over ``max_days`` numbers.
     """
     width = max_days * MICROS_PER_DAY
-    times = severe.filter(F.col("severe_ts").isNotNull()).select(
-        F.col("person_id").alias("s_person_id"), "severe_ts"
-    ).distinct()
-    s_us = epoch_micros(F.col("severe_ts"))
-    low = F.floor((s_us - F.lit((max_days - 1) * MICROS_PER_DAY)) / F.lit(width)).cast("bigint")
-    high = F.floor((s_us + F.lit(width)) / F.lit(width)).cast("bigint")
-    sev = times.select("s_person_id", "severe_ts", F.explode(F.sequence(low, high)).alias("s_bucket"))
+    bucket = F.floor(epoch_micros(F.col("ts")) / F.lit(width)).cast("bigint")
+    times = severe.filter(F.col("severe_ts").isNotNull()).select("person_id", F.col("severe_ts").alias("ts")).distinct()
+    # bucket - 1 serves lookups forward in time, bucket + 1 lookups backward
+    sev = times.select(
+        "person_id", "ts", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("condition"),
+        F.explode(F.array(
+            F.struct((bucket - 1).alias("b"), F.lit(False).alias("back"), F.lit(True).alias("fwd")),
+            F.struct(bucket.alias("b"), F.lit(True).alias("back"), F.lit(True).alias("fwd")),
+            F.struct((bucket + 1).alias("b"), F.lit(True).alias("back"), F.lit(False).alias("fwd")),
+        )).alias("r"),
+    ).select("person_id", "ts", "kind", "condition", F.col("r.b").alias("b"), F.col("r.back").alias("back"),
+             F.col("r.fwd").alias("fwd"))
     cond = labelled.filter(F.col("event_ts").isNotNull()).select(
-        "person_id", "condition", "event_ts",
-        F.floor(epoch_micros(F.col("event_ts")) / F.lit(width)).cast("bigint").alias("c_bucket"),
-    )
-    gap = F.floor((epoch_micros(F.col("event_ts")) - s_us) / F.lit(MICROS_PER_DAY)).cast("bigint")
-    pairs = cond.join(
-        sev, (F.col("person_id") == F.col("s_person_id")) & (F.col("c_bucket") == F.col("s_bucket")), "inner"
-    ).select("person_id", "condition", (F.abs(gap) + 1).alias("min_days"))
-    per_pair = pairs.filter(F.col("min_days") <= max_days).groupBy("person_id", "condition").agg(
+        "person_id", F.col("event_ts").alias("ts"), F.lit(1).alias("kind"), "condition",
+    ).withColumn("b", bucket).withColumn("back", F.lit(False)).withColumn("fwd", F.lit(False))
+    both = sev.unionByName(cond)
+    part = Window.partitionBy("person_id", "b").orderBy("ts", "kind")
+    before = F.last(F.when(F.col("back"), F.col("ts")), ignorenulls=True).over(
+        part.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    after = F.first(F.when(F.col("fwd"), F.col("ts")), ignorenulls=True).over(
+        part.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    looked = both.select("person_id", "condition", "kind", "ts", before.alias("s_before"), after.alias("s_after"))
+    day = F.lit(MICROS_PER_DAY)
+    d_before = F.floor((epoch_micros(F.col("ts")) - epoch_micros(F.col("s_before"))) / day)
+    d_after = -F.floor((epoch_micros(F.col("ts")) - epoch_micros(F.col("s_after"))) / day)
+    first_match = (F.least(d_before, d_after) + 1).cast("bigint")
+    per_event = looked.filter(F.col("kind") == 1).select("person_id", "condition", first_match.alias("min_days"))
+    per_pair = per_event.filter(F.col("min_days") <= max_days).groupBy("person_id", "condition").agg(
         F.min("min_days").alias("min_days")
     )
     per_person = per_pair.groupBy("person_id").agg(F.min("min_days").alias("min_days"))
