@@ -18,12 +18,17 @@ def as_date_literal(as_of: dt.date | str) -> Column:
     return F.lit(str(as_of)).cast("date")
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
 def calendar_age(birth: Column, as_of: dt.date | str) -> Column:
-    """Difference of calendar years, not completed years.
+    """Difference of calendar years (UTC), not completed years.
 
     Someone born on 1980-12-31 is 45 on 2025-01-01.  Null without a birth date.
     """
-    return (F.year(as_of_date(as_of)) - F.year(F.to_date(birth))).cast("bigint")
+    return (F.year(as_of_date(as_of)) - F.year(utc_date(birth))).cast("bigint")
 
 
 def as_of_date(as_of: dt.date | str) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.functions.expressions import MICROS_PER_DAY, epoch_micros, sex_is_concordant
+from cohortkit.functions.expressions import MICROS_PER_DAY, epoch_micros, sex_is_concordant, utc_date
 
 
 def _stack(labels: tuple[str, ...], value_cols: tuple[str, ...], name: str = "condition", value: str = "value"):
@@ -43,7 +43,7 @@ def approx_concept_prevalence(events: DataFrame, rsd: float = 0.01) -> DataFrame
 
 def event_counts_by_year(events: DataFrame) -> DataFrame:
     """Per (domain, UTC calendar year): distinct events and people; null year for null times."""
-    return events.groupBy("domain", F.year("event_ts").alias("year")).agg(
+    return events.groupBy("domain", F.year(utc_date(F.col("event_ts"))).alias("year")).agg(
         F.countDistinct("occurrence_id").alias("n_events"),
         F.countDistinct("person_id").alias("n_people"),
     )

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cohortkit import schemas
 from cohortkit import study as st
-from cohortkit.functions.expressions import MICROS_PER_DAY, epoch_micros, within_day_window
+from cohortkit.functions.expressions import MICROS_PER_DAY, epoch_micros, utc_date, within_day_window
 from cohortkit.operators import concepts as cc
 from cohortkit.sources.clinical import DOMAIN_COLUMNS
 
@@ -107,7 +107,7 @@ def daily_event_counts(spark: SparkSession, folders: dict[str, str], out: str, c
     for f in frames[1:]:
         ev = ev.unionByName(f)
     ev = ev.filter(F.col("event_ts").isNotNull()).select(
-        "domain", "occurrence_id", F.to_date("event_ts").alias("day")
+        "domain", "occurrence_id", utc_date(F.col("event_ts")).alias("day")
     ).dropDuplicates(["domain", "occurrence_id", "day"])
     counts = ev.groupBy("domain", "day").agg(F.count(F.lit(1)).alias("n_events"))
 

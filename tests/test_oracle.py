@@ -113,3 +113,16 @@ def test_array_qc_calls_autosomes(spark, tables):
     root, con = tables
     auto = _autosomal_array(spark, root)
     assert_same(gj.array_qc_calls(spark, root).join(auto, "variant_idx", "left_semi"), con, rs.ARRAY_QC_CALLS_AUTOSOMAL)
+
+
+@pytest.mark.parametrize("name", ["eligible_persons", "event_counts_by_year", "cohort_covariates_all_phenotypes"])
+def test_independent_of_session_time_zone(spark, name):
+    root = sf_dir("sf0.001")
+    con = duck(root)
+    fn, sql = CASES[name]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        assert_same(fn(spark, root), con, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
