@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.expressions import MICROS_PER_DAY, epoch_micros, sex_is_concordant, utc_date
+from cohortkit.operators.sizing import broadcast_if_small
 
 
 def _stack(labels: tuple[str, ...], value_cols: tuple[str, ...], name: str = "condition", value: str = "value"):
@@ -64,11 +65,14 @@ def validation_reasons(events: DataFrame, person: DataFrame, concept: DataFrame,
     """Distinct ``(domain, occurrence_id, reason)`` for every rule a row breaks.
 
     ``visit_end`` holds ``(occurrence_id, visit_end_datetime)`` of visit rows.
-    The person and concept lookups are left joins on their keys, so events
-    shuffle once per lookup and nothing is collected.
+    The person and concept lookups are left joins on their keys; both are
+    dimension tables, so each is broadcast after its size is checked and the
+    event tables are not shuffled for them (above the limit they are).
     """
-    people = person.select(F.col("person_id").alias("_pid"), F.col("date_of_birth").alias("_dob"), F.lit(True).alias("_known_person"))
-    concepts = concept.select(F.col("concept_id").alias("_cid"), F.lit(True).alias("_known_concept")).distinct()
+    people = broadcast_if_small(person.select(
+        F.col("person_id").alias("_pid"), F.col("date_of_birth").alias("_dob"), F.lit(True).alias("_known_person")))
+    concepts = broadcast_if_small(
+        concept.select(F.col("concept_id").alias("_cid"), F.lit(True).alias("_known_concept")).distinct())
     ends = visit_end.select(
         F.lit("visit").alias("_vdomain"), F.col("occurrence_id").alias("_vid"), "visit_end_datetime", "event_ts_v"
     )
