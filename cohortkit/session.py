@@ -36,12 +36,19 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
+    """The shared folder the cluster names for checkpoints, if any.
+
+    When the session names one that the Spark context has not taken up yet,
+    it is handed to the context, so ``checkpoint()`` writes there.
+    """
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if jdir.isDefined():
+        return jdir.get()
     d = spark.conf.get("spark.checkpoint.dir", None)
     if d:
+        spark.sparkContext.setCheckpointDir(d)
         return d
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    return jdir.get() if jdir.isDefined() else None
+    return None
 
 
 _SHIPPED: set[str] = set()
