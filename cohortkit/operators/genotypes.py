@@ -237,6 +237,17 @@ PGEN_CODES = {0: 0, 1: 1, 2: 2}  # ALT copies -> fixed-width .pgen code; missing
 BED_MISSING, PGEN_MISSING = 1, 3
 
 
+def _kept_calls(calls: Column, keep: Column) -> Column:
+    """The calls of a batch row at the slots its mask keeps, in slot order."""
+    return F.transform(
+        F.filter(
+            F.zip_with(calls, keep, lambda a, k: F.struct(a.alias("a"), F.coalesce(k, F.lit(False)).alias("k"))),
+            lambda s: s["k"],
+        ),
+        lambda s: s["a"],
+    )
+
+
 def ordered_calls(rows: DataFrame, kept: DataFrame, masks: Masks | None = None) -> DataFrame:
     """Per variant, the calls of the given samples in (block_id, slot) order.
 
@@ -254,16 +265,7 @@ def ordered_calls(rows: DataFrame, kept: DataFrame, masks: Masks | None = None)
         )
     keep = masks.df.select("block_id", F.transform("role", lambda r: r > 0).alias("keep"))
     joined = rows.join(masks.for_join(keep), "block_id")
-    per_block = joined.select(
-        "variant_idx", "block_id",
-        F.transform(
-            F.filter(
-                F.zip_with("alt_counts", "keep", lambda a, k: F.struct(a.alias("a"), F.coalesce(k, F.lit(False)).alias("k"))),
-                lambda s: s["k"],
-            ),
-            lambda s: s["a"],
-        ).alias("calls"),
-    )
+    per_block = joined.select("variant_idx", "block_id", _kept_calls(F.col("alt_counts"), F.col("keep")).alias("calls"))
     return per_block.groupBy("variant_idx").agg(
         F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("block_id", "calls"))), lambda s: s["calls"])).alias("calls")
     )
@@ -294,9 +296,39 @@ def pack_codes(code_arr: Column) -> Column:
     return F.coalesce(hexes, F.lit(""))
 
 
-def packed_records(rows: DataFrame, samples: DataFrame, fmt: str, masks: Masks | None = None) -> DataFrame:
-    """``(variant_idx, n_bytes, record_hex)`` for every variant with rows."""
+def batches_aligned(masks: Masks, samples: DataFrame) -> bool:
+    """True when every batch of ``samples`` but the last keeps a multiple of 4
+    samples, so each batch's records start on a byte boundary."""
+    blocks = sorted(r[0] for r in samples.select("block_id").distinct().collect())
+    kept = {r[0]: r[1] for r in masks.df.select("block_id", F.size(F.filter("role", lambda x: x > 0))).collect()}
+    sizes = [kept.get(b, 0) for b in blocks]
+    return all(n % 4 == 0 for n in sizes[:-1])
+
+
+def packed_records(rows: DataFrame, samples: DataFrame, fmt: str, masks: Masks | None = None,
+                   by_batch: bool | None = None) -> DataFrame:
+    """``(variant_idx, n_bytes, record_hex)`` for every variant with rows.
+
+    When batches start on byte boundaries (``by_batch``; checked when None),
+    each batch row is packed where it lies and only its bytes are shuffled
+    to be joined per variant in batch order; otherwise the kept calls are
+    gathered per variant first and packed there.
+    """
     codes, missing = (BED_CODES, BED_MISSING) if fmt == "bed" else (PGEN_CODES, PGEN_MISSING)
+    masks = masks or Masks(samples)
+    if by_batch is None:
+        by_batch = masks.small and batches_aligned(masks, samples)
+    if by_batch:
+        keep = masks.df.select("block_id", F.transform("role", lambda r: r > 0).alias("keep"))
+        per_block = rows.join(masks.for_join(keep), "block_id").select(
+            "variant_idx", "block_id",
+            code_array(_kept_calls(F.col("alt_counts"), F.col("keep")), codes, missing).alias("codes"),
+        ).select("variant_idx", "block_id", F.size("codes").alias("n"), pack_codes(F.col("codes")).alias("hex"))
+        return per_block.groupBy("variant_idx").agg(
+            F.sum("n").alias("_n"),
+            F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("block_id", "hex"))), lambda x: x["hex"]), "")
+            .alias("record_hex"),
+        ).select("variant_idx", F.ceil(F.col("_n") / F.lit(4)).cast("int").alias("n_bytes"), "record_hex")
     per_variant = ordered_calls(rows, samples, masks).select(
         "variant_idx", code_array(F.col("calls"), codes, missing).alias("codes")
     )

@@ -40,3 +40,20 @@ def test_matches_brute_force(spark, platform, fn, codes, missing):
     want = {v: ((len(c) + 3) // 4, brute_pack(c, codes, missing)) for v, c in rows}
     got = {r.variant_idx: (r.n_bytes, r.record_hex) for r in fn(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("sf,platform,fmt", [("sf0.1", "array", "bed"), ("sf0.01", "wgs", "pgen")])
+def test_batch_packing_equals_gathered_packing(spark, sf, platform, fmt):
+    """Packing each batch where it lies and joining the bytes gives the same
+    records as gathering all calls of a variant first (sf0.1 arrays span two batches)."""
+    from cohortkit.sources.tables import TableSource
+
+    src = TableSource(spark, sf_dir(sf))
+    s = src.genotype_sample().filter(F.col("platform") == platform)
+    v = src.variant().filter(F.col("platform") == platform).select("variant_idx")
+    rows = src.genotype_row().join(v, "variant_idx", "left_semi")
+    masks = gt.Masks(s)
+    assert gt.batches_aligned(masks, s)
+    a = {r.variant_idx: (r.n_bytes, r.record_hex) for r in gt.packed_records(rows, s, fmt, masks, by_batch=True).collect()}
+    b = {r.variant_idx: (r.n_bytes, r.record_hex) for r in gt.packed_records(rows, s, fmt, masks, by_batch=False).collect()}
+    assert a == b
