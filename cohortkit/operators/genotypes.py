@@ -37,9 +37,12 @@ MAX_BROADCAST_MASK_ENTRIES = 50_000_000
 
 # ---------------------------------------------------------------- samples
 def keep_samples(samples: DataFrame, cohort_ids: DataFrame) -> DataFrame:
-    """Samples whose ``iid`` is the decimal text of a cohort IID (repeats do not repeat samples)."""
+    """Samples whose ``iid`` is the decimal text of a cohort IID (repeats do not
+    repeat samples).  The ID list is broadcast after a size check."""
+    from cohortkit.operators.sizing import broadcast_if_small
+
     ids = cohort_ids.select(F.col("IID").cast("string").alias("iid")).distinct()
-    return samples.join(ids, "iid", "left_semi")
+    return samples.join(broadcast_if_small(ids), "iid", "left_semi")
 
 
 def is_founder(father: Column, mother: Column) -> Column:
