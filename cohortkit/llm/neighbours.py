@@ -74,7 +74,7 @@ class Forest:
         return out
 
     def nearby_leaves(self, vector: np.ndarray, candidates: float) -> list[int]:
-        """Leaves in order of the planes that part them from ``vector``, until they hold ``candidates`` sampled vectors."""
+        """Leaves by their squared distances from ``vector`` across planes, until they hold ``candidates`` sampled vectors."""
         margins = [t.planes @ vector - t.offsets for t in self.trees]
         queue = [(0.0, k, 0 if len(t.planes) else -1) for k, t in enumerate(self.trees)]
         found, held = [], 0
@@ -83,7 +83,7 @@ class Forest:
             tree = self.trees[k]
             while node >= 0:
                 margin = float(margins[k][node])
-                heapq.heappush(queue, (max(gap, abs(margin)), k, int(tree.below[node, int(margin <= 0)])))
+                heapq.heappush(queue, (gap + margin * margin, k, int(tree.below[node, int(margin <= 0)])))
                 node = int(tree.below[node, int(margin > 0)])
             found.append(int(self.first_leaf[k]) - 1 - node)
             held += tree.sizes[-1 - node]
@@ -91,7 +91,7 @@ class Forest:
 
 
 def nearest(vectors: DataFrame, queries_every: int = 50, neighbours: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
-            trees: int = 12, leaf_size: int = 24, candidates: int = 6000, sample_rows: int = 50_000, seed: int = 11) -> DataFrame:
+            trees: int = 12, leaf_size: int = 100, candidates: int = 25_000, sample_rows: int = 50_000, seed: int = 11) -> DataFrame:
     """The nearest rows to every row whose identifier is divisible by ``queries_every``.
 
     Returns ``query_id, rank, vec_id, score``: up to ``neighbours`` other rows by
@@ -109,10 +109,12 @@ def nearest(vectors: DataFrame, queries_every: int = 50, neighbours: int = 5, id
     usable = F.coalesce(F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(values, lambda x: x != 0), F.lit(False))
     rows = vectors.where(usable & F.col(f"`{id_col}`").isNotNull()).select(F.col(f"`{id_col}`").cast("long").alias("id"), values.alias("vector"))
     kept = neighbours + 1  # one may be the query itself
+    # vectors travel as they are stored; all arithmetic on them is in double precision
+    number = "<f4" if vectors.schema[vector_col].dataType.simpleString() == "array<float>" else "<f8"
 
     def smallest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            packed = pd.DataFrame({"id": batch["id"], "vector": [np.asarray(v, "<f8").tobytes() for v in batch["vector"]]})
+            packed = pd.DataFrame({"id": batch["id"], "vector": [np.asarray(v, number).tobytes() for v in batch["vector"]]})
             packed["query"] = packed["id"] % queries_every == 0
             groups = packed.sort_values("id").groupby("vector", sort=False)
             yield pd.DataFrame({"vector": list(groups.groups), "ids": list(groups["id"].apply(lambda i: i.head(kept).tolist())), "query": list(groups["query"].any())})
@@ -120,15 +122,15 @@ def nearest(vectors: DataFrame, queries_every: int = 50, neighbours: int = 5, id
     # a batch gives a vector at most once, with a few identifiers, so a very common vector stays small
     distinct = rows.mapInPandas(smallest, "vector binary, ids array<long>, query boolean").groupBy("vector").agg(
         F.slice(F.sort_array(F.flatten(F.collect_list("ids"))), 1, kept).alias("ids"), F.max("query").alias("query"))
-    distinct = written(distinct.withColumns({"key": F.element_at("ids", 1), "width": F.length("vector") / 8}))
+    distinct = written(distinct.withColumns({"key": F.element_at("ids", 1), "width": F.length("vector") / int(number[-1])}))
     found = []
     # one row per vector length, in practice a single one
     for width, total in sorted((int(r["width"]), r["n"]) for r in distinct.groupBy("width").agg(F.count("*").alias("n")).collect()):
         same = distinct.where(F.col("width") == width)
         sample = same.where(F.pmod(F.xxhash64("vector"), F.lit(1 << 30)) < F.lit(int((1 << 30) * min(1.0, sample_rows / total)))).select("vector").collect()
-        fitted = np.array([np.frombuffer(r[0], "<f8") for r in sample] or [np.ones(width)])
+        fitted = np.array([np.frombuffer(r[0], number) for r in sample] or [np.ones(width)], np.float64)
         fitted = (fitted / np.linalg.norm(fitted, axis=1, keepdims=True)).astype(np.float32)
-        found.append(_searched(same, Forest(fitted, trees, leaf_size, seed), candidates * len(fitted) / total, kept))
+        found.append(_searched(same, Forest(fitted, trees, leaf_size, seed), candidates * len(fitted) / total, kept, number))
     if not found:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     matches = found[0]
@@ -139,21 +141,21 @@ def nearest(vectors: DataFrame, queries_every: int = 50, neighbours: int = 5, id
     matches = matches.groupBy("query", "key").agg(F.max("score").alias("score"), F.first("ids").alias("ids")).withColumn("place", best).where(F.col("place") <= kept)
     by_key = matches.groupBy("query").agg(F.collect_list(F.struct("score", "ids")).alias("near"))  # at most `kept` entries
     queries = rows.where(F.col("id") % queries_every == 0).select(F.col("id").alias("query_id"), "vector")
-    pack = F.pandas_udf(lambda v: v.map(lambda x: np.asarray(x, "<f8").tobytes()), "binary")
+    pack = F.pandas_udf(lambda v: v.map(lambda x: np.asarray(x, number).tobytes()), "binary")
     queries = queries.select("query_id", pack("vector").alias("vector")).join(distinct.where("query").select("vector", F.col("key").alias("query")), "vector")
     listed = queries.join(by_key, "query").select("query_id", F.explode("near").alias("near")).select("query_id", "near.score", F.explode("near.ids").alias("vec_id"))
     order = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return listed.where("vec_id != query_id").withColumn("rank", order).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
 
 
-def _searched(distinct: DataFrame, forest: Forest, candidates: float, kept: int) -> DataFrame:
+def _searched(distinct: DataFrame, forest: Forest, candidates: float, kept: int, number: str) -> DataFrame:
     """``query, key, ids, score`` of the best ``kept`` vectors for each query in each leaf."""
     shared = distinct.sparkSession.sparkContext.broadcast(forest)
     schema = "leaf long, query boolean, key long, ids array<long>, vector binary"
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            unit = np.array([np.frombuffer(v, "<f8") for v in batch["vector"]])
+            unit = np.array([np.frombuffer(v, number) for v in batch["vector"]], np.float64)
             unit = (unit / np.linalg.norm(unit, axis=1, keepdims=True)).astype(np.float32)
             leaves = shared.value.leaves(unit)
             for k in range(leaves.shape[1]):
@@ -165,7 +167,7 @@ def _searched(distinct: DataFrame, forest: Forest, candidates: float, kept: int)
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         leaf, keys, asked = None, [], []
         for batch in batches:
-            values = np.array([np.frombuffer(v, "<f8") for v in batch["vector"]])
+            values = np.array([np.frombuffer(v, number) for v in batch["vector"]], np.float64)
             norms = np.sqrt(np.einsum("ij,ij->i", values, values)) if len(values) else None
             column, is_query, key, ids = (batch[c].to_numpy() for c in ("leaf", "query", "key", "ids"))
             starts = np.flatnonzero(np.r_[True, column[1:] != column[:-1]]) if len(column) else []
