@@ -8,6 +8,8 @@ also reported as its shorter relatives.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,17 +74,23 @@ RULES = [
     ("all-rights-reserved", ["all-rights"]),
 ]
 
-# every sentence above has one of these, so most texts are done after one search
-_HINT = r"(?i)licen[sc]e|copyright|warrant|permi|redistribut|as\W+is\b|\bcc\W+by|\bcc0|creative\s+commons|attribution|public\s+domain|rights\s+reserved|promote|\bbsd"
+# every sentence above has one of these, so most texts are done after searching for them
+HINTS = ["licen", "copyright", "warrant", "permission", "redistribut", "as is", "bsd", "cc by", "cc0", "attribution", "public domain", "rights reserved", "promote"]
 _SENTENCE_END = r"(?<=[.!?;:])\s+|\n\s*\n"
 
 
+def hinted(text: Column) -> Column:
+    """Whether any hint occurs. One plain search each is several times faster than one pattern for all."""
+    either_case = lambda hint: "".join(f"[{c}{c.upper()}]" if c.isalpha() else r"\W+" if c == " " else c for c in hint)
+    return reduce(lambda a, b: a | b, [text.rlike(either_case(h)) for h in HINTS])
+
+
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the licence sentences of a text, in their order."""
     normal = lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " "))
     known = lambda s: F.coalesce(*[F.when(s.rlike(pattern), F.lit(name)) for name, pattern in SENTENCES.items()])
-    hinted = F.filter(F.split(text, _SENTENCE_END), lambda s: s.rlike(_HINT))
-    return F.filter(F.transform(F.transform(hinted, normal), known), lambda i: i.isNotNull())
+    likely = F.filter(F.split(text, _SENTENCE_END), hinted)
+    return F.filter(F.transform(F.transform(likely, normal), known), lambda i: i.isNotNull())
 
 
 def scan_licences(docs: DataFrame, text_col: str = "text", result: str = "licences") -> DataFrame:
@@ -93,7 +101,7 @@ def scan_licences(docs: DataFrame, text_col: str = "text", result: str = "licenc
     """
     text, sentences = F.col(f"`{text_col}`"), f"{result}_sentences"
     none = F.array().cast("array<string>")
-    found = docs.withColumn(sentences, F.when(text.rlike(_HINT), sentence_ids(text)).otherwise(none))
+    found = docs.withColumn(sentences, F.when(hinted(text), sentence_ids(text)).otherwise(none))
     # each sentence stands between bars of its own, so that neighbours can be matched and cut out
     joined = F.concat_ws("", F.transform(sentences, lambda s: F.concat(F.lit("|"), s, F.lit("|"))))
 

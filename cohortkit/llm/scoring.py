@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm.support import with_workers
@@ -57,18 +57,18 @@ def loss_table(counts: np.ndarray, size: int, order: int, weight: float = 5.0) -
     return -np.log(chance).astype(np.float32)
 
 
-def score_documents(docs: DataFrame, is_target: Column, text_col: str = "text", order: int = 4, vocabulary: int = 48, result: str = "lm_score") -> DataFrame:
+def score_documents(docs: DataFrame, target: DataFrame, text_col: str = "text", order: int = 4, vocabulary: int = 48, result: str = "lm_score") -> DataFrame:
     """Adds the struct ``result`` (``tokens, target_loss, background_loss, difference``).
 
-    Both models count every document. The losses are means in nats per
-    character; a null or empty text has no tokens and null losses. If
-    ``is_target`` holds nowhere, the target model knows nothing and every loss under it is the
-    same. ``vocabulary ** order`` bounds the size of the models whatever the corpus.
+    The background model counts every document of ``docs``, the target model every
+    one of ``target``, which has the same text column. The losses are means in nats per
+    character; a null or empty text has no tokens and null losses. An empty
+    target gives every character the same loss. ``vocabulary ** order`` bounds the size of the models whatever the corpus.
     An existing column ``result`` is replaced.
     """
     spark = docs.sparkSession
     with_workers(spark)
-    texts = docs.select(F.col(f"`{text_col}`").alias("text"), F.coalesce(is_target, F.lit(False)).alias("target")).where("text is not null")
+    texts, wanted = (d.select(F.col(f"`{text_col}`").alias("text")).where("text is not null") for d in (docs, target))
 
     def characters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: Counter[str] = Counter()
@@ -77,26 +77,24 @@ def score_documents(docs: DataFrame, is_target: Column, text_col: str = "text",
                 found.update(text.lower())
         yield pd.DataFrame({"character": pd.Series(list(found), dtype=object), "n": list(found.values())})
 
-    frequent = texts.select("text").mapInPandas(characters, "character string, n long").groupBy("character").agg(F.sum("n").alias("n"))
+    frequent = texts.mapInPandas(characters, "character string, n long").groupBy("character").agg(F.sum("n").alias("n"))
     letters = Vocabulary([r["character"] for r in frequent.orderBy(F.desc("n"), "character").limit(vocabulary - 2).collect()], vocabulary)
     shared = spark.sparkContext.broadcast(letters)
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((2, vocabulary ** order), np.int32)
+        counts = np.zeros(vocabulary ** order, np.int64)
         for batch in batches:
-            for text, target in zip(batch["text"].tolist(), batch["target"].tolist()):
+            for text in batch["text"].tolist():
                 for grams in shared.value.grams(text, order):
-                    np.add.at(counts[int(target)], grams, 1)
-        at = np.flatnonzero(counts.any(0))
+                    np.add.at(counts, grams, 1)
+        at = np.flatnonzero(counts)
         for start in range(0, len(at), 100_000):
-            part = at[start:start + 100_000]
-            yield pd.DataFrame({"gram": part, "target": counts[1, part], "everything": counts[0, part] + counts[1, part]})
+            yield pd.DataFrame({"gram": at[start:start + 100_000], "n": counts[at[start:start + 100_000]]})
 
-    grams = texts.mapInPandas(counted, "gram int, target long, everything long").groupBy("gram").agg(
-        F.sum("target").cast("double").alias("target"), F.sum("everything").cast("double").alias("everything"))
     counts = np.zeros((2, vocabulary ** order))
-    for part in _in_parts(grams):
-        counts[:, part["gram"]] = part["target"], part["everything"]
+    for own, source in zip(counts, (wanted, texts)):
+        grams = source.mapInPandas(counted, "gram int, n long").groupBy("gram").agg(F.sum("n").cast("double").alias("n")).toPandas()
+        own[grams["gram"]] = grams["n"]  # at most vocabulary ** order rows, whatever the corpus
     totals = counts.sum(1)
     counts[1] *= totals[0] / totals[1] if totals[1] else 1
     losses = spark.sparkContext.broadcast([loss_table(c, vocabulary, order) for c in counts])
@@ -116,10 +114,3 @@ def score_documents(docs: DataFrame, is_target: Column, text_col: str = "text",
 
     return docs.withColumn(result, scored.asNondeterministic()(F.col(f"`{text_col}`")))
 
-
-def _in_parts(grams: DataFrame, parts: int = 8) -> Iterator[pd.DataFrame]:
-    """The counted n-grams in slices, so that the driver never converts all at once."""
-    kept = grams.persist()
-    for i in range(parts):
-        yield kept.where(F.col("gram") % parts == i).toPandas()
-    kept.unpersist()
