@@ -68,7 +68,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more each document reads like those labelled as good than like the corpus."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    good = table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    # labels grow with the corpus, so the join is the same at every size
+    good = table(spark, folder, "labels").where("quality = 1").select("doc_id").hint("merge")
     scored = score_documents(docs, docs.join(good, "doc_id", "left_semi"))
     return scored.select("doc_id", "lm_score.*")
 
