@@ -71,7 +71,7 @@ class LanguageModel:
         cosines = vector @ self.centroids[at] / max(float(np.sqrt(vector @ vector)), 1e-12)
         best = int(np.argmax(cosines))
         score = min(1.0, max(0.0, float(cosines[best])))
-        return self.languages[best], score, score < self.floors[min(letters.bit_length(), len(self.floors) - 1)]
+        return self.languages[best], score, bool(score < self.floors[min(letters.bit_length(), len(self.floors) - 1)])
 
 
 def _clustered(vectors: np.ndarray, clusters: int, rounds: int = 12) -> np.ndarray:
@@ -138,11 +138,11 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", key_c
     fitted = sample.groupBy("lang").applyInPandas(centres_of, "lang string, centre array<float>, floors array<double>").collect()
     fitted.sort(key=lambda r: (r["lang"], r["centre"]))
     floors = np.min([r["floors"] for r in fitted], axis=0) if fitted else np.ones(32)
-    # half the least similarity seen at a length or above; texts shorter than any seen get no bar
-    floors = np.minimum.accumulate(floors[::-1])[::-1] / 2
-    seen = [r["floors"] for r in fitted]
-    shortest = min((i for f in seen for i, x in enumerate(f) if x < 1), default=0)
-    floors[:shortest] = 0
+    # a quarter of the least similarity seen at a length or above: clean texts of a word or two vary a lot
+    seen = np.flatnonzero(floors < 1)
+    floors = np.minimum.accumulate(floors[::-1])[::-1] / 4
+    if len(seen):
+        floors[:seen[0]], floors[seen[-1]:] = 0, floors[seen[-1]]
     return LanguageModel([r["lang"] for r in fitted], np.array([r["centre"] for r in fitted]).T.reshape(DIMENSIONS, -1), idf, floors)
 
 

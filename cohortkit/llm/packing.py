@@ -14,6 +14,7 @@ import zlib
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # white space as the split pattern has it; Python's own \s also holds \x1c to \x1f
 _SPACE = "\\t\\n\\v\\f\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_REMEMBERED = 400_000  # chunks a worker keeps the ids of
+_REMEMBERED = 200_000  # chunks a worker keeps the ids of
 
 
 class TokenIds(dict):
@@ -41,14 +42,21 @@ class TokenIds(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.whole = Tokenizer.from_file(path)
-        special = {t.content for t in self.whole.get_added_tokens_decoder().values()}
+        whole = Tokenizer.from_file(path)
+        special = {t.content for t in whole.get_added_tokens_decoder().values()}
         self.special = re.compile("|".join(map(re.escape, special))) if special else None
         byte_of = self._bytes_by_letter()
-        ranks = {bytes(byte_of[c] for c in piece): i for piece, i in self.whole.get_vocab().items() if piece not in special}
-        self.pieces = list(ranks)
+        ranks = {bytes(byte_of[c] for c in piece): i for piece, i in whole.get_vocab().items() if piece not in special}
+        self.path, self.pieces = path, ranks.keys()
         self.encode = tiktoken.Encoding("chunks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
+    @cached_property
+    def whole(self):
+        """The tokenizer itself, for the rare text that holds a special token."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.path)
+
     @staticmethod
     def _bytes_by_letter() -> dict[str, int]:
         """Vocabulary files write each byte as a visible letter: itself, or the next one from U+0100."""

@@ -21,7 +21,7 @@ from cohortkit.llm.support import NULL_ID, joined_hash, mixed, stretch_hashes, w
 
 MINIMISER_WORDS = 8
 CODE_BYTES = 5  # with the minimiser's 64 bits, a window is told apart by 104
-_WORDS_AT_ONCE = 1_000_000
+_WORDS_AT_ONCE = 400_000
 _PATHS = "route long, doc_id long, version long, start int, windows int, codes binary"
 
 
