@@ -20,7 +20,9 @@ call tables), and then only for kept variants and kept samples.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.expressions import canonical_variant_id, is_autosome, is_biallelic, is_snp
@@ -240,105 +242,61 @@ PGEN_CODES = {0: 0, 1: 1, 2: 2}  # ALT copies -> fixed-width .pgen code; missing
 BED_MISSING, PGEN_MISSING = 1, 3
 
 
-def _kept_calls(calls: Column, keep: Column) -> Column:
-    """The calls of a batch row at the slots its mask keeps, in slot order."""
-    return F.transform(
-        F.filter(
-            F.zip_with(calls, keep, lambda a, k: F.struct(a.alias("a"), F.coalesce(k, F.lit(False)).alias("k"))),
-            lambda s: s["k"],
-        ),
-        lambda s: s["a"],
-    )
-
-
-def ordered_calls(rows: DataFrame, kept: DataFrame, masks: Masks | None = None) -> DataFrame:
-    """Per variant, the calls of the given samples in (block_id, slot) order.
-
-    Each batch row is reduced to its kept slots in place; the per-variant
-    group then holds one array per batch, i.e. one genotype record.
-    """
-    masks = masks or Masks(kept)
-    if not masks.small:
-        # Very large cohorts: a join on the few batch IDs would leave most
-        # executors idle, so explode and join on (batch, slot) instead.
-        calls = calls_with_roles(rows, kept, masks)
-        return calls.groupBy("variant_idx").agg(
-            F.transform(F.array_sort(F.collect_list(F.struct("block_id", "slot", "alt_count"))),
-                        lambda s: s["alt_count"]).alias("calls")
-        )
-    keep = masks.df.select("block_id", F.transform("role", lambda r: r > 0).alias("keep"))
-    joined = rows.join(masks.for_join(keep), "block_id")
-    per_block = joined.select("variant_idx", "block_id", _kept_calls(F.col("alt_counts"), F.col("keep")).alias("calls"))
-    return per_block.groupBy("variant_idx").agg(
-        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("block_id", "calls"))), lambda s: s["calls"])).alias("calls")
-    )
-
-
-def code_array(calls: Column, codes: dict[int, int], missing: int) -> Column:
-    """2-bit code of every call."""
-    return F.transform(
-        calls,
-        lambda c: F.when(c.isNull(), F.lit(missing)).otherwise(
-            F.when(c == 0, F.lit(codes[0])).when(c == 1, F.lit(codes[1])).when(c == 2, F.lit(codes[2])).otherwise(F.lit(missing))
-        ),
-    )
-
-
-def pack_codes(code_arr: Column) -> Column:
-    """Lower-case hex of 2-bit codes, four samples per byte, low bits first,
-    unused bits of the last byte zero.  ``code_arr`` must be a column
-    reference (not an expression), so it is evaluated once per record."""
-    n_bytes = F.ceil(F.size(code_arr) / F.lit(4)).cast("int")
-
-    def byte_at(j):
-        parts = [F.coalesce(F.try_element_at(code_arr, j * 4 + (i + 1)), F.lit(0)) * F.lit(4 ** i) for i in range(4)]
-        return parts[0] + parts[1] + parts[2] + parts[3]
-
-    byte_vals = F.transform(F.sequence(F.lit(0), F.greatest(n_bytes - 1, F.lit(0))), byte_at)
-    hexes = F.when(n_bytes > 0, F.array_join(F.transform(byte_vals, lambda b: F.lpad(F.lower(F.hex(b)), 2, "0")), ""))
-    return F.coalesce(hexes, F.lit(""))
-
-
-def batches_aligned(masks: Masks, samples: DataFrame) -> bool:
-    """True when every batch of ``samples`` but the last keeps a multiple of 4
-    samples, so each batch's records start on a byte boundary."""
-    blocks = sorted(r[0] for r in samples.select("block_id").distinct().collect())
-    kept = {r[0]: r[1] for r in masks.df.select("block_id", F.size(F.filter("role", lambda x: x > 0))).collect()}
-    sizes = [kept.get(b, 0) for b in blocks]
-    return all(n % 4 == 0 for n in sizes[:-1])
+def _packed(codes: np.ndarray) -> bytes:
+    """2-bit codes, four per byte, low bits first; unused bits of the last byte are zero."""
+    padded = np.zeros(-(-len(codes) // 4) * 4, np.uint8)
+    padded[:len(codes)] = codes
+    return (padded.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(1).astype(np.uint8).tobytes()
 
 
 def packed_records(rows: DataFrame, samples: DataFrame, fmt: str, masks: Masks | None = None,
-                   by_batch: bool | None = None) -> DataFrame:
-    """``(variant_idx, n_bytes, record_hex)`` for every variant with rows.
+                   variants: DataFrame | None = None) -> DataFrame:
+    """``(variant_idx, n_bytes, record_hex)`` for every row of ``variants`` (default: those with rows).
 
-    When batches start on byte boundaries (``by_batch``; checked when None),
-    each batch row is packed where it lies and only its bytes are shuffled
-    to be joined per variant in batch order; otherwise the kept calls are
-    gathered per variant first and packed there.
+    Each batch row is packed where it lies, with its place in the record in
+    front, and only packed bytes are shuffled. A sample whose batch row is
+    absent has a missing call, so every record has the full length.
     """
+    ship_package(rows.sparkSession)
     codes, missing = (BED_CODES, BED_MISSING) if fmt == "bed" else (PGEN_CODES, PGEN_MISSING)
+    code_of = np.array([codes[0], codes[1], codes[2], missing], np.uint8)
     masks = masks or Masks(samples)
-    if by_batch is None:
-        by_batch = masks.small and batches_aligned(masks, samples)
-    if by_batch:
-        keep = masks.df.select("block_id", F.transform("role", lambda r: r > 0).alias("keep"))
-        per_block = rows.join(masks.for_join(keep), "block_id").select(
-            "variant_idx", "block_id",
-            code_array(_kept_calls(F.col("alt_counts"), F.col("keep")), codes, missing).alias("codes"),
-        ).select("variant_idx", "block_id", F.size("codes").alias("n"), pack_codes(F.col("codes")).alias("hex"))
-        return per_block.groupBy("variant_idx").agg(
-            F.sum("n").alias("_n"),
-            F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("block_id", "hex"))), lambda x: x["hex"]), "")
-            .alias("record_hex"),
-        ).select("variant_idx", F.ceil(F.col("_n") / F.lit(4)).cast("int").alias("n_bytes"), "record_hex")
-    per_variant = ordered_calls(rows, samples, masks).select(
-        "variant_idx", code_array(F.col("calls"), codes, missing).alias("codes")
-    )
+    n_samples = samples.count()
+    # one row per batch of samples
+    batches = samples.groupBy("block_id").agg(F.count(F.lit(1)).alias("n"))
+    before = (F.sum("n").over(Window.orderBy("block_id")) - F.col("n")).alias("first")
+    places = masks.df.select("block_id", "role").join(batches.select("block_id", before), "block_id")
+
+    @F.pandas_udf("binary")
+    def part(calls: pd.Series, roles: pd.Series, first: pd.Series) -> pd.Series:
+        out = []
+        for call, role, start in zip(calls, roles, first):
+            slots = np.flatnonzero(np.asarray(role) > NOT_KEPT)
+            known = np.full(max(len(call), slots.max(initial=-1) + 1), np.nan)
+            known[:len(call)] = np.asarray(call, float)
+            kept = np.nan_to_num(known[slots], nan=3).astype(np.int64)
+            out.append(np.array([start, len(slots)], "<i8").tobytes() + _packed(code_of[kept]))
+        return pd.Series(out, dtype=object)
+
+    @F.pandas_udf("binary")
+    def record(parts: pd.Series) -> pd.Series:
+        out = []
+        for own in parts:
+            full = np.full(n_samples, missing, np.uint8)
+            for p in () if own is None else own:
+                start, n = np.frombuffer(p[:16], "<i8")
+                packed = np.frombuffer(p[16:], np.uint8)
+                full[start:start + n] = (packed[:, None] >> np.array([0, 2, 4, 6], np.uint8) & 3).ravel()[:n]
+            out.append(_packed(full))
+        return pd.Series(out, dtype=object)
+
+    per_variant = rows.join(masks.for_join(places), "block_id").select(
+        "variant_idx", part("alt_counts", "role", "first").alias("part")
+    ).groupBy("variant_idx").agg(F.collect_list("part").alias("parts"))
+    if variants is not None:
+        per_variant = variants.select("variant_idx").join(per_variant, "variant_idx", "left")
     return per_variant.select(
-        "variant_idx",
-        F.ceil(F.size("codes") / F.lit(4)).cast("int").alias("n_bytes"),
-        pack_codes(F.col("codes")).alias("record_hex"),
+        "variant_idx", F.lit(-(-n_samples // 4)).cast("int").alias("n_bytes"), F.lower(F.hex(record("parts"))).alias("record_hex")
     )
 
 

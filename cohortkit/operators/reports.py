@@ -32,13 +32,14 @@ def concept_prevalence(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_concept_prevalence(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct people per (domain, concept).
+def approx_concept_prevalence(events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Sketched number of distinct people per (domain, concept).
 
-    One pass with map-side partial sketches; no exact distinct shuffle.
+    One pass with map-side partial sketches; no exact distinct shuffle. The
+    sketch lists its first entries, so small groups come out near exact.
     """
     return events.groupBy("domain", "concept_id").agg(
-        F.approx_count_distinct("person_id", rsd).cast("double").alias("n_people_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("person_id", lg_k)).cast("double").alias("n_people_est")
     )
 
 
@@ -208,11 +209,13 @@ def window_sensitivity(labelled: DataFrame, severe: DataFrame, max_days: int = 3
         "person_id", F.col("event_ts").alias("ts"), F.lit(1).alias("kind"), "condition",
     ).withColumn("b", bucket).withColumn("back", F.lit(False)).withColumn("fwd", F.lit(False))
     both = sev.unionByName(cond)
-    part = Window.partitionBy("person_id", "b").orderBy("ts", "kind")
+    # both frames run from a partition's start, so each is one pass over it
+    upto = (Window.unboundedPreceding, Window.currentRow)
+    part = Window.partitionBy("person_id", "b")
     before = F.last(F.when(F.col("back"), F.col("ts")), ignorenulls=True).over(
-        part.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    after = F.first(F.when(F.col("fwd"), F.col("ts")), ignorenulls=True).over(
-        part.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+        part.orderBy("ts", "kind").rowsBetween(*upto))
+    after = F.last(F.when(F.col("fwd"), F.col("ts")), ignorenulls=True).over(
+        part.orderBy(F.desc("ts"), F.desc("kind")).rowsBetween(*upto))
     looked = both.select("person_id", "condition", "kind", "ts", before.alias("s_before"), after.alias("s_after"))
     day = F.lit(MICROS_PER_DAY)
     d_before = F.floor((epoch_micros(F.col("ts")) - epoch_micros(F.col("s_before"))) / day)

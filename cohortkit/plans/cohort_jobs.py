@@ -135,8 +135,10 @@ def gwas_covariates(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def covariates_by_ancestry(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    cov = cohort_plan(spark, root, as_of=as_of).covariates(drop_empty=True)
-    return cov.groupBy("SUPERPOPULATION").agg(F.count(F.lit(1)).alias("n_rows"))
+    # phenotypes never add or drop covariate rows, so no event is read
+    p = cohort_plan(spark, root, as_of=as_of)
+    people = co.ancestry_join(p.eligible.select("person_id"), p.ancestry)
+    return people.groupBy("SUPERPOPULATION").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 # ------------------------------------------------------------------ reports

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cohortkit import study as st
 from cohortkit.functions.expressions import canonical_variant_id, is_biallelic, is_snp
 from cohortkit.operators import genotypes as gt
+from cohortkit.operators.sizing import broadcast_if_small
 from cohortkit.plans.cohort import CohortPlan
 from cohortkit.session import checkpoint_dir
 from cohortkit.sources.tables import TableSource
@@ -86,8 +87,14 @@ class GenotypePlan:
             StorageLevel.MEMORY_AND_DISK)
 
     def array_autosomal_counts(self) -> DataFrame:
-        auto = gt.autosomal(self.platform_variants(ARRAY)).select("variant_idx")
-        return self.counts.join(auto, "variant_idx", "left_semi")
+        return self.array_counts
+
+    @cached_property
+    def array_counts(self) -> DataFrame:
+        """Counts of autosomal array variants; rows of other variants, sequencing above all, are never counted."""
+        auto = gt.autosomal(self.platform_variants(ARRAY))
+        rows = self.rows.join(broadcast_if_small(auto.select("variant_idx")), "variant_idx", "left_semi")
+        return gt.genotype_counts(auto, rows, self.kept_samples, self.masks).persist(StorageLevel.MEMORY_AND_DISK)
 
     def qc_report(self) -> DataFrame:
         self.kept_of(ARRAY, require=True)
@@ -277,7 +284,7 @@ def _encode(spark, root, platform, fmt):
     samples = src.genotype_sample().filter(F.col("platform") == platform)
     variants = src.variant().filter(F.col("platform") == platform).select("variant_idx")
     rows = src.genotype_row().join(variants, "variant_idx", "left_semi")
-    return gt.packed_records(rows, samples, fmt)
+    return gt.packed_records(rows, samples, fmt, variants=variants)
 
 
 def array_bed_encode(spark: SparkSession, root: str) -> DataFrame:

@@ -134,7 +134,7 @@ def write_sequence_qc(gp: GenotypePlan, out: str, chromosomes: list[str] | None
             {c: prefix[c] + ".pvar" for c in pending}, {c: sinks.PVAR_HEADER for c in pending},
         )
         rows = gp.rows.join(variants.select("variant_idx"), "variant_idx", "left_semi")
-        records = gt.packed_records(rows, kept, "pgen", gp.masks).join(variants.select("variant_idx", "chrom"), "variant_idx")
+        records = gt.packed_records(rows, kept, "pgen", gp.masks, variants).join(variants.select("variant_idx", "chrom"), "variant_idx")
         sinks.write_grouped(
             records, "chrom", ["variant_idx"], F.unhex(F.col("record_hex")),
             {c: prefix[c] + ".pgen" for c in pending},
@@ -194,7 +194,7 @@ def write_array_qc(gp: GenotypePlan, out: str, prefix: str = "arrays") -> dict:
     base = os.path.join(path, f"{prefix}.qced")
     sinks.write_bim(variants, base + ".bim")
     sinks.write_fam(samples, base + ".fam")
-    sinks.write_bed(gt.packed_records(rows, kept, "bed", gp.masks), base + ".bed")
+    sinks.write_bed(gt.packed_records(rows, kept, "bed", gp.masks, variants), base + ".bed")
     return _complete(folder, attempt, {"variants": n_var, "samples": n_samp, "calls": n_var * n_samp,
                                        "record_bytes": record_bytes(n_samp)})
 

@@ -17,12 +17,28 @@ def brute_pack(calls, codes, missing):
     return out.hex()
 
 
+def _tiny(spark, batches, rows):
+    """Samples of the given batch sizes, and genotype rows."""
+    samples = [(i, b, s, "array", "0", "0", 0) for i, (b, s) in enumerate((b, s) for b, n in enumerate(batches) for s in range(n))]
+    return (spark.createDataFrame(samples, "sample_idx long, block_id long, slot int, platform string, father string, mother string, sex int"),
+            spark.createDataFrame(rows, "variant_idx long, block_id long, alt_counts array<tinyint>"))
+
+
 @pytest.mark.parametrize("fmt,expected", [("bed", "4b03"), ("pgen", "e400")])
 def test_golden_record(spark, fmt, expected):
-    df = spark.createDataFrame([([0, 1, 2, None, 0],)], "calls array<tinyint>")
-    codes, missing = (gt.BED_CODES, gt.BED_MISSING) if fmt == "bed" else (gt.PGEN_CODES, gt.PGEN_MISSING)
-    out = df.select(gt.code_array(F.col("calls"), codes, missing).alias("c")).select(gt.pack_codes(F.col("c"))).first()[0]
-    assert out == expected
+    samples, rows = _tiny(spark, [5], [(1, 0, [0, 1, 2, None, 0])])
+    assert [tuple(r) for r in gt.packed_records(rows, samples, fmt).collect()] == [(1, 2, expected)]
+
+
+@pytest.mark.parametrize("fmt,codes,missing", [("bed", gt.BED_CODES, gt.BED_MISSING), ("pgen", gt.PGEN_CODES, gt.PGEN_MISSING)])
+def test_absent_batch_rows_are_missing_calls(spark, fmt, codes, missing):
+    """Batches of 3 and 6 samples share a byte; variant 2 lacks the first batch, variant 3 has no row at all."""
+    first, second = [0, 1, None], [2, 2, 0, 1, None, 1]
+    samples, rows = _tiny(spark, [3, 6], [(1, 0, first), (1, 1, second), (2, 1, second)])
+    variants = spark.createDataFrame([(1,), (2,), (3,)], "variant_idx long")
+    got = {r.variant_idx: (r.n_bytes, r.record_hex) for r in gt.packed_records(rows, samples, fmt, variants=variants).collect()}
+    calls = {1: first + second, 2: [None] * 3 + second, 3: [None] * 9}
+    assert got == {v: (3, brute_pack(c, codes, missing)) for v, c in calls.items()}
 
 
 @pytest.mark.parametrize("platform,fn,codes,missing", [
@@ -40,20 +56,3 @@ def test_matches_brute_force(spark, platform, fn, codes, missing):
     want = {v: ((len(c) + 3) // 4, brute_pack(c, codes, missing)) for v, c in rows}
     got = {r.variant_idx: (r.n_bytes, r.record_hex) for r in fn(spark, root).collect()}
     assert got == want
-
-
-@pytest.mark.parametrize("sf,platform,fmt", [("sf0.1", "array", "bed"), ("sf0.01", "wgs", "pgen")])
-def test_batch_packing_equals_gathered_packing(spark, sf, platform, fmt):
-    """Packing each batch where it lies and joining the bytes gives the same
-    records as gathering all calls of a variant first (sf0.1 arrays span two batches)."""
-    from cohortkit.sources.tables import TableSource
-
-    src = TableSource(spark, sf_dir(sf))
-    s = src.genotype_sample().filter(F.col("platform") == platform)
-    v = src.variant().filter(F.col("platform") == platform).select("variant_idx")
-    rows = src.genotype_row().join(v, "variant_idx", "left_semi")
-    masks = gt.Masks(s)
-    assert gt.batches_aligned(masks, s)
-    a = {r.variant_idx: (r.n_bytes, r.record_hex) for r in gt.packed_records(rows, s, fmt, masks, by_batch=True).collect()}
-    b = {r.variant_idx: (r.n_bytes, r.record_hex) for r in gt.packed_records(rows, s, fmt, masks, by_batch=False).collect()}
-    assert a == b
