@@ -12,6 +12,7 @@ Commands:
 from __future__ import annotations
 
 import argparse
+import inspect
 import os
 
 from cohortkit import study as st
@@ -52,21 +53,30 @@ def main(argv=None) -> None:
     q.add_argument("tables")
     q.add_argument("out")
     args = ap.parse_args(argv)
+    options = {}
+    if args.command == "query":
+        fn = getattr(cohort_jobs, args.name, None) or getattr(genotype_jobs, args.name)
+        accepted = inspect.signature(fn).parameters
+        for option in ("catalog", "days", "as_of", "ancestry_tsv", "geno", "maf", "hwe"):
+            if getattr(args, option) != ap.get_default(option):
+                if option not in accepted:
+                    ap.error(f"{args.name} takes no --{option.replace('_', '-')}")
+                options[option] = getattr(args, option)
 
     spark = build_session(master=args.master)
     study = _study(args)
+    ancestry = read_ancestry_tsv(spark, args.ancestry_tsv) if args.ancestry_tsv else None
     if args.command == "study":
-        publish.run_study(spark, args.tables, args.out, study=study, as_of=args.as_of).show(truncate=False)
+        publish.run_study(spark, args.tables, args.out, study=study, as_of=args.as_of, catalog=args.catalog,
+                          ancestry=ancestry).show(truncate=False)
     elif args.command == "covariates":
         src = TableSource(spark, args.tables, catalog=args.catalog)
-        anc = read_ancestry_tsv(spark, args.ancestry_tsv) if args.ancestry_tsv else None
-        plan = CohortPlan(src, study, args.as_of, args.days, ancestry=anc)
+        plan = CohortPlan(src, study, args.as_of, args.days, ancestry=ancestry)
         cov = plan.covariates(drop_empty=True)
         sinks.write_covariates(cov, args.out_tsv)
         sinks.write_ids(cov.select("IID"), os.path.join(os.path.dirname(os.path.abspath(args.out_tsv)), "iids.txt"))
     else:
-        fn = getattr(cohort_jobs, args.name, None) or getattr(genotype_jobs, args.name)
-        fn(spark, args.tables).write.mode("errorifexists").parquet(args.out)
+        fn(spark, args.tables, **options).write.mode("errorifexists").parquet(args.out)
 
 
 if __name__ == "__main__":

@@ -207,11 +207,26 @@ def default_output(spark: SparkSession) -> str:
     return os.path.join(_local(d), f"study-{uuid.uuid4().hex[:12]}")
 
 
-def run_study(spark: SparkSession, root: str, out: str, study: st.Study = st.DEFAULT_STUDY, as_of=None) -> DataFrame:
+def same_parameters(out: str, parameters: str) -> None:
+    """Notes what a study folder was started with; a rerun with anything else is refused."""
+    path = os.path.join(_local(out), "parameters.txt")
+    if os.path.exists(path):
+        with open(path) as fh:
+            if fh.read() != parameters:
+                raise ValueError(f"{out} holds a study with other parameters (see {path}); choose another folder")
+        return
+    os.makedirs(_local(out), exist_ok=True)
+    with open(path, "w") as fh:
+        fh.write(parameters)
+
+
+def run_study(spark: SparkSession, root: str, out: str, study: st.Study = st.DEFAULT_STUDY, as_of=None,
+              catalog: bool = False, ancestry: DataFrame | None = None) -> DataFrame:
     """Cohort first, then sequencing and array QC gated by its ID list.
     Returns one row per published dataset with its row count."""
-    src = TableSource(spark, root)
-    cohort = write_cohort(CohortPlan(src, study, as_of), out)
+    same_parameters(out, f"tables: {root}\nas of: {as_of}\nown ancestry: {ancestry is not None}\n{study}\n")
+    src = TableSource(spark, root, catalog=catalog)
+    cohort = write_cohort(CohortPlan(src, study, as_of, ancestry=ancestry), out)
     ids = read_ids(spark, cohort["rows"]["ids"])
     gp = GenotypePlan(src, cohort_ids=ids, limits=study.qc)
     seq = write_sequence_qc(gp, out)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortkit.operators import genotypes as gt
 from cohortkit.plans import genotype_jobs as gj

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.plans import genotype_jobs as gj
@@ -67,3 +68,10 @@ def test_study_folders(spark, scratch_dir):
     before = sorted(os.listdir(os.path.join(out, "array_genotypes")))
     again = {r.dataset: r.n_rows for r in publish.run_study(spark, root, out, as_of=AS_OF).collect()}
     assert again == counts and sorted(os.listdir(os.path.join(out, "array_genotypes"))) == before
+
+
+def test_other_parameters_are_refused(scratch_dir):
+    publish.same_parameters(scratch_dir, "days: 7")
+    publish.same_parameters(scratch_dir, "days: 7")
+    with pytest.raises(ValueError, match="other parameters"):
+        publish.same_parameters(scratch_dir, "days: 3")
