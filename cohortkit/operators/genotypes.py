@@ -7,9 +7,9 @@ scale (about 450,000 variants by 100,000+ samples) the long form would be
 tens of billions of rows, so the counting never materialises it in a
 shuffle:
 
-* the kept samples become one small *mask* row per batch (``role`` and
-  ``kept_idx`` arrays indexed by slot), broadcast after a size check;
-* each genotype row is exploded in place, looked up in its batch mask and
+* the kept samples become one small *mask* row per batch (an array of slot,
+  sample and role), broadcast after a size check;
+* each genotype row is read at the kept slots of its batch and
   folded straight into per-variant counters by a partial hash aggregate in
   the same code-generated stage; only one small row per variant and task
   crosses the shuffle.
@@ -26,23 +26,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.expressions import canonical_variant_id, is_autosome, is_biallelic, is_snp
-from cohortkit.functions.hwe import hwe_udf
+from cohortkit.functions.hwe import hwe_udf, x_hwe_udf
+from cohortkit.operators.sizing import MAX_BROADCAST_BYTES, broadcast_if_small
 from cohortkit.session import ship_package
 from cohortkit.study import QCThresholds
 
-# Role codes inside a batch mask: 0 is a sample that is not kept; a kept
-# sample has 1 + founder + 2 * sex, with sex 0 unknown, 1 male, 2 female.
-NOT_KEPT = 0
-# Mask entries (kept samples) that may be broadcast; above it the lookup is a shuffle join.
-MAX_BROADCAST_MASK_ENTRIES = 50_000_000
+MASK_ENTRY_BYTES = 32  # one kept sample in a batch mask
 
 
 # ---------------------------------------------------------------- samples
 def keep_samples(samples: DataFrame, cohort_ids: DataFrame) -> DataFrame:
     """Samples whose ``iid`` is the decimal text of a cohort IID (repeats do not
     repeat samples).  The ID list is broadcast after a size check."""
-    from cohortkit.operators.sizing import broadcast_if_small
-
     ids = cohort_ids.select(F.col("IID").cast("string").alias("iid")).distinct()
     return samples.join(broadcast_if_small(ids), "iid", "left_semi")
 
@@ -51,116 +46,73 @@ def is_founder(father: Column, mother: Column) -> Column:
     return (father == F.lit("0")) & (mother == F.lit("0"))
 
 
-def role_code(kept: DataFrame) -> Column:
-    founder = F.when(is_founder(F.col("father"), F.col("mother")), F.lit(1)).otherwise(F.lit(0))
-    sex = F.when(F.col("sex").isin(1, 2), F.col("sex")).otherwise(F.lit(0))
-    return (F.lit(1) + founder + F.lit(2) * sex).cast("int")
-
-
-def role_founder(role: Column) -> Column:
-    return ((role - 1) % 2) == 1
-
-
-def role_sex(role: Column) -> Column:
-    return F.floor((role - 1) / 2).cast("int")
-
-
-def batch_masks(kept: DataFrame) -> DataFrame:
-    """One row per batch with kept samples: ``kept_idx`` (sample_idx or null per
-    slot) and ``role`` (see the role codes above).  A group is one
-    batch, whose size the file layout bounds."""
-    g = kept.groupBy("block_id").agg(
-        F.max("slot").alias("max_slot"),
-        F.map_from_entries(F.collect_list(F.struct("slot", F.struct(F.col("sample_idx"), role_code(kept).alias("role"))))).alias("m"),
-    )
-    slots = F.sequence(F.lit(0), F.col("max_slot"))
-    return g.select(
-        "block_id",
-        F.transform(slots, lambda i: F.try_element_at(F.col("m"), i)["sample_idx"]).alias("kept_idx"),
-        F.transform(slots, lambda i: F.coalesce(F.try_element_at(F.col("m"), i)["role"], F.lit(NOT_KEPT))).alias("role"),
-    )
-
-
-def _mask_entries(masks: DataFrame) -> int:
-    r = masks.agg(F.sum(F.size("role"))).first()[0]
-    return int(r or 0)
+def batch_masks(kept: DataFrame, *labels: str) -> DataFrame:
+    """One row per batch with kept samples: ``kept``, an array in slot order of
+    ``slot``, ``sample_idx``, ``founder``, ``sex`` and any further ``labels``.
+    A group is one batch, whose size the file layout bounds."""
+    entry = F.struct("slot", "sample_idx", is_founder(F.col("father"), F.col("mother")).alias("founder"), "sex", *labels)
+    return kept.groupBy("block_id").agg(F.sort_array(F.collect_list(entry)).alias("kept"))
 
 
 class Masks:
     """Batch masks of a set of kept samples, built and measured once and
-    shared by every counting, long-form and packing step."""
+    shared by every counting, long-form and packing step.
 
-    def __init__(self, kept: DataFrame, max_entries: int = MAX_BROADCAST_MASK_ENTRIES):
+    Rows always meet the masks on ``block_id``; the measured size decides only
+    whether the masks are broadcast.
+    """
+
+    def __init__(self, kept: DataFrame, *labels: str, max_bytes: int = MAX_BROADCAST_BYTES):
         from pyspark import StorageLevel
 
-        self.kept = kept
-        self.df = batch_masks(kept).persist(StorageLevel.MEMORY_AND_DISK)
-        self.small = _mask_entries(self.df) <= max_entries
+        self.df = batch_masks(kept, *labels).persist(StorageLevel.MEMORY_AND_DISK)
+        self.small = (self.df.agg(F.sum(F.size("kept"))).first()[0] or 0) * MASK_ENTRY_BYTES <= max_bytes
 
     def for_join(self, df: DataFrame | None = None) -> DataFrame:
         d = self.df if df is None else df
         return F.broadcast(d) if self.small else d
 
 
-def calls_with_roles(rows: DataFrame, kept: DataFrame, masks: Masks | None = None) -> DataFrame:
-    """``(variant_idx, block_id, slot, sample_idx, role, alt_count)`` for kept samples only."""
-    masks = masks or Masks(kept)
-    if masks.small:
-        joined = rows.join(masks.for_join(), "block_id")
-        exploded = joined.select(
-            "variant_idx", "block_id", "kept_idx", "role", F.posexplode("alt_counts").alias("slot", "alt_count")
-        )
-        return exploded.select(
-            "variant_idx", "block_id", "slot",
-            F.try_element_at("kept_idx", F.col("slot") + 1).alias("sample_idx"),
-            F.coalesce(F.try_element_at("role", F.col("slot") + 1), F.lit(NOT_KEPT)).alias("role"),
-            "alt_count",
-        ).filter(F.col("role") > NOT_KEPT)
-    # Very large cohorts: explode first and join to the kept samples by key
-    # (the samples the masks were built from, as in the broadcast path).
-    kept = masks.kept
-    keyed = kept.select(
-        "block_id", "slot", "sample_idx",
-        role_code(kept).alias("role"),
-    )
-    exploded = rows.select("variant_idx", "block_id", F.posexplode("alt_counts").alias("slot", "alt_count"))
-    return exploded.join(keyed, ["block_id", "slot"]).select(
-        "variant_idx", "block_id", "slot", "sample_idx", "role", "alt_count"
-    )
+def kept_calls(rows: DataFrame, masks: Masks, *columns: str) -> DataFrame:
+    """``variant_idx``, ``columns`` of ``rows``, the mask entry ``k`` and ``alt_count`` of every kept sample.
+
+    A call array that is null or shorter than its batch gives missing calls.
+    """
+    entries = rows.join(masks.for_join(), "block_id").select("variant_idx", *columns, "alt_counts", F.explode("kept").alias("k"))
+    return entries.select("variant_idx", *columns, "k", F.get("alt_counts", F.col("k.slot")).alias("alt_count"))
+
+
+def _genotypes(prefix: str, among: Column) -> dict[str, Column]:
+    c = F.col("alt_count")
+    return {f"{prefix}{name}": F.count_if(among & (c == copies)) for name, copies in (("hom_ref", 0), ("het", 1), ("hom_alt", 2))}
 
 
-def genotype_counts(variants: DataFrame, rows: DataFrame, kept: DataFrame, masks: Masks | None = None) -> DataFrame:
+def genotype_counts(variants: DataFrame, rows: DataFrame, kept: DataFrame, masks: Masks | None = None,
+                    by_sex: bool = False) -> DataFrame:
     """Per variant over kept samples of its platform: samples, missing, genotype
     counts, and founder genotype counts of non-missing calls.
 
     ``n_missing`` is ``n_samples`` minus the non-missing calls found, so a
-    sample whose batch row is absent counts as missing.
+    sample whose batch row is absent counts as missing. ``by_sex`` adds, from the
+    same pass, ``n_females``, ``females_called`` and the genotype counts of
+    ``female_`` and ``male_`` founders.
     """
-    calls = calls_with_roles(rows, kept, masks)
-    c = F.col("alt_count")
-    f = role_founder(F.col("role"))
-    per_variant = calls.groupBy("variant_idx").agg(
-        F.count_if(c == 0).alias("n_hom_ref"),
-        F.count_if(c == 1).alias("n_het"),
-        F.count_if(c == 2).alias("n_hom_alt"),
-        F.count_if(f & (c == 0)).alias("founder_hom_ref"),
-        F.count_if(f & (c == 1)).alias("founder_het"),
-        F.count_if(f & (c == 2)).alias("founder_hom_alt"),
-    )
-    n_kept = kept.groupBy("platform").agg(F.count(F.lit(1)).alias("n_samples"))
-    counts = ["n_hom_ref", "n_het", "n_hom_alt", "founder_hom_ref", "founder_het", "founder_hom_alt"]
-    out = (
-        variants.select("variant_idx", "platform")
-        .join(F.broadcast(n_kept), "platform", "left")
-        .join(per_variant, "variant_idx", "left")
-    )
-    n_samples = F.coalesce(F.col("n_samples"), F.lit(0)).cast("bigint")
-    filled = [F.coalesce(F.col(x), F.lit(0)).cast("bigint").alias(x) for x in counts]
-    out = out.select("variant_idx", n_samples.alias("n_samples"), *filled)
+    founder, sex = F.col("k.founder"), F.col("k.sex")
+    counters = _genotypes("n_", F.lit(True)) | _genotypes("founder_", founder)
+    totals = {"n_samples": F.count(F.lit(1))}
+    if by_sex:
+        counters |= _genotypes("female_", founder & (sex == 2)) | _genotypes("male_", founder & (sex == 1))
+        counters["females_called"] = F.count_if((sex == 2) & F.col("alt_count").isNotNull())
+        totals["n_females"] = F.count_if(F.col("sex") == 2)
+    per_variant = kept_calls(rows, masks or Masks(kept)).groupBy("variant_idx").agg(*(c.alias(n) for n, c in counters.items()))
+    per_platform = kept.groupBy("platform").agg(*(c.alias(n) for n, c in totals.items()))  # one row per platform
+    out = variants.select("variant_idx", "platform").join(F.broadcast(per_platform), "platform", "left").join(
+        per_variant, "variant_idx", "left").na.fill(0)
+    first, *others = totals
     return out.select(
-        "variant_idx", "n_samples",
+        "variant_idx", first,
         (F.col("n_samples") - F.col("n_hom_ref") - F.col("n_het") - F.col("n_hom_alt")).alias("n_missing"),
-        *counts,
+        *counters, *others,
     )
 
 
@@ -197,16 +149,16 @@ def qc_report(counts: DataFrame, limits: QCThresholds = QCThresholds()) -> DataF
         missing_rate(counts).alias("missing_rate"),
         minor_allele_frequency().alias("maf"),
         "hwe_p",
-        F.col("n_samples"),
     )
+    return with_pass_flags(stats, limits)
+
+
+def with_pass_flags(stats: DataFrame, limits: QCThresholds) -> DataFrame:
+    """Adds whether each variant passes the limits; an undefined rate or frequency fails."""
     pm = F.coalesce(F.col("missing_rate") <= F.lit(limits.max_missing_rate), F.lit(False))
     pf = F.coalesce(F.col("maf") >= F.lit(limits.min_maf), F.lit(False))
     ph = F.col("hwe_p") >= F.lit(limits.min_hwe_p)
-    return stats.select(
-        "variant_idx", "missing_rate", "maf", "hwe_p",
-        pm.alias("pass_missingness"), pf.alias("pass_maf"), ph.alias("pass_hwe"),
-        (pm & pf & ph).alias("pass_all"),
-    )
+    return stats.select("*", pm.alias("pass_missingness"), pf.alias("pass_maf"), ph.alias("pass_hwe"), (pm & pf & ph).alias("pass_all"))
 
 
 # ---------------------------------------------------------------- variant filters
@@ -228,12 +180,22 @@ def autosomal(variants: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- long form
 def long_calls(rows: DataFrame, kept: DataFrame, kept_variants: DataFrame, masks: Masks | None = None) -> DataFrame:
-    """``(variant_idx, sample_idx, alt_count)`` of kept variants by kept samples."""
-    from cohortkit.operators.sizing import broadcast_if_small
+    """``(variant_idx, sample_idx, alt_count)`` for every pair of a kept variant and a kept sample.
 
-    vids = broadcast_if_small(kept_variants.select("variant_idx").distinct())
-    sel = rows.join(vids, "variant_idx", "left_semi")
-    return calls_with_roles(sel, kept, masks).select("variant_idx", "sample_idx", F.col("alt_count").cast("tinyint"))
+    Calls are read where they lie. Batches without a row for a variant are found
+    from the two key columns alone, and their samples get missing calls.
+    """
+    masks = masks or Masks(kept)
+    variants = kept_variants.select("variant_idx").distinct()
+    rows = rows.join(broadcast_if_small(variants), "variant_idx", "left_semi")
+    called = kept_calls(rows, masks).select("variant_idx", "k.sample_idx", F.col("alt_count").cast("tinyint").alias("alt_count"))
+    batches = kept.agg(F.collect_set("block_id")).scalar()  # one entry per batch of samples
+    present = rows.groupBy("variant_idx").agg(F.collect_set("block_id").alias("present"))
+    absent = variants.join(present, "variant_idx", "left").select(
+        "variant_idx", F.explode(F.array_except(batches, F.coalesce("present", F.array().cast("array<bigint>")))).alias("block_id"))
+    uncalled = absent.join(masks.for_join(), "block_id").select("variant_idx", F.explode("kept").alias("k")).select(
+        "variant_idx", "k.sample_idx", F.lit(None).cast("tinyint").alias("alt_count"))
+    return called.unionByName(uncalled)
 
 
 # ---------------------------------------------------------------- packing
@@ -265,17 +227,17 @@ def packed_records(rows: DataFrame, samples: DataFrame, fmt: str, masks: Masks |
     # one row per batch of samples
     batches = samples.groupBy("block_id").agg(F.count(F.lit(1)).alias("n"))
     before = (F.sum("n").over(Window.orderBy("block_id")) - F.col("n")).alias("first")
-    places = masks.df.select("block_id", "role").join(batches.select("block_id", before), "block_id")
+    places = masks.df.select("block_id", F.col("kept.slot").alias("slots")).join(batches.select("block_id", before), "block_id")
 
     @F.pandas_udf("binary")
-    def part(calls: pd.Series, roles: pd.Series, first: pd.Series) -> pd.Series:
+    def part(calls: pd.Series, slots: pd.Series, first: pd.Series) -> pd.Series:
         out = []
-        for call, role, start in zip(calls, roles, first):
-            slots = np.flatnonzero(np.asarray(role) > NOT_KEPT)
-            known = np.full(max(len(call), slots.max(initial=-1) + 1), np.nan)
-            known[:len(call)] = np.asarray(call, float)
-            kept = np.nan_to_num(known[slots], nan=3).astype(np.int64)
-            out.append(np.array([start, len(slots)], "<i8").tobytes() + _packed(code_of[kept]))
+        for call, kept, start in zip(calls, slots, first):
+            known = np.full(max(0 if call is None else len(call), kept.max() + 1), np.nan)
+            if call is not None:
+                known[:len(call)] = np.asarray(call, float)
+            codes = code_of[np.nan_to_num(known[kept], nan=3).astype(np.int64)]
+            out.append(np.array([start, len(kept)], "<i8").tobytes() + _packed(codes))
         return pd.Series(out, dtype=object)
 
     @F.pandas_udf("binary")
@@ -291,7 +253,7 @@ def packed_records(rows: DataFrame, samples: DataFrame, fmt: str, masks: Masks |
         return pd.Series(out, dtype=object)
 
     per_variant = rows.join(masks.for_join(places), "block_id").select(
-        "variant_idx", part("alt_counts", "role", "first").alias("part")
+        "variant_idx", part("alt_counts", "slots", "first").alias("part")
     ).groupBy("variant_idx").agg(F.collect_list("part").alias("parts"))
     if variants is not None:
         per_variant = variants.select("variant_idx").join(per_variant, "variant_idx", "left")
@@ -302,67 +264,53 @@ def packed_records(rows: DataFrame, samples: DataFrame, fmt: str, masks: Masks |
 
 # ---------------------------------------------------------------- sex chromosomes
 def chrom_class(chrom: Column) -> Column:
-    """``auto``, ``X``, ``Y``, ``MT`` or ``other`` (chr prefix and case ignored)."""
+    """``auto``, ``X``, ``Y``, ``MT`` or ``other``: pseudo-autosomal and unplaced (chr prefix and case ignored)."""
     c = F.upper(F.regexp_replace(chrom, r"^(?i)chr", ""))
     return (
         F.when(is_autosome(chrom), F.lit("auto"))
-        .when(c.isin("X", "23", "XY", "25"), F.lit("X"))
+        .when(c.isin("X", "23"), F.lit("X"))
         .when(c.isin("Y", "24"), F.lit("Y"))
         .when(c.isin("MT", "M", "26"), F.lit("MT"))
         .otherwise(F.lit("other"))
     )
 
 
-def sex_chromosome_qc(variants: DataFrame, rows: DataFrame, kept: DataFrame,
-                      limits: QCThresholds = QCThresholds(), masks: Masks | None = None) -> DataFrame:
-    """Ploidy-aware QC of non-autosomal variants.
+def x_hwe(counts: DataFrame) -> DataFrame:
+    """``variant_idx, n_females, n_males, hwe_p`` over the founders of X variants, from counts by sex.
 
-    * X: missingness over all kept samples; allele counts from founders with
-      males haploid (a homozygous call is one allele, a male het is ignored);
-      HWE over female founders only.
-    * Y: only males count, haploid; females are ignored; no HWE test.
-    * MT: haploid for everyone (hets ignored); no HWE test.
+    Heterozygous calls of males and people of unknown sex do not count.
     """
-    nonauto = variants.select("variant_idx", "chrom").withColumn("cls", chrom_class(F.col("chrom"))).filter(
-        F.col("cls") != "auto"
-    )
-    from cohortkit.operators.sizing import broadcast_if_small
-
-    sel = rows.join(broadcast_if_small(nonauto.select("variant_idx")), "variant_idx", "left_semi")
-    calls = calls_with_roles(sel, kept, masks)
-    c, r = F.col("alt_count"), F.col("role")
-    male, female = role_sex(r) == 1, role_sex(r) != 1
-    fnd = role_founder(r)
-    per = calls.groupBy("variant_idx").agg(
-        F.count_if(c.isNotNull()).alias("called"),
-        F.count_if(male & c.isNotNull()).alias("male_called"),
-        F.count_if(fnd & female & (c == 0)).alias("f_hr"),
-        F.count_if(fnd & female & (c == 1)).alias("f_het"),
-        F.count_if(fnd & female & (c == 2)).alias("f_ha"),
-        F.count_if(fnd & male & (c == 0)).alias("m_r"),
-        F.count_if(fnd & male & (c == 2)).alias("m_a"),
-        F.count_if(fnd & (c == 0)).alias("all_r"),
-        F.count_if(fnd & (c == 2)).alias("all_a"),
-    )
-    n_all, n_male = kept.agg(F.count(F.lit(1)), F.count_if(F.col("sex") == 1)).first()
-    j = nonauto.join(per, "variant_idx", "left").na.fill(0)
+    ship_package(counts.sparkSession)
+    females, males = ["female_hom_ref", "female_het", "female_hom_alt"], ["male_hom_ref", "male_hom_alt"]
+    return counts.select("variant_idx", sum(map(F.col, females)).alias("n_females"), sum(map(F.col, males)).alias("n_males"),
+                         x_hwe_udf(*females, *males).alias("hwe_p"))
+
+
+def sex_chromosome_qc(variants: DataFrame, counts: DataFrame, limits: QCThresholds = QCThresholds()) -> DataFrame:
+    """Ploidy-aware QC of non-autosomal variants, from counts by sex.
+
+    * X: founder males carry one allele (their heterozygous calls are ignored),
+      everyone else two; the Hardy-Weinberg test uses females and males.
+    * Y: females are left out, of missing rates too; all others carry one
+      allele; no Hardy-Weinberg test.
+    * MT: one allele for everyone; no Hardy-Weinberg test.
+    * Pseudo-autosomal and unplaced variants: as autosomes.
+    """
+    c = variants.select("variant_idx", "chrom", chrom_class(F.col("chrom")).alias("cls")).where("cls != 'auto'").join(counts, "variant_idx")
+    on_x = x_hwe(c.where("cls = 'X'")).select("variant_idx", F.col("hwe_p").alias("x_hwe_p"))
+    c = with_hwe(c).join(on_x, "variant_idx", "left")
     cls = F.col("cls")
-    n_den = F.when(cls == "Y", F.lit(int(n_male))).otherwise(F.lit(int(n_all)))
-    n_called = F.when(cls == "Y", F.col("male_called")).otherwise(F.col("called"))
-    miss = F.try_divide((n_den - n_called).cast("double"), n_den.cast("double"))
-    ref = (F.when(cls == "X", 2 * F.col("f_hr") + F.col("f_het") + F.col("m_r"))
-           .when(cls == "Y", F.col("m_r")).otherwise(F.col("all_r")))
-    alt = (F.when(cls == "X", 2 * F.col("f_ha") + F.col("f_het") + F.col("m_a"))
-           .when(cls == "Y", F.col("m_a")).otherwise(F.col("all_a")))
-    maf = F.try_divide(F.least(ref, alt).cast("double"), (ref + alt).cast("double"))
-    ship_package(variants.sparkSession)
-    h = hwe_udf(F.col("f_hr"), F.col("f_het"), F.col("f_ha"))
-    out = j.select("variant_idx", "chrom", "cls", miss.alias("missing_rate"), maf.alias("maf"), h.alias("_h"))
-    hwe = F.when(F.col("cls") == "X", F.col("_h.hwe_p")).otherwise(F.lit(1.0))
-    pm = F.coalesce(F.col("missing_rate") <= F.lit(limits.max_missing_rate), F.lit(False))
-    pf = F.coalesce(F.col("maf") >= F.lit(limits.min_maf), F.lit(False))
-    ph = hwe >= F.lit(limits.min_hwe_p)
-    return out.select(
-        "variant_idx", "chrom", "missing_rate", "maf", hwe.alias("hwe_p"),
-        pm.alias("pass_missingness"), pf.alias("pass_maf"), ph.alias("pass_hwe"), (pm & pf & ph).alias("pass_all"),
-    )
+
+    def alleles(allele: str) -> Column:
+        everyone, females, males = (F.col(f"{who}_{allele}") for who in ("founder", "female", "male"))
+        return (F.when(cls == "X", 2 * everyone - males + F.col("founder_het") - F.col("male_het"))
+                .when(cls == "Y", everyone - females)
+                .when(cls == "MT", everyone)
+                .otherwise(2 * everyone + F.col("founder_het")))
+
+    ref, alt = alleles("hom_ref"), alleles("hom_alt")
+    females_missing = F.col("n_females") - F.col("females_called")
+    missing = F.when(cls == "Y", F.try_divide(F.col("n_missing") - females_missing, F.col("n_samples") - F.col("n_females"))).otherwise(missing_rate(c))
+    hwe = F.when(cls == "X", F.col("x_hwe_p")).when(cls.isin("Y", "MT"), 1.0).otherwise(F.col("hwe_p"))
+    stats = c.select("variant_idx", "chrom", missing.alias("missing_rate"), F.try_divide(F.least(ref, alt), ref + alt).alias("maf"), hwe.alias("hwe_p"))
+    return with_pass_flags(stats, limits)

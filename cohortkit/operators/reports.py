@@ -317,3 +317,29 @@ def gwas_covariates(covariates: DataFrame) -> DataFrame:
         (F.col("AGE") * F.col("SEX_AT_BIRTH")).cast("bigint").alias("AGE_x_SEX_AT_BIRTH"),
         "SUPERPOPULATION",
     )
+
+
+def case_comorbidities(covariates: DataFrame, conditions: DataFrame, ancestors: DataFrame, labels: tuple[str, ...]) -> DataFrame:
+    """Per phenotype and concept: cases and controls with a record of it or of a subtype, and the odds ratio.
+
+    People count once however often they or the record repeat. All phenotypes
+    are counted in one pass; the odds ratio is null without a divisor.
+    """
+    people = covariates.select(F.col("IID").alias("person_id"), *labels).distinct()
+    recorded = conditions.select("person_id", F.col("condition_concept_id").alias("concept_id")).distinct()
+    wider = ancestors.select(F.col("descendant_concept_id").alias("concept_id"), F.col("ancestor_concept_id").alias("wider"))
+    above = recorded.join(broadcast_if_small(wider), "concept_id").select("person_id", F.col("wider").alias("concept_id"))
+    has = recorded.unionByName(above).distinct().join(people, "person_id")
+    groups = [(f"{kind}_{i}", F.count_if(F.col(f"`{label}`") == value)) for i, label in enumerate(labels)
+              for kind, value in (("cases", 1), ("controls", 0))]
+    totals = people.agg(*(c.alias(n) for n, c in groups)).first()
+    per_concept = has.groupBy("concept_id").agg(*(c.alias(n) for n, c in groups))
+    rows = F.array(*(F.struct(
+        F.lit(label).alias("condition"), F.col(f"cases_{i}").alias("n_cases_with"), F.lit(totals[f"cases_{i}"]).cast("bigint").alias("n_cases"),
+        F.col(f"controls_{i}").alias("n_controls_with"), F.lit(totals[f"controls_{i}"]).cast("bigint").alias("n_controls"),
+    ) for i, label in enumerate(labels)))
+    odds = F.try_divide(F.col("n_cases_with").cast("double") * (F.col("n_controls") - F.col("n_controls_with")),
+                        F.col("n_controls_with").cast("double") * (F.col("n_cases") - F.col("n_cases_with")))
+    counts = ["n_cases_with", "n_cases", "n_controls_with", "n_controls"]
+    return per_concept.select("concept_id", F.explode(rows).alias("r")).where("r.n_cases_with + r.n_controls_with > 0").select(
+        "r.condition", "concept_id", *(f"r.{c}" for c in counts)).withColumn("odds_ratio", odds)

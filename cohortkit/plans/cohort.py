@@ -27,7 +27,7 @@ from cohortkit import study as st
 from cohortkit.operators import cohort as co
 from cohortkit.operators import concepts as cc
 from cohortkit.operators import temporal as tm
-from cohortkit.operators.sizing import DEFAULT_BROADCAST_ROWS
+from cohortkit.operators.sizing import MAX_BROADCAST_BYTES, row_bytes
 from cohortkit.sources.ancestry import ancestry_pairs
 from cohortkit.sources.tables import TableSource
 
@@ -60,14 +60,13 @@ class CohortPlan:
         another counting job."""
         exp = cc.concept_expansion(self.spark, self.src.concept_ancestor(), self.study)
         exp = exp.persist(StorageLevel.MEMORY_AND_DISK)
-        self.concepts_small = exp.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
-        self.concept_ids = cc.ids_by_role(exp) if self.concepts_small else None
+        self.concepts_small = exp.count() * row_bytes(exp) <= MAX_BROADCAST_BYTES
         return exp
 
     @cached_property
     def labelled(self) -> DataFrame:
         exp = self.expansion
-        return cc.labelled_conditions(self.src, exp, self.concepts_small, self.concept_ids)
+        return cc.labelled_conditions(self.src, exp, self.concepts_small)
 
     @cached_property
     def severe_events(self) -> DataFrame:
@@ -75,7 +74,7 @@ class CohortPlan:
         severe-person set and the reports all read them, and they are a small
         share of all events, so the event tables are scanned for them once."""
         exp = self.expansion
-        return cc.severe_events(self.src, exp, self.study, self.concepts_small, self.concept_ids).persist(
+        return cc.severe_events(self.src, exp, self.study, self.concepts_small).persist(
             StorageLevel.MEMORY_AND_DISK)
 
     @cached_property

@@ -39,7 +39,7 @@ def concept_expansion(spark: SparkSession, root: str) -> DataFrame:
 def concept_events(spark: SparkSession, root: str) -> DataFrame:
     p = cohort_plan(spark, root)
     exp = p.expansion
-    return _concept_events(p.src, exp, p.concepts_small, p.concept_ids)
+    return _concept_events(p.src, exp, p.concepts_small)
 
 
 def labelled_conditions(spark: SparkSession, root: str) -> DataFrame:
@@ -157,6 +157,13 @@ def phenotype_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     return rp.phenotype_cooccurrence(p.case_pairs, p.study.phenotype_labels)
 
 
+def case_comorbidities(spark: SparkSession, root: str) -> DataFrame:
+    """How often each condition is recorded among cases and controls of each phenotype."""
+    p = cohort_plan(spark, root)
+    return rp.case_comorbidities(p.covariates(drop_empty=False), p.src.read("condition_occurrence"), p.src.concept_ancestor(),
+                                 p.study.phenotype_labels)
+
+
 def window_sensitivity(spark: SparkSession, root: str, max_days: int = 30) -> DataFrame:
     p = cohort_plan(spark, root)
     return rp.window_sensitivity(p.labelled, p.severe_events, max_days)

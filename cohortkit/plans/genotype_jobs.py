@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from cohortkit import study as st
 from cohortkit.functions.expressions import canonical_variant_id, is_biallelic, is_snp
 from cohortkit.operators import genotypes as gt
+from cohortkit.operators.cohort import ancestry_join
+from cohortkit.operators.genotype_reports import concordance, group_frequencies, sample_report
 from cohortkit.operators.sizing import broadcast_if_small
 from cohortkit.plans.cohort import CohortPlan
 from cohortkit.session import checkpoint_dir
@@ -86,24 +88,22 @@ class GenotypePlan:
         return gt.genotype_counts(self.variants, self.rows, self.kept_samples, self.masks).persist(
             StorageLevel.MEMORY_AND_DISK)
 
-    def array_autosomal_counts(self) -> DataFrame:
-        return self.array_counts
-
     @cached_property
     def array_counts(self) -> DataFrame:
-        """Counts of autosomal array variants; rows of other variants, sequencing above all, are never counted."""
-        auto = gt.autosomal(self.platform_variants(ARRAY))
-        rows = self.rows.join(broadcast_if_small(auto.select("variant_idx")), "variant_idx", "left_semi")
-        return gt.genotype_counts(auto, rows, self.kept_samples, self.masks).persist(StorageLevel.MEMORY_AND_DISK)
+        """Counts of array variants, by sex too: one pass over array rows serves every array QC rule."""
+        array = self.platform_variants(ARRAY)
+        rows = self.rows.join(broadcast_if_small(array.select("variant_idx")), "variant_idx", "left_semi")
+        return gt.genotype_counts(array, rows, self.kept_of(ARRAY, require=True), self.masks, by_sex=True).persist(
+            StorageLevel.MEMORY_AND_DISK)
+
+    def array_autosomal_counts(self) -> DataFrame:
+        return self.array_counts.join(gt.autosomal(self.platform_variants(ARRAY)).select("variant_idx"), "variant_idx", "left_semi")
 
     def qc_report(self) -> DataFrame:
-        self.kept_of(ARRAY, require=True)
         return gt.qc_report(self.array_autosomal_counts(), self.limits)
 
     def sex_chromosome_report(self) -> DataFrame:
-        return gt.sex_chromosome_qc(
-            self.platform_variants(ARRAY), self.rows, self.kept_of(ARRAY, require=True), self.limits, self.masks
-        )
+        return gt.sex_chromosome_qc(self.platform_variants(ARRAY), self.array_counts, self.limits)
 
     @cached_property
     def array_passing(self) -> DataFrame:
@@ -172,17 +172,8 @@ def genotype_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def missingness_filter(spark: SparkSession, root: str, limit: float = 0.02) -> DataFrame:
     p = genotype_plan(spark, root, limits=st.QCThresholds(max_missing_rate=limit))
-    p.kept_of(ARRAY, require=True)
-    arr = p.platform_variants(ARRAY).select("variant_idx", gt.chrom_class(F.col("chrom")).alias("cls"))
-    plain = (
-        p.counts.join(arr.filter(F.col("cls") != "Y"), "variant_idx")
-        .select("variant_idx", gt.missing_rate(p.counts).alias("missing_rate"))
-    )
-    ploidy = (
-        p.sex_chromosome_report().join(arr.filter(F.col("cls") == "Y").select("variant_idx"), "variant_idx", "left_semi")
-        .select("variant_idx", "missing_rate")
-    )
-    return plain.unionByName(ploidy).filter(F.col("missing_rate") <= F.lit(limit))
+    reports = p.qc_report().unionByName(p.sex_chromosome_report().drop("chrom"))
+    return reports.where("pass_missingness").select("variant_idx", "missing_rate")
 
 
 def maf_filter(spark: SparkSession, root: str, limit: float = 0.01) -> DataFrame:
@@ -215,6 +206,37 @@ def sex_chromosome_qc(spark: SparkSession, root: str) -> DataFrame:
     return genotype_plan(spark, root).sex_chromosome_report()
 
 
+def array_qc_x_hwe(spark: SparkSession, root: str) -> DataFrame:
+    """Exact Hardy-Weinberg test of X variants over female and male founders."""
+    p = genotype_plan(spark, root)
+    on_x = p.platform_variants(ARRAY).where(gt.chrom_class(F.col("chrom")) == "X").select("variant_idx")
+    return gt.x_hwe(p.array_counts.join(on_x, "variant_idx", "left_semi"))
+
+
+def array_sample_report(spark: SparkSession, root: str) -> DataFrame:
+    """Missing calls, inbreeding and X heterozygosity of every cohort member's array sample."""
+    p = genotype_plan(spark, root)
+    passing = p.qc_report().where("pass_all").select("variant_idx")
+    on_x = p.platform_variants(ARRAY).where(gt.chrom_class(F.col("chrom")) == "X").select("variant_idx")
+    return sample_report(p.rows, p.kept_of(ARRAY), p.array_counts.join(passing, "variant_idx", "left_semi"), on_x, p.masks)
+
+
+def gwas_variants_by_ancestry(spark: SparkSession, root: str, min_maf: float = 0.005) -> DataFrame:
+    """Allele frequency of each sequencing variant within each superpopulation of the cohort."""
+    src = TableSource(spark, root)
+    plan = CohortPlan(src)  # phenotypes never add or drop covariate rows, so no event is read
+    people = ancestry_join(plan.eligible.select("person_id"), plan.ancestry)
+    cohort = materialise(people.select(F.col("person_id").alias("IID"), "SUPERPOPULATION").distinct())
+    p = GenotypePlan(src, cohort_ids=cohort)
+    return group_frequencies(p.rows, p.kept_of(WGS), p.sequence_qc_variants(), cohort, "SUPERPOPULATION", min_maf)
+
+
+def platform_concordance(spark: SparkSession, root: str) -> DataFrame:
+    """How often each person's array and sequencing calls agree at shared sites."""
+    p = genotype_plan(spark, root)
+    return concordance(p.rows, *((p.platform_variants(x), p.samples.where(F.col("platform") == x)) for x in (ARRAY, WGS)))
+
+
 def array_qc_summary(spark: SparkSession, root: str) -> DataFrame:
     p = genotype_plan(spark, root)
     rep = p.qc_report().agg(

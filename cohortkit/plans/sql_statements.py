@@ -353,3 +353,55 @@ numbered AS (SELECT *, sum(new_episode) OVER (PARTITION BY person_id ORDER BY se
 SELECT person_id, min(severe_ts) AS episode_start, max(severe_ts) AS episode_end, sum(n_rows) AS n_events,
   CAST(len(list_distinct(flatten(list(srcs)))) AS BIGINT) AS n_sources
 FROM numbered GROUP BY person_id, episode"""
+
+# ---------------------------------------------------------------- samples, groups and platforms
+ARRAY_SAMPLE_REPORT = _QC + """, judged AS (
+  SELECT c.variant_idx, (2 * founder_hom_alt + founder_het) * 0.5 / nullif(founder_hom_ref + founder_het + founder_hom_alt, 0) AS p
+  FROM counts c JOIN flags f ON f.variant_idx = c.variant_idx WHERE f.pass_missingness AND f.pass_maf AND f.pass_hwe),
+auto AS (SELECT c.sample_idx, count(c.alt_count) AS n_called, count(*) FILTER (WHERE c.alt_count = 1) AS n_het,
+    sum(2 * p * (1 - p)) FILTER (WHERE c.alt_count IS NOT NULL) AS expected_het
+  FROM calls c JOIN judged j ON j.variant_idx = c.variant_idx GROUP BY c.sample_idx),
+x AS (SELECT c.sample_idx, count(c.alt_count) AS x_calls, count(*) FILTER (WHERE c.alt_count = 1) AS x_het
+  FROM calls c JOIN variant v ON v.variant_idx = c.variant_idx WHERE v.platform = 'array' AND v.chrom = 'X' GROUP BY c.sample_idx)
+SELECT k.sample_idx, k.sex, 1 - coalesce(n_called, 0) * 1.0 / nullif((SELECT count(*) FROM judged), 0) AS missing_rate,
+  coalesce(n_het, 0) AS n_het, coalesce(expected_het, 0) AS expected_het, 1 - n_het / nullif(expected_het, 0) AS inbreeding,
+  coalesce(x_calls, 0) AS x_calls, coalesce(x_het, 0) AS x_het
+FROM kept k LEFT JOIN auto a ON a.sample_idx = k.sample_idx LEFT JOIN x ON x.sample_idx = k.sample_idx WHERE k.platform = 'array'"""
+
+GWAS_VARIANTS_BY_ANCESTRY = _GENO + f""", members AS (
+  SELECT DISTINCT k.sample_idx, c.SUPERPOPULATION AS label FROM kept k JOIN covariates c ON CAST(c.IID AS VARCHAR) = k.iid
+  WHERE k.platform = 'wgs'),
+sizes AS (SELECT label, count(*) AS n_samples FROM members GROUP BY label),
+called AS (SELECT s.label, s.n_samples, v.variant_idx, count(c.alt_count) AS n_called, sum(c.alt_count) AS n_alt
+  FROM (SELECT variant_idx FROM variant WHERE {_SEQ_KEPT}) v CROSS JOIN sizes s
+  JOIN members m ON m.label IS NOT DISTINCT FROM s.label
+  LEFT JOIN calls c ON c.variant_idx = v.variant_idx AND c.sample_idx = m.sample_idx GROUP BY ALL)
+SELECT label AS SUPERPOPULATION, variant_idx, n_samples, n_called, n_alt * 1.0 / nullif(2 * n_called, 0) AS alt_freq,
+  least(n_alt, 2 * n_called - n_alt) * 1.0 / nullif(2 * n_called, 0) AS maf,
+  coalesce(least(n_alt, 2 * n_called - n_alt) * 1.0 / nullif(2 * n_called, 0) >= 0.005, false) AS tested FROM called"""
+
+PLATFORM_CONCORDANCE = """WITH c AS (
+  SELECT s.platform, s.sample_idx, r.variant_idx, r.alt_counts[s.slot + 1] AS alt_count
+  FROM genotype_sample s JOIN genotype_row r ON r.block_id = s.block_id),
+people AS (SELECT a.sample_idx AS a, w.sample_idx AS w FROM genotype_sample a JOIN genotype_sample w ON w.iid = a.iid
+  WHERE a.platform = 'array' AND w.platform = 'wgs'),
+sites AS (SELECT a.variant_idx AS a, w.variant_idx AS w, a.ref <> w.ref AS swapped FROM variant a JOIN variant w
+  ON w.pos = a.pos AND regexp_replace(w.chrom, '^chr', '') = regexp_replace(a.chrom, '^chr', '')
+  AND ((w.ref = a.ref AND w.alt = a.alt) OR (w.ref = a.alt AND w.alt = a.ref)) WHERE a.platform = 'array' AND w.platform = 'wgs'),
+compared AS (SELECT p.a, p.w, x.alt_count = CASE WHEN s.swapped THEN 2 - y.alt_count ELSE y.alt_count END AS same
+  FROM people p CROSS JOIN sites s JOIN c x ON x.sample_idx = p.a AND x.variant_idx = s.a
+  JOIN c y ON y.sample_idx = p.w AND y.variant_idx = s.w)
+SELECT p.a AS array_sample_idx, p.w AS wgs_sample_idx, count(same) AS n_compared, count(*) FILTER (WHERE same) AS n_equal,
+  count(*) FILTER (WHERE same) * 1.0 / nullif(count(same), 0) AS concordance
+FROM people p LEFT JOIN compared d ON d.a = p.a AND d.w = p.w GROUP BY p.a, p.w"""
+
+CASE_COMORBIDITIES = _ALL_COV + f""", people AS (
+  SELECT DISTINCT IID, condition, value FROM (
+    {" UNION ALL ".join(f"SELECT IID, '{x}' AS condition, {x} AS value FROM all_cov" for x in LABELS)}) t WHERE value IS NOT NULL),
+recorded AS (SELECT person_id, condition_concept_id AS concept_id FROM condition_occurrence
+  UNION SELECT person_id, ancestor_concept_id FROM condition_occurrence JOIN concept_ancestor ON descendant_concept_id = condition_concept_id),
+sizes AS (SELECT condition, count(*) FILTER (WHERE value = 1) AS cases, count(*) FILTER (WHERE value = 0) AS controls FROM people GROUP BY condition),
+found AS (SELECT condition, concept_id, count(*) FILTER (WHERE value = 1) AS a, count(*) FILTER (WHERE value = 0) AS b
+  FROM people JOIN recorded ON person_id = IID GROUP BY condition, concept_id)
+SELECT f.condition, concept_id, a AS n_cases_with, cases AS n_cases, b AS n_controls_with, controls AS n_controls,
+  a * 1.0 * (controls - b) / nullif(b * (cases - a), 0) AS odds_ratio FROM found f JOIN sizes s ON s.condition = f.condition"""

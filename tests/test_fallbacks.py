@@ -21,7 +21,7 @@ def test_counts_without_broadcast_masks(spark):
     root = sf_dir("sf0.001")
     p = gj.genotype_plan(spark, root)
     small = gt.Masks(p.kept_samples)
-    large = gt.Masks(p.kept_samples, max_entries=0)
+    large = gt.Masks(p.kept_samples, max_bytes=0)
     assert small.small and not large.small
     a = gt.genotype_counts(p.variants, p.rows, p.kept_samples, small)
     b = gt.genotype_counts(p.variants, p.rows, p.kept_samples, large)
@@ -48,5 +48,5 @@ def test_concept_match_without_broadcast(spark):
 
 def test_broadcast_if_small_limit(spark):
     df = spark.range(10)
-    assert sizing.broadcast_if_small(df, max_rows=9) is df
-    assert sizing.broadcast_if_small(df, max_rows=10) is not df
+    assert sizing.broadcast_if_small(df, max_bytes=159) is df
+    assert sizing.broadcast_if_small(df, max_bytes=160) is not df

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 from math import factorial
 
@@ -9,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cohortkit.functions.hwe import hwe_p
+from cohortkit.functions.hwe import hwe_p, x_hwe_log_p
 
 
 def exact_p(hom_ref: int, het: int, hom_alt: int) -> float:
@@ -51,3 +52,25 @@ def test_matches_fractions_and_is_symmetric(hr, het, ha):
     p = hwe_p(hr, het, ha)
     assert p == pytest.approx(exact_p(hr, het, ha), rel=1e-7, abs=1e-300)
     assert hwe_p(ha, het, hr) == pytest.approx(p, rel=1e-12)
+
+
+@pytest.mark.parametrize("counts,expected", [
+    ((25, 50, 25, 50, 50), 1.0), ((25, 50, 25, 90, 10), 5.225057340930836e-12),
+    ((50, 0, 50, 50, 50), 2.7549185778201353e-30), ((83, 13, 4, 0, 0), 0.010293433548874797), ((0, 0, 0, 0, 0), 1.0),
+])
+def test_x_reference_values(counts, expected):
+    assert math.exp(x_hwe_log_p(*counts)) == pytest.approx(expected, rel=1e-9)
+
+
+@given(*[st.integers(0, 9)] * 5)
+def test_x_equals_the_sum_over_all_outcomes(hom_ref, het, hom_alt, male_ref, male_alt):
+    def weight(*counts):
+        return Fraction(2 ** counts[1], math.prod(map(math.factorial, counts)))
+
+    females, males, alleles = hom_ref + het + hom_alt, male_ref + male_alt, 2 * hom_alt + het + male_alt
+    outcomes = [(females - h - b, h, b, males - s, s) for s in range(males + 1) for h in range(females + 1)
+                for b in range(females - h + 1) if 2 * b + h + s == alleles]
+    observed = weight(hom_ref, het, hom_alt, male_ref, male_alt)
+    weights = [weight(*x) for x in outcomes]
+    p = float(sum(w for w in weights if w <= observed) / sum(weights))
+    assert math.exp(x_hwe_log_p(hom_ref, het, hom_alt, male_ref, male_alt)) == pytest.approx(p, rel=1e-9)

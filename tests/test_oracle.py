@@ -63,6 +63,10 @@ CASES = {
     "variant_qc_report": (gj.variant_qc_report, rs.VARIANT_QC_REPORT),
     "array_qc_summary": (gj.array_qc_summary, rs.ARRAY_QC_SUMMARY),
     "clinical_event_validation": (cj.clinical_event_validation, rs.CLINICAL_EVENT_VALIDATION),
+    "array_sample_report": (gj.array_sample_report, rs.ARRAY_SAMPLE_REPORT),
+    "gwas_variants_by_ancestry": (gj.gwas_variants_by_ancestry, rs.GWAS_VARIANTS_BY_ANCESTRY),
+    "platform_concordance": (gj.platform_concordance, rs.PLATFORM_CONCORDANCE),
+    "case_comorbidities": (cj.case_comorbidities, rs.CASE_COMORBIDITIES),
     "severe_episodes": (cj.severe_episodes, rs.SEVERE_EPISODES),
 }
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from cohortkit import schemas
+from cohortkit.functions.hwe import hwe_p, x_hwe_log_p
 from cohortkit.operators import genotypes as gt
 from cohortkit.plans import cohort_jobs as cj
 from cohortkit.plans import genotype_jobs as gj
@@ -119,11 +121,30 @@ def test_cohort_plan_has_no_cartesian_or_python(spark):
         assert bad not in plan
 
 
-def test_counting_plan_keeps_calls_out_of_the_shuffle(spark):
-    df = gj.genotype_counts(spark, sf_dir("sf0.001"))
-    df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "Generate" in plan and "BroadcastNestedLoopJoin" not in plan
+def test_array_counting_reads_array_rows_once(spark):
+    """Rows are narrowed to array variants before any call is read, and calls never cross the shuffle."""
+    counts = gj.genotype_plan(spark, sf_dir("sf0.001")).array_counts
+    plan = counts._jdf.queryExecution().withCachedData().toString()
+    scans = re.findall(r"FileScan parquet \[([^]]*)\]", plan)
+    assert sum("alt_counts" in scan for scan in scans) == 1
+    generate = plan.index("Generate explode(kept")  # plans print from the top down
+    assert plan.rindex("Exchange", 0, generate) < plan.rindex("partial_count", 0, generate)
+    assert "LeftSemi" in plan[generate:plan.index("alt_counts", plan.index("FileScan parquet", generate))]
+
+
+def test_every_kept_pair_has_a_call(spark):
+    """Absent rows, null and short call arrays give missing calls."""
+    samples = spark.createDataFrame(
+        [(i, "array", b, s, "0", "0", 0) for i, (b, s) in enumerate([(0, 0), (0, 1), (1, 0), (1, 1)])],
+        "sample_idx long, platform string, block_id long, slot int, father string, mother string, sex int")
+    rows = spark.createDataFrame([(1, 0, [0, 1]), (1, 1, [2]), (2, 1, None), (9, 0, [1, 1])],
+                                 "variant_idx long, block_id long, alt_counts array<tinyint>")
+    variants = spark.createDataFrame([(1, "array"), (2, "array"), (3, "array")], "variant_idx long, platform string")
+    got = {(r.variant_idx, r.sample_idx): r.alt_count for r in gt.long_calls(rows, samples, variants).collect()}
+    calls = {(1, 0): 0, (1, 1): 1, (1, 2): 2}
+    assert got == {(v, s): calls.get((v, s)) for v in (1, 2, 3) for s in range(4)}
+    missing = {r.variant_idx: r.n_missing for r in gt.genotype_counts(variants, rows, samples).collect()}
+    assert missing == {1: 1, 2: 4, 3: 4}
 
 
 def test_validated_events_split(spark, scratch_dir):
@@ -138,15 +159,16 @@ def test_validated_events_split(spark, scratch_dir):
 
 @pytest.fixture(scope="module")
 def sex_root(spark, tmp_path_factory):
-    """Made-up samples: 40 males (slots 0-39) and 60 females, all founders."""
+    """Made-up samples: 40 males (slots 0-39), 58 females and 2 of unknown sex, all founders."""
     root = str(tmp_path_factory.mktemp("sexqc"))
-    samples = [(i, "array", 3, i, "0", str(i), "0", "0", 1 if i < 40 else 2) for i in range(100)]
+    samples = [(i, "array", 3, i, "0", str(i), "0", "0", 1 if i < 40 else 2 if i < 98 else 0) for i in range(100)]
     variants = [(1, "array", "X", 10, "x1", "A", "G", 0.0), (2, "array", "Y", 20, "y1", "A", "G", 0.0),
-                (3, "array", "MT", 30, "m1", "A", "G", 0.0)]
+                (3, "array", "MT", 30, "m1", "A", "G", 0.0), (4, "array", "XY", 40, "p1", "A", "G", 0.0),
+                (5, "array", "0", 0, "u1", "A", "G", 0.0)]
     x_calls = [2] * 10 + [1] * 5 + [0] * 25 + [1] * 20 + [0] * 40   # five male hets are ignored
     y_calls = [2] * 20 + [0] * 20 + [None] * 60                       # females missing on Y
     mt_calls = [2] * 30 + [0] * 70
-    rows = [(1, 3, x_calls), (2, 3, y_calls), (3, 3, mt_calls)]
+    rows = [(1, 3, x_calls), (2, 3, y_calls), (3, 3, mt_calls), (4, 3, [1] * 100), (5, 3, [1] * 100)]
     for name, data in (("genotype_sample", samples), ("variant", variants), ("genotype_row", rows)):
         spark.createDataFrame(data, schemas.TABLE_SCHEMAS[name]).write.parquet(os.path.join(root, f"{name}.parquet"))
     return root
@@ -154,14 +176,20 @@ def sex_root(spark, tmp_path_factory):
 
 def test_sex_chromosome_ploidy(spark, sex_root):
     src = gj.TableSource(spark, sex_root)
-    rep = {r.chrom: r for r in gt.sex_chromosome_qc(src.variant(), src.genotype_row(), src.genotype_sample()).collect()}
-    # X: males haploid (10 ALT, 25 REF; hets ignored), females diploid (20 ALT, 100 REF)
+    counts = gt.genotype_counts(src.variant(), src.genotype_row(), src.genotype_sample(), by_sex=True)
+    rep = {r.chrom: r for r in gt.sex_chromosome_qc(src.variant(), counts).collect()}
+    # X: males haploid (10 ALT, 25 REF; hets ignored), all others diploid (2 of unknown sex; 20 ALT, 100 REF)
     assert rep["X"].maf == pytest.approx(30 / 155)
     assert rep["X"].missing_rate == 0.0
-    # Y: only males count, so females' missing calls do not fail it
-    assert rep["Y"].missing_rate == 0.0 and rep["Y"].maf == pytest.approx(0.5) and rep["Y"].pass_all
+    # over 58 females (20 het) and 35 males
+    assert rep["X"].hwe_p == pytest.approx(math.exp(x_hwe_log_p(38, 20, 0, 25, 10)))
+    # Y: females are left out, so their missing calls do not fail it; unknown sex counts
+    assert rep["Y"].missing_rate == pytest.approx(2 / 42) and rep["Y"].maf == pytest.approx(0.5)
     # MT: haploid for everyone, no HWE test
     assert rep["MT"].maf == pytest.approx(0.3) and rep["MT"].hwe_p == 1.0
+    # pseudo-autosomal and unplaced: diploid for everyone, with the autosomal test
+    for chrom in ("XY", "0"):
+        assert rep[chrom].maf == 0.5 and rep[chrom].hwe_p == pytest.approx(hwe_p(0, 100, 0))
 
 
 def test_episode_gap_edges(spark):
