@@ -5,7 +5,7 @@ Commands:
 * ``study TABLES OUT``: the end-to-end run (covariates, sequencing QC per
   chromosome, array QC), resumable: rerunning with the same ``OUT`` reuses
   finished outputs.
-* ``covariates TABLES OUT_TSV``: only the covariate table and its ID list.
+* ``covariates TABLES OUT``: only the covariate table and its ID list.
 * ``query NAME TABLES OUT``: any table-based job, written as Parquet.
 """
 
@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import argparse
 import inspect
-import os
 
 from cohortkit import study as st
 from cohortkit.plans import cohort_jobs, genotype_jobs, publish
@@ -47,7 +46,7 @@ def main(argv=None) -> None:
     s.add_argument("out")
     c = sub.add_parser("covariates")
     c.add_argument("tables")
-    c.add_argument("out_tsv")
+    c.add_argument("out")
     q = sub.add_parser("query")
     q.add_argument("name")
     q.add_argument("tables")
@@ -73,8 +72,8 @@ def main(argv=None) -> None:
         src = TableSource(spark, args.tables, catalog=args.catalog)
         plan = CohortPlan(src, study, args.as_of, args.days, ancestry=ancestry)
         cov = plan.covariates(drop_empty=True)
-        sinks.write_covariates(cov, args.out_tsv)
-        sinks.write_ids(cov.select("IID"), os.path.join(os.path.dirname(os.path.abspath(args.out_tsv)), "iids.txt"))
+        sinks.write_covariates(cov, f"{args.out}/covariates")
+        sinks.write_ids(cov.select("IID"), f"{args.out}/iids")
     else:
         fn(spark, args.tables, **options).write.mode("errorifexists").parquet(args.out)
 

@@ -213,7 +213,13 @@ def _packed(codes: np.ndarray) -> bytes:
 
 def packed_records(rows: DataFrame, samples: DataFrame, fmt: str, masks: Masks | None = None,
                    variants: DataFrame | None = None) -> DataFrame:
-    """``(variant_idx, n_bytes, record_hex)`` for every row of ``variants`` (default: those with rows).
+    """:func:`packed` with the size of each record and its bytes as hex: ``(variant_idx, n_bytes, record_hex)``."""
+    return packed(rows, samples, fmt, masks, variants).select(
+        "variant_idx", F.length("record").alias("n_bytes"), F.lower(F.hex("record")).alias("record_hex"))
+
+
+def packed(rows: DataFrame, samples: DataFrame, fmt: str, masks: Masks | None = None, variants: DataFrame | None = None) -> DataFrame:
+    """``(variant_idx, record)`` for every row of ``variants`` (default: those with rows).
 
     Each batch row is packed where it lies, with its place in the record in
     front, and only packed bytes are shuffled. A sample whose batch row is
@@ -257,9 +263,7 @@ def packed_records(rows: DataFrame, samples: DataFrame, fmt: str, masks: Masks |
     ).groupBy("variant_idx").agg(F.collect_list("part").alias("parts"))
     if variants is not None:
         per_variant = variants.select("variant_idx").join(per_variant, "variant_idx", "left")
-    return per_variant.select(
-        "variant_idx", F.lit(-(-n_samples // 4)).cast("int").alias("n_bytes"), F.lower(F.hex(record("parts"))).alias("record_hex")
-    )
+    return per_variant.select("variant_idx", record("parts").alias("record"))
 
 
 # ---------------------------------------------------------------- sex chromosomes

@@ -23,6 +23,7 @@ from cohortkit.operators.genotype_reports import concordance, group_frequencies,
 from cohortkit.operators.sizing import broadcast_if_small
 from cohortkit.plans.cohort import CohortPlan
 from cohortkit.session import checkpoint_dir
+from cohortkit.sources.manifest import FileSource
 from cohortkit.sources.tables import TableSource
 
 ARRAY, WGS = "array", "wgs"
@@ -36,7 +37,7 @@ def materialise(df: DataFrame) -> DataFrame:
 
 
 class GenotypePlan:
-    def __init__(self, src: TableSource, cohort_ids: DataFrame | None = None,
+    def __init__(self, src: TableSource | FileSource, cohort_ids: DataFrame | None = None,
                  limits: st.QCThresholds | None = None, study: st.Study = st.DEFAULT_STUDY, as_of=None):
         self.src = src
         self.spark: SparkSession = src.spark

@@ -2,27 +2,24 @@
 
 Layout under ``out``::
 
-    covariates/<attempt>/covariates.tsv            + covariates/_COMPLETE
-    imputed_genotypes/chr<N>/<attempt>/chr<N>.qced.{pgen,pvar,psam}
-                                                   + imputed_genotypes/chr<N>/_COMPLETE
-    array_genotypes/<attempt>/<prefix>.qced.{bed,bim,fam} + array_genotypes/_COMPLETE
-    work/iids.txt                                  (the cohort ID list, not published)
-
-Every output is written into a fresh attempt folder; the ``_COMPLETE``
-marker, written last, names the finished attempt and its row counts.  A rerun
-skips every output whose marker exists and writes a new attempt for the
-rest, so a half-written attempt from a stopped run is never read and never
-has to be deleted.  Both QC jobs read the cohort IDs back from the written
-list, so they start only after the cohort is complete and do not recompute
-it.
+    covariates/<attempt>/{covariates,by_superpopulation}/        tab-separated text
+    imputed_genotypes/chr<N>/<attempt>/<part>/                   .pgen, .pvar and .psam files
+    array_genotypes/<attempt>/                                   .bed, .bim and .fam files
+    work/<attempt>/iids/                                         the cohort ID list, not published
+
+Each of ``covariates``, every chromosome and ``array_genotypes`` gets a
+``_COMPLETE`` note as soon as it is finished, which names the finished attempt
+and its row counts. A rerun skips what has a note and writes the rest into new
+attempts, so half-written files are never read. Both QC jobs read the cohort
+IDs back from the written list, so they start only after the cohort is complete.
 """
 
 from __future__ import annotations
 
 import json
-import os
-import shutil
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,170 +30,126 @@ from cohortkit.plans.cohort import CohortPlan
 from cohortkit.plans.genotype_jobs import ARRAY, WGS, GenotypePlan, materialise
 from cohortkit.session import checkpoint_dir
 from cohortkit.sources import sinks
-from cohortkit.sources.plink_binary import pgen_header, record_bytes
+from cohortkit.sources.manifest import array_files, manifest_sources
+from cohortkit.sources.storage import qualified, read_note, save
 from cohortkit.sources.tables import TableSource
 
-MARKER = "_COMPLETE"
+AT_ONCE = 4  # chromosomes written side by side, so that one's last tasks do not leave the cluster idle
 
 
-def _local(path: str) -> str:
-    return path[5:] if path.startswith("file:") else path
-
-
-def read_marker(folder: str) -> dict | None:
-    p = os.path.join(_local(folder), MARKER)
-    if not os.path.exists(p):
-        return None
-    with open(p) as fh:
-        return json.load(fh)
-
-
-def _new_attempt(folder: str) -> tuple[str, str]:
-    name = f"attempt-{uuid.uuid4().hex[:12]}"
-    path = os.path.join(_local(folder), name)
-    os.makedirs(path, exist_ok=False)
-    return name, path
-
-
-def _complete(folder: str, attempt: str, rows: dict) -> dict:
-    info = {"attempt": attempt, "rows": rows}
-    p = os.path.join(_local(folder), MARKER)
-    tmp = f"{p}.tmp-{uuid.uuid4().hex[:8]}"
-    with open(tmp, "w") as fh:
-        json.dump(info, fh)
-    os.replace(tmp, p)
-    return info
+def once(folder: str, write: Callable[[str], dict]) -> dict:
+    """The note of a finished output; without one, ``write`` makes it in a new attempt folder."""
+    note = f"{folder}/_COMPLETE"
+    done = read_note(note)
+    if done is None:
+        attempt = f"attempt-{uuid.uuid4().hex[:12]}"
+        done = {"attempt": attempt, "rows": write(f"{folder}/{attempt}")}
+        save(note, json.dumps(done).encode())
+    return done
 
 
 def chrom_label(chrom: str) -> str:
-    return chrom[3:] if chrom.startswith("chr") else chrom
+    return chrom.removeprefix("chr")
 
 
 # ---------------------------------------------------------------- cohort
 def write_cohort(plan: CohortPlan, out: str) -> dict:
-    folder = os.path.join(out, "covariates")
-    done = read_marker(folder)
-    if done:
-        return done
-    attempt, path = _new_attempt(folder)
-    cov = materialise(plan.covariates(drop_empty=True))
-    sinks.write_covariates(cov, os.path.join(path, "covariates.tsv"))
-    sinks.write_covariates_by_group(cov, os.path.join(path, "by_superpopulation"))
-    work = os.path.join(_local(out), "work", attempt)
-    sinks.write_ids(cov.select("IID"), os.path.join(work, "iids.txt"))
-    return _complete(folder, attempt, {"covariates": cov.count(), "ids": os.path.join(work, "iids.txt")})
+    def write(folder: str) -> dict:
+        cov = materialise(plan.covariates(drop_empty=True))
+        sinks.write_covariates(cov, f"{folder}/covariates")
+        sinks.write_covariates_by_group(cov, f"{folder}/by_superpopulation")
+        ids = f"{out}/work/{folder.rsplit('/', 1)[1]}/iids"
+        sinks.write_ids(cov, ids)
+        return {"covariates": cov.count(), "ids": ids}
+
+    return once(f"{out}/covariates", write)
 
 
 def read_ids(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").cast("bigint").alias("IID"))
 
 
-# ---------------------------------------------------------------- sequencing
-def _seq_samples(gp: GenotypePlan) -> DataFrame:
-    return gp.kept_of(WGS).select(
-        "sample_idx", "block_id", "slot", F.col("iid").alias("FID"), F.col("iid").alias("IID"), F.col("sex").alias("SEX")
-    )
+# ---------------------------------------------------------------- genotypes
+def _samples(gp: GenotypePlan, platform: str) -> DataFrame:
+    """Kept samples as the written sample files have them: the family ID is the individual's."""
+    return gp.kept_of(platform, require=True).withColumns({"FID": F.col("iid"), "IID": F.col("iid")})
 
 
-def _chrom_folder(out: str, chrom: str) -> str:
-    return os.path.join(out, "imputed_genotypes", f"chr{chrom_label(chrom)}")
+def _write_genotypes(gp: GenotypePlan, platform: str, variants: DataFrame, folder: str, fmt: str) -> DataFrame:
+    samples, variants = _samples(gp, platform), materialise(variants)
+    low, high = variants.agg(F.min("variant_idx"), F.max("variant_idx")).first()
+    rows = gp.rows.where(F.col("variant_idx").between(low, high)).join(variants.select("variant_idx"), "variant_idx", "left_semi")
+    return sinks.write_fileset(variants, gt.packed(rows, samples, fmt, gp.masks, variants), samples, folder, fmt, by_chromosome=fmt == "pgen")
 
 
-def sequence_chromosomes(gp: GenotypePlan) -> list[str]:
-    """Chromosomes of the kept sequencing variants (a few dozen values)."""
-    return sorted(r[0] for r in gp.sequence_qc_variants().select("chrom").distinct().collect())
+def table_chromosomes(gp: GenotypePlan) -> dict[str, list[GenotypePlan]]:
+    """Chromosomes of the sequencing variants (a few dozen values), all read from the same tables."""
+    return {chrom_label(r[0]): [gp] for r in gp.platform_variants(WGS).select("chrom").distinct().collect()}
 
 
-def write_sequence_qc(gp: GenotypePlan, out: str, chromosomes: list[str] | None = None) -> dict[str, dict]:
-    """One ``chr<N>.qced.{pgen,pvar,psam}`` fileset per chromosome.
+def write_sequence_qc(chromosomes: dict[str, list[GenotypePlan]], out: str) -> dict[str, dict]:
+    """Kept variants, samples and calls of every chromosome (without ``chr``), each from one or more sources.
 
-    Chromosomes whose output is complete are skipped; all others are written
-    together: one job per file type writes every pending chromosome, so the
-    cluster works on all of them at once instead of one after another.
+    Finished chromosomes are skipped; the others are noted as each one ends.
     """
-    gp.kept_of(WGS, require=True)
-    chroms = chromosomes if chromosomes is not None else sequence_chromosomes(gp)
-    done = {c: read_marker(_chrom_folder(out, c)) for c in chroms}
-    pending = [c for c in chroms if not done[c]]
-    if pending:
-        attempts = {c: _new_attempt(_chrom_folder(out, c)) for c in pending}
-        prefix = {c: os.path.join(attempts[c][1], f"chr{chrom_label(c)}.qced") for c in pending}
-        variants = materialise(gp.sequence_qc_variants().filter(F.col("chrom").isin(pending)))
-        n_var = {r["chrom"]: r["count"] for r in variants.groupBy("chrom").count().collect()}
-        kept = gp.kept_of(WGS)
-        samples = _seq_samples(gp)
-        n_samp = samples.count()
-        sinks.write_psam(samples, prefix[pending[0]] + ".psam")
-        for c in pending[1:]:
-            shutil.copyfile(prefix[pending[0]] + ".psam", prefix[c] + ".psam")
-        sinks.write_grouped(
-            variants, "chrom", ["variant_idx"], sinks.tsv_line(["chrom", "pos", "id", "ref", "alt"]),
-            {c: prefix[c] + ".pvar" for c in pending}, {c: sinks.PVAR_HEADER for c in pending},
-        )
-        rows = gp.rows.join(variants.select("variant_idx"), "variant_idx", "left_semi")
-        records = gt.packed_records(rows, kept, "pgen", gp.masks, variants).join(variants.select("variant_idx", "chrom"), "variant_idx")
-        sinks.write_grouped(
-            records, "chrom", ["variant_idx"], F.unhex(F.col("record_hex")),
-            {c: prefix[c] + ".pgen" for c in pending},
-            {c: pgen_header(n_var.get(c, 0), n_samp) for c in pending}, binary=True,
-        )
-        table = os.path.join(_local(out), "imputed_genotypes", "_variants", f"run-{uuid.uuid4().hex[:12]}")
-        variants.write.partitionBy("chrom").parquet(table)
-        for c in pending:
-            nv = n_var.get(c, 0)
-            done[c] = _complete(_chrom_folder(out, c), attempts[c][0], {
-                "variants": nv, "samples": n_samp, "calls": nv * n_samp, "variants_table": table,
-            })
-    return done
+    for gp in {id(gp): gp for plans in chromosomes.values() for gp in plans}.values():
+        gp.masks  # built once, before threads share it
+
+    def write_chromosome(chrom: str) -> dict:
+        def write(folder: str) -> dict:
+            parts, n_variants = [], 0
+            for i, gp in enumerate(chromosomes[chrom]):
+                variants = gp.sequence_qc_variants().where(F.regexp_replace("chrom", "^chr", "") == chrom)
+                n_variants += _write_genotypes(gp, WGS, variants, f"{folder}/{i}", "pgen").count()
+                parts.append(f"{folder}/{i}")
+            n_samples = chromosomes[chrom][0].kept_of(WGS).count()
+            return {"variants": n_variants, "samples": n_samples, "calls": n_variants * n_samples, "parts": parts}
+
+        return once(f"{out}/imputed_genotypes/chr{chrom}", write)
+
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        return dict(zip(chromosomes, pool.map(write_chromosome, chromosomes)))
+
+
+def sequence_index(spark: SparkSession, done: dict[str, dict]) -> DataFrame:
+    """The written variants of finished chromosomes, with the counts of their written calls."""
+    columns = spark.createDataFrame([], "variant_idx bigint, chrom string, pos bigint, id string, ref string, alt string").schema
+    return sinks.read_index(spark, [p for note in done.values() for p in note["rows"]["parts"]], columns)
+
+
+def write_array_qc(gp: GenotypePlan, out: str) -> dict:
+    def write(folder: str) -> dict:
+        passing = gp.platform_variants(ARRAY).join(gp.array_passing, "variant_idx", "left_semi")
+        n_variants = _write_genotypes(gp, ARRAY, passing, folder, "bed").count()
+        n_samples = gp.kept_of(ARRAY).count()
+        return {"variants": n_variants, "samples": n_samples, "calls": n_variants * n_samples, "folder": folder}
+
+    return once(f"{out}/array_genotypes", write)
+
+
+# ---------------------------------------------------------------- QC straight from files
+CALL_COUNTS = ("n_missing", "n_hom_ref", "n_het", "n_hom_alt")
+
+
+def array_qc_from_files(spark: SparkSession, prefix: str, cohort_ids: DataFrame, out: str, limits: st.QCThresholds | None = None) -> DataFrame:
+    """Array QC of the fileset that ``prefix`` names, written under the new folder ``out``; one row per variant written."""
+    gp = GenotypePlan(array_files(spark, prefix), cohort_ids, limits)
+    passing = gp.platform_variants(ARRAY).join(gp.array_passing, "variant_idx", "left_semi")
+    index = _write_genotypes(gp, ARRAY, passing, f"{qualified(spark, out)}/array_genotypes", "bed")
+    return index.select(F.col("variant_idx").alias("bim_line"), "chrom", "pos", "id", "ref", "alt", "n_samples", *CALL_COUNTS)
 
 
-def read_sequence_qc_variants(spark: SparkSession, out: str) -> DataFrame:
-    """Variants of every complete chromosome output."""
-    base = os.path.join(_local(out), "imputed_genotypes")
-    frames = []
-    for name in sorted(os.listdir(base)) if os.path.isdir(base) else []:
-        info = read_marker(os.path.join(base, name))
-        if info:
-            chrom = "chr" + name[3:] if name.startswith("chr") else name
-            frames.append((info["rows"]["variants_table"], chrom))
-    if not frames:
-        return gt_empty_variants(spark)
-    by_table: dict[str, list[str]] = {}
-    for table, chrom in frames:
-        by_table.setdefault(table, []).append(chrom)
-    out_df = None
-    for table, chroms in sorted(by_table.items()):
-        part = spark.read.parquet(table).filter(F.col("chrom").isin(chroms)).select(
-            "variant_idx", "chrom", "pos", "id", "ref", "alt")
-        out_df = part if out_df is None else out_df.unionByName(part)
-    return out_df
-
-
-def gt_empty_variants(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "variant_idx bigint, chrom string, pos bigint, id string, ref string, alt string")
-
-
-# ---------------------------------------------------------------- arrays
-def write_array_qc(gp: GenotypePlan, out: str, prefix: str = "arrays") -> dict:
-    folder = os.path.join(out, "array_genotypes")
-    done = read_marker(folder)
-    if done:
-        return done
-    attempt, path = _new_attempt(folder)
-    kept = gp.kept_of(ARRAY, require=True)
-    passing = gp.array_qc_variants().select("variant_idx")
-    variants = materialise(gp.platform_variants(ARRAY).join(passing, "variant_idx", "left_semi"))
-    samples = kept.select(
-        "sample_idx", "block_id", "slot", F.col("iid").alias("FID"), F.col("iid").alias("IID"), "father", "mother", "sex"
-    )
-    n_var, n_samp = variants.count(), samples.count()
-    rows = gp.rows.join(variants.select("variant_idx"), "variant_idx", "left_semi")
-    base = os.path.join(path, f"{prefix}.qced")
-    sinks.write_bim(variants, base + ".bim")
-    sinks.write_fam(samples, base + ".fam")
-    sinks.write_bed(gt.packed_records(rows, kept, "bed", gp.masks, variants), base + ".bed")
-    return _complete(folder, attempt, {"variants": n_var, "samples": n_samp, "calls": n_var * n_samp,
-                                       "record_bytes": record_bytes(n_samp)})
+def sequence_qc_from_manifest(spark: SparkSession, manifest: str, cohort_ids: DataFrame, out: str) -> DataFrame:
+    """Sequencing QC of every shard in a manifest, written under ``out``; one row per chromosome of the manifest."""
+    ids = materialise(cohort_ids)
+    plans = {chrom: [GenotypePlan(s, ids) for s in sources] for chrom, sources in manifest_sources(spark, manifest).items()}
+    done = write_sequence_qc(plans, qualified(spark, out))
+    # a few dozen chromosomes
+    sizes = [(chrom, sum(gp.variants.count() for gp in plans[chrom]), note["rows"]["samples"]) for chrom, note in done.items()]
+    written = sequence_index(spark, done).groupBy(F.regexp_replace("chrom", "^chr", "").alias("chrom")).agg(
+        F.count(F.lit(1)).alias("n_variants"), *(F.sum(c).alias(c) for c in CALL_COUNTS))
+    return spark.createDataFrame(sizes, "chrom string, n_variants_in bigint, n_samples bigint").join(written, "chrom", "left").na.fill(0).select(
+        "chrom", "n_variants_in", "n_variants", "n_samples", *CALL_COUNTS)
 
 
 # ---------------------------------------------------------------- the study
@@ -204,42 +157,35 @@ def default_output(spark: SparkSession) -> str:
     d = checkpoint_dir(spark)
     if not d:
         raise ValueError("no output folder given and the session names no spark.checkpoint.dir")
-    return os.path.join(_local(d), f"study-{uuid.uuid4().hex[:12]}")
+    return f"{d.rstrip('/')}/study-{uuid.uuid4().hex[:12]}"
 
 
-def same_parameters(out: str, parameters: str) -> None:
+def same_parameters(out: str, parameters: dict) -> None:
     """Notes what a study folder was started with; a rerun with anything else is refused."""
-    path = os.path.join(_local(out), "parameters.txt")
-    if os.path.exists(path):
-        with open(path) as fh:
-            if fh.read() != parameters:
-                raise ValueError(f"{out} holds a study with other parameters (see {path}); choose another folder")
-        return
-    os.makedirs(_local(out), exist_ok=True)
-    with open(path, "w") as fh:
-        fh.write(parameters)
+    path = f"{out}/parameters.json"
+    if (before := read_note(path)) is None:
+        save(path, json.dumps(parameters).encode())
+    elif before != parameters:
+        raise ValueError(f"{out} holds a study with other parameters (see {path}); choose another folder")
 
 
 def run_study(spark: SparkSession, root: str, out: str, study: st.Study = st.DEFAULT_STUDY, as_of=None,
               catalog: bool = False, ancestry: DataFrame | None = None) -> DataFrame:
     """Cohort first, then sequencing and array QC gated by its ID list.
     Returns one row per published dataset with its row count."""
-    same_parameters(out, f"tables: {root}\nas of: {as_of}\nown ancestry: {ancestry is not None}\n{study}\n")
+    out = qualified(spark, out)
+    same_parameters(out, {"tables": root, "as of": str(as_of), "own ancestry": ancestry is not None, "study": str(study)})
     src = TableSource(spark, root, catalog=catalog)
-    cohort = write_cohort(CohortPlan(src, study, as_of, ancestry=ancestry), out)
-    ids = read_ids(spark, cohort["rows"]["ids"])
-    gp = GenotypePlan(src, cohort_ids=ids, limits=study.qc)
-    seq = write_sequence_qc(gp, out)
-    arr = write_array_qc(gp, out)
-    seq_samples = max((v["rows"]["samples"] for v in seq.values()), default=0)
+    cohort = write_cohort(CohortPlan(src, study, as_of, ancestry=ancestry), out)["rows"]
+    gp = GenotypePlan(src, cohort_ids=read_ids(spark, cohort["ids"]), limits=study.qc)
+    chromosomes = [note["rows"] for note in write_sequence_qc(table_chromosomes(gp), out).values()]
+    array = write_array_qc(gp, out)["rows"]
     counts = [
-        ("covariates", cohort["rows"]["covariates"]),
-        ("sequence_variants", sum(v["rows"]["variants"] for v in seq.values())),
-        ("sequence_samples", seq_samples),
-        ("sequence_calls", sum(v["rows"]["calls"] for v in seq.values())),
-        ("array_variants", arr["rows"]["variants"]),
-        ("array_samples", arr["rows"]["samples"]),
-        ("array_calls", arr["rows"]["calls"]),
+        ("covariates", cohort["covariates"]),
+        ("sequence_variants", sum(c["variants"] for c in chromosomes)),
+        ("sequence_samples", max((c["samples"] for c in chromosomes), default=0)),
+        ("sequence_calls", sum(c["calls"] for c in chromosomes)),
+        *((f"array_{what}", array[what]) for what in ("variants", "samples", "calls")),
     ]
     return spark.createDataFrame(counts, "dataset string, n_rows bigint")
 

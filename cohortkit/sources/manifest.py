@@ -1,44 +1,94 @@
-"""Chromosome shard manifests: headerless CSV rows of ``chr, pgen, pvar, psam``.
+"""Genotype files as the jobs take them: an array fileset found by its prefix, and shards listed in a manifest.
 
-All shards load as one dataset with a ``chr`` column.  The manifest itself has
-one row per chromosome (a few dozen), so its rows are read to the driver to
-list the files; the shard contents are read by the cluster.
+A manifest has rows ``chr, pgen, pvar, psam`` without a header. Its rows are read
+to the driver program to list the files; the cluster reads what is in them.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.sources.plink_binary import read_calls
-from cohortkit.sources.plink_text import read_psam, read_pvar
+from cohortkit.sources.plink_text import in_batches, read_bim, read_fam, read_psam, read_pvar
+from cohortkit.sources.storage import named_like, qualified
+
+
+class FileSource:
+    """Variants, samples and calls of genotype files, laid out like the genotype tables."""
+
+    def __init__(self, variants: DataFrame, samples: DataFrame, calls: DataFrame, platform: str):
+        self.spark, self._calls = calls.sparkSession, calls
+        self._variants, self._samples = (df.withColumn("platform", F.lit(platform)) for df in (variants, in_batches(samples)))
+
+    def variant(self) -> DataFrame:
+        return self._variants
+
+    def genotype_sample(self) -> DataFrame:
+        return self._samples
+
+    def genotype_row(self) -> DataFrame:
+        return self._calls
+
+
+def array_files(spark: SparkSession, prefix: str) -> FileSource:
+    """The one .bed, .bim and .fam whose paths start with ``prefix``; variants are numbered by their .bim line, from 0."""
+    found = named_like(qualified(spark, prefix))
+    paths = {}
+    for end in ("bed", "bim", "fam"):
+        matches = [f for f in found if f.endswith(f".{end}")]
+        if len(matches) != 1:
+            raise ValueError(f"{prefix} must name exactly one .{end} file, not {len(matches)}")
+        paths[end] = matches[0]
+    variants, samples = read_bim(spark, paths["bim"]).drop("file_idx"), read_fam(spark, paths["fam"])
+    return FileSource(variants, samples, read_calls(spark, paths["bed"], "bed", samples.count(), variants.count()), "array")
 
 
-def read_manifest(spark: SparkSession, path: str) -> list[tuple[str, str, str, str]]:
+class Shard(NamedTuple):
+    chr: str
+    pgen: str
+    pvar: str
+    psam: str
+
+
+def read_manifest(spark: SparkSession, path: str) -> list[Shard]:
     rows = spark.read.schema("chr string, pgen string, pvar string, psam string").csv(path, header=False).collect()
-    return [(r.chr, r.pgen, r.pvar, r.psam) for r in rows]
+    return [Shard(*r) for r in rows]
+
+
+def _variants(spark: SparkSession, shards: list[Shard]) -> DataFrame:
+    labels = spark.createDataFrame([(i, s.chr) for i, s in enumerate(shards)], "file_idx int, chr string")
+    return read_pvar(spark, [s.pvar for s in shards]).join(F.broadcast(labels), "file_idx")
+
+
+def _calls(spark: SparkSession, shards: list[Shard], variants: DataFrame, n_samples: int | None = None) -> DataFrame:
+    sizes = dict(variants.groupBy("file_idx").count().collect())  # one row per shard
+    return read_calls(spark, [s.pgen for s in shards], "pgen", n_samples, [sizes.get(i, 0) for i in range(len(shards))])
 
 
 def manifest_variants(spark: SparkSession, path: str) -> DataFrame:
     """Variants of every shard with ``chr``; ``variant_idx`` is unique across
     shards (manifest order, then file order)."""
-    shards = read_manifest(spark, path)
-    labels = spark.createDataFrame([(i, s[0]) for i, s in enumerate(shards)], "file_idx int, chr string")
-    v = read_pvar(spark, [s[2] for s in shards])
-    return v.join(F.broadcast(labels), "file_idx").drop("file_idx")
+    return _variants(spark, read_manifest(spark, path)).drop("file_idx")
 
 
 def manifest_calls(spark: SparkSession, path: str) -> DataFrame:
-    """Hard calls of every shard, ``variant_idx`` aligned with :func:`manifest_variants`."""
+    """Hard calls of every shard, numbered like :func:`manifest_variants`; all shards have the same samples in the same order."""
     shards = read_manifest(spark, path)
-    counts = manifest_variants(spark, path).groupBy("chr").count().collect()
-    n_by_chr = {r["chr"]: r["count"] for r in counts}
-    frames, first = [], 0
-    for chrom, pgen, _pvar, psam in shards:
-        n_samples = read_psam(spark, psam).count()
-        frames.append(read_calls(spark, pgen, "pgen", n_samples=n_samples, first_idx=first).withColumn("chr", F.lit(chrom)))
-        first += n_by_chr.get(chrom, 0)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return _calls(spark, shards, _variants(spark, shards))
+
+
+def manifest_sources(spark: SparkSession, path: str) -> dict[str, list[FileSource]]:
+    """The shards of each chromosome, one source per sample file, since each may order its samples in its own way."""
+    groups: dict[str, dict[str, list[Shard]]] = defaultdict(lambda: defaultdict(list))
+    for shard in read_manifest(spark, path):
+        groups[shard.chr][shard.psam].append(shard)
+    sources = defaultdict(list)
+    for chrom, by_samples in groups.items():
+        for psam, shards in by_samples.items():
+            samples, variants = read_psam(spark, psam), _variants(spark, shards)
+            sources[chrom].append(FileSource(variants.drop("file_idx", "chr"), samples, _calls(spark, shards, variants, samples.count()), "wgs"))
+    return dict(sources)

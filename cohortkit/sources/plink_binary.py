@@ -8,9 +8,9 @@ multi-gigabyte file is decoded by the whole cluster without a single task
 reading it all.
 
 Rows come out in the batch layout of ``genotype_row``: ``(variant_idx,
-block_id = 0, alt_counts)`` where element ``i`` is the ALT count of sample
-``i`` of the file (null for a missing call).  The genotype operators work
-on it unchanged.
+block_id, alt_counts)``, where a batch is a run of SAMPLES_PER_BATCH samples in
+file order and null is a missing call.  The genotype operators work on it
+unchanged.
 
 Codes: .bed 0 two ALT copies, 1 missing, 2 one ALT copy, 3 no ALT copy;
 fixed-width .pgen 0, 1, 2 ALT copies and 3 missing.
@@ -18,14 +18,19 @@ fixed-width .pgen 0, 1, 2 ALT copies and 3 missing.
 
 from __future__ import annotations
 
+import json
 import struct
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from cohortkit.sources.storage import load, opened, qualified
+
 BED_MAGIC = bytes([0x6C, 0x1B, 0x01])
 PGEN_MAGIC = bytes([0x6C, 0x1B, 0x02])
 PGEN_HEADER_LEN = 12  # magic, variant count, sample count, one flag byte
+SAMPLES_PER_BATCH = 1 << 14
 SCHEMA = "variant_idx bigint, block_id bigint, alt_counts array<tinyint>"
 
 
@@ -38,22 +43,20 @@ def pgen_header(n_variants: int, n_samples: int, flag: int = 0) -> bytes:
 
 
 class _Range(InputPartition):
-    def __init__(self, start: int, stop: int):
-        self.start, self.stop = start, stop
+    def __init__(self, path: str, start: int, stop: int, first_idx: int):
+        self.path, self.start, self.stop, self.first_idx = path, start, stop, first_idx
 
 
 class _Reader(DataSourceReader):
     def __init__(self, options: dict):
-        self.path = options["path"]
+        self.files = json.loads(options["files"])
         self.fmt = options.get("format", "bed")
         self.n_samples = int(options["samples"])
-        self.n_variants = int(options["variants"])
-        self.first_idx = int(options.get("first_variant_idx", 0))
-        self.per_part = int(options.get("variants_per_partition", 4096))
+        self.per_part = max(1, int(options.get("variants_per_partition", 4096)))
 
     def partitions(self):
-        step = max(1, self.per_part)
-        return [_Range(s, min(s + step, self.n_variants)) for s in range(0, self.n_variants, step)]
+        return [_Range(path, start, min(start + self.per_part, n), first_idx)
+                for path, n, first_idx in self.files for start in range(0, n, self.per_part)]
 
     def read(self, partition: _Range):
         import numpy as np
@@ -65,27 +68,26 @@ class _Reader(DataSourceReader):
         lut = np.array([2, -1, 1, 0] if self.fmt == "bed" else [0, 1, 2, -1], dtype=np.int8)
         shifts = np.array([0, 2, 4, 6], dtype=np.uint8)
         chunk = max(1, (8 << 20) // max(bpv, 1))
-        with open(self.path, "rb") as fh:
+        store, inside = opened(partition.path)
+        with store.open_input_file(inside) as source:
             for s in range(partition.start, partition.stop, chunk):
-                e = min(s + chunk, partition.stop)
-                fh.seek(offset + s * bpv)
-                raw = np.frombuffer(fh.read((e - s) * bpv), dtype=np.uint8).reshape(e - s, bpv)
-                codes = ((raw[:, :, None] >> shifts[None, None, :]) & 3).reshape(e - s, bpv * 4)[:, : self.n_samples]
-                vals = lut[codes].reshape(-1)
-                values = pa.array(vals, type=pa.int8(), mask=vals < 0)
-                offsets = pa.array(np.arange(0, (e - s + 1) * self.n_samples, self.n_samples, dtype=np.int32)[: e - s + 1])
-                lists = pa.ListArray.from_arrays(offsets, values)
-                idx = pa.array(np.arange(s, e, dtype=np.int64) + self.first_idx)
-                yield pa.RecordBatch.from_arrays(
-                    [idx, pa.array(np.zeros(e - s, dtype=np.int64)), lists],
-                    names=["variant_idx", "block_id", "alt_counts"],
-                )
+                n = min(chunk, partition.stop - s)
+                source.seek(offset + s * bpv)
+                raw = np.frombuffer(source.read(n * bpv), dtype=np.uint8).reshape(n, bpv)
+                idx = pa.array(np.arange(s, s + n, dtype=np.int64) + partition.first_idx)
+                for first in range(0, self.n_samples, SAMPLES_PER_BATCH):
+                    width = min(SAMPLES_PER_BATCH, self.n_samples - first)
+                    part = raw[:, first // 4:first // 4 + record_bytes(width)]
+                    vals = lut[(part[:, :, None] >> shifts & 3).reshape(n, -1)[:, :width]].ravel()
+                    lists = pa.ListArray.from_arrays(np.arange(0, n * width + 1, width, dtype=np.int32), pa.array(vals, mask=vals < 0))
+                    yield pa.RecordBatch.from_arrays([idx, pa.array(np.full(n, first // SAMPLES_PER_BATCH)), lists],
+                                                     names=["variant_idx", "block_id", "alt_counts"])
 
 
 class PlinkCallsDataSource(DataSource):
-    """``spark.read.format("plink_calls")`` with options ``path``, ``format``
-    (bed or pgen), ``samples``, ``variants`` and optionally
-    ``first_variant_idx`` and ``variants_per_partition``."""
+    """``spark.read.format("plink_calls")`` with options ``files`` (a JSON list of
+    path, variants and first variant number), ``format`` (bed or pgen),
+    ``samples`` and optionally ``variants_per_partition``."""
 
     @classmethod
     def name(cls):
@@ -100,8 +102,7 @@ class PlinkCallsDataSource(DataSource):
 
 def check_magic(path: str, fmt: str) -> tuple[int, int] | None:
     """Validates the header; for .pgen returns ``(variants, samples)`` from it."""
-    with open(path, "rb") as fh:
-        head = fh.read(PGEN_HEADER_LEN if fmt == "pgen" else 3)
+    head = load(path, size=PGEN_HEADER_LEN)
     if fmt == "bed":
         if head[:3] != BED_MAGIC:
             raise ValueError(f"{path}: not a variant-major .bed file")
@@ -112,25 +113,28 @@ def check_magic(path: str, fmt: str) -> tuple[int, int] | None:
     return nv, ns
 
 
-def read_calls(spark: SparkSession, path: str, fmt: str, n_samples: int | None = None, n_variants: int | None = None,
-               first_idx: int = 0, variants_per_partition: int = 4096) -> DataFrame:
-    """Hard calls of one binary file.  For .bed the counts come from the
-    matching .bim/.fam; a .pgen header carries them."""
-    counts = check_magic(path, fmt)
-    if counts is not None:
-        n_variants = counts[0] if n_variants is None else n_variants
-        n_samples = counts[1] if n_samples is None else n_samples
-    if n_samples is None or n_variants is None:
-        raise ValueError("variant and sample counts are required for .bed files")
+def read_calls(spark: SparkSession, paths: str | Sequence[str], fmt: str, n_samples: int | None = None,
+               n_variants: int | Sequence[int] | None = None, first_idx: int = 0, variants_per_partition: int = 4096) -> DataFrame:
+    """Hard calls of one or more binary files with the same samples; variants are numbered on from file to file.
+
+    ``n_variants`` and ``n_samples`` come from the matching text files. A .pgen
+    header carries them too, and a header that disagrees is an error.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    expected = [n_variants] * len(paths) if n_variants is None or isinstance(n_variants, int) else list(n_variants)
+    files = []
+    for path, n in zip([qualified(spark, p) for p in paths], expected, strict=True):
+        counts = check_magic(path, fmt) or (n, n_samples)
+        if None in counts:
+            raise ValueError("variant and sample counts are required for .bed files")
+        if counts[0] != (counts[0] if n is None else n) or counts[1] != (counts[1] if n_samples is None else n_samples):
+            raise ValueError(f"{path} holds {counts[0]} variants of {counts[1]} samples; its text files say {n} of {n_samples}")
+        n_samples = counts[1]
+        files.append((path, counts[0], first_idx))
+        first_idx += counts[0]
     from cohortkit.session import ship_package
 
     ship_package(spark)
     spark.dataSource.register(PlinkCallsDataSource)
-    return (
-        spark.read.format("plink_calls")
-        .option("path", path).option("format", fmt)
-        .option("samples", str(n_samples)).option("variants", str(n_variants))
-        .option("first_variant_idx", str(first_idx))
-        .option("variants_per_partition", str(variants_per_partition))
-        .load()
-    )
+    options = {"files": json.dumps(files), "format": fmt, "samples": str(n_samples), "variants_per_partition": str(variants_per_partition)}
+    return spark.read.format("plink_calls").options(**options).load()

@@ -17,54 +17,58 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortkit.sources.plink_binary import SAMPLES_PER_BATCH
+from cohortkit.sources.storage import qualified
+
+
+def _place(path: Column) -> Column:
+    """A path without its scheme, the same however it was written."""
+    return F.regexp_replace(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), "^([a-z0-9]+:)?/+", "/")
+
 
 def ordered_lines(spark: SparkSession, paths: Sequence[str], keep: Column | None = None) -> DataFrame:
     """``(file_idx, ordinal, value)``: lines of ``paths`` (in list order) that pass
     ``keep``, numbered from 0 in file order across all files."""
-    frames = []
-    for i, p in enumerate(paths):
-        df = spark.read.text(p)
-        if keep is not None:
-            df = df.filter(keep)
-        frames.append(df.select(
-            F.lit(i).alias("file_idx"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("mid"),
-            "value",
-        ))
-    lines = frames[0]
-    for f in frames[1:]:
-        lines = lines.unionByName(f)
-    splits = lines.groupBy("file_idx", "block_start").agg(
-        F.count(F.lit(1)).alias("n"), F.min("mid").alias("first_mid")
-    )
+    full = [(i, qualified(spark, p)) for i, p in enumerate(paths)]
+    files = spark.createDataFrame(full, "file_idx int, path string").select("file_idx", _place(F.col("path")).alias("place"))
+    lines = spark.read.text([p for _, p in full])
+    if keep is not None:
+        lines = lines.filter(keep)
+    lines = lines.select(_place(F.col("_metadata.file_path")).alias("place"), F.col("_metadata.file_block_start").alias("block_start"),
+                         F.monotonically_increasing_id().alias("mid"), "value")
+    # one row per input split
+    splits = lines.groupBy("place", "block_start").agg(F.count(F.lit(1)).alias("n"), F.min("mid").alias("first_mid")).join(
+        F.broadcast(files), "place")
     w = Window.orderBy("file_idx", "block_start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(
-        "file_idx", "block_start", "first_mid", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("offset")
-    )
-    return lines.join(F.broadcast(offsets), ["file_idx", "block_start"]).select(
+    offsets = splits.select("place", "file_idx", "block_start", "first_mid", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("offset"))
+    return lines.join(F.broadcast(offsets), ["place", "block_start"]).select(
         "file_idx", (F.col("offset") + F.col("mid") - F.col("first_mid")).cast("bigint").alias("ordinal"), "value"
     )
 
 
-def _header(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    row = spark.read.text(path).filter(F.col("value").startswith(prefix)).first()
-    if row is None:
-        raise ValueError(f"{path}: no header line starting with {prefix!r}")
-    return row[0].lstrip("#").split("\t")
+def _headers(spark: SparkSession, paths: Sequence[str], prefix: str) -> DataFrame:
+    """``file_idx`` and the upper-case column ``names`` of every file."""
+    found = ordered_lines(spark, paths, F.col("value").startswith(prefix) & ~F.col("value").startswith("##"))
+    names = F.split(F.upper(F.ltrim("value", F.lit("#"))), "\t").alias("names")
+    headers = found.select("file_idx", names)
+    if headers.count() != len(paths):
+        raise ValueError(f"every file needs one header line starting with {prefix!r}: {', '.join(paths)}")
+    return headers
+
+
+def _named(name: str) -> Column:
+    """The field under a header name; null in files without it."""
+    at = F.array_position("names", name).cast("int")
+    return F.get(F.split("value", "\t"), F.when(at > 0, at - 1))
 
 
 def read_pvar(spark: SparkSession, paths: str | Sequence[str], first_idx: int = 0) -> DataFrame:
-    """Variants of one or more .pvar files: ``variant_idx`` (file order, from
-    ``first_idx``), ``chrom, pos, id, ref, alt`` and any further columns as text."""
+    """Variants of one or more .pvar files, each read by its own header: ``variant_idx``
+    (file order, from ``first_idx``), ``file_idx, chrom, pos, id, ref, alt``."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    names = [c.lower() for c in _header(spark, paths[0], "#CHROM")]
-    rename = {"chrom": "chrom", "pos": "pos", "id": "id", "ref": "ref", "alt": "alt"}
-    lines = ordered_lines(spark, paths, keep=~F.col("value").startswith("#"))
-    parts = F.split(F.col("value"), "\t")
-    cols = [parts[i].alias(rename.get(n, n)) for i, n in enumerate(names)]
-    df = lines.select((F.col("ordinal") + F.lit(first_idx)).alias("variant_idx"), "file_idx", *cols)
-    return df.withColumn("pos", F.col("pos").cast("bigint"))
+    lines = ordered_lines(spark, paths, keep=~F.col("value").startswith("#")).join(F.broadcast(_headers(spark, paths, "#CHROM")), "file_idx")
+    return lines.select((F.col("ordinal") + F.lit(first_idx)).alias("variant_idx"), "file_idx", _named("CHROM").alias("chrom"),
+                        _named("POS").cast("bigint").alias("pos"), *(_named(c).alias(c.lower()) for c in ("ID", "REF", "ALT")))
 
 
 def read_bim(spark: SparkSession, paths: str | Sequence[str], first_idx: int = 0) -> DataFrame:
@@ -82,20 +86,13 @@ def read_bim(spark: SparkSession, paths: str | Sequence[str], first_idx: int = 0
 
 def read_psam(spark: SparkSession, path: str) -> DataFrame:
     """Samples of a .psam file (``#IID SEX`` or ``#FID IID ...`` header): ``sample_idx``
-    in file order and ``fid, iid, father, mother, sex`` where present."""
-    names = [c.upper() for c in _header(spark, path, "#")]
-    lines = ordered_lines(spark, [path], keep=~F.col("value").startswith("#"))
-    parts = F.split(F.col("value"), "\t")
-    at = {n: parts[i] for i, n in enumerate(names)}
-    iid = at["IID"]
+    in file order and ``fid, iid, father, mother, sex``."""
+    lines = ordered_lines(spark, [path], keep=~F.col("value").startswith("#")).join(F.broadcast(_headers(spark, [path], "#")), "file_idx")
+    unknown = F.lit("0")
     return lines.select(
-        F.col("ordinal").alias("sample_idx"),
-        at.get("FID", iid).alias("fid"),
-        iid.alias("iid"),
-        at.get("PAT", F.lit("0")).alias("father"),
-        at.get("MAT", F.lit("0")).alias("mother"),
-        _sex(at.get("SEX", F.lit("0"))).alias("sex"),
-    )
+        F.col("ordinal").alias("sample_idx"), F.coalesce(_named("FID"), _named("IID")).alias("fid"), _named("IID").alias("iid"),
+        F.coalesce(_named("PAT"), unknown).alias("father"), F.coalesce(_named("MAT"), unknown).alias("mother"),
+        _sex(F.coalesce(_named("SEX"), unknown)).alias("sex"))
 
 
 def read_fam(spark: SparkSession, path: str) -> DataFrame:
@@ -114,7 +111,7 @@ def _sex(text: Column) -> Column:
     return F.when(text.isin("1", "2"), text.cast("int")).otherwise(F.lit(0))
 
 
-def as_single_batch(samples: DataFrame) -> DataFrame:
-    """Sample rows in the batch layout of the genotype operators: all samples
-    of one file form batch 0 and the file ordinal is the slot."""
-    return samples.withColumn("block_id", F.lit(0).cast("bigint")).withColumn("slot", F.col("sample_idx").cast("int"))
+def in_batches(samples: DataFrame) -> DataFrame:
+    """Sample rows of one file with the batch and slot that the binary reader gives their calls."""
+    slot = F.pmod("sample_idx", F.lit(SAMPLES_PER_BATCH)).cast("int")
+    return samples.withColumn("block_id", F.floor(F.col("sample_idx") / SAMPLES_PER_BATCH)).withColumn("slot", slot)

@@ -1,221 +1,115 @@
-"""Writers of the published files: covariate TSV, ID list and PLINK filesets.
-
-Each published file is one file in a fixed row order, but the rows are
-produced by many tasks.  The writers range-partition the rows on their order
-key, sort inside each partition and let every task write its own part file
-(named by partition index, written under a temporary name and renamed, so a
-retried task replaces its part).  The file is then the header followed by the
-parts in index order, joined by a streaming byte copy that holds one buffer
-at a time.
-
-Part files are written with Python file I/O on the executors, so ``out`` must
-be a folder every executor and the driver can see (a shared or mounted file
-system).
+"""Writers of the published outputs: covariate tables, ID lists and PLINK filesets.
+
+Tables and lists are folders of text files that Spark writes. Genotypes are
+split into ranges of variants; the task that holds a range writes it as a
+complete pair of variant file and binary file beside one shared sample file, so
+PLINK can read every range and no task or program joins files afterwards.
 """
 
 from __future__ import annotations
 
-import os
-import shutil
 import uuid
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cohortkit.sources.plink_binary import BED_MAGIC, pgen_header
-
-
-def _strip_scheme(path: str) -> str:
-    return path[5:] if path.startswith("file:") else path
-
-
-def _part_dir(out_file: str) -> str:
-    d = f"{out_file}._parts-{uuid.uuid4().hex[:12]}"
-    os.makedirs(d, exist_ok=False)
-    return d
-
-
-def _write_partitions(df: DataFrame, payload: str, parts: str, binary: bool) -> None:
-    """Every task writes its rows' ``payload`` to ``parts/part-<index>``."""
-
-    def write(batches):
-        import pyarrow as pa
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        final = os.path.join(parts, f"part-{pid:06d}")
-        tmp = f"{final}.tmp-{TaskContext.get().taskAttemptId()}"
-        n = 0
-        with open(tmp, "wb") as fh:
-            for b in batches:
-                col = b.column(0)
-                if binary:
-                    for v in col.to_pylist():
-                        fh.write(v)
-                else:
-                    text = "\n".join(col.to_pylist())
-                    if text:
-                        fh.write(text.encode("utf-8"))
-                        fh.write(b"\n")
-                n += b.num_rows
-        os.replace(tmp, final)
-        yield pa.RecordBatch.from_pydict({"part": [pid], "rows": [n]})
-
-    df.select(payload).mapInArrow(write, "part long, rows long").collect()
-
-
-def concat_parts(parts: str, out_file: str, header: bytes = b"") -> None:
-    """``out_file`` = header + parts in index order; the part folder, made by
-    this writer, is removed afterwards."""
-    tmp = f"{out_file}.tmp-{uuid.uuid4().hex[:8]}"
-    with open(tmp, "wb") as out:
-        out.write(header)
-        for name in sorted(n for n in os.listdir(parts) if n.startswith("part-") and ".tmp-" not in n):
-            with open(os.path.join(parts, name), "rb") as fh:
-                shutil.copyfileobj(fh, out, 8 << 20)
-    os.replace(tmp, out_file)
-    shutil.rmtree(parts)
-
-
-def write_ordered(df: DataFrame, order: list[str], payload: Column, out_file: str, header: bytes = b"",
-                  binary: bool = False, partitions: int | None = None) -> None:
-    """Writes ``payload`` (a text line or a binary record per row) in ``order``."""
-    out_file = _strip_scheme(out_file)
-    os.makedirs(os.path.dirname(os.path.abspath(out_file)), exist_ok=True)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.select(*order, payload.alias("_payload")).repartitionByRange(n, *order).sortWithinPartitions(*order)
-    parts = _part_dir(out_file)
-    _write_partitions(ordered, "_payload", parts, binary)
-    concat_parts(parts, out_file, header)
-
-
-def tsv_line(cols: list[str], na: str = "NA") -> Column:
-    return F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit(na)) for c in cols])
-
-
-# ---------------------------------------------------------------- cohort files
-def write_covariates(cov: DataFrame, out_file: str) -> None:
-    """Tab-separated, header row, ``NA`` for null, rows sorted by IID."""
-    cols = cov.columns
-    write_ordered(cov, ["IID"], tsv_line(cols), out_file, header=("\t".join(cols) + "\n").encode())
-
-
-def write_ids(ids: DataFrame, out_file: str) -> None:
-    """One decimal IID per line, no header, sorted."""
-    write_ordered(ids, ["IID"], F.col("IID").cast("string"), out_file)
-
+from cohortkit.operators.genotypes import BED_CODES, PGEN_CODES
+from cohortkit.session import ship_package
+from cohortkit.sources.plink_binary import BED_MAGIC, pgen_header, record_bytes
+from cohortkit.sources.storage import qualified, save
 
-# ---------------------------------------------------------------- PLINK filesets
-def write_bim(variants: DataFrame, out_file: str) -> None:
-    cm = F.coalesce(F.col("cm").cast("string"), F.lit("0")) if "cm" in variants.columns else F.lit("0")
-    v = variants.withColumn("_cm", cm)
-    write_ordered(v, ["variant_idx"], tsv_line(["chrom", "id", "_cm", "pos", "alt", "ref"]), out_file)
+FILE_BYTES = 64 << 20  # calls in one binary file, and so in the memory of the task that writes it
+PVAR_HEADER = "##fileformat=PVARv1.0\n#CHROM\tPOS\tID\tREF\tALT\n"
+COUNTS = "n_missing bigint, n_hom_ref bigint, n_het bigint, n_hom_alt bigint"
 
 
-def write_fam(samples: DataFrame, out_file: str) -> None:
-    s = samples.withColumn("_pheno", F.lit("-9"))
-    write_ordered(s, ["block_id", "slot"], tsv_line(["FID", "IID", "father", "mother", "sex", "_pheno"]), out_file)
+# ---------------------------------------------------------------- cohort
+def write_covariates(cov: DataFrame, folder: str, order: str = "IID") -> None:
+    """Tab-separated text with a header and ``NA`` for null; files and their rows are sorted by ``order``."""
+    cov.orderBy(order).write.csv(folder, sep="\t", header=True, nullValue="NA", emptyValue="")
 
 
-PVAR_HEADER = b"#CHROM\tPOS\tID\tREF\tALT\n"
+def write_covariates_by_group(cov: DataFrame, folder: str, group: str = "SUPERPOPULATION") -> None:
+    """One folder ``group=<value>`` per value, each like :func:`write_covariates`; a null value has a folder of its own."""
+    cov.withColumn("group", F.col(group)).repartition("group", F.pmod("IID", F.lit(32))).sortWithinPartitions("group", "IID").write.partitionBy(
+        "group").csv(folder, sep="\t", header=True, nullValue="NA", emptyValue="")
 
 
-def write_pvar(variants: DataFrame, out_file: str) -> None:
-    write_ordered(variants, ["variant_idx"], tsv_line(["chrom", "pos", "id", "ref", "alt"]), out_file,
-                  header=PVAR_HEADER)
+def write_ids(ids: DataFrame, folder: str) -> None:
+    """One decimal IID per line, without a header."""
+    ids.select(F.col("IID").cast("string")).write.text(folder)
 
 
-def write_psam(samples: DataFrame, out_file: str) -> None:
-    write_ordered(samples, ["block_id", "slot"], tsv_line(["FID", "IID", "SEX"]), out_file, header=b"#FID\tIID\tSEX\n")
+# ---------------------------------------------------------------- genotypes
+def _line(*columns: str | Column) -> Column:
+    return F.concat_ws("\t", *(F.coalesce(F.col(c).cast("string"), F.lit("0")) if isinstance(c, str) else c for c in columns))
 
 
-def write_records(records: DataFrame, out_file: str, header: bytes) -> None:
-    """``records(variant_idx, record_hex)`` as binary records in variant order."""
-    write_ordered(records, ["variant_idx"], F.unhex(F.col("record_hex")), out_file, header=header, binary=True)
+def _write_samples(samples: DataFrame, path: str, fmt: str) -> None:
+    """PLINK wants one sample file; it grows with the people, not with their genotypes."""
+    line = _line("FID", "IID", "father", "mother", "sex", F.lit("-9")) if fmt == "bed" else _line("FID", "IID", "sex")
+    header = "" if fmt == "bed" else "#FID\tIID\tSEX\n"
 
+    def write(rows: pd.DataFrame) -> pd.DataFrame:
+        lines = rows.sort_values(["block_id", "slot"])["line"]
+        save(path, (header + "".join(x + "\n" for x in lines)).encode())
+        return pd.DataFrame({"n": [len(rows)]})
 
-def write_bed(records: DataFrame, out_file: str) -> None:
-    write_records(records, out_file, BED_MAGIC)
+    samples.select("block_id", "slot", line.alias("line")).groupBy().applyInPandas(write, "n long").collect()
 
 
-def write_pgen(records: DataFrame, out_file: str, n_variants: int, n_samples: int) -> None:
-    write_records(records, out_file, pgen_header(n_variants, n_samples))
+def read_index(spark: SparkSession, folders: list[str], variant_columns: StructType) -> DataFrame:
+    """The variants of filesets written by :func:`write_fileset`, with their files and call counts."""
+    columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in variant_columns]
+    return spark.read.schema(", ".join([*columns, "path string", COUNTS, "n_samples bigint"])).parquet(*(f"{f}/variants" for f in folders))
 
 
-def write_grouped(df: DataFrame, group: str, order: list[str], payload: Column, targets: dict[str, str],
-                  headers: dict[str, bytes] | None = None, binary: bool = False,
-                  partitions: int | None = None) -> dict[str, str]:
-    """Writes one ordered file per value of ``group`` in a single Spark job.
+def write_fileset(variants: DataFrame, records: DataFrame, samples: DataFrame, folder: str, fmt: str,
+                  by_chromosome: bool = False, variants_per_file: int | None = None) -> DataFrame:
+    """Writes variants, their packed calls and samples into the new folder ``folder``.
 
-    ``targets`` maps group values to file paths; rows of other groups are
-    skipped.  Rows are range-partitioned on ``(group, order)``, every task
-    writes a part per group it holds, and each file is then its header plus
-    its parts in task order.
+    ``fmt`` is ``bed`` (with .bim and .fam) or ``pgen`` (with .pvar and .psam).
+    ``samples`` has ``block_id, slot, FID, IID, sex`` and for .fam also the parents.
+    Returns the index it keeps in ``folder/variants``: every written variant, the
+    path of its files without the ending, and the counts of its written calls.
+    ``folder/manifest`` lists the files, without header, as chromosome, calls,
+    variants and samples; files span chromosomes (named ``all``) unless
+    ``by_chromosome``. A variant without a record is an error.
     """
-    if not targets:
-        return {}
-    spark = df.sparkSession
-    headers = headers or {}
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    labels = sorted(targets)
-    gids = spark.createDataFrame([(lab, i) for i, lab in enumerate(labels)], f"`{group}` string, _gid long")
-    keyed = df.select(F.col(group).cast("string").alias(group), *order, payload.alias("_payload")).join(
-        F.broadcast(gids), group
-    )
-    ordered = keyed.repartitionByRange(n, "_gid", *order).sortWithinPartitions("_gid", *order)
-    first = _strip_scheme(targets[labels[0]])
-    os.makedirs(os.path.dirname(os.path.abspath(first)), exist_ok=True)
-    parts = _part_dir(first)
-
-    def write(batches):
-        import pyarrow as pa
-        from pyspark import TaskContext
-
-        ctx = TaskContext.get()
-        pid = ctx.partitionId()
-        handles, counts = {}, {}
-        for b in batches:
-            for gid, value in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
-                fh = handles.get(gid)
-                if fh is None:
-                    d = os.path.join(parts, f"g{gid:06d}")
-                    os.makedirs(d, exist_ok=True)
-                    fh = handles[gid] = open(os.path.join(d, f"part-{pid:06d}.tmp-{ctx.taskAttemptId()}"), "wb")
-                    counts[gid] = 0
-                fh.write(value if binary else value.encode("utf-8") + b"\n")
-                counts[gid] += 1
-        for gid, fh in handles.items():
-            fh.close()
-            os.replace(fh.name, os.path.join(parts, f"g{gid:06d}", f"part-{pid:06d}"))
-        yield pa.RecordBatch.from_pydict({"gid": list(counts), "rows": list(counts.values())})
-
-    ordered.select("_gid", "_payload").mapInArrow(write, "gid long, rows long").collect()
-    for gid, label in enumerate(labels):
-        target = _strip_scheme(targets[label])
-        os.makedirs(os.path.dirname(os.path.abspath(target)), exist_ok=True)
-        d = os.path.join(parts, f"g{gid:06d}")
-        tmp = f"{target}.tmp-{uuid.uuid4().hex[:8]}"
-        with open(tmp, "wb") as out:
-            out.write(headers.get(label, b""))
-            if os.path.isdir(d):
-                for name in sorted(x for x in os.listdir(d) if ".tmp-" not in x):
-                    with open(os.path.join(d, name), "rb") as fh:
-                        shutil.copyfileobj(fh, out, 8 << 20)
-        os.replace(tmp, target)
-    shutil.rmtree(parts)
-    return dict(targets)
-
-
-def write_covariates_by_group(cov: DataFrame, out_dir: str, group: str = "SUPERPOPULATION",
-                              partitions: int | None = None) -> dict[str, str]:
-    """One covariate TSV per value of ``group`` (null is its own group, ``NA``),
-    same columns and format as the full table, rows sorted by IID."""
-    out_dir = _strip_scheme(out_dir)
-    cols = cov.columns
-    keyed = cov.withColumn("_group", F.coalesce(F.col(group), F.lit("NA")))
-    # the distinct group labels are few (one per superpopulation spelling)
-    labels = sorted(r[0] for r in keyed.select("_group").distinct().collect())
-    targets = {lab: os.path.join(out_dir, f"covariates.{lab}.tsv") for lab in labels}
-    header = ("\t".join(cols) + "\n").encode()
-    return write_grouped(keyed, "_group", ["IID"], tsv_line(cols), targets, {lab: header for lab in labels},
-                         partitions=partitions)
+    spark = variants.sparkSession
+    ship_package(spark)
+    folder, n_samples = qualified(spark, folder), samples.count()
+    per_file = variants_per_file or max(1, FILE_BYTES // max(1, record_bytes(n_samples)))
+    chrom = F.regexp_replace("chrom", "^chr", "") if by_chromosome else F.lit("all")
+    text, people = ("bim", "fam") if fmt == "bed" else ("pvar", "psam")
+    codes = BED_CODES if fmt == "bed" else PGEN_CODES
+    line = _line("chrom", "id", "cm" if "cm" in variants.columns else F.lit("0"), "pos", "alt", "ref") if fmt == "bed" else _line(
+        "chrom", "pos", "id", "ref", "alt")
+    shifts = np.array([0, 2, 4, 6], np.uint8)
+
+    def write(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values("variant_idx")
+        path = f"{folder}/{key[0]}-{key[1]:08d}-{uuid.uuid4().hex[:8]}"  # a repeated task writes files of its own
+        save(f"{path}.{text}", ("" if fmt == "bed" else PVAR_HEADER).encode() + "".join(x + "\n" for x in part["line"]).encode())
+        save(f"{path}.{fmt}", (BED_MAGIC if fmt == "bed" else pgen_header(len(part), n_samples)) + b"".join(part["record"]))
+        seen = [np.bincount((np.frombuffer(r, np.uint8)[:, None] >> shifts & 3).ravel()[:n_samples], minlength=4) for r in part["record"]]
+        ref, het, alt = (np.array([s[codes[copies]] for s in seen], np.int64) for copies in (0, 1, 2))
+        return pd.DataFrame({"variant_idx": part["variant_idx"].to_numpy(), "path": path, "n_missing": n_samples - ref - het - alt,
+                             "n_hom_ref": ref, "n_het": het, "n_hom_alt": alt})
+
+    _write_samples(samples, f"{folder}/samples.{people}", fmt)
+    rows = variants.select("variant_idx", chrom.alias("chr"), line.alias("line")).join(records.select("variant_idx", "record"), "variant_idx")
+    done = rows.groupBy("chr", F.floor(F.col("variant_idx") / per_file).alias("range")).applyInPandas(write, f"variant_idx bigint, path string, {COUNTS}")
+    done.write.parquet(f"{folder}/counts")
+    counts = spark.read.schema(done.schema).parquet(f"{folder}/counts")
+    variants.join(counts, "variant_idx").withColumn("n_samples", F.lit(n_samples).cast("bigint")).write.parquet(f"{folder}/variants")
+    index = read_index(spark, [folder], variants.schema)
+    if index.count() != variants.count():
+        raise RuntimeError(f"{folder}: not every variant was written")
+    files = (F.concat("path", F.lit(f".{end}")).alias(end) for end in (fmt, text))
+    index.select(chrom.alias("chr"), *files, F.lit(f"{folder}/samples.{people}").alias(people)).distinct(
+    ).orderBy(fmt).write.csv(f"{folder}/manifest")
+    return index

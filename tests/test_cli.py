@@ -11,14 +11,10 @@ from conftest import AS_OF, sf_dir
 
 def test_covariates_and_query_commands(spark, scratch_dir):
     root = sf_dir("sf0.001")
-    tsv = os.path.join(scratch_dir, "cov", "covariates.tsv")
-    main(["--as-of", AS_OF, "covariates", root, tsv])
-    with open(tsv) as fh:
-        lines = fh.read().splitlines()
+    main(["--as-of", AS_OF, "covariates", root, f"{scratch_dir}/cov"])
     want = cj.cohort_covariates(spark, root, as_of=AS_OF)
-    assert lines[0].split("\t") == want.columns and len(lines) - 1 == want.count()
-    with open(os.path.join(scratch_dir, "cov", "iids.txt")) as fh:
-        assert len(fh.read().splitlines()) == want.count()
+    got = spark.read.csv(f"{scratch_dir}/cov/covariates", sep="\t", header=True)
+    assert got.columns == want.columns and got.count() == want.count() == spark.read.text(f"{scratch_dir}/cov/iids").count()
     out = os.path.join(scratch_dir, "pairs")
     main(["query", "case_pairs", root, out])
     assert spark.read.parquet(out).count() == cj.case_pairs(spark, root).count()

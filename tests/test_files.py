@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import glob
 import os
 
 import pytest
@@ -10,150 +12,116 @@ from pyspark.sql import functions as F
 from cohortkit.operators import genotypes as gt
 from cohortkit.plans import cohort_jobs as cj
 from cohortkit.sources import sinks
-from cohortkit.sources.manifest import manifest_calls, manifest_variants
-from cohortkit.sources.plink_binary import read_calls
-from cohortkit.sources.plink_text import read_bim, read_fam, read_psam, read_pvar
+from cohortkit.sources.manifest import array_files, manifest_calls, manifest_sources, manifest_variants
+from cohortkit.sources.plink_text import read_pvar
+from cohortkit.sources.storage import opened, qualified
 from cohortkit.sources.tables import TableSource
 from conftest import sf_dir
 
+VARIANT = ["variant_idx", "chrom", "pos", "id", "ref", "alt"]
+
 
 @pytest.fixture(scope="module")
 def src(spark):
     return TableSource(spark, sf_dir("sf0.001"))
 
 
-def _plat(src, p):
-    return (src.variant().filter(F.col("platform") == p),
-            src.genotype_sample().filter(F.col("platform") == p))
-
-
-def _samples(s):
-    return s.select("sample_idx", "block_id", "slot", F.col("fid").alias("FID"), F.col("iid").alias("IID"),
-                    "father", "mother", "sex")
-
-
-def _rows(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
-
-
-def test_pvar_round_trip_with_meta_lines(spark, src, scratch_dir):
-    v, _ = _plat(src, "wgs")
-    path = os.path.join(scratch_dir, "v.pvar")
-    sinks.write_pvar(v, path)
-    with open(path, "rb") as fh:
-        body = fh.read()
-    assert body.startswith(b"#CHROM\tPOS\tID\tREF\tALT\n")
-    meta = os.path.join(scratch_dir, "m.pvar")
-    with open(meta, "wb") as fh:
-        fh.write(b"##fileformat=PVARv1.0\n" + body)
-    back = read_pvar(spark, meta)
-    want = [(i, *r[1:]) for i, r in enumerate(_rows(v, ["variant_idx", "chrom", "pos", "id", "ref", "alt"]))]
-    assert _rows(back, ["variant_idx", "chrom", "pos", "id", "ref", "alt"]) == want
-
-
-def test_bim_round_trip(spark, src, scratch_dir):
-    v, _ = _plat(src, "array")
-    path = os.path.join(scratch_dir, "a.bim")
-    sinks.write_bim(v, path)
-    back = read_bim(spark, path, first_idx=1)
-    cols = ["variant_idx", "chrom", "pos", "id", "ref", "alt"]
-    assert _rows(back, cols) == _rows(v, cols)
-
-
-def test_fam_and_psam_round_trip(spark, src, scratch_dir):
-    _, s = _plat(src, "array")
-    fam = os.path.join(scratch_dir, "a.fam")
-    sinks.write_fam(_samples(s), fam)
-    want = [(i, *r) for i, r in enumerate(
-        tuple(x) for x in s.orderBy("block_id", "slot").select("fid", "iid", "father", "mother", "sex").collect())]
-    assert _rows(read_fam(spark, fam), ["sample_idx", "fid", "iid", "father", "mother", "sex"]) == want
-    _, w = _plat(src, "wgs")
-    psam = os.path.join(scratch_dir, "w.psam")
-    sinks.write_psam(_samples(w).withColumnRenamed("sex", "SEX"), psam)
-    with open(psam) as fh:
-        assert fh.readline() == "#FID\tIID\tSEX\n"
-    back = read_psam(spark, psam)
-    want = sorted((i, *r) for i, r in enumerate(
-        tuple(x) for x in w.orderBy("block_id", "slot").select("fid", "iid", "sex").collect()))
-    assert _rows(back, ["sample_idx", "fid", "iid", "sex"]) == want
-
-
-@pytest.mark.parametrize("platform,fmt", [("array", "bed"), ("wgs", "pgen")])
-def test_binary_round_trip(spark, src, scratch_dir, platform, fmt):
-    v, s = _plat(src, platform)
+def _written(src, folder, platform, fmt, **layout):
+    v, s = (df.where(F.col("platform") == platform) for df in (src.variant(), src.genotype_sample()))
     rows = src.genotype_row().join(v.select("variant_idx"), "variant_idx", "left_semi")
-    path = os.path.join(scratch_dir, f"x.{fmt}")
-    records = gt.packed_records(rows, s, fmt)
-    if fmt == "bed":
-        sinks.write_bed(records, path)
-    else:
-        sinks.write_pgen(records, path, v.count(), s.count())
-    with open(path, "rb") as fh:
-        head = fh.read(3)
-    assert head == (b"\x6c\x1b\x01" if fmt == "bed" else b"\x6c\x1b\x02")
-    first = int(v.agg(F.min("variant_idx")).first()[0])
-    back = read_calls(spark, path, fmt, n_samples=s.count(), n_variants=v.count(), first_idx=first,
-                      variants_per_partition=7)
-    # one batch per platform in these tables, so the file order is the slot order
-    want = {r.variant_idx: list(r.alt_counts) for r in rows.collect()}
-    got = {r.variant_idx: list(r.alt_counts) for r in back.collect()}
-    assert got == want
-
-
-def test_golden_bed_file(spark, scratch_dir):
-    records = spark.createDataFrame([(1, "4b03"), (2, "ff00")], "variant_idx bigint, record_hex string")
-    path = os.path.join(scratch_dir, "g.bed")
-    sinks.write_bed(records, path)
-    with open(path, "rb") as fh:
-        assert fh.read().hex() == "6c1b014b03ff00"
-
-
-def test_covariates_tsv(spark, scratch_dir):
-    cov = cj.cohort_covariates(spark, sf_dir("sf0.001"), as_of="2025-01-01")
-    path = os.path.join(scratch_dir, "covariates.tsv")
-    sinks.write_covariates(cov, path)
-    with open(path) as fh:
-        lines = fh.read().splitlines()
-    assert lines[0].split("\t") == cov.columns
-    ids = [int(x.split("\t")[1]) for x in lines[1:]]
-    assert ids == sorted(ids) and len(ids) == cov.count()
-    na = sum(1 for r in cov.collect() for v in r if v is None)
-    assert sum(x.split("\t").count("NA") for x in lines[1:]) == na
-
-
-def test_manifest_loads_every_shard(spark, src, scratch_dir):
-    v, s = _plat(src, "wgs")
-    lines = []
-    for c in ["chr1", "chr2", "chr3"]:
-        prefix = os.path.join(scratch_dir, c)
-        vc = v.filter(F.col("chrom") == c)
-        rows = src.genotype_row().join(vc.select("variant_idx"), "variant_idx", "left_semi")
-        sinks.write_pvar(vc, prefix + ".pvar")
-        sinks.write_psam(_samples(s).withColumnRenamed("sex", "SEX"), prefix + ".psam")
-        sinks.write_pgen(gt.packed_records(rows, s, "pgen"), prefix + ".pgen", vc.count(), s.count())
-        lines.append(f"{c[3:]},{prefix}.pgen,{prefix}.pvar,{prefix}.psam")
-    man = os.path.join(scratch_dir, "pgen_files.csv")
-    with open(man, "w") as fh:
-        fh.write("\n".join(lines) + "\n")
-    mv = manifest_variants(spark, man)
-    want = v.filter(F.col("chrom").isin("chr1", "chr2", "chr3")).count()
-    assert mv.count() == want and mv.select("variant_idx").distinct().count() == want
-    assert {r[0] for r in mv.select("chr").distinct().collect()} == {"1", "2", "3"}
-    calls = manifest_calls(spark, man)
-    assert calls.count() == want
-
-
-def test_covariates_by_superpopulation(spark, scratch_dir):
+    people = s.withColumns({"FID": F.col("fid"), "IID": F.col("iid")})
+    return v, s, sinks.write_fileset(v, gt.packed(rows, s, fmt, variants=v), people, folder, fmt, **layout)
+
+
+def _calls(variants, samples, rows):
+    """Calls by variant, as its place and alleles, and person."""
+    long = gt.long_calls(rows, samples, variants)
+    named = long.join(variants.select("variant_idx", "chrom", "pos", "ref", "alt"), "variant_idx").join(samples.select("sample_idx", "iid"), "sample_idx")
+    return sorted(map(tuple, named.select("chrom", "pos", "ref", "alt", "iid", F.coalesce("alt_count", F.lit(-1))).collect()))
+
+
+def test_array_files_round_trip(spark, src, scratch_dir):
+    v, s, index = _written(src, f"{scratch_dir}/a", "array", "bed")
+    path = index.first()["path"][5:]
+    os.link(f"{scratch_dir}/a/samples.fam", f"{path}.fam")
+    back = array_files(spark, path)
+    first = v.agg(F.min("variant_idx")).first()[0]
+    assert sorted(map(tuple, back.variant().withColumn("variant_idx", F.col("variant_idx") + first).select(VARIANT).collect())) == sorted(
+        map(tuple, v.select(VARIANT).collect()))
+    people = ["fid", "iid", "father", "mother", "sex"]
+    assert sorted(map(tuple, back.genotype_sample().select(people).collect())) == sorted(map(tuple, s.select(people).collect()))
+    assert _calls(back.variant(), back.genotype_sample(), back.genotype_row()) == _calls(v, s, src.genotype_row())
+    with pytest.raises(ValueError, match="exactly one .bed"):
+        array_files(spark, f"{scratch_dir}/nothing")
+
+
+def test_manifest_of_many_shards(spark, src, scratch_dir):
+    """Chromosomes have several shards; every call keeps its variant and person."""
+    v, s, _ = _written(src, f"{scratch_dir}/w", "wgs", "pgen", by_chromosome=True, variants_per_file=5)
+    manifest = f"{scratch_dir}/w/manifest"
+    want = _calls(v, s, src.genotype_row())
+    people = next(iter(manifest_sources(spark, manifest).values()))[0].genotype_sample()
+    assert _calls(manifest_variants(spark, manifest), people, manifest_calls(spark, manifest)) == want
+    labels = manifest_variants(spark, manifest).select("chr", F.regexp_replace("chrom", "^chr", "")).distinct().collect()
+    assert labels and all(a == b for a, b in labels)
+
+
+def test_shard_that_disagrees_with_its_variant_file(spark, src, scratch_dir):
+    _written(src, f"{scratch_dir}/w", "wgs", "pgen", by_chromosome=True)
+    with open(glob.glob(f"{scratch_dir}/w/*.pvar")[0], "a") as fh:
+        fh.write("chr1\t1\tx\tA\tC\n")  # one variant too many, made up for the test
+    with pytest.raises(ValueError, match="its text files say"):
+        manifest_calls(spark, f"{scratch_dir}/w/manifest")
+
+
+def test_golden_files(spark, scratch_dir):
+    variants = spark.createDataFrame([(1, "1", 10, "a", "A", "G"), (2, "1", 20, "b", "C", "T")],
+                                     "variant_idx long, chrom string, pos long, id string, ref string, alt string")
+    people = spark.createDataFrame([(0, i, f"p{i}", f"p{i}", "0", "0", 1) for i in range(5)],
+                                   "block_id long, slot int, FID string, IID string, father string, mother string, sex int")
+    records = spark.createDataFrame([(1, bytes.fromhex("4b03")), (2, bytes.fromhex("ff03"))], "variant_idx long, record binary")
+    index = sinks.write_fileset(variants, records, people, f"{scratch_dir}/g", "bed").orderBy("variant_idx").collect()
+    path = index[0]["path"][5:]
+    with open(f"{path}.bed", "rb") as bed, open(f"{path}.bim") as bim, open(f"{scratch_dir}/g/samples.fam") as fam:
+        assert bed.read().hex() == "6c1b014b03ff03"
+        assert bim.read() == "1\ta\t0\t10\tG\tA\n1\tb\t0\t20\tT\tC\n"
+        assert fam.readline() == "p0\tp0\t0\t0\t1\t-9\n"
+    assert [(r.n_missing, r.n_hom_ref, r.n_het, r.n_hom_alt) for r in index] == [(1, 2, 1, 1), (0, 5, 0, 0)]
+    with pytest.raises(RuntimeError, match="not every variant"):
+        sinks.write_fileset(variants, records.where("variant_idx = 1"), people, f"{scratch_dir}/h", "bed")
+
+
+def test_each_variant_file_has_its_own_header(spark, scratch_dir):
+    texts = ["##made up\n#CHROM\tPOS\tID\tREF\tALT\n1\t5\tx\tA\tC\n", "#CHROM\tID\tPOS\tREF\tALT\tQUAL\n2\ty\t6\tG\tT\t.\n"]
+    for i, text in enumerate(texts):
+        with open(f"{scratch_dir}/{i} +.pvar", "w") as fh:
+            fh.write(text)
+    got = read_pvar(spark, [f"{scratch_dir}/{i} +.pvar" for i in (1, 0)]).select(VARIANT).orderBy("variant_idx").collect()
+    assert list(map(tuple, got)) == [(0, "2", 6, "y", "G", "T"), (1, "1", 5, "x", "A", "C")]
+
+
+def test_unknown_storage_is_refused():
+    with pytest.raises(Exception, match="(?i)unrecognized|unsupported|scheme"):
+        opened("nowhere://bucket/file")
+
+
+def _texts(folder):
+    for name in sorted(glob.glob(f"{folder}/part-*")):
+        with open(name, newline="") as fh:
+            yield list(csv.reader(fh, delimiter="\t"))
+
+
+def test_covariate_text(spark, scratch_dir):
     cov = cj.cohort_covariates(spark, sf_dir("sf0.001"), as_of="2025-01-01")
-    files = sinks.write_covariates_by_group(cov, os.path.join(scratch_dir, "by"))
-    groups = {("NA" if r[0] is None else r[0]): r[1] for r in cov.groupBy("SUPERPOPULATION").count().collect()}
-    assert set(files) == set(groups)
-    for label, path in files.items():
-        with open(path) as fh:
-            lines = fh.read().splitlines()
-        assert lines[0].split("\t") == cov.columns and len(lines) - 1 == groups[label]
-        ids = [int(x.split("\t")[1]) for x in lines[1:]]
-        assert ids == sorted(ids)
+    sinks.write_covariates(cov, f"{scratch_dir}/all")
+    want = sorted(tuple("NA" if v is None else str(v) for v in r) for r in cov.collect())
+    rows = [r for header, *rows in _texts(f"{scratch_dir}/all") if header == cov.columns for r in rows]
+    assert sorted(map(tuple, rows)) == want
+    assert [int(r[1]) for r in rows] == sorted(int(r[1]) for r in rows)
+    sinks.write_covariates_by_group(cov, f"{scratch_dir}/by")
+    sizes = {f"group={'__HIVE_DEFAULT_PARTITION__' if r[0] is None else r[0]}": r[1] for r in cov.groupBy("SUPERPOPULATION").count().collect()}
+    assert sizes == {os.path.basename(g): sum(len(rows) for _, *rows in _texts(g)) for g in glob.glob(f"{scratch_dir}/by/group=*")}
+    assert qualified(spark, scratch_dir).startswith("file:/")
 
 
 def test_ordinals_across_many_splits(spark, scratch_dir):

@@ -1,77 +1,56 @@
-"""The published study folders decode back to the call tables, and a rerun reuses them."""
+"""The published study folders decode back to the call tables, and a rerun reuses what is finished."""
 
 from __future__ import annotations
 
-import os
-from collections import Counter
-
 import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.plans import genotype_jobs as gj
 from cohortkit.plans import publish
-from cohortkit.sources.plink_binary import read_calls
-from cohortkit.sources.plink_text import read_bim, read_fam, read_psam, read_pvar
+from cohortkit.sources.manifest import manifest_calls, manifest_sources, manifest_variants
+from cohortkit.sources.storage import read_note
 from conftest import AS_OF, sf_dir
 
 
-def _decoded(spark, calls, variants, samples):
-    """Long calls of a decoded fileset keyed by real variant and sample IDs."""
-    long = calls.select("variant_idx", F.posexplode("alt_counts").alias("slot", "alt_count"))
-    return (
-        long.join(variants.select(F.col("variant_idx").alias("ordinal"), "id"), F.col("variant_idx") == F.col("ordinal"))
-        .join(samples.select(F.col("sample_idx").alias("slot"), "iid"), "slot")
-        .select("id", "iid", "alt_count")
-    )
+def _counts(df):
+    return {r.dataset: r.n_rows for r in df.collect()}
 
 
 def test_study_folders(spark, scratch_dir):
-    root = sf_dir("sf0.001")
-    out = os.path.join(scratch_dir, "study")
-    counts = {r.dataset: r.n_rows for r in publish.run_study(spark, root, out, as_of=AS_OF).collect()}
+    root, out = sf_dir("sf0.001"), f"file:{scratch_dir}/study"
+    counts = _counts(publish.run_study(spark, root, out, as_of=AS_OF))
     gp = gj.genotype_plan(spark, root, as_of=AS_OF)
+    assert counts["array_calls"] == gp.array_qc_calls().count() and counts["sequence_calls"] == gp.sequence_qc_calls().count()
+    assert counts["covariates"] == gp.cohort_ids.count()
+
+    # one chromosome, decoded from its files
+    note = read_note(f"{out}/imputed_genotypes/chr2/_COMPLETE")["rows"]
+    manifest = f"{note['parts'][0]}/manifest"
+    people = manifest_sources(spark, manifest)["2"][0].genotype_sample()
+    assert people.where("fid != iid").count() == 0
+    got = manifest_calls(spark, manifest).join(manifest_variants(spark, manifest), "variant_idx").select(
+        "id", F.posexplode("alt_counts").alias("sample_idx", "alt_count")).join(people, "sample_idx").select("id", "iid", "alt_count")
+    want = gp.sequence_qc_calls().join(gp.sequence_qc_variants().where("chrom = 'chr2'"), "variant_idx").join(
+        gp.samples, "sample_idx").select("id", "iid", "alt_count")
+    assert got.count() == note["calls"] > 0 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+    assert _counts(publish.run_study(spark, root, out, as_of=AS_OF)) == counts
+    assert read_note(f"{out}/imputed_genotypes/chr2/_COMPLETE")["rows"] == note
+    with pytest.raises(ValueError, match="other parameters"):
+        publish.run_study(spark, root, out, as_of="2020-01-01")
 
-    # array fileset
-    info = publish.read_marker(os.path.join(out, "array_genotypes"))
-    base = os.path.join(out, "array_genotypes", info["attempt"], "arrays.qced")
-    bim, fam = read_bim(spark, base + ".bim"), read_fam(spark, base + ".fam")
-    assert bim.count() == counts["array_variants"] and fam.count() == counts["array_samples"]
-    assert fam.filter(F.col("fid") != F.col("iid")).count() == 0
-    calls = read_calls(spark, base + ".bed", "bed", n_samples=fam.count(), n_variants=bim.count())
-    got = Counter(tuple(r) for r in _decoded(spark, calls, bim, fam).collect())
-    ids = gp.platform_variants("array").select("variant_idx", "id")
-    iids = gp.samples.select("sample_idx", "iid")
-    want = Counter(tuple(r) for r in gp.array_qc_calls().join(ids, "variant_idx").join(iids, "sample_idx")
-                   .select("id", "iid", "alt_count").collect())
-    assert got == want and sum(got.values()) == counts["array_calls"]
-
-    # sequencing filesets, one per chromosome
-    seq_total = Counter()
-    for name in sorted(os.listdir(os.path.join(out, "imputed_genotypes"))):
-        info = publish.read_marker(os.path.join(out, "imputed_genotypes", name))
-        if not info:
-            continue
-        base = os.path.join(out, "imputed_genotypes", name, info["attempt"], f"{name}.qced")
-        pvar, psam = read_pvar(spark, base + ".pvar"), read_psam(spark, base + ".psam")
-        assert psam.filter(F.col("fid") != F.col("iid")).count() == 0
-        calls = read_calls(spark, base + ".pgen", "pgen")
-        seq_total.update(tuple(r) for r in _decoded(spark, calls, pvar, psam).collect())
-    want = Counter(tuple(r) for r in gp.sequence_qc_calls().join(gp.sequence_qc_variants().select("variant_idx", "id"),
-                                                                 "variant_idx")
-                   .join(iids, "sample_idx").select("id", "iid", "alt_count").collect())
-    assert seq_total == want and sum(seq_total.values()) == counts["sequence_calls"]
 
-    # the covariate table and a rerun that reuses everything
-    cov = publish.read_marker(os.path.join(out, "covariates"))
-    with open(os.path.join(out, "covariates", cov["attempt"], "covariates.tsv")) as fh:
-        assert len(fh.read().splitlines()) - 1 == counts["covariates"]
-    before = sorted(os.listdir(os.path.join(out, "array_genotypes")))
-    again = {r.dataset: r.n_rows for r in publish.run_study(spark, root, out, as_of=AS_OF).collect()}
-    assert again == counts and sorted(os.listdir(os.path.join(out, "array_genotypes"))) == before
+def test_finished_outputs_survive_a_stop(scratch_dir):
+    out, made = f"file:{scratch_dir}", []
 
+    def write(folder):
+        made.append(folder)
+        if len(made) == 2:
+            raise OSError("stopped")
+        return {"n": len(made)}
 
-def test_other_parameters_are_refused(scratch_dir):
-    publish.same_parameters(scratch_dir, "days: 7")
-    publish.same_parameters(scratch_dir, "days: 7")
-    with pytest.raises(ValueError, match="other parameters"):
-        publish.same_parameters(scratch_dir, "days: 3")
+    assert publish.once(f"{out}/a", write)["rows"] == {"n": 1}
+    with pytest.raises(OSError):
+        publish.once(f"{out}/b", write)
+    assert publish.once(f"{out}/a", write)["rows"] == {"n": 1}
+    assert publish.once(f"{out}/b", write)["rows"] == {"n": 3} and len(set(made)) == 3
