@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -142,11 +143,16 @@ def array_qc_from_files(spark: SparkSession, prefix: str, cohort_ids: DataFrame,
 def sequence_qc_from_manifest(spark: SparkSession, manifest: str, cohort_ids: DataFrame, out: str) -> DataFrame:
     """Sequencing QC of every shard in a manifest, written under ``out``; one row per chromosome of the manifest."""
     ids = materialise(cohort_ids)
-    plans = {chrom: [GenotypePlan(s, ids) for s in sources] for chrom, sources in manifest_sources(spark, manifest).items()}
+    sources = manifest_sources(spark, manifest)
+    plan_of = {s: GenotypePlan(s, ids) for held in sources.values() for s in held}
+    plans = {chrom: [plan_of[s] for s in held] for chrom, held in sources.items()}
     done = write_sequence_qc(plans, qualified(spark, out))
-    # a few dozen chromosomes
-    sizes = [(chrom, sum(gp.variants.count() for gp in plans[chrom]), note["rows"]["samples"]) for chrom, note in done.items()]
-    written = sequence_index(spark, done).groupBy(F.regexp_replace("chrom", "^chr", "").alias("chrom")).agg(
+    label = F.regexp_replace("chrom", "^chr", "").alias("chrom")
+    given = Counter()  # a few dozen chromosomes
+    for gp in plan_of.values():
+        given.update(dict(gp.variants.groupBy(label).count().collect()))
+    sizes = [(chrom, given[chrom], note["rows"]["samples"]) for chrom, note in done.items()]
+    written = sequence_index(spark, done).groupBy(label).agg(
         F.count(F.lit(1)).alias("n_variants"), *(F.sum(c).alias(c) for c in CALL_COUNTS))
     return spark.createDataFrame(sizes, "chrom string, n_variants_in bigint, n_samples bigint").join(written, "chrom", "left").na.fill(0).select(
         "chrom", "n_variants_in", "n_variants", "n_samples", *CALL_COUNTS)

@@ -82,13 +82,14 @@ def manifest_calls(spark: SparkSession, path: str) -> DataFrame:
 
 
 def manifest_sources(spark: SparkSession, path: str) -> dict[str, list[FileSource]]:
-    """The shards of each chromosome, one source per sample file, since each may order its samples in its own way."""
-    groups: dict[str, dict[str, list[Shard]]] = defaultdict(lambda: defaultdict(list))
+    """The sources that hold each chromosome: all shards with the same sample file are one source."""
+    groups: dict[str, list[Shard]] = defaultdict(list)
     for shard in read_manifest(spark, path):
-        groups[shard.chr][shard.psam].append(shard)
+        groups[shard.psam].append(shard)
     sources = defaultdict(list)
-    for chrom, by_samples in groups.items():
-        for psam, shards in by_samples.items():
-            samples, variants = read_psam(spark, psam), _variants(spark, shards)
-            sources[chrom].append(FileSource(variants.drop("file_idx", "chr"), samples, _calls(spark, shards, variants, samples.count()), "wgs"))
+    for psam, shards in groups.items():
+        samples, variants = read_psam(spark, psam), _variants(spark, shards)
+        source = FileSource(variants.drop("file_idx", "chr"), samples, _calls(spark, shards, variants, samples.count()), "wgs")
+        for chrom in dict.fromkeys(s.chr for s in shards):
+            sources[chrom].append(source)
     return dict(sources)
