@@ -29,7 +29,7 @@ from cohortkit import study as st
 from cohortkit.operators import genotypes as gt
 from cohortkit.plans.cohort import CohortPlan
 from cohortkit.plans.genotype_jobs import ARRAY, WGS, GenotypePlan, materialise
-from cohortkit.session import checkpoint_dir
+from cohortkit.session import checkpoint_dir, ship_package
 from cohortkit.sources import sinks
 from cohortkit.sources.manifest import array_files, manifest_sources
 from cohortkit.sources.storage import qualified, read_note, save
@@ -94,7 +94,8 @@ def write_sequence_qc(chromosomes: dict[str, list[GenotypePlan]], out: str) -> d
     Finished chromosomes are skipped; the others are noted as each one ends.
     """
     for gp in {id(gp): gp for plans in chromosomes.values() for gp in plans}.values():
-        gp.masks  # built once, before threads share it
+        ship_package(gp.spark)
+        gp.masks  # like the package, made ready once, before threads share it
 
     def write_chromosome(chrom: str) -> dict:
         def write(folder: str) -> dict:
