@@ -19,23 +19,17 @@ from cohortkit import study as st
 from cohortkit.functions.expressions import canonical_variant_id, is_biallelic, is_snp
 from cohortkit.operators import genotypes as gt
 from cohortkit.operators.cohort import ancestry_join
+from cohortkit.operators.components import principal_components
 from cohortkit.operators.genotype_reports import concordance, group_frequencies, sample_report
 from cohortkit.operators.sizing import broadcast_if_small
 from cohortkit.plans.cohort import CohortPlan
-from cohortkit.session import checkpoint_dir
+from cohortkit.session import materialise
 from cohortkit.sources.manifest import FileSource
 from cohortkit.sources.tables import TableSource
 
 ARRAY, WGS = "array", "wgs"
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Cuts lineage with a reliable checkpoint when the session names a folder."""
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 class GenotypePlan:
     def __init__(self, src: TableSource | FileSource, cohort_ids: DataFrame | None = None,
                  limits: st.QCThresholds | None = None, study: st.Study = st.DEFAULT_STUDY, as_of=None):
@@ -222,6 +216,15 @@ def array_sample_report(spark: SparkSession, root: str) -> DataFrame:
     return sample_report(p.rows, p.kept_of(ARRAY), p.array_counts.join(passing, "variant_idx", "left_semi"), on_x, p.masks)
 
 
+def genotype_pca(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Principal components of the cohort's array samples over the autosomal variants that pass QC."""
+    p = genotype_plan(spark, root)
+    passing = p.qc_report().where("pass_all").select("variant_idx")
+    ref, alt = gt.founder_allele_counts()
+    frequencies = p.array_counts.join(passing, "variant_idx", "left_semi").select("variant_idx", F.try_divide(alt, ref + alt).alias("p"))
+    return principal_components(p.rows, frequencies.where("p > 0 and p < 1"), gt.Masks(p.kept_of(ARRAY)), k)
+
+
 def gwas_variants_by_ancestry(spark: SparkSession, root: str, min_maf: float = 0.005) -> DataFrame:
     """Allele frequency of each sequencing variant within each superpopulation of the cohort."""
     src = TableSource(spark, root)

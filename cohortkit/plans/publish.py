@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 from cohortkit import study as st
 from cohortkit.operators import genotypes as gt
 from cohortkit.plans.cohort import CohortPlan
-from cohortkit.plans.genotype_jobs import ARRAY, WGS, GenotypePlan, materialise
-from cohortkit.session import checkpoint_dir, ship_package
+from cohortkit.plans.genotype_jobs import ARRAY, WGS, GenotypePlan
+from cohortkit.session import checkpoint_dir, materialise, ship_package
 from cohortkit.sources import sinks
+from cohortkit.sources.ancestry import read_ancestry_tsv
 from cohortkit.sources.manifest import array_files, manifest_sources
 from cohortkit.sources.storage import qualified, read_note, save
 from cohortkit.sources.tables import TableSource
@@ -73,13 +74,13 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- genotypes
 def _samples(gp: GenotypePlan, platform: str) -> DataFrame:
     """Kept samples as the written sample files have them: the family ID is the individual's."""
-    return gp.kept_of(platform, require=True).withColumns({"FID": F.col("iid"), "IID": F.col("iid")})
+    return materialise(gp.kept_of(platform, require=True).withColumns({"FID": F.col("iid"), "IID": F.col("iid")}))
 
 
-def _write_genotypes(gp: GenotypePlan, platform: str, variants: DataFrame, folder: str, fmt: str) -> DataFrame:
-    samples, variants = _samples(gp, platform), materialise(variants)
-    low, high = variants.agg(F.min("variant_idx"), F.max("variant_idx")).first()
-    rows = gp.rows.where(F.col("variant_idx").between(low, high)).join(variants.select("variant_idx"), "variant_idx", "left_semi")
+def _write_genotypes(gp: GenotypePlan, samples: DataFrame, variants: DataFrame, folder: str, fmt: str) -> DataFrame:
+    variants = materialise(variants)
+    low, high = variants.agg(F.coalesce(F.min("variant_idx"), F.lit(0)), F.coalesce(F.max("variant_idx"), F.lit(-1))).first()
+    rows = gp.src.genotype_row(low, high).join(variants.select("variant_idx"), "variant_idx", "left_semi")
     return sinks.write_fileset(variants, gt.packed(rows, samples, fmt, gp.masks, variants), samples, folder, fmt, by_chromosome=fmt == "pgen")
 
 
@@ -93,8 +94,10 @@ def write_sequence_qc(chromosomes: dict[str, list[GenotypePlan]], out: str) -> d
 
     Finished chromosomes are skipped; the others are noted as each one ends.
     """
-    for gp in {id(gp): gp for plans in chromosomes.values() for gp in plans}.values():
+    samples = {}
+    for gp in {gp for plans in chromosomes.values() for gp in plans}:
         ship_package(gp.spark)
+        samples[gp] = _samples(gp, WGS)
         gp.masks  # like the package, made ready once, before threads share it
 
     def write_chromosome(chrom: str) -> dict:
@@ -102,9 +105,9 @@ def write_sequence_qc(chromosomes: dict[str, list[GenotypePlan]], out: str) -> d
             parts, n_variants = [], 0
             for i, gp in enumerate(chromosomes[chrom]):
                 variants = gp.sequence_qc_variants().where(F.regexp_replace("chrom", "^chr", "") == chrom)
-                n_variants += _write_genotypes(gp, WGS, variants, f"{folder}/{i}", "pgen").count()
+                n_variants += _write_genotypes(gp, samples[gp], variants, f"{folder}/{i}", "pgen").count()
                 parts.append(f"{folder}/{i}")
-            n_samples = chromosomes[chrom][0].kept_of(WGS).count()
+            n_samples = samples[chromosomes[chrom][0]].count()
             return {"variants": n_variants, "samples": n_samples, "calls": n_variants * n_samples, "parts": parts}
 
         return once(f"{out}/imputed_genotypes/chr{chrom}", write)
@@ -122,8 +125,8 @@ def sequence_index(spark: SparkSession, done: dict[str, dict]) -> DataFrame:
 def write_array_qc(gp: GenotypePlan, out: str) -> dict:
     def write(folder: str) -> dict:
         passing = gp.platform_variants(ARRAY).join(gp.array_passing, "variant_idx", "left_semi")
-        n_variants = _write_genotypes(gp, ARRAY, passing, folder, "bed").count()
-        n_samples = gp.kept_of(ARRAY).count()
+        samples = _samples(gp, ARRAY)
+        n_variants, n_samples = _write_genotypes(gp, samples, passing, folder, "bed").count(), samples.count()
         return {"variants": n_variants, "samples": n_samples, "calls": n_variants * n_samples, "folder": folder}
 
     return once(f"{out}/array_genotypes", write)
@@ -137,20 +140,24 @@ def array_qc_from_files(spark: SparkSession, prefix: str, cohort_ids: DataFrame,
     """Array QC of the fileset that ``prefix`` names, written under the new folder ``out``; one row per variant written."""
     gp = GenotypePlan(array_files(spark, prefix), cohort_ids, limits)
     passing = gp.platform_variants(ARRAY).join(gp.array_passing, "variant_idx", "left_semi")
-    index = _write_genotypes(gp, ARRAY, passing, f"{qualified(spark, out)}/array_genotypes", "bed")
+    index = _write_genotypes(gp, _samples(gp, ARRAY), passing, f"{qualified(spark, out)}/array_genotypes", "bed")
     return index.select(F.col("variant_idx").alias("bim_line"), "chrom", "pos", "id", "ref", "alt", "n_samples", *CALL_COUNTS)
 
 
+def manifest_chromosomes(spark: SparkSession, manifest: str, cohort_ids: DataFrame) -> dict[str, list[GenotypePlan]]:
+    """Chromosomes that a manifest lists, each with the plans over its shards."""
+    sources = manifest_sources(spark, manifest)
+    plan_of = {s: GenotypePlan(s, cohort_ids) for held in sources.values() for s in held}
+    return {chrom_label(chrom): [plan_of[s] for s in held] for chrom, held in sources.items()}
+
+
 def sequence_qc_from_manifest(spark: SparkSession, manifest: str, cohort_ids: DataFrame, out: str) -> DataFrame:
     """Sequencing QC of every shard in a manifest, written under ``out``; one row per chromosome of the manifest."""
-    ids = materialise(cohort_ids)
-    sources = manifest_sources(spark, manifest)
-    plan_of = {s: GenotypePlan(s, ids) for held in sources.values() for s in held}
-    plans = {chrom: [plan_of[s] for s in held] for chrom, held in sources.items()}
+    plans = manifest_chromosomes(spark, manifest, materialise(cohort_ids))
     done = write_sequence_qc(plans, qualified(spark, out))
     label = F.regexp_replace("chrom", "^chr", "").alias("chrom")
     given = Counter()  # a few dozen chromosomes
-    for gp in plan_of.values():
+    for gp in {gp for held in plans.values() for gp in held}:
         given.update(dict(gp.variants.groupBy(label).count().collect()))
     sizes = [(chrom, given[chrom], note["rows"]["samples"]) for chrom, note in done.items()]
     written = sequence_index(spark, done).groupBy(label).agg(
@@ -197,6 +204,40 @@ def run_study(spark: SparkSession, root: str, out: str, study: st.Study = st.DEF
     return spark.createDataFrame(counts, "dataset string, n_rows bigint")
 
 
+def run_study_from_sources(spark: SparkSession, database: str, ancestry_file: str, manifest: str, arrays: str, out: str,
+                           study: st.Study = st.DEFAULT_STUDY, as_of=None) -> DataFrame:
+    """The study over a clinical database, an ancestry text file, a manifest of sequencing shards and an array path prefix.
+
+    ``study`` holds the day window and the QC limits. Returns one row per
+    written dataset: ``folder``, ``chrom`` (``all`` where it spans them) and the
+    numbers of variants, sample rows and, among these, cases of any phenotype.
+    """
+    out = qualified(spark, out)
+    same_parameters(out, {"database": database, "ancestry": ancestry_file, "manifest": manifest, "arrays": arrays,
+                          "as of": str(as_of), "study": str(study)})
+    src = TableSource(spark, database, catalog=True)
+    cohort = write_cohort(CohortPlan(src, study, as_of, ancestry=read_ancestry_tsv(spark, ancestry_file)), out)
+    ids = read_ids(spark, cohort["rows"]["ids"])
+    chromosomes = manifest_chromosomes(spark, manifest, ids)
+    sequences = write_sequence_qc(chromosomes, out)
+    gp = GenotypePlan(array_files(spark, arrays), ids, study.qc)
+    array = write_array_qc(gp, out)["rows"]
+
+    written = spark.read.csv(f"{out}/covariates/{cohort['attempt']}/covariates", sep="\t", header=True, nullValue="NA")
+    is_case = F.greatest(*(F.col(c) == "1" for c in study.phenotype_labels if c in written.columns), F.lit(False), F.lit(False))
+    cases = materialise(written.where(is_case).select("IID"))
+
+    def n_cases(people: DataFrame) -> int:
+        return people.join(cases.select(F.col("IID").alias("iid")), "iid", "left_semi").count()
+
+    sequenced = {gp: n_cases(gp.kept_of(WGS)) for gp in {held[0] for held in chromosomes.values()}}
+    counts = [("covariates", "all", None, cohort["rows"]["covariates"], cases.count()),
+              *(("imputed_genotypes", chrom, note["rows"]["variants"], note["rows"]["samples"], sequenced[chromosomes[chrom][0]])
+                for chrom, note in sequences.items()),
+              ("array_genotypes", "all", array["variants"], array["samples"], n_cases(gp.kept_of(ARRAY)))]
+    return spark.createDataFrame(counts, "folder string, chrom string, n_variants bigint, n_samples bigint, n_cases bigint")
+
+
 def study_dataset(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The study run with default parameters, writing under ``out`` or under
     a fresh folder in the session's checkpoint folder."""

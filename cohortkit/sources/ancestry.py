@@ -22,8 +22,8 @@ def ancestry_pairs(predictions: DataFrame) -> DataFrame:
 
 
 def read_ancestry_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Reads the published TSV; only the two used columns are typed and kept."""
-    raw = spark.read.options(sep="\t", header=True, inferSchema=False).csv(path)
+    """Reads the published TSV, where ``NA`` is null; only the two used columns are typed and kept."""
+    raw = spark.read.options(sep="\t", header=True, inferSchema=False, nullValue="NA").csv(path)
     return raw.select(
         F.col("research_id").cast(T.LongType()).alias("research_id"),
         F.col("ancestry_pred").cast(T.StringType()).alias("ancestry_pred"),

@@ -12,7 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.sources.plink_binary import read_calls
+from cohortkit.session import materialise
+from cohortkit.sources.plink_binary import CallFiles, call_files
 from cohortkit.sources.plink_text import in_batches, read_bim, read_fam, read_psam, read_pvar
 from cohortkit.sources.storage import named_like, qualified
 
@@ -20,8 +21,8 @@ from cohortkit.sources.storage import named_like, qualified
 class FileSource:
     """Variants, samples and calls of genotype files, laid out like the genotype tables."""
 
-    def __init__(self, variants: DataFrame, samples: DataFrame, calls: DataFrame, platform: str):
-        self.spark, self._calls = calls.sparkSession, calls
+    def __init__(self, variants: DataFrame, samples: DataFrame, calls: CallFiles, platform: str):
+        self.spark, self._calls = variants.sparkSession, calls
         self._variants, self._samples = (df.withColumn("platform", F.lit(platform)) for df in (variants, in_batches(samples)))
 
     def variant(self) -> DataFrame:
@@ -30,8 +31,9 @@ class FileSource:
     def genotype_sample(self) -> DataFrame:
         return self._samples
 
-    def genotype_row(self) -> DataFrame:
-        return self._calls
+    def genotype_row(self, first: int | None = None, last: int | None = None) -> DataFrame:
+        """Calls, or only those of a range of variant numbers."""
+        return self._calls.read(self.spark, first, last)
 
 
 def array_files(spark: SparkSession, prefix: str) -> FileSource:
@@ -43,8 +45,8 @@ def array_files(spark: SparkSession, prefix: str) -> FileSource:
         if len(matches) != 1:
             raise ValueError(f"{prefix} must name exactly one .{end} file, not {len(matches)}")
         paths[end] = matches[0]
-    variants, samples = read_bim(spark, paths["bim"]).drop("file_idx"), read_fam(spark, paths["fam"])
-    return FileSource(variants, samples, read_calls(spark, paths["bed"], "bed", samples.count(), variants.count()), "array")
+    variants, samples = materialise(read_bim(spark, paths["bim"]).drop("file_idx")), materialise(read_fam(spark, paths["fam"]))
+    return FileSource(variants, samples, call_files(spark, paths["bed"], "bed", samples.count(), variants.count()), "array")
 
 
 class Shard(NamedTuple):
@@ -64,9 +66,9 @@ def _variants(spark: SparkSession, shards: list[Shard]) -> DataFrame:
     return read_pvar(spark, [s.pvar for s in shards]).join(F.broadcast(labels), "file_idx")
 
 
-def _calls(spark: SparkSession, shards: list[Shard], variants: DataFrame, n_samples: int | None = None) -> DataFrame:
+def _calls(spark: SparkSession, shards: list[Shard], variants: DataFrame, n_samples: int | None = None) -> CallFiles:
     sizes = dict(variants.groupBy("file_idx").count().collect())  # one row per shard
-    return read_calls(spark, [s.pgen for s in shards], "pgen", n_samples, [sizes.get(i, 0) for i in range(len(shards))])
+    return call_files(spark, [s.pgen for s in shards], "pgen", n_samples, [sizes.get(i, 0) for i in range(len(shards))])
 
 
 def manifest_variants(spark: SparkSession, path: str) -> DataFrame:
@@ -78,17 +80,20 @@ def manifest_variants(spark: SparkSession, path: str) -> DataFrame:
 def manifest_calls(spark: SparkSession, path: str) -> DataFrame:
     """Hard calls of every shard, numbered like :func:`manifest_variants`; all shards have the same samples in the same order."""
     shards = read_manifest(spark, path)
-    return _calls(spark, shards, _variants(spark, shards))
+    return _calls(spark, shards, _variants(spark, shards)).read(spark)
 
 
 def manifest_sources(spark: SparkSession, path: str) -> dict[str, list[FileSource]]:
-    """The sources that hold each chromosome: all shards with the same sample file are one source."""
+    """The sources that hold each chromosome: all shards with the same sample file are one source.
+
+    Shards are ordered by chromosome, so that the variants of one lie in a narrow range of numbers.
+    """
     groups: dict[str, list[Shard]] = defaultdict(list)
-    for shard in read_manifest(spark, path):
+    for shard in sorted(read_manifest(spark, path)):
         groups[shard.psam].append(shard)
     sources = defaultdict(list)
     for psam, shards in groups.items():
-        samples, variants = read_psam(spark, psam), _variants(spark, shards)
+        samples, variants = materialise(read_psam(spark, psam)), materialise(_variants(spark, shards))
         source = FileSource(variants.drop("file_idx", "chr"), samples, _calls(spark, shards, variants, samples.count()), "wgs")
         for chrom in dict.fromkeys(s.chr for s in shards):
             sources[chrom].append(source)

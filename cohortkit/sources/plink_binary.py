@@ -21,10 +21,12 @@ from __future__ import annotations
 import json
 import struct
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from cohortkit.session import ship_package
 from cohortkit.sources.storage import load, opened, qualified
 
 BED_MAGIC = bytes([0x6C, 0x1B, 0x01])
@@ -55,8 +57,8 @@ class _Reader(DataSourceReader):
         self.per_part = max(1, int(options.get("variants_per_partition", 4096)))
 
     def partitions(self):
-        return [_Range(path, start, min(start + self.per_part, n), first_idx)
-                for path, n, first_idx in self.files for start in range(0, n, self.per_part)]
+        return [_Range(path, s, min(s + self.per_part, stop), first_idx)
+                for path, start, stop, first_idx in self.files for s in range(start, stop, self.per_part)]
 
     def read(self, partition: _Range):
         import numpy as np
@@ -86,7 +88,7 @@ class _Reader(DataSourceReader):
 
 class PlinkCallsDataSource(DataSource):
     """``spark.read.format("plink_calls")`` with options ``files`` (a JSON list of
-    path, variants and first variant number), ``format`` (bed or pgen),
+    path, first and end record and number of record 0), ``format`` (bed or pgen),
     ``samples`` and optionally ``variants_per_partition``."""
 
     @classmethod
@@ -113,9 +115,32 @@ def check_magic(path: str, fmt: str) -> tuple[int, int] | None:
     return nv, ns
 
 
-def read_calls(spark: SparkSession, paths: str | Sequence[str], fmt: str, n_samples: int | None = None,
-               n_variants: int | Sequence[int] | None = None, first_idx: int = 0, variants_per_partition: int = 4096) -> DataFrame:
-    """Hard calls of one or more binary files with the same samples; variants are numbered on from file to file.
+class CallFiles(NamedTuple):
+    """Binary files with the same samples; their variants are numbered on from file to file."""
+
+    files: list[tuple[str, int, int]]  # path, variants, number of the first variant
+    fmt: str
+    n_samples: int
+
+    def read(self, spark: SparkSession, first: int | None = None, last: int | None = None, variants_per_partition: int = 4096) -> DataFrame:
+        """Hard calls, or only those of the variants numbered ``first`` to ``last``; nothing else is read then."""
+        wanted = []
+        for path, n, first_idx in self.files:
+            start = 0 if first is None else max(0, first - first_idx)
+            stop = n if last is None else min(n, last - first_idx + 1)
+            if start < stop:
+                wanted.append((path, start, stop, first_idx))
+        if not wanted:  # Spark asks a source without parts to read all of it
+            return spark.createDataFrame([], SCHEMA)
+        ship_package(spark)
+        spark.dataSource.register(PlinkCallsDataSource)
+        options = {"files": json.dumps(wanted), "format": self.fmt, "samples": str(self.n_samples), "variants_per_partition": str(variants_per_partition)}
+        return spark.read.format("plink_calls").options(**options).load()
+
+
+def call_files(spark: SparkSession, paths: str | Sequence[str], fmt: str, n_samples: int | None = None,
+               n_variants: int | Sequence[int] | None = None, first_idx: int = 0) -> CallFiles:
+    """Checks the headers of binary files.
 
     ``n_variants`` and ``n_samples`` come from the matching text files. A .pgen
     header carries them too, and a header that disagrees is an error.
@@ -132,9 +157,10 @@ def read_calls(spark: SparkSession, paths: str | Sequence[str], fmt: str, n_samp
         n_samples = counts[1]
         files.append((path, counts[0], first_idx))
         first_idx += counts[0]
-    from cohortkit.session import ship_package
+    return CallFiles(files, fmt, n_samples)
+
 
-    ship_package(spark)
-    spark.dataSource.register(PlinkCallsDataSource)
-    options = {"files": json.dumps(files), "format": fmt, "samples": str(n_samples), "variants_per_partition": str(variants_per_partition)}
-    return spark.read.format("plink_calls").options(**options).load()
+def read_calls(spark: SparkSession, paths: str | Sequence[str], fmt: str, n_samples: int | None = None,
+               n_variants: int | Sequence[int] | None = None, first_idx: int = 0, variants_per_partition: int = 4096) -> DataFrame:
+    """Hard calls of one or more binary files, see :func:`call_files`."""
+    return call_files(spark, paths, fmt, n_samples, n_variants, first_idx).read(spark, variants_per_partition=variants_per_partition)

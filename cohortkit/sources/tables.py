@@ -56,8 +56,10 @@ class TableSource:
     def genotype_sample(self) -> DataFrame:
         return self.read("genotype_sample")
 
-    def genotype_row(self) -> DataFrame:
-        return self.read("genotype_row")
+    def genotype_row(self, first: int | None = None, last: int | None = None) -> DataFrame:
+        """Calls, or only those of a range of variant numbers."""
+        rows = self.read("genotype_row")
+        return rows if first is None or last is None else rows.where(F.col("variant_idx").between(first, last))
 
 
 def source(spark: SparkSession, location: str, catalog: bool = False) -> TableSource:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators import genotypes as gt
 from cohortkit.plans import cohort_jobs as cj
+from cohortkit.plans import publish
 from cohortkit.sources import sinks
 from cohortkit.sources.manifest import array_files, manifest_calls, manifest_sources, manifest_variants
 from cohortkit.sources.plink_text import read_pvar
@@ -66,6 +67,19 @@ def test_manifest_of_many_shards(spark, src, scratch_dir):
     assert labels and all(a == b for a, b in labels)
 
 
+def test_chromosome_without_a_kept_variant(spark, scratch_dir):
+    variants = spark.createDataFrame([(0, "chr1", 10, "a", "A", "G"), (1, "chr1", 20, "b", "C", "T"), (2, "chr2", 5, "c", "AT", "G")],
+                                     "variant_idx long, chrom string, pos long, id string, ref string, alt string")
+    people = spark.createDataFrame([(0, i, f"{i}", f"{i}", "0", "0", 1) for i in range(3)],
+                                   "block_id long, slot int, FID string, IID string, father string, mother string, sex int")
+    # calls of persons 0, 1 and 2: two bits each, low bits first
+    records = spark.createDataFrame([(0, b"\x24"), (1, b"\x30"), (2, b"\x00")], "variant_idx long, record binary")
+    sinks.write_fileset(variants, records, people, f"{scratch_dir}/w", "pgen", by_chromosome=True, variants_per_file=1)
+    ids = spark.createDataFrame([(1,), (2,), (7,)], "IID long")
+    got = publish.sequence_qc_from_manifest(spark, f"{scratch_dir}/w/manifest", ids, f"{scratch_dir}/out")
+    assert sorted(map(tuple, got.collect())) == [("1", 2, 2, 2, 1, 1, 1, 1), ("2", 1, 0, 2, 0, 0, 0, 0)]
+
+
 def test_shard_that_disagrees_with_its_variant_file(spark, src, scratch_dir):
     _written(src, f"{scratch_dir}/w", "wgs", "pgen", by_chromosome=True)
     with open(glob.glob(f"{scratch_dir}/w/*.pvar")[0], "a") as fh:
