@@ -4,7 +4,7 @@ Commands:
 
 * ``study TABLES OUT``: the end-to-end run (covariates, sequencing QC per
   chromosome, array QC), resumable: rerunning with the same ``OUT`` reuses
-  finished outputs.
+  finished outputs. With ``--manifest`` and ``--arrays``, genotypes come from files.
 * ``covariates TABLES OUT``: only the covariate table and its ID list.
 * ``query NAME TABLES OUT``: any table-based job, written as Parquet.
 """
@@ -44,6 +44,8 @@ def main(argv=None) -> None:
     s = sub.add_parser("study")
     s.add_argument("tables")
     s.add_argument("out")
+    s.add_argument("--manifest", help="sequencing shards: chromosome, .pgen, .pvar and .psam, without a header")
+    s.add_argument("--arrays", help="what the paths of the .bed, .bim and .fam start with")
     c = sub.add_parser("covariates")
     c.add_argument("tables")
     c.add_argument("out")
@@ -53,6 +55,9 @@ def main(argv=None) -> None:
     q.add_argument("out")
     args = ap.parse_args(argv)
     options = {}
+    from_files = args.command == "study" and (args.manifest or args.arrays)
+    if from_files and not (args.manifest and args.arrays and args.catalog and args.ancestry_tsv):
+        ap.error("a study over genotype files needs --catalog, --ancestry-tsv, --manifest and --arrays")
     if args.command == "query":
         fn = getattr(cohort_jobs, args.name, None) or getattr(genotype_jobs, args.name)
         accepted = inspect.signature(fn).parameters
@@ -65,7 +70,10 @@ def main(argv=None) -> None:
     spark = build_session(master=args.master)
     study = _study(args)
     ancestry = read_ancestry_tsv(spark, args.ancestry_tsv) if args.ancestry_tsv else None
-    if args.command == "study":
+    if from_files:
+        publish.run_study_from_sources(spark, args.tables, args.ancestry_tsv, args.manifest, args.arrays, args.out, study,
+                                       args.as_of).show(truncate=False)
+    elif args.command == "study":
         publish.run_study(spark, args.tables, args.out, study=study, as_of=args.as_of, catalog=args.catalog,
                           ancestry=ancestry).show(truncate=False)
     elif args.command == "covariates":

@@ -78,15 +78,21 @@ def concept_events(src: TableSource, expansion: DataFrame, small: bool | None =
     return cond.unionByName(proc).distinct()
 
 
-def labelled_conditions(src: TableSource, expansion: DataFrame, small: bool | None = None) -> DataFrame:
+def study_conditions(src: TableSource, expansion: DataFrame, small: bool | None = None) -> DataFrame:
+    """Condition events in a phenotype set or the severe set, with ``role`` and ``label``; an event can have several."""
+    concepts = role_concepts(expansion, (st.PHENOTYPE, st.SEVERE_CONDITION)).select("concept_id", "role", "label").distinct()
+    return match_events(domain_events(src, "condition"), concepts, small).select(
+        "role", "label", "person_id", "concept_id", "event_ts", "age_at_event")
+
+
+def labelled_conditions(src: TableSource, expansion: DataFrame, small: bool | None = None, conditions: DataFrame | None = None) -> DataFrame:
     """Condition events of each phenotype with its label; one row per distinct
-    ``(person_id, condition, concept_id, event_ts, age_at_event)``."""
-    labels = role_concepts(expansion, (st.PHENOTYPE,)).select("concept_id", F.col("label").alias("condition"))
-    return (
-        match_events(domain_events(src, "condition"), labels, small)
-        .select("person_id", "condition", "concept_id", "event_ts", "age_at_event")
-        .distinct()
-    )
+    ``(person_id, condition, concept_id, event_ts, age_at_event)``.
+
+    ``conditions`` takes what :func:`study_conditions` found before."""
+    found = conditions if conditions is not None else study_conditions(src, expansion, small)
+    return found.where(F.col("role") == st.PHENOTYPE).select(
+        "person_id", F.col("label").alias("condition"), "concept_id", "event_ts", "age_at_event").distinct()
 
 
 def severe_source(src: TableSource, expansion: DataFrame, source: str, small: bool | None = None) -> DataFrame:
@@ -116,12 +122,16 @@ def severe_exact(src: TableSource, source: str, ids: tuple[int, ...]) -> DataFra
 
 
 def severe_events(src: TableSource, expansion: DataFrame, study: st.Study = st.DEFAULT_STUDY,
-                  small: bool | None = None) -> DataFrame:
+                  small: bool | None = None, conditions: DataFrame | None = None) -> DataFrame:
     """Union of the four severe sources tagged with ``source``; one row per
-    distinct ``(source, person_id, severe_ts)``."""
+    distinct ``(source, person_id, severe_ts)``.
+
+    ``conditions`` takes what :func:`study_conditions` found before."""
     frames = []
     for source, cs in zip(st.SEVERE_SOURCES, study.concept_sets[1:]):
-        if cs.include_descendants:
+        if source == "condition" and conditions is not None:
+            df = conditions.where(F.col("role") == st.SEVERE_CONDITION).select("person_id", F.col("event_ts").alias("severe_ts")).distinct()
+        elif cs.include_descendants:
             df = severe_source(src, expansion, source, small)
         else:
             df = severe_exact(src, source, cs.ids)

@@ -64,9 +64,15 @@ class CohortPlan:
         return exp
 
     @cached_property
-    def labelled(self) -> DataFrame:
+    def conditions(self) -> DataFrame:
+        """Condition events of any phenotype or severe set, kept once: the
+        largest event table is scanned once for both."""
         exp = self.expansion
-        return cc.labelled_conditions(self.src, exp, self.concepts_small)
+        return cc.study_conditions(self.src, exp, self.concepts_small).persist(StorageLevel.MEMORY_AND_DISK)
+
+    @cached_property
+    def labelled(self) -> DataFrame:
+        return cc.labelled_conditions(self.src, self.expansion, conditions=self.conditions)
 
     @cached_property
     def severe_events(self) -> DataFrame:
@@ -74,7 +80,7 @@ class CohortPlan:
         severe-person set and the reports all read them, and they are a small
         share of all events, so the event tables are scanned for them once."""
         exp = self.expansion
-        return cc.severe_events(self.src, exp, self.study, self.concepts_small).persist(
+        return cc.severe_events(self.src, exp, self.study, self.concepts_small, self.conditions).persist(
             StorageLevel.MEMORY_AND_DISK)
 
     @cached_property

@@ -13,6 +13,7 @@ from cohortkit import study as st
 from cohortkit.operators import cohort as co
 from cohortkit.operators import reports as rp
 from cohortkit.operators import temporal as tm
+from cohortkit.operators.ancestry_model import labelled_people, predict_held_out
 from cohortkit.operators.concepts import concept_events as _concept_events
 from cohortkit.plans.cohort import CohortPlan, cohort_plan
 from cohortkit.sources.ancestry import ancestry_pairs
@@ -126,6 +127,12 @@ def cohort_covariates_all_phenotypes(spark: SparkSession, root: str, as_of=None,
     return cohort_plan(spark, root, as_of=as_of, days=days).covariates(drop_empty=False)
 
 
+def ancestry_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted superpopulation of every fifth labelled person, learnt from the others."""
+    people = labelled_people(TableSource(spark, root).ancestry_prediction())
+    return predict_held_out(people, F.col("research_id") % 5 == 0)
+
+
 def cohort_sample_ids(spark: SparkSession, root: str) -> DataFrame:
     return cohort_plan(spark, root).sample_ids()
 

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from cohortkit import schemas
 from cohortkit.functions.hwe import hwe_p, x_hwe_log_p
 from cohortkit.operators import genotypes as gt
+from cohortkit.operators.ancestry_model import labelled_people
 from cohortkit.plans import cohort_jobs as cj
 from cohortkit.plans import genotype_jobs as gj
+from cohortkit.plans.cohort import CohortPlan
+from cohortkit.sources.tables import TableSource
 from cohortkit.study import QCThresholds
 from conftest import sf_dir
 
@@ -121,6 +124,27 @@ def test_cohort_plan_has_no_cartesian_or_python(spark):
         assert bad not in plan
 
 
+def test_cohort_reads_each_event_table_once(spark):
+    read = []
+
+    class Noting(TableSource):
+        def read(self, name):
+            read.append(name)
+            return super().read(name)
+
+    CohortPlan(Noting(spark, sf_dir("sf0.001")), as_of="2025-01-01").covariates()
+    assert sorted(n for n in read if n.endswith("_occurrence")) == [
+        "condition_occurrence", "observation_occurrence", "procedure_occurrence", "visit_occurrence"]
+
+
+def test_ancestry_of_held_out_people(spark):
+    root = sf_dir("sf0.01")
+    people = labelled_people(TableSource(spark, root).ancestry_prediction()).where("research_id % 5 = 0")
+    both = people.join(cj.ancestry_classifier(spark, root), "research_id", "full").select("label", "predicted").collect()
+    assert len(both) == people.count() > 50
+    assert sum(r.label == r.predicted for r in both) >= 0.95 * len(both)
+
+
 def test_array_counting_reads_array_rows_once(spark):
     """Rows are narrowed to array variants before any call is read, and calls never cross the shuffle."""
     counts = gj.genotype_plan(spark, sf_dir("sf0.001")).array_counts
