@@ -1,14 +1,14 @@
 """Approximate nearest neighbours by cosine, with a forest of random-projection trees.
 
 Each tree halves the space by planes between two random vectors until few are left.
-A query walks all trees at once: one priority queue holds the branches not yet
-taken, nearest plane first, and gives the leaves to look into until they hold
-enough candidates. Queries and vectors meet by leaf and are compared exactly.
+A query looks into the leaves of all trees, nearest across the planes first, until they
+hold enough candidates. How many are enough is measured in every run: some queries are
+compared with all vectors, which shows how far the others must look. Queries and
+vectors meet by leaf and are compared exactly.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -73,25 +73,22 @@ class Forest:
             out[:, k] = self.first_leaf[k] - 1 - node
         return out
 
-    def nearby_leaves(self, vector: np.ndarray, candidates: float) -> list[int]:
-        """Leaves by their squared distances from ``vector`` across planes, until they hold ``candidates`` sampled vectors."""
-        margins = [t.planes @ vector - t.offsets for t in self.trees]
-        queue = [(0.0, k, 0 if len(t.planes) else -1) for k, t in enumerate(self.trees)]
-        found, held = [], 0
-        while queue and held < candidates:
-            gap, k, node = heapq.heappop(queue)
-            tree = self.trees[k]
-            while node >= 0:
-                margin = float(margins[k][node])
-                heapq.heappush(queue, (gap + margin * margin, k, int(tree.below[node, int(margin <= 0)])))
-                node = int(tree.below[node, int(margin > 0)])
-            found.append(int(self.first_leaf[k]) - 1 - node)
-            held += tree.sizes[-1 - node]
-        return found
+    def by_distance(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each vector, all leaves by their squared distances across planes, and how many sampled vectors they hold up to each."""
+        gaps = np.zeros((self.first_leaf[-1], len(vectors)), np.float32)
+        for first, tree in zip(self.first_leaf, self.trees):
+            margins = tree.planes @ vectors.T - tree.offsets[:, None]
+            inner = np.zeros_like(margins)
+            for node, (margin, below) in enumerate(zip(margins, tree.below)):  # a node comes before those below it
+                across = inner[node] + margin * margin
+                for child, near in zip(below, (margin <= 0, margin > 0)):
+                    (inner if child >= 0 else gaps)[child if child >= 0 else first - 1 - child] = np.where(near, inner[node], across)
+        order = np.argsort(gaps.T, axis=1, kind="stable")
+        return order, np.cumsum(np.concatenate([t.sizes for t in self.trees])[order], axis=1)
 
 
 def nearest(vectors: DataFrame, queries_every: int = 50, neighbours: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
-            trees: int = 12, leaf_size: int = 100, candidates: int = 25_000, sample_rows: int = 50_000, seed: int = 11) -> DataFrame:
+            trees: int = 12, leaf_size: int = 100, candidates: int = 25_000, sample_rows: int = 50_000, seed: int = 11, recall: float = 0.93) -> DataFrame:
     """The nearest rows to every row whose identifier is divisible by ``queries_every``.
 
     Returns ``query_id, rank, vec_id, score``: up to ``neighbours`` other rows by
@@ -100,7 +97,8 @@ def nearest(vectors: DataFrame, queries_every: int = 50, neighbours: int = 5, id
     non-finite numbers take no part; vectors are compared with those of their
     own length. The trees are fitted on at most about ``sample_rows`` distinct
     vectors taken by hash, and every row is indexed. A query looks into leaves that
-    hold ``candidates`` vectors or more, all of them in a small table. Equal vectors are searched as
+    hold ``candidates`` vectors or more, all of them in a small table, and into as many more as it takes to
+    find the share ``recall`` of the true neighbours of some queries, whatever the table's size. Equal vectors are searched as
     one and keep their smallest identifiers, which are the only ones that can be reported.
     """
     spark = vectors.sparkSession
@@ -130,7 +128,10 @@ def nearest(vectors: DataFrame, queries_every: int = 50, neighbours: int = 5, id
         sample = same.where(F.pmod(F.xxhash64("vector"), F.lit(1 << 30)) < F.lit(int((1 << 30) * min(1.0, sample_rows / total)))).select("vector").collect()
         fitted = np.array([np.frombuffer(r[0], number) for r in sample] or [np.ones(width)], np.float64)
         fitted = (fitted / np.linalg.norm(fitted, axis=1, keepdims=True)).astype(np.float32)
-        found.append(_searched(same, Forest(fitted, trees, leaf_size, seed), candidates * len(fitted) / total, kept, number))
+        forest, enough = Forest(fitted, trees, leaf_size, seed), candidates * len(fitted) / total
+        if enough < trees * len(fitted):
+            enough = max(enough, _enough(same, forest, recall, kept, number))
+        found.append(_searched(same, forest, fitted, enough, kept, number))
     if not found:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     matches = found[0]
@@ -148,44 +149,97 @@ def nearest(vectors: DataFrame, queries_every: int = 50, neighbours: int = 5, id
     return listed.where("vec_id != query_id").withColumn("rank", order).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
 
 
-def _searched(distinct: DataFrame, forest: Forest, candidates: float, kept: int, number: str) -> DataFrame:
-    """``query, key, ids, score`` of the best ``kept`` vectors for each query in each leaf."""
-    shared = distinct.sparkSession.sparkContext.broadcast(forest)
-    schema = "leaf long, query boolean, key long, ids array<long>, vector binary"
+def _units(vectors: pd.Series, number: str) -> np.ndarray:
+    values = np.array([np.frombuffer(v, number) for v in vectors], np.float64)
+    return values / np.linalg.norm(values, axis=1, keepdims=True) if len(values) else values
+
+
+def _enough(distinct: DataFrame, forest: Forest, recall: float, kept: int, number: str, probes: int = 400) -> float:
+    """How many sampled vectors a query's leaves must hold to have the share ``recall`` of its nearest vectors.
+
+    ``probes`` queries, taken by hash, are compared with every vector.
+    """
+    asked = distinct.where("query").orderBy(F.xxhash64("vector")).limit(probes).select("key", "vector").toPandas()
+    if asked.empty:
+        return 0
+    units = _units(asked["vector"], number)
+    shared = distinct.sparkSession.sparkContext.broadcast(units)
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = pd.DataFrame([], columns=["probe", "key", "score", "vector"])
+        for batch in batches:
+            if batch.empty:
+                continue
+            cosines = shared.value @ _units(batch["vector"], number).T
+            top = np.argpartition(-cosines, min(kept, len(batch)) - 1, axis=1)[:, :kept]
+            found = batch.iloc[top.ravel()].assign(probe=np.repeat(np.arange(len(top)), top.shape[1]), score=np.take_along_axis(cosines, top, 1).ravel())
+            best = (pd.concat([best, found]) if len(best) else found).sort_values("score", ascending=False).groupby("probe").head(kept)
+        yield best[["probe", "key", "score", "vector"]]
+
+    place = F.row_number().over(Window.partitionBy("probe").orderBy(F.desc("score"), "key"))
+    near = distinct.select("key", "vector").mapInPandas(compared, "probe int, key long, score double, vector binary")
+    near = near.withColumn("place", place).where(F.col("place") <= kept).select("probe", "key", "vector").toPandas()
+    near = near[near["key"].to_numpy() != asked["key"].to_numpy()[near["probe"]]]
+    if near.empty:
+        return 0
+    order, held = forest.by_distance(units.astype(np.float32))
+    held = np.take_along_axis(held, np.argsort(order, axis=1), 1)  # by leaf
+    leaves = forest.leaves(_units(near["vector"], number).astype(np.float32))
+    return float(np.quantile(held[near["probe"].to_numpy()[:, None], leaves].min(1), recall, method="higher"))
+
+
+def _searched(distinct: DataFrame, forest: Forest, fitted: np.ndarray, candidates: float, kept: int, number: str) -> DataFrame:
+    """``query, key, ids, score`` of the best vectors, at most ``kept``, for each query in each leaf.
+
+    A vector further from a query than ``kept`` of the ``fitted`` ones cannot be among its best and is left out.
+    """
+    shared = distinct.sparkSession.sparkContext.broadcast((forest, fitted))
+    schema = "leaf long, query boolean, key long, ids array<long>, vector binary, least double"
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forest, fitted = shared.value
         for batch in batches:
-            unit = np.array([np.frombuffer(v, number) for v in batch["vector"]], np.float64)
-            unit = (unit / np.linalg.norm(unit, axis=1, keepdims=True)).astype(np.float32)
-            leaves = shared.value.leaves(unit)
+            unit = _units(batch["vector"], number).astype(np.float32)
+            leaves = forest.leaves(unit)
             for k in range(leaves.shape[1]):
-                yield pd.DataFrame({"leaf": leaves[:, k], "query": False, "key": batch["key"], "ids": batch["ids"], "vector": batch["vector"]})
-            for i in np.flatnonzero(batch["query"]):
-                near = shared.value.nearby_leaves(unit[i], candidates)
-                yield pd.DataFrame({"leaf": near, "query": True, "key": batch["key"].iloc[i], "ids": [[]] * len(near), "vector": [batch["vector"].iloc[i]] * len(near)})
+                yield pd.DataFrame({"leaf": leaves[:, k], "query": False, "key": batch["key"], "ids": batch["ids"], "vector": batch["vector"], "least": 0.0})
+            queries = np.flatnonzero(batch["query"])
+            for start in range(0, len(queries), 100):
+                part = queries[start:start + 100]
+                order, held = forest.by_distance(unit[part])
+                counts = np.minimum((held < candidates).sum(1) + 1, held.shape[1])
+                least = np.partition(unit[part] @ fitted.T, -kept, axis=1)[:, -kept] - 1e-5 if len(fitted) >= kept else np.full(len(part), -2.0)
+                rows = np.repeat(part, counts)
+                yield pd.DataFrame({"leaf": np.concatenate([o[:n] for o, n in zip(order, counts)]), "query": True, "key": batch["key"].to_numpy()[rows],
+                                    "ids": [[]] * len(rows), "vector": batch["vector"].to_numpy()[rows], "least": np.repeat(least, counts).astype(np.float64)})
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        leaf, keys, asked = None, [], []
+        leaf, keys, asked, least = None, None, None, None
         for batch in batches:
-            values = np.array([np.frombuffer(v, number) for v in batch["vector"]], np.float64)
-            norms = np.sqrt(np.einsum("ij,ij->i", values, values)) if len(values) else None
-            column, is_query, key, ids = (batch[c].to_numpy() for c in ("leaf", "query", "key", "ids"))
+            units = _units(batch["vector"], number)
+            column, is_query, key, ids, bound = (batch[c].to_numpy() for c in ("leaf", "query", "key", "ids", "least"))
             starts = np.flatnonzero(np.r_[True, column[1:] != column[:-1]]) if len(column) else []
-            out = []
+            out = [pd.DataFrame([], columns=["query", "key", "ids", "score"])]
             for a, b in zip(starts, [*starts[1:], len(column)]):
-                if column[a] != leaf:
-                    leaf, keys, asked = column[a], [], []
                 first = a + int(is_query[a:b].sum())  # a leaf's queries come before its vectors
-                keys += key[a:first].tolist()
-                asked += [v / n for v, n in zip(values[a:first], norms[a:first])]
-                if first == b or not keys:
+                if column[a] != leaf:
+                    leaf, keys, asked, least = column[a], key[a:first], units[a:first], bound[a:first]
+                elif first > a:
+                    keys, asked, least = np.r_[keys, key[a:first]], np.r_[asked, units[a:first]], np.r_[least, bound[a:first]]
+                if first == b:
                     continue
-                cosines = np.einsum("ij,kj->ik", np.array(asked), values[first:b], optimize=True) / norms[first:b]
-                # equal scores go by identifier, so ties at the edge need the whole order
-                for q, row in zip(keys, cosines):
-                    best = np.lexsort((key[first:b], -row))[:kept]
-                    out += [(q, key[first + i], ids[first + i], row[i]) for i in best.tolist()]
-            yield pd.DataFrame(out, columns=["query", "key", "ids", "score"])
+                at_once = max(1, 2_000_000 // (b - first))
+                for start in range(0, len(keys), at_once):
+                    cosines = asked[start:start + at_once] @ units[first:b].T
+                    q, i = np.nonzero(cosines >= least[start:start + at_once, None])
+                    # equal scores go by identifier, so ties at the edge need the whole order
+                    order = np.lexsort((key[first + i], -cosines[q, i], q))
+                    q, i = q[order], i[order]
+                    best = np.arange(len(q)) - np.searchsorted(q, q) < kept
+                    q, i = q[best], i[best]
+                    if len(q):
+                        out.append(pd.DataFrame({"query": keys[start + q], "key": key[first + i], "ids": ids[first + i], "score": cosines[q, i]}))
+            yield pd.concat(out[1:] or out)
 
     index = distinct.select("vector", "ids", "query", "key").mapInPandas(placed, schema)
     index = index.repartition("leaf").sortWithinPartitions("leaf", F.desc("query"))

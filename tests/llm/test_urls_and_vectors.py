@@ -54,6 +54,16 @@ def test_neighbours(spark):
     assert found[100][:4] == [7, 8, 9, 2000]
 
 
+def test_search_widens_until_it_finds_enough(spark):
+    vectors = np.random.default_rng(6).normal(size=(6000, 24))  # without structure, so near vectors lie in many leaves
+    got = nearest(spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>"), candidates=300, leaf_size=20).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = unit[::50] @ unit.T
+    cosines[np.arange(120), np.arange(0, 6000, 50)] = -2
+    true = {(50 * q, i) for q, row in enumerate(np.argsort(-cosines, axis=1)[:, :5].tolist()) for i in row}
+    assert len(true & {(r.query_id, r.vec_id) for r in got}) >= 0.9 * len(true)
+
+
 def test_fewer_rows_than_neighbours(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0])], "vec_id long, embedding array<float>")
     assert [(r.vec_id, r.score) for r in nearest(table).collect()] == [(1, 0.0)]
