@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pandas as pd
@@ -38,7 +38,7 @@ def fingerprint(text: str, shingle: int = 3) -> int:
         return 0
     shingles = map(b" ".join, zip(*(words[i:] for i in range(shingle)))) if len(words) >= shingle else iter([b" ".join(words)])
     total, counts = 0, np.zeros(64, np.int64)
-    while len(part := np.fromiter((xxh64_intdigest(s, 42) for s, _ in zip(shingles, range(1 << 16))), np.uint64)):
+    while len(part := np.fromiter((xxh64_intdigest(s, 42) for s in islice(shingles, 1 << 16)), np.uint64)):
         counts += np.unpackbits(part.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1).sum(0, dtype=np.int64)
         total += len(part)
         if len(part) < 1 << 16:

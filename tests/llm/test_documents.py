@@ -93,6 +93,13 @@ def test_fingerprint_rule():
     assert fingerprint(" ") == 0 and fingerprint("One two") == xxh64_intdigest(b"one two", 42)
 
 
+def test_fingerprint_of_a_long_text():
+    # two shingles in nearly equal number, so that each one counts
+    words = [b"b"] * 66000 + [b"a"] * 65000 + [b"b"] * 500 + [b"a"] * 1497
+    hashes = np.array([xxh64_intdigest(b" ".join(words[i:i + 3]), 42) for i in range(len(words) - 2)], np.uint64)
+    assert fingerprint(b" ".join(words).decode()) == sum(1 << b for b in range(64) if 2 * int((hashes >> np.uint64(b) & np.uint64(1)).sum()) > len(hashes))
+
+
 def test_words_one_bit_apart_share_a_codeword():
     words = np.random.default_rng(1).integers(0, 1 << 23, 300)
     assert (np.bitwise_count(codeword_index(words) ^ (words >> 11)) <= 3).all()
