@@ -4,7 +4,9 @@ Texts become normalised TF-IDF vectors of hashed letter n-grams (one to three
 letters, word boundaries included). Each language's labelled texts are clustered
 into a few centroids, so that headlines and prose, or two dialects, need not share
 one. A text gets the language of the centroid with the largest cosine, and is
-rejected if it is further away than labelled texts of its length ever are.
+rejected if it is much further away than labelled texts of its length that took no
+part in the clustering. Length is the number of different n-grams, so one word said a
+thousand times is a short text.
 """
 
 from __future__ import annotations
@@ -52,7 +54,7 @@ def ngram_counts(text: str) -> tuple[np.ndarray, int]:
 
 @dataclass
 class LanguageModel:
-    """``centroids`` has a column for each entry of ``languages``; ``floors`` the least cosine by binary length."""
+    """``centroids`` has a column for each entry of ``languages``; ``floors`` the least cosine by the binary length of the number of different n-grams."""
 
     languages: list[str]
     centroids: np.ndarray
@@ -71,7 +73,7 @@ class LanguageModel:
         cosines = vector @ self.centroids[at] / max(float(np.sqrt(vector @ vector)), 1e-12)
         best = int(np.argmax(cosines))
         score = min(1.0, max(0.0, float(cosines[best])))
-        return self.languages[best], score, bool(score < self.floors[min(letters.bit_length(), len(self.floors) - 1)])
+        return self.languages[best], score, bool(score < self.floors[len(at).bit_length()])
 
 
 def _clustered(vectors: np.ndarray, clusters: int, rounds: int = 12) -> np.ndarray:
@@ -119,30 +121,37 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", key_c
     rows = sample.groupBy("lang").applyInPandas(seen_in, "seen array<long>, n long").collect()
     idf = np.log((1 + sum(r["n"] for r in rows)) / (1 + np.sum([r["seen"] for r in rows], axis=0))) + 1
 
+    def vectors_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Normalised vectors of the texts that have letters, and the binary lengths of their numbers of n-grams."""
+        counts = np.array([c for c, letters in map(ngram_counts, texts) if letters]).reshape(-1, DIMENSIONS)
+        vectors = np.where(counts > 0, (1 + np.log(np.maximum(counts, 1))) * idf, 0)
+        lengths = np.array([int(n).bit_length() for n in (counts > 0).sum(1)], np.int64)
+        return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32), lengths
+
     def centres_of(group: pd.DataFrame) -> pd.DataFrame:
-        vectors, lengths = [], []
-        for text in group["text"].tolist():
-            counts, letters = ngram_counts(text)
-            if letters:
-                vector = np.where(counts > 0, (1 + np.log(np.maximum(counts, 1))) * idf, 0)
-                vectors.append((vector / np.linalg.norm(vector)).astype(np.float32))
-                lengths.append(letters.bit_length())
-        if not vectors:
+        texts = group.sort_values("rank")["text"].tolist()
+        vectors, _ = vectors_of(texts)
+        if not len(vectors):
             return pd.DataFrame({"lang": [], "centre": [], "floors": []})
-        vectors = np.array(vectors)
-        centres = _clustered(vectors, clusters)
-        floors = np.ones(32)
-        np.minimum.at(floors, np.array(lengths), np.max(vectors @ centres.T, axis=1))
+        centres, floors = _clustered(vectors, clusters), np.ones(32)
+        others, _ = vectors_of([t for i, t in enumerate(texts) if i % 4])
+        if len(others):
+            apart = _clustered(others, clusters)
+            for letters in (None, 256, 64, 16, 4):  # beginnings show how much short texts vary
+                tried, lengths = vectors_of([t[:letters] for t in texts[::4]])
+                np.minimum.at(floors, lengths, np.max(tried @ apart.T, axis=1))
         return pd.DataFrame({"lang": group["lang"].iloc[0], "centre": centres.tolist(), "floors": [floors.tolist()] * len(centres)})
 
     fitted = sample.groupBy("lang").applyInPandas(centres_of, "lang string, centre array<float>, floors array<double>").collect()
     fitted.sort(key=lambda r: (r["lang"], r["centre"]))
     floors = np.min([r["floors"] for r in fitted], axis=0) if fitted else np.ones(32)
-    # a quarter of the least similarity seen at a length or above: clean texts of a word or two vary a lot
+    # three quarters of the least similarity seen at a length or above; nothing is known of texts shorter than all of these
     seen = np.flatnonzero(floors < 1)
-    floors = np.minimum.accumulate(floors[::-1])[::-1] / 4
+    floors = np.minimum.accumulate(floors[::-1])[::-1] * 0.75
     if len(seen):
         floors[:seen[0]], floors[seen[-1]:] = 0, floors[seen[-1]]
+    else:
+        floors[:] = 0
     return LanguageModel([r["lang"] for r in fitted], np.array([r["centre"] for r in fitted]).T.reshape(DIMENSIONS, -1), idf, floors)
 
 

@@ -1,5 +1,6 @@
 """Document operators against plain restatements of their rules, on small rows made up here."""
 
+import base64
 import hashlib
 import os
 import random
@@ -175,6 +176,20 @@ def test_language_of_held_out_texts(spark):
     assert train(table.limit(0)).judge("text") == ("und", 0.0, True)
 
 
+def test_texts_in_no_labelled_language_are_rejected(spark):
+    table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    model = train(table)
+    pick = random.Random(3)
+    # made up for the test: random letters and encoded random bytes; then the first article of human rights in Polish and Turkish
+    for words in (20, 100, 1000, 3000):
+        assert model.judge(" ".join("".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=pick.randint(2, 9))) for _ in range(words)))[2]
+        assert model.judge(base64.b64encode(pick.randbytes(5 * words)).decode())[2]
+    polish = "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem."
+    turkish = "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar. Akıl ve vicdana sahiptirler."
+    assert model.judge(polish)[2] and model.judge(turkish)[2]
+    assert not any(model.judge(r.text)[2] for r in table.select("text").where("text rlike '[a-z]'").collect())
+
+
 def test_licences(spark):
     # licence texts quoted for the test, and prose that only sounds like one
     rows = [(1, "Intro. Licensed under the Apache License, Version 2.0 (the \"License\"). You may not use this file except in compliance with the License. "
