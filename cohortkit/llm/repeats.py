@@ -1,8 +1,8 @@
 """Removal of long word sequences that also occur earlier in the corpus.
 
-Every window of ``window`` consecutive words is an edge of a de Bruijn graph.
-Windows are not shuffled one by one: consecutive windows with the same smallest
-eight-word hash (their minimiser) form one compacted path, and equal windows have
+Windows of ``window`` consecutive words are compared by hash, but not shuffled one
+by one: consecutive windows of a text with the same smallest eight-word hash
+(their minimiser) form one path, and equal windows have
 equal minimisers, so paths that meet under one minimiser hold every pair of equal
 windows. Each path carries its source coordinates, which decide which
 occurrence came first and, in the end, which words of a text go.
