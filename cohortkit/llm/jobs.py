@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortkit.llm.alignment import align
 from cohortkit.llm.decontamination import with_leaks
 from cohortkit.llm.language import language_of, train
 from cohortkit.llm.licences import scan_licences
+from cohortkit.llm.mixing import mix, n_words
 from cohortkit.llm.neighbours import nearest
 from cohortkit.llm.packing import pack
 from cohortkit.llm.repeats import remove_repeats
 from cohortkit.llm.scoring import score_documents
 from cohortkit.llm.simhash import near_duplicates
+from cohortkit.llm.support import written
 from cohortkit.llm.token_counts import count_tokens
 from cohortkit.llm.urls import judge_urls
 
@@ -87,3 +90,26 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and longest-match tokens of every document."""
     return count_tokens(table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "token_counts.*")
+
+
+def source_schedules(docs: DataFrame) -> DataFrame:
+    """Schedules for the sources in name order: heavy ones that fade, middling steady ones, light ones that grow.
+
+    Their mean weights are 5, 2 and 1, and then again from the start.
+    """
+    kinds = F.array(*[F.array(*map(F.lit, ends)) for ends in ((7.0, 3.0), (2.0, 2.0), (0.0, 2.0))])
+    sources = docs.select("source").distinct()  # one small row per source
+    sources = sources.withColumn("number", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
+    return sources.select("source", F.posexplode(kinds[F.col("number") % 3]).alias("at", "weight"))
+
+
+def curriculum(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the words that a training run over 1.5 times the corpus takes of it, first due first."""
+    docs = written(table(spark, folder, "documents").select("doc_id", "source", n_words("text").alias("size")))
+    mixed = mix(docs, source_schedules(docs)).select("doc_id", "mix.*")
+    return mixed.orderBy(F.get("passes", 0)["time"].asc_nulls_last())
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens line up under two public tokenizers."""
+    return align(table(spark, folder, "documents"))
