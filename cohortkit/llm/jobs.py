@@ -107,7 +107,7 @@ def curriculum(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the words that a training run over 1.5 times the corpus takes of it, first due first."""
     docs = written(table(spark, folder, "documents").select("doc_id", "source", n_words("text").alias("size")))
     mixed = mix(docs, source_schedules(docs)).select("doc_id", "mix.*")
-    return mixed.orderBy(F.get("passes", 0)["time"].asc_nulls_last())
+    return mixed.orderBy(F.get("passes", 0)["time"].asc_nulls_last(), "doc_id")
 
 
 def token_alignment(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,6 +52,18 @@ def ngram_counts(text: str) -> tuple[np.ndarray, int]:
     return counts, letters
 
 
+def packed(text: str) -> bytes | None:
+    """The n-grams that a text has (16 bits each), then the logarithms of their counts plus one; none without letters."""
+    counts, letters = ngram_counts(text)
+    at = np.flatnonzero(counts)
+    return at.astype("<u2").tobytes() + (1 + np.log(counts[at])).astype("<f4").tobytes() if letters else None
+
+
+def unpacked(vector: bytes) -> tuple[np.ndarray, np.ndarray]:
+    n = len(vector) // 6
+    return np.frombuffer(vector, "<u2", n), np.frombuffer(vector, "<f4", n, 2 * n)
+
+
 @dataclass
 class LanguageModel:
     """``centroids`` has a column for each entry of ``languages``; ``floors`` the least cosine by the binary length of the number of different n-grams."""
@@ -96,8 +108,9 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", key_c
           texts_per_language: int = 1000) -> LanguageModel:
     """Fits centroids on at most ``texts_per_language`` labelled texts of each language.
 
-    The texts are those with the smallest hashes of ``key_col``. Rows without
-    text, letters or language are passed over; with none left, the model rejects everything.
+    The texts are those with the smallest hashes of ``key_col``. Each becomes a vector of
+    at most 48 KB where it lies, so a task that fits a language never holds its texts. Rows
+    without text, letters or language are passed over; with none left, the model rejects everything.
     """
     with_workers(docs.sparkSession)
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"),
@@ -109,37 +122,51 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", key_c
     if not shares:
         return LanguageModel([], np.zeros((DIMENSIONS, 0)), np.zeros(DIMENSIONS), np.zeros(32))
     share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", F.xxhash64("text")))
-    sample = written(labelled.where(F.col("place") < share[F.col("lang")]).withColumn("rank", rank).where(F.col("rank") <= texts_per_language))
+
+    def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch.pop("text").tolist()
+            batch["whole"] = [packed(t) for t in texts]
+            batch["begins"] = [[packed(t[:letters]) for letters in (256, 64, 16, 4)] for t in texts]
+            yield batch
+
+    chosen = labelled.where(F.col("place") < share[F.col("lang")]).withColumn("tie", F.xxhash64("text"))
+    chosen = chosen.mapInPandas(vectors, "lang string, place double, tie long, whole binary, begins array<binary>").where("whole is not null")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "tie"))
+    sample = written(chosen.withColumn("rank", rank).where(F.col("rank") <= texts_per_language))
 
     def seen_in(group: pd.DataFrame) -> pd.DataFrame:
         seen = np.zeros(DIMENSIONS, np.int64)
-        for text in group["text"].tolist():
-            seen += ngram_counts(text)[0] > 0
+        for vector in group["whole"]:
+            seen[unpacked(vector)[0]] += 1
         return pd.DataFrame({"seen": [seen.tolist()], "n": [len(group)]})
 
-    rows = sample.groupBy("lang").applyInPandas(seen_in, "seen array<long>, n long").collect()
+    rows = sample.select("lang", "whole").groupBy("lang").applyInPandas(seen_in, "seen array<long>, n long").collect()
+    if not rows:
+        return LanguageModel([], np.zeros((DIMENSIONS, 0)), np.zeros(DIMENSIONS), np.zeros(32))
     idf = np.log((1 + sum(r["n"] for r in rows)) / (1 + np.sum([r["seen"] for r in rows], axis=0))) + 1
 
-    def vectors_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Normalised vectors of the texts that have letters, and the binary lengths of their numbers of n-grams."""
-        counts = np.array([c for c, letters in map(ngram_counts, texts) if letters]).reshape(-1, DIMENSIONS)
-        vectors = np.where(counts > 0, (1 + np.log(np.maximum(counts, 1))) * idf, 0)
-        lengths = np.array([int(n).bit_length() for n in (counts > 0).sum(1)], np.int64)
-        return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32), lengths
+    def matrix(packs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Normalised vectors as rows, and the binary lengths of their numbers of n-grams."""
+        rows = np.zeros((len(packs), DIMENSIONS), np.float32)
+        lengths = np.zeros(len(packs), np.int64)
+        for i, pack in enumerate(packs):
+            at, logs = unpacked(pack)
+            rows[i, at], lengths[i] = logs * idf[at], len(at).bit_length()
+            rows[i] /= np.linalg.norm(rows[i])
+        return rows, lengths
 
     def centres_of(group: pd.DataFrame) -> pd.DataFrame:
-        texts = group.sort_values("rank")["text"].tolist()
-        vectors, _ = vectors_of(texts)
-        if not len(vectors):
-            return pd.DataFrame({"lang": [], "centre": [], "floors": []})
+        group = group.sort_values("rank")
+        vectors, lengths = matrix(group["whole"].tolist())
         centres, floors = _clustered(vectors, clusters), np.ones(32)
-        others, _ = vectors_of([t for i, t in enumerate(texts) if i % 4])
-        if len(others):
-            apart = _clustered(others, clusters)
-            for letters in (None, 256, 64, 16, 4):  # beginnings show how much short texts vary
-                tried, lengths = vectors_of([t[:letters] for t in texts[::4]])
-                np.minimum.at(floors, lengths, np.max(tried @ apart.T, axis=1))
+        apart = np.arange(len(vectors)) % 4 > 0
+        if apart.any():
+            others = _clustered(vectors[apart], clusters)
+            # beginnings show how much short texts vary
+            begins = matrix([b for row in group["begins"][~apart] for b in row if b])
+            for tried, n in ((vectors[~apart], lengths[~apart]), begins):
+                np.minimum.at(floors, n, np.max(tried @ others.T, axis=1))
         return pd.DataFrame({"lang": group["lang"].iloc[0], "centre": centres.tolist(), "floors": [floors.tolist()] * len(centres)})
 
     fitted = sample.groupBy("lang").applyInPandas(centres_of, "lang string, centre array<float>, floors array<double>").collect()
