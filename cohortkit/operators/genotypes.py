@@ -211,6 +211,24 @@ def _packed(codes: np.ndarray) -> bytes:
     return (padded.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(1).astype(np.uint8).tobytes()
 
 
+def unpacked(records: list[bytes], n_samples: int) -> np.ndarray:
+    """The 2-bit codes of equally long records, a row each."""
+    bytes_of = np.frombuffer(b"".join(records), np.uint8).reshape(len(records), -(-n_samples // 4))
+    return (bytes_of[:, :, None] >> np.array([0, 2, 4, 6], np.uint8) & 3).reshape(len(records), -1)[:, :n_samples]
+
+
+def _batch_starts(samples: DataFrame) -> DataFrame:
+    """``block_id`` and ``first``, the place of its first sample in a record; one row per batch."""
+    batches = samples.groupBy("block_id").agg(F.count(F.lit(1)).alias("n"))
+    return batches.select("block_id", (F.sum("n").over(Window.orderBy("block_id")) - F.col("n")).alias("first"))
+
+
+def record_places(samples: DataFrame, masks: Masks) -> DataFrame:
+    """``sample_idx`` and ``place``, where :func:`packed` puts its calls in every record."""
+    return masks.df.join(_batch_starts(samples), "block_id").select("first", F.posexplode("kept").alias("at", "k")).select(
+        "k.sample_idx", (F.col("first") + F.col("at")).alias("place"))
+
+
 def packed_records(rows: DataFrame, samples: DataFrame, fmt: str, masks: Masks | None = None,
                    variants: DataFrame | None = None) -> DataFrame:
     """:func:`packed` with the size of each record and its bytes as hex: ``(variant_idx, n_bytes, record_hex)``."""
@@ -230,10 +248,7 @@ def packed(rows: DataFrame, samples: DataFrame, fmt: str, masks: Masks | None =
     code_of = np.array([codes[0], codes[1], codes[2], missing], np.uint8)
     masks = masks or Masks(samples)
     n_samples = samples.count()
-    # one row per batch of samples
-    batches = samples.groupBy("block_id").agg(F.count(F.lit(1)).alias("n"))
-    before = (F.sum("n").over(Window.orderBy("block_id")) - F.col("n")).alias("first")
-    places = masks.df.select("block_id", F.col("kept.slot").alias("slots")).join(batches.select("block_id", before), "block_id")
+    places = masks.df.select("block_id", F.col("kept.slot").alias("slots")).join(_batch_starts(samples), "block_id")
 
     @F.pandas_udf("binary")
     def part(calls: pd.Series, slots: pd.Series, first: pd.Series) -> pd.Series:

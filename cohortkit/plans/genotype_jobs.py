@@ -121,6 +121,13 @@ class GenotypePlan:
     def array_qc_calls(self) -> DataFrame:
         return gt.long_calls(self.rows, self.kept_of(ARRAY), self.array_qc_variants(), self.masks)
 
+    def components(self, k: int = 20) -> DataFrame:
+        """Principal components of array samples over the autosomal variants that pass QC."""
+        passing = self.qc_report().where("pass_all").select("variant_idx")
+        ref, alt = gt.founder_allele_counts()
+        frequencies = self.array_counts.join(passing, "variant_idx", "left_semi").select("variant_idx", F.try_divide(alt, ref + alt).alias("p"))
+        return principal_components(self.rows, frequencies.where("p > 0 and p < 1"), gt.Masks(self.kept_of(ARRAY)), k)
+
     # ------------------------------------------------------------ sequencing
     def sequence_qc_variants(self) -> DataFrame:
         v = gt.snps(gt.biallelic(self.platform_variants(WGS)))
@@ -218,11 +225,7 @@ def array_sample_report(spark: SparkSession, root: str) -> DataFrame:
 
 def genotype_pca(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """Principal components of the cohort's array samples over the autosomal variants that pass QC."""
-    p = genotype_plan(spark, root)
-    passing = p.qc_report().where("pass_all").select("variant_idx")
-    ref, alt = gt.founder_allele_counts()
-    frequencies = p.array_counts.join(passing, "variant_idx", "left_semi").select("variant_idx", F.try_divide(alt, ref + alt).alias("p"))
-    return principal_components(p.rows, frequencies.where("p > 0 and p < 1"), gt.Masks(p.kept_of(ARRAY)), k)
+    return genotype_plan(spark, root).components(k)
 
 
 def gwas_variants_by_ancestry(spark: SparkSession, root: str, min_maf: float = 0.005) -> DataFrame:
