@@ -18,6 +18,8 @@ from cohortkit.operators.concepts import concept_events as _concept_events
 from cohortkit.plans.cohort import CohortPlan, cohort_plan
 from cohortkit.sources.ancestry import ancestry_pairs
 from cohortkit.sources.clinical import clinical_scan as _clinical_scan
+from cohortkit.sources.sinks import write_covariates_by_group
+from cohortkit.sources.storage import new_folder
 from cohortkit.sources.tables import TableSource
 
 LABELS = st.DEFAULT_STUDY.phenotype_labels
@@ -141,11 +143,17 @@ def gwas_covariates(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return rp.gwas_covariates(cohort_plan(spark, root, as_of=as_of).covariates(drop_empty=True))
 
 
-def covariates_by_ancestry(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    # phenotypes never add or drop covariate rows, so no event is read
-    p = cohort_plan(spark, root, as_of=as_of)
-    people = co.ancestry_join(p.eligible.select("person_id"), p.ancestry)
-    return people.groupBy("SUPERPOPULATION").agg(F.count(F.lit(1)).alias("n_rows"))
+def covariates_by_ancestry(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
+    """Writes one covariate table per superpopulation under the new folder ``out``; returns how many rows each holds.
+
+    Without ``out`` a folder is made beside the checkpoints.
+    """
+    out = out or new_folder(spark, "covariates")
+    covariates = cohort_plan(spark, root, as_of=as_of).covariates(drop_empty=True)
+    write_covariates_by_group(covariates, out)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in covariates.schema)
+    written = spark.read.schema(f"{columns}, group string").csv(out, sep="\t", header=True, nullValue="NA")
+    return written.groupBy(F.col("group").alias("SUPERPOPULATION")).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 # ------------------------------------------------------------------ reports

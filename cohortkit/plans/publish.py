@@ -4,7 +4,7 @@ Layout under ``out``::
 
     covariates/<attempt>/{covariates,by_superpopulation}/        tab-separated text
     imputed_genotypes/chr<N>/<attempt>/<part>/                   .pgen, .pvar and .psam files
-    array_genotypes/<attempt>/                                   .bed, .bim and .fam files
+    array_genotypes/<attempt>/arrays.qced                        .bed, .bim and .fam
     work/<attempt>/iids/                                         the cohort ID list, not published
 
 Each of ``covariates``, every chromosome and ``array_genotypes`` gets a
@@ -29,11 +29,11 @@ from cohortkit import study as st
 from cohortkit.operators import genotypes as gt
 from cohortkit.plans.cohort import CohortPlan
 from cohortkit.plans.genotype_jobs import ARRAY, WGS, GenotypePlan
-from cohortkit.session import checkpoint_dir, materialise, ship_package
+from cohortkit.session import materialise, ship_package
 from cohortkit.sources import sinks
 from cohortkit.sources.ancestry import read_ancestry_tsv
 from cohortkit.sources.manifest import array_files, manifest_sources
-from cohortkit.sources.storage import qualified, read_note, save
+from cohortkit.sources.storage import new_folder, qualified, read_note, save
 from cohortkit.sources.tables import TableSource
 
 AT_ONCE = 4  # chromosomes written side by side, so that one's last tasks do not leave the cluster idle
@@ -81,7 +81,8 @@ def _write_genotypes(gp: GenotypePlan, samples: DataFrame, variants: DataFrame,
     variants = materialise(variants)
     low, high = variants.agg(F.coalesce(F.min("variant_idx"), F.lit(0)), F.coalesce(F.max("variant_idx"), F.lit(-1))).first()
     rows = gp.src.genotype_row(low, high).join(variants.select("variant_idx"), "variant_idx", "left_semi")
-    return sinks.write_fileset(variants, gt.packed(rows, samples, fmt, gp.masks, variants), samples, folder, fmt, by_chromosome=fmt == "pgen")
+    return sinks.write_fileset(variants, gt.packed(rows, samples, fmt, gp.masks, variants), samples, folder, fmt, by_chromosome=fmt == "pgen",
+                               name="arrays.qced" if fmt == "bed" else None)
 
 
 def table_chromosomes(gp: GenotypePlan) -> dict[str, list[GenotypePlan]]:
@@ -167,13 +168,6 @@ def sequence_qc_from_manifest(spark: SparkSession, manifest: str, cohort_ids: Da
 
 
 # ---------------------------------------------------------------- the study
-def default_output(spark: SparkSession) -> str:
-    d = checkpoint_dir(spark)
-    if not d:
-        raise ValueError("no output folder given and the session names no spark.checkpoint.dir")
-    return f"{d.rstrip('/')}/study-{uuid.uuid4().hex[:12]}"
-
-
 def same_parameters(out: str, parameters: dict) -> None:
     """Notes what a study folder was started with; a rerun with anything else is refused."""
     path = f"{out}/parameters.json"
@@ -241,4 +235,4 @@ def run_study_from_sources(spark: SparkSession, database: str, ancestry_file: st
 def study_dataset(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The study run with default parameters, writing under ``out`` or under
     a fresh folder in the session's checkpoint folder."""
-    return run_study(spark, root, out or default_output(spark))
+    return run_study(spark, root, out or new_folder(spark, "study"))

@@ -7,12 +7,13 @@ import glob
 import os
 
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from cohortkit.operators import genotypes as gt
 from cohortkit.plans import cohort_jobs as cj
 from cohortkit.plans import publish
-from cohortkit.sources import sinks
+from cohortkit.sources import sinks, storage
 from cohortkit.sources.manifest import array_files, manifest_calls, manifest_sources, manifest_variants
 from cohortkit.sources.plink_text import read_pvar
 from cohortkit.sources.storage import opened, qualified
@@ -42,10 +43,9 @@ def _calls(variants, samples, rows):
 
 
 def test_array_files_round_trip(spark, src, scratch_dir):
-    v, s, index = _written(src, f"{scratch_dir}/a", "array", "bed")
-    path = index.first()["path"][5:]
-    os.link(f"{scratch_dir}/a/samples.fam", f"{path}.fam")
-    back = array_files(spark, path)
+    v, s, index = _written(src, f"{scratch_dir}/a", "array", "bed", name="arrays.qced", variants_per_file=7)  # many tasks, one fileset
+    assert {r.path for r in index.select("path").collect()} == {f"file:{scratch_dir}/a/arrays.qced"}
+    back = array_files(spark, f"{scratch_dir}/a/arrays.q")
     first = v.agg(F.min("variant_idx")).first()[0]
     assert sorted(map(tuple, back.variant().withColumn("variant_idx", F.col("variant_idx") + first).select(VARIANT).collect())) == sorted(
         map(tuple, v.select(VARIANT).collect()))
@@ -114,6 +114,15 @@ def test_each_variant_file_has_its_own_header(spark, scratch_dir):
     assert list(map(tuple, got)) == [(0, "2", 6, "y", "G", "T"), (1, "1", 5, "x", "A", "C")]
 
 
+def test_pieces_on_storage_without_places(scratch_dir, monkeypatch):
+    """A file system that hides its folder behaves like an object store: pieces are joined in order."""
+    monkeypatch.setattr(storage, "opened", lambda path: (fs.SubTreeFileSystem(scratch_dir, fs.LocalFileSystem()), path))
+    for start, piece in ((7, b"end"), (0, b"one, "), (5, b"2 ")):
+        storage.save_piece("/x/file", start, piece)
+    storage.join_pieces("/x/file", [7, 0, 5])
+    assert os.listdir(f"{scratch_dir}/x") == ["file"] and storage.load("/x/file") == b"one, 2 end"
+
+
 def test_unknown_storage_is_refused():
     with pytest.raises(Exception, match="(?i)unrecognized|unsupported|scheme"):
         opened("nowhere://bucket/file")
@@ -138,6 +147,19 @@ def test_covariate_text(spark, scratch_dir):
     assert qualified(spark, scratch_dir).startswith("file:/")
 
 
+def test_covariates_of_each_group(spark, scratch_dir):
+    """Every group is a table of its own with the columns and rows of the whole."""
+    whole = cj.cohort_covariates(spark, sf_dir("sf0.001"), as_of="2025-01-01")
+    counts = dict(map(tuple, cj.covariates_by_ancestry(spark, sf_dir("sf0.001"), "2025-01-01", f"{scratch_dir}/groups").collect()))
+    rows = sorted(tuple("NA" if v is None else str(v) for v in r) for r in whole.collect())
+    assert counts == {r[0]: r[1] for r in whole.groupBy("SUPERPOPULATION").count().collect()} and len(counts) > 3
+    for label in counts:
+        name = "__HIVE_DEFAULT_PARTITION__" if label is None else label
+        texts = list(_texts(f"{scratch_dir}/groups/group={name}"))
+        assert all(header == whole.columns for header, *_ in texts)
+        assert sorted(tuple(r) for _, *own in texts for r in own) == [r for r in rows if r[-1] == ("NA" if label is None else label)]
+
+
 def test_ordinals_across_many_splits(spark, scratch_dir):
     """Line numbers follow file order when files are read in many small splits."""
     paths = []
