@@ -22,13 +22,15 @@ from cohortkit.llm.support import stretch_hashes, with_workers
 _TABLE_BITS = 20
 _BLANKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _OTHER_MARKS = re.compile("[\\u00a0\\u00a1\\u00ab\\u00b7\\u00bb\\u00bf\\u2000-\\u206f\\u3000-\\u3003]")  # spaces, quotes, dashes
+# scripts written without spaces: Thai to Burmese, Khmer, kana, Chinese characters; each character counts as a word
+_UNSPACED = re.compile("([\\u0e00-\\u109f\\u1780-\\u17ff\\u3040-\\u30ff\\u3400-\\u4dbf\\u4e00-\\u9fff\\uf900-\\ufaff\\U00020000-\\U0003ffff])")
 LEAKS = "array<struct<item_id:long,edits:int,first_word:int>>"
 
 
 def compared_words(text: str) -> list[bytes]:
-    """Lower-case words without punctuation."""
+    """Lower-case words without punctuation; where a script has no spaces, characters."""
     if not text.isascii():
-        text = _OTHER_MARKS.sub(" ", text)
+        text = _UNSPACED.sub(r" \1 ", _OTHER_MARKS.sub(" ", text))
     return text.lower().encode().translate(_BLANKS).split()
 
 
@@ -61,13 +63,14 @@ def best_match(pattern: list[int], text: list[int]) -> tuple[int, int]:
 class PieceIndex:
     """The pieces of a block of items, found by the hash of their first words."""
 
-    def __init__(self, items: list[tuple[int, str]], edit_share: float, min_words: int):
+    def __init__(self, items: list[tuple[int, str]], edit_share: float, min_words: int, min_letters: int):
         self.items, pieces = [], []
         for item_id, text in items:
-            words = _hashes(compared_words(text or ""))
-            if len(words) < max(1, min_words):
+            own = compared_words(text or "")
+            words, short = _hashes(own), len(own) < min_words
+            if not own or short and len(b"".join(own)) < min_letters:
                 continue
-            edits = int(edit_share * len(words))
+            edits = 0 if short else int(edit_share * len(words))
             bounds = [len(words) * i // (edits + 1) for i in range(edits + 2)]
             pieces += [(len(self.items), a, b) for a, b in zip(bounds, bounds[1:])]
             self.items.append((item_id, words, edits))
@@ -101,13 +104,14 @@ class PieceIndex:
 
 
 def with_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text",
-               edit_share: float = 0.2, min_words: int = 8, items_at_once: int = 20_000, result: str = "leaks") -> DataFrame:
+               edit_share: float = 0.2, min_words: int = 8, min_letters: int = 20, items_at_once: int = 20_000, result: str = "leaks") -> DataFrame:
     """Adds the array ``result`` (``item_id, edits, first_word``) of benchmark items found in each document.
 
     Words are compared without case and punctuation; up to ``edit_share`` of an
     item's words may be changed, missing or added. Items under ``min_words``
-    words say too little to tell a leak from ordinary prose and are not searched,
-    nor are null ones. Items are searched in blocks of ``items_at_once``, so a large benchmark
+    words must occur unchanged; if they also have under ``min_letters`` bytes, like
+    "yes" or "in 1912", ordinary prose holds them too, and they are not searched. Nor
+    are null ones. Items are searched in blocks of ``items_at_once``, so a large benchmark
     never has to fit in a worker. A null or empty text has no leaks; repeated
     items are reported each. An existing column ``result`` is replaced.
     """
@@ -126,8 +130,8 @@ def with_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", item_i
     for row in rows:
         block.append((row[0], row[1]))
         if len(block) == items_at_once:
-            found.append(found_by(PieceIndex(block, edit_share, min_words))(text_col))
+            found.append(found_by(PieceIndex(block, edit_share, min_words, min_letters))(text_col))
             block = []
     if block:
-        found.append(found_by(PieceIndex(block, edit_share, min_words))(text_col))
+        found.append(found_by(PieceIndex(block, edit_share, min_words, min_letters))(text_col))
     return docs.withColumn(result, F.concat(*found) if found else F.lit(None).cast(LEAKS))

@@ -164,6 +164,15 @@ def test_leaks_with_changed_words(spark):
         assert {r.doc_id: [(m.item_id, m.edits) for m in r.leaks] for r in found} == {1: [(7, 3)] * 2, 2: [(7, 0)] * 2, 3: [], 4: [], 5: []}
 
 
+def test_short_items_and_texts_without_spaces(spark):
+    items = spark.createDataFrame([(1, "Which river crosses Budapest and Vienna?"), (2, "yes"), (3, "\u4e2d\u56fd\u7684\u9996\u90fd\u662f\u54ea\u4e00\u4e2a\u57ce\u5e02"),
+                                   (4, None)], "item_id long, text string")
+    texts = {1: "so: which river crosses budapest, and vienna? yes", 2: "which river crosses Budapest or Vienna? yes",
+             3: "\u95ee\u9898\u4e2d\u56fd\u7684\u9996\u90fd\u662f\u54ea\u4e00\u4e2a\u57ce\u5e02\u5417", 4: "\u4e2d\u56fd", 5: "yes"}
+    found = with_leaks(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), items).collect()
+    assert {r.doc_id: [(m.item_id, m.edits) for m in r.leaks] for r in found} == {1: [(1, 0)], 2: [], 3: [(3, 0)], 4: [], 5: []}
+
+
 def test_language_of_held_out_texts(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")
     table = spark.read.parquet(root)
