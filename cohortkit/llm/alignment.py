@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from cohortkit.llm.packing import _SPACE, TokenIds
 from cohortkit.llm.support import with_workers, written
 
-_REMEMBERED = 300_000  # words a worker keeps the alignment of
+_REMEMBERED = 250_000  # words a worker keeps the alignment of
 _GUARD = " x"  # stands before words that follow a letter
-BLOCK_CHARS = 8_000_000  # a block ends with the document that reaches this length
+_LEARNED_AT_ONCE = 20_000  # words; bounds the token objects that exist at a time
+BLOCK_CHARS = 2_000_000  # a block ends with the document that reaches this length
 
 
 def _flat(parts: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -111,8 +112,10 @@ class Aligner:
         for w in words:
             if not w[0].isspace() and not w[-1].isspace():
                 together += (_GUARD, w)  # after a letter
-        for part in [together] * bool(together) + [[w] for w in alone]:
-            self._learn(part)
+        for start in range(0, len(together), _LEARNED_AT_ONCE):
+            self._learn(together[start:start + _LEARNED_AT_ONCE])
+        for w in alone:
+            self._learn([w])
 
     def _learn(self, words: list[str]) -> None:
         found = self._ends("".join(words))
