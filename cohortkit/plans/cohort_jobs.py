@@ -15,9 +15,12 @@ from cohortkit.operators import reports as rp
 from cohortkit.operators import temporal as tm
 from cohortkit.operators.ancestry_model import labelled_people, predict_held_out
 from cohortkit.operators.concepts import concept_events as _concept_events
+from cohortkit.operators.followup import new_conditions
+from cohortkit.operators.matching import match_controls, people_with_features
 from cohortkit.plans.cohort import CohortPlan, cohort_plan
 from cohortkit.sources.ancestry import ancestry_pairs
 from cohortkit.sources.clinical import clinical_scan as _clinical_scan
+from cohortkit.sources.clinical import domain_events
 from cohortkit.sources.sinks import write_covariates_by_group
 from cohortkit.sources.storage import new_folder
 from cohortkit.sources.tables import TableSource
@@ -135,6 +138,13 @@ def ancestry_classifier(spark: SparkSession, root: str) -> DataFrame:
     return predict_held_out(people, F.col("research_id") % 5 == 0)
 
 
+def matched_controls(spark: SparkSession, root: str, as_of=None, k: int = 4) -> DataFrame:
+    """Each case's ``k`` nearest unused controls of the same sex, by age and then by ancestry components."""
+    p = cohort_plan(spark, root, as_of=as_of)
+    people = people_with_features(p.covariates_all_phenotypes(), p.src.ancestry_prediction(), LABELS)
+    return match_controls(people, LABELS, k)
+
+
 def cohort_sample_ids(spark: SparkSession, root: str) -> DataFrame:
     return cohort_plan(spark, root).sample_ids()
 
@@ -188,6 +198,14 @@ def first_severe_event(spark: SparkSession, root: str) -> DataFrame:
     return rp.first_severe_event(cohort_plan(spark, root).severe_events)
 
 
+def conditions_after_severe_illness(spark: SparkSession, root: str) -> DataFrame:
+    """How soon and how often each condition first appears after a person's first severe event."""
+    p = cohort_plan(spark, root)
+    starts = rp.first_severe_event(p.severe_events).select("person_id", F.col("first_severe_ts").alias("start"))
+    last_seen = _clinical_scan(p.src).groupBy("person_id").agg(F.max("event_ts").alias("last_ts"))
+    return new_conditions(starts, last_seen, domain_events(p.src, "condition"), p.src.concept_ancestor())
+
+
 def severe_episodes(spark: SparkSession, root: str, gap_days: int = 7) -> DataFrame:
     return rp.severe_episodes(cohort_plan(spark, root).severe_events, gap_days)
 

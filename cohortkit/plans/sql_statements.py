@@ -174,6 +174,28 @@ JOIN (SELECT person_id, min(severe_ts) AS t FROM severe_events WHERE severe_ts I
   ON m.person_id = s.person_id AND m.t = s.severe_ts
 GROUP BY s.person_id, s.severe_ts"""
 
+CONDITIONS_AFTER_SEVERE_ILLNESS = _with(CONCEPT_EXPANSION_CTE, SEVERE_EVENTS_CTE) + f""", people AS (
+  SELECT s.person_id, s.start, (epoch_us(e.last_ts) - epoch_us(s.start)) // 86400000000 AS end_day
+  FROM (SELECT person_id, min(severe_ts) AS start FROM severe_events WHERE severe_ts IS NOT NULL GROUP BY person_id) s
+  JOIN (SELECT person_id, max(event_ts) AS last_ts FROM ({CLINICAL_SCAN}) ev GROUP BY person_id) e ON e.person_id = s.person_id),
+named AS (
+  SELECT person_id, condition_concept_id AS concept_id, condition_start_datetime AS t FROM condition_occurrence
+  UNION ALL SELECT c.person_id, a.ancestor_concept_id, c.condition_start_datetime
+  FROM condition_occurrence c JOIN concept_ancestor a ON a.descendant_concept_id = c.condition_concept_id),
+firsts AS (SELECT person_id, concept_id, min(t) AS t FROM named WHERE t IS NOT NULL AND concept_id IS NOT NULL GROUP BY 1, 2),
+followed AS (
+  SELECT c.concept_id, f.t IS NOT NULL AS has_event, coalesce((epoch_us(f.t) - epoch_us(p.start)) // 86400000000, p.end_day) AS day
+  FROM people p CROSS JOIN (SELECT DISTINCT concept_id FROM firsts) c
+  LEFT JOIN firsts f ON f.person_id = p.person_id AND f.concept_id = c.concept_id
+  WHERE f.t IS NULL OR f.t > p.start),
+per_day AS (
+  SELECT concept_id, day, sum(count(*)) OVER (PARTITION BY concept_id ORDER BY day DESC) AS n_at_risk,
+    count(*) FILTER (WHERE has_event) AS n_events
+  FROM followed GROUP BY concept_id, day)
+SELECT concept_id, day, n_at_risk, n_events,
+  1 - product(1 - n_events / n_at_risk) OVER (PARTITION BY concept_id ORDER BY day) AS cumulative_incidence
+FROM per_day WHERE n_events > 0"""
+
 _pairs = [(a, b) for i, a in enumerate(sorted(LABELS)) for b in sorted(LABELS)[i + 1:]]
 PHENOTYPE_COOCCURRENCE = _with(*BASE) + "SELECT a AS condition_a, b AS condition_b, (SELECT count(DISTINCT x.person_id) FROM overlap x JOIN overlap y ON x.person_id = y.person_id AND x.condition = a AND y.condition = b) AS n_people FROM (VALUES " + ", ".join(f"('{a}', '{b}')" for a, b in _pairs) + ") AS t(a, b)"
 

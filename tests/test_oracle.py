@@ -40,6 +40,7 @@ CASES = {
     "phenotype_cooccurrence": (cj.phenotype_cooccurrence, rs.PHENOTYPE_COOCCURRENCE),
     "window_sensitivity": (cj.window_sensitivity, rs.WINDOW_SENSITIVITY),
     "first_severe_event": (cj.first_severe_event, rs.FIRST_SEVERE_EVENT),
+    "conditions_after_severe_illness": (cj.conditions_after_severe_illness, rs.CONDITIONS_AFTER_SEVERE_ILLNESS),
     "cohort_attrition": (cj.cohort_attrition, rs.COHORT_ATTRITION),
     "ancestry_conflicts": (cj.ancestry_conflicts, rs.ANCESTRY_CONFLICTS),
     "concept_prevalence": (cj.concept_prevalence, rs.CONCEPT_PREVALENCE),
