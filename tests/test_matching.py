@@ -7,9 +7,11 @@ import random
 
 import pytest
 
+from cohortkit.operators import matching
 from cohortkit.operators.matching import match_controls, people_with_features
 from cohortkit.plans import cohort_jobs
 from cohortkit.plans.cohort import cohort_plan
+from cohortkit.session import materialise
 from conftest import AS_OF, sf_dir
 
 
@@ -66,3 +68,12 @@ def test_over_the_tables(spark, tables):
     people = people_with_features(plan.covariates_all_phenotypes(), plan.src.ancestry_prediction(), cohort_jobs.LABELS).collect()
     want = walked(people, cohort_jobs.LABELS, 4)
     assert want and matched(cohort_jobs.matched_controls(spark, sf_dir(tables), as_of=AS_OF)) == want
+
+
+def test_people_who_want_the_same_controls_are_matched_together(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(matching, "materialise", lambda df: kept.append(df) or materialise(df))
+    rows = [(i, 40, 1, [0.0], int(i % 5 == 0)) for i in range(150)] + [(1000 + i, 41 + i % 2, 1, [1.0], int(i % 2)) for i in range(8)]
+    people = spark.createDataFrame(rows, "person_id long, age long, sex int, features array<double>, a int")
+    assert matched(match_controls(people, ("a",), 5, 1)) == walked(people.collect(), ("a",), 5)
+    assert len(kept) <= 5  # all equal cases of an age at once, not one after the other
