@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from cohortkit.operators.genotypes import packed
-from cohortkit.operators.homozygosity import homozygous_runs
+from cohortkit.operators.homozygosity import homozygous_runs, pieces_of
 
 PEOPLE = "block_id long, slot int, sample_idx long, father string, mother string, sex int"
 
@@ -41,3 +41,9 @@ def test_runs_equal_a_plain_scan(spark, stretch):
         want += [(i, c, *run) for i in range(n) for run in scan(calls[own, i], pos[own], 60)]
     found = homozygous_runs(variants, packed(rows, samples, "pgen"), n, 60, stretch, tile=8)
     assert sorted(map(tuple, found.collect())) == sorted(want) and len(want) > 50
+
+
+def test_a_tile_of_samples_is_cut_at_once():
+    calls = np.array([[0, 2, 3, 0, 1, 2], [1, 1, 3, 3, 1, 1], [3, 0, 0, 0, 0, 3]], np.uint8)
+    found = pieces_of(calls, np.arange(1, 7))
+    assert found.to_numpy().tolist() == [[0, 0, 1, 1, 4, 3], [0, 1, 1, 6, 6, 1], [2, 0, 0, 2, 5, 4]]
