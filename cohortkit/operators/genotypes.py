@@ -21,7 +21,7 @@ call tables), and then only for kept variants and kept samples.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -250,28 +250,29 @@ def packed(rows: DataFrame, samples: DataFrame, fmt: str, masks: Masks | None =
     n_samples = samples.count()
     places = masks.df.select("block_id", F.col("kept.slot").alias("slots")).join(_batch_starts(samples), "block_id")
 
-    @F.pandas_udf("binary")
-    def part(calls: pd.Series, slots: pd.Series, first: pd.Series) -> pd.Series:
+    # Arrow hands over calls of one byte each; as pandas columns they would take eight
+    @F.arrow_udf("binary")
+    def part(calls: pa.Array, slots: pa.Array, first: pa.Array) -> pa.Array:
         out = []
-        for call, kept, start in zip(calls, slots, first):
-            known = np.full(max(0 if call is None else len(call), kept.max() + 1), np.nan)
-            if call is not None:
-                known[:len(call)] = np.asarray(call, float)
-            codes = code_of[np.nan_to_num(known[kept], nan=3).astype(np.int64)]
-            out.append(np.array([start, len(kept)], "<i8").tobytes() + _packed(codes))
-        return pd.Series(out, dtype=object)
-
-    @F.pandas_udf("binary")
-    def record(parts: pd.Series) -> pd.Series:
+        for call, kept, start in zip(calls, slots, first.to_pylist()):
+            kept = kept.values.to_numpy()
+            known = np.full(max(len(call) if call.is_valid else 0, kept.max() + 1), 3, np.int8)
+            if call.is_valid:
+                known[:len(call)] = call.values.fill_null(3).to_numpy()
+            out.append(np.array([start, len(kept)], "<i8").tobytes() + _packed(code_of[known[kept]]))
+        return pa.array(out, pa.binary())
+
+    @F.arrow_udf("binary")
+    def record(parts: pa.Array) -> pa.Array:
         out = []
         for own in parts:
             full = np.full(n_samples, missing, np.uint8)
-            for p in () if own is None else own:
-                start, n = np.frombuffer(p[:16], "<i8")
-                packed = np.frombuffer(p[16:], np.uint8)
+            for p in own.values if own.is_valid else ():
+                start, n = np.frombuffer(p.as_buffer(), "<i8", 2)
+                packed = np.frombuffer(p.as_buffer(), np.uint8, offset=16)
                 full[start:start + n] = (packed[:, None] >> np.array([0, 2, 4, 6], np.uint8) & 3).ravel()[:n]
             out.append(_packed(full))
-        return pd.Series(out, dtype=object)
+        return pa.array(out, pa.binary())
 
     per_variant = rows.join(masks.for_join(places), "block_id").select(
         "variant_idx", part("alt_counts", "slots", "first").alias("part")

@@ -69,7 +69,7 @@ class _Reader(DataSourceReader):
         # code -> ALT count, -1 marks a missing call
         lut = np.array([2, -1, 1, 0] if self.fmt == "bed" else [0, 1, 2, -1], dtype=np.int8)
         shifts = np.array([0, 2, 4, 6], dtype=np.uint8)
-        chunk = max(1, (8 << 20) // max(bpv, 1))
+        chunk = max(1, (1 << 20) // max(bpv, 1))  # decoding takes about 25 times as much
         store, inside = opened(partition.path)
         with store.open_input_file(inside) as source:
             for s in range(partition.start, partition.stop, chunk):

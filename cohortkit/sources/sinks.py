@@ -22,7 +22,7 @@ from cohortkit.session import ship_package
 from cohortkit.sources.plink_binary import BED_MAGIC, pgen_header, record_bytes
 from cohortkit.sources.storage import join_pieces, qualified, save, save_piece
 
-FILE_BYTES = 64 << 20  # calls in one binary file, and so in the memory of the task that writes it
+FILE_BYTES = 16 << 20  # calls in one binary file, and so in the memory of the task that writes it
 PVAR_HEADER = "##fileformat=PVARv1.0\n#CHROM\tPOS\tID\tREF\tALT\n"
 COUNTS = "n_missing bigint, n_hom_ref bigint, n_het bigint, n_hom_alt bigint"
 
@@ -108,16 +108,16 @@ def write_fileset(variants: DataFrame, records: DataFrame, samples: DataFrame, f
 
     def write(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("variant_idx")
-        lines, calls = "".join(x + "\n" for x in part["line"]).encode(), b"".join(part["record"])
+        lines = "".join(x + "\n" for x in part["line"]).encode()
         if name:
             path, (text_at, calls_at) = f"{folder}/{name}", starts[key[1]]
             save_piece(f"{path}.{text}", text_at, lines)
             first = calls_at == len(BED_MAGIC)
-            save_piece(f"{path}.{fmt}", 0 if first else calls_at, BED_MAGIC * first + calls)
+            save_piece(f"{path}.{fmt}", 0 if first else calls_at, b"".join([BED_MAGIC * first, *part["record"]]))
         else:
             path = f"{folder}/{key[0]}-{key[1]:08d}-{uuid.uuid4().hex[:8]}"  # a repeated task writes files of its own
             save(f"{path}.{text}", header + lines)
-            save(f"{path}.{fmt}", (BED_MAGIC if fmt == "bed" else pgen_header(len(part), n_samples)) + calls)
+            save(f"{path}.{fmt}", b"".join([BED_MAGIC if fmt == "bed" else pgen_header(len(part), n_samples), *part["record"]]))
         seen = [np.bincount((np.frombuffer(r, np.uint8)[:, None] >> shifts & 3).ravel()[:n_samples], minlength=4) for r in part["record"]]
         ref, het, alt = (np.array([s[codes[copies]] for s in seen], np.int64) for copies in (0, 1, 2))
         return pd.DataFrame({"variant_idx": part["variant_idx"].to_numpy(), "path": path, "n_missing": n_samples - ref - het - alt,

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from cohortkit.operators import genotypes as gt
 from cohortkit.plans import genotype_jobs as gj
+from cohortkit.sources.plink_binary import BED_MAGIC, PlinkCallsDataSource
 from conftest import duck, sf_dir
 
 
@@ -55,3 +58,14 @@ def test_matches_brute_force(spark, platform, fn, codes, missing):
     want = {v: ((len(c) + 3) // 4, brute_pack(c, codes, missing)) for v, c in rows}
     got = {r.variant_idx: (r.n_bytes, r.record_hex) for r in fn(spark, root).collect()}
     assert got == want
+
+
+def test_binary_files_are_decoded_a_few_megabytes_at_once(scratch_dir):
+    n_samples, n_variants = 1 << 14, 600
+    with open(f"{scratch_dir}/calls.bed", "wb") as fh:
+        fh.write(BED_MAGIC + bytes([0b11100100]) * (n_samples // 4 * n_variants))
+    reader = PlinkCallsDataSource({"files": json.dumps([(f"{scratch_dir}/calls.bed", 0, n_variants, 0)]), "samples": str(n_samples)}).reader(None)
+    batches = [b for p in reader.partitions() for b in reader.read(p)]
+    assert sum(b.num_rows for b in batches) == n_variants
+    assert max(b.num_rows for b in batches) * n_samples <= 1 << 22
+    assert batches[0]["alt_counts"][0].as_py()[:4] == [2, None, 1, 0]
