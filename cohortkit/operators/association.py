@@ -146,7 +146,7 @@ def score_tests(records: DataFrame, people: DataFrame, conditions: list[str], n_
 
     ranged = records.withColumn("range", F.floor(F.col("variant_idx") / variants_per_task))
     ranges = F.array(*map(F.lit, sorted(r["range"] for r in ranged.select("range").distinct().toLocalIterator())))
-    copies = people.withColumn("range", F.explode(ranges))
+    copies = people.withColumn("range", F.explode(ranges.cast("array<bigint>")))  # equal keys only meet if their types are equal, too
     found = ranged.groupBy("range").cogroup(copies.groupBy("range")).applyInPandas(test, STATISTICS.removesuffix(", p double"))
     z = F.col("beta") / F.col("se")
     defined = [F.when(~F.isnan("se"), F.col(c)).alias(c) for c in ("beta", "se")]

@@ -77,6 +77,21 @@ def test_tests_equal_a_plain_fit(spark):
     assert not found and tested > 80
 
 
+def test_every_range_of_variants_meets_the_people(spark):
+    """Also when each range lies in a partition of its own, as in large tables."""
+    n, n_variants, setting = 40, 12, "spark.sql.adaptive.coalescePartitions.enabled"
+    samples = spark.createDataFrame([(0, i, i, "0", "0", 1) for i in range(n)], PEOPLE)
+    rows = spark.createDataFrame([(v, 0, [(i + v) % 3 for i in range(n)]) for v in range(n_variants)], "variant_idx long, block_id long, alt_counts array<tinyint>")
+    people = spark.createDataFrame([(i, "EUR", i % 2, [1.0]) for i in range(n)], "place long, group string, sick int, x array<double>")
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        found = score_tests(packed(rows, samples, "pgen"), people, ["sick"], n, variants_per_task=1).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(r.variant_idx for r in found) == list(range(n_variants))
+
+
 def test_pooling_by_hand(spark):
     rows = [("EUR", "x", "1", 5, "A", "G", 0.2, 0.1), ("AFR", "x", "1", 5, "G", "A", -0.5, 0.2), ("EAS", "x", "1", 5, "A", "G", None, None),
             ("EUR", "x", "1", 9, "T", "C", 0.3, 0.1)]
