@@ -26,6 +26,16 @@ def test_small_files_share_a_batch_and_state_fits_the_cores(spark, scratch_dir):
     assert len([n for n in os.listdir(f"{checkpoint}/state/0") if n.isdigit()]) <= spark.sparkContext.defaultParallelism
 
 
+def test_state_lies_on_disk_and_the_session_keeps_its_settings(spark, scratch_dir):
+    folder, checkpoint = f"{scratch_dir}/arrivals", f"{scratch_dir}/checkpoint"
+    spark.createDataFrame([(i % 70, 1, 2, None, None, None) for i in range(100)], schemas.CONDITION_OCCURRENCE).write.parquet(folder)
+    found = events.event_dedup(spark, folder, f"{scratch_dir}/out", checkpoint)
+    assert found.count() == 70
+    names = [n for _, _, held in os.walk(f"{checkpoint}/state/0") for n in held]
+    assert any(n.endswith((".changelog", ".zip")) for n in names) and not any(n.endswith((".delta", ".snapshot")) for n in names)
+    assert all(spark.conf.get(k, None) is None for k in events.STATE_ON_DISK)
+
+
 def test_daily_counts_keep_their_state_on_disk(spark, scratch_dir):
     folders = {d: f"{scratch_dir}/{d}" for d in events.TABLE_SCHEMA}
     day = datetime.datetime(2020, 3, 1, 12, tzinfo=datetime.timezone.utc)
