@@ -27,6 +27,7 @@ def test_small_files_share_a_batch_and_state_fits_the_cores(spark, scratch_dir):
 
 
 def test_state_lies_on_disk_and_the_session_keeps_its_settings(spark, scratch_dir):
+    spark = spark.newSession()  # the shared one may have been given settings by another test
     folder, checkpoint = f"{scratch_dir}/arrivals", f"{scratch_dir}/checkpoint"
     spark.createDataFrame([(i % 70, 1, 2, None, None, None) for i in range(100)], schemas.CONDITION_OCCURRENCE).write.parquet(folder)
     found = events.event_dedup(spark, folder, f"{scratch_dir}/out", checkpoint)
